@@ -46,14 +46,14 @@ def has_sql(name: str) -> bool:
 def duckdb_sql(name: str) -> str:
     """One statement that computes a query's result from views named like the input tables.
 
-    A file names the other files it builds on in a line `-- uses: a, b`; they become its CTEs.
+    A file names the other files it builds on in lines `-- uses: a, b`; they become its CTEs.
     """
     texts, needs, waiting = {}, {}, [name]
     while waiting:
         current = waiting.pop()
         texts[current] = (_SQL_FOLDER / f"{current}.sql").read_text(encoding="utf-8")
-        uses = re.search(r"^-- uses: (.*)$", texts[current], re.MULTILINE)
-        needs[current] = uses[1].split(", ") if uses else []
+        uses = re.findall(r"^-- uses: (.*)$", texts[current], re.MULTILINE)
+        needs[current] = [other for line in uses for other in line.split(", ")]
         waiting += [other for other in needs[current] if other not in texts]
     steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs).static_order())
     return f"WITH {steps}\nSELECT * FROM {name}"
