@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.functions.text import strip
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def strip_around_json(text: Column) -> Column:
+    """`strip`, without a pass over the text when its braces show that there is nothing to do."""
+    return F.when(text.startswith("{") & text.endswith("}"), text).otherwise(strip(text))
+
 
 def with_json_value(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add the VARIANT column `name`; it is null unless the text is exactly one JSON value.
@@ -17,10 +26,10 @@ def with_json_value(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text_column)
     sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
-    value = F.when(F.try_variant_get("_pair", "$[1]", "bigint") == seal, member("_pair", "$[0]"))
+    value = F.when(F.get("_pair", 1).try_cast("bigint") == seal, F.get("_pair", 0))
     # The generator keeps later filters from being pushed below the parse, which would repeat it.
     return (
-        rows.withColumn("_pair", F.try_parse_json(sealed))
+        rows.withColumn("_pair", F.from_json(sealed, "array<variant>", _STANDARD_JSON))
         .withColumn(name, F.explode(F.array(value)))
         .drop("_pair")
     )

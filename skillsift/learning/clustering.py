@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.operators.staging import stage_measured
+
 _SEED = 7
 _TOLERANCE = 0.005
 
@@ -14,11 +16,13 @@ _TOLERANCE = 0.005
 def with_cluster(points: DataFrame, position: str, clusters: int, name: str) -> DataFrame:
     """Replace the array `position` by the column `name`, a cluster number below `clusters`.
 
-    Equal positions share a cluster. `points` is read several times.
+    Equal positions share a cluster.
     """
-    vectors = points.withColumn(position, array_to_vector(position))
-    if points.isEmpty():
+    points, known = stage_measured(points, differ=F.min(position) < F.max(position))
+    # Spark's k-means fails unless there are two different points.
+    if not known["differ"]:
         return points.withColumn(name, F.lit(0).cast("bigint")).drop(position)
+    vectors = points.withColumn(position, array_to_vector(position))
     k_means = KMeans(k=clusters, featuresCol=position, predictionCol=name, seed=_SEED, tol=_TOLERANCE)
     assigned = k_means.fit(vectors).transform(vectors)
     return assigned.withColumn(name, F.col(name).cast("bigint")).drop(position)

@@ -44,7 +44,7 @@ def assign_topics(linked: DataFrame, topics: int = TOPICS) -> DataFrame:
     vocabulary = _vocabulary(documents, document_count)
     vectors = _term_vectors(_co_occurrence(documents, vocabulary), dimensions=topics + topics // 2)
     placed = documents.withColumn("position", _direction(F.col("terms"), vocabulary, vectors))
-    clustered = stage(with_cluster(stage(placed.drop("terms")), "position", topics, "topic_id"))
+    clustered = stage(with_cluster(placed.drop("terms"), "position", topics, "topic_id"))
     sizes = clustered.groupBy("topic_id").agg(F.sum("intents").alias("topic_size"))
     # One row per topic is broadcast.
     described = F.broadcast(sizes.join(_typical_words(clustered), "topic_id"))

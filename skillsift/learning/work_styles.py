@@ -26,7 +26,7 @@ def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
             "share", F.col("use_count") / F.col("tool_calls")
         )
     )
-    sessions = stage(with_cluster(stage(_positions(mixes)), "position", styles, "style_id"))
+    sessions = stage(with_cluster(_positions(mixes), "position", styles, "style_id"))
     styled = mixes.join(sessions, "session_id")
 
     # Both broadcasts hold one row per style.

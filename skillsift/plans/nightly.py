@@ -74,19 +74,20 @@ def run_nightly(
     folders: NightlyFolders,
     style: IssueStyle = DEFAULT_STYLE,
     advisor: Advisor | None = None,
-    force: bool = False,
 ) -> RunOutcome:
     """One run over what arrived before `as_of`. It is logged even if a stage raises.
 
-    The replies waiting in the inbox are filed and, given an `advisor`, its fresh ones too. `force`
-    goes on without new sessions, to make up for a run that failed after its import.
+    The replies waiting in the inbox are filed and, given an `advisor`, its fresh ones too. Without
+    new sessions both steps are skipped, unless the last run failed and so still owes them.
     """
     files = FileSystem(spark, folders.output)
     runs = f"{folders.output}/runs"
-    outcome = RunOutcome(run_no=len(files.names_in(runs)) + 1, as_of=as_utc(as_of))
+    logged = files.names_in(runs)
+    last_run = json.loads(files.read_text(f"{runs}/{logged[-1]}")) if logged else {}
+    outcome = RunOutcome(run_no=last_run.get("run_no", 0) + 1, as_of=as_utc(as_of))
     try:
         outcome.new_sessions = import_logs(spark, folders.logs, folders.store, as_of=as_of)
-        if outcome.new_sessions or force:
+        if outcome.new_sessions or last_run.get("status") == "failed":
             _analyse(spark, folders, outcome)
             outcome.issues_created = _file(spark, as_of, folders, style, advisor)
             outcome.status = "analysed"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.functions.json_values import is_object, string_at, with_json_value
-from skillsift.functions.text import WHITE_SPACE_CLASS, non_empty, strip
+from skillsift.functions.json_values import is_object, string_at, strip_around_json, with_json_value
+from skillsift.functions.text import WHITE_SPACE_CLASS, non_empty
 
 # The allowed values of a proposal's type and priority, and the columns that its keys become.
 PROPOSAL_TYPES = ("new_skill", "improvement", "split", "merge", "deprecate")
@@ -39,7 +39,8 @@ def repo_name(url: Column | str) -> Column:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add repo, reply_form ('bare', 'fenced' or 'error'), summary, proposal_count and proposals."""
-    bare = with_json_value(replies.withColumn("_text", strip("reply_text")), "_text", "_bare")
+    stripped = replies.withColumn("_text", strip_around_json(F.col("reply_text")))
+    bare = with_json_value(stripped, "_text", "_bare")
     fence = F.when(F.col("_bare").isNull(), F.regexp_extract("_text", f"(?s){FENCE_PATTERN}", 1))
     both = with_json_value(bare.withColumn("_text", fence), "_text", "_fenced")
 

@@ -21,10 +21,10 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Without this, Spark leaves a hot join partition whole if splitting it costs another shuffle.
-SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 SESSION_SETTINGS = {
-    SKEW_SETTING: "true",
+    **SKEW_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default type, this one carries the statistics that let time filters skip files.
@@ -50,10 +50,11 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split every hot join partition, unless the session has made its own choice."""
-    if spark.conf.get(SKEW_SETTING, None) is None:
-        spark.conf.set(SKEW_SETTING, "true")
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings on which the session hasn't made its own choice."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

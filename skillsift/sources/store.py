@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skillsift.session import in_parallel, split_skewed_joins
+from skillsift.session import SKEW_SETTINGS, apply_defaults, in_parallel
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.tables import no_rows, write_measured
 
@@ -43,7 +43,7 @@ class TableStore:
     """The tables named in `schemas`, kept under `root`. Tables not yet written are empty."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
-        split_skewed_joins(spark)
+        apply_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)

@@ -1,16 +1,17 @@
-"""Read real folder trees of transcripts and skills into the shape of the input tables."""
+"""Read real folder trees of transcripts, skills and replies into the shape of the input tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming.readwriter import DataStreamReader
 
 from skillsift.operators.ranking import running_totals
+from skillsift.operators.staging import stage
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS
 from skillsift.sources.tables import Logs, no_rows, read_logs, read_table, table_path
@@ -60,7 +61,7 @@ def read_log_files(spark: SparkSession, root: str, relative_paths: Sequence[str]
 
 
 def read_skill_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The Markdown files below `root`, with undecodable bytes replaced by U+FFFD."""
+    """The Markdown files below `root`, read once, with undecodable bytes replaced by U+FFFD."""
     if not FileSystem(spark, root).exists(root):
         return _empty(spark, "skill_files")
     files = _descending(spark.read.format("binaryFile"), "*.md").load(_literally(root))
@@ -70,9 +71,27 @@ def read_skill_tree(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
     )
     # An empty file still defines a skill. The scan skips it, but Spark's listing has it.
-    listed = spark.createDataFrame(pd.DataFrame({"uri": files.inputFiles()}), "uri string")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     paths = listed.select(_relative_path(spark, root, F.col("uri")).alias("file_path"))
-    return paths.join(filled, "file_path", "left").fillna({"content": ""})
+    return stage(paths.join(filled, "file_path", "left").fillna({"content": ""}).hint("rebalance"))
+
+
+def read_reply_files(spark: SparkSession, path: str, repo_url: str, auto_mode: bool = False) -> DataFrame:
+    """A file, or each file of a folder, as one of `model_replies`. Equal replies count once."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return (
+        spark.read.format("binaryFile")
+        .load(_literally(path))
+        .groupBy(text.alias("reply_text"))
+        .agg(F.min("modificationTime").alias("replied_at"))
+        .select(
+            F.xxhash64(F.lit(repo_url), "reply_text").alias("reply_id"),
+            F.lit(repo_url).alias("repo_url"),
+            F.lit(auto_mode).cast("string").alias("auto_mode"),
+            "replied_at",
+            "reply_text",
+        )
+    )
 
 
 def _empty(spark: SparkSession, table: str) -> DataFrame:

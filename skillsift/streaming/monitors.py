@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from skillsift.functions.text import project_name
 from skillsift.operators.ranking import top_per_group
 from skillsift.sources.store import Change, TableStore
 from skillsift.streaming.runner import UpsertTable, at_rest, start
-from skillsift.transcripts.entries import USER, decode_lines, has_type
+from skillsift.transcripts.entries import ASSISTANT, USER, decode_lines, has_type
 
 SESSION_RECORDS = UpsertTable(
     "session_records",
@@ -56,9 +56,11 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep `SESSION_RECORDS`: one running record per session id, counting resent lines once."""
     spark = lines.sparkSession
-    entries = decode_lines(lines).where(F.col("session_id") != "")
     records = (
-        _once_per_line(entries, "session_id", "entry_type", "instant")
+        decode_lines(lines)
+        .where(F.col("session_id") != "")
+        .select(_digest(), "session_id", "entry_type", "instant")
+        .dropDuplicates(["digest"])
         .groupBy("session_id")
         .agg(
             F.count("*").alias("entry_count"),
@@ -78,10 +80,12 @@ def track_sessions(
 
 def track_tool_calls(lines: DataFrame, output_root: str, every: str | None = None) -> StreamingQuery:
     """Keep `DAILY_TOOL_CALLS`: the calls of each tool per UTC date, counting resent lines once."""
-    calling = decode_lines(lines).where(F.col("instant").isNotNull() & (F.array_size("calls") > 0))
     daily = (
-        _once_per_line(calling, "instant", "calls.tool_name")
-        .withColumn("tool_name", F.explode("tool_name"))
+        decode_lines(lines)
+        .where(has_type(ASSISTANT))
+        .select(_digest(), "instant", F.posexplode("calls.tool_name").alias("call_no", "tool_name"))
+        .where(F.col("instant").isNotNull())
+        .dropDuplicates(["digest", "call_no"])
         .groupBy(utc_date("instant").alias("call_date"), "tool_name")
         .agg(
             F.count("*").alias("call_count"),
@@ -160,7 +164,6 @@ def alert_on_repeats(
     return start(long_enough, alert_store(spark, output_root), "alerts", write, every)
 
 
-def _once_per_line(decoded: DataFrame, *columns: str) -> DataFrame:
-    """Drop the lines whose bytes were seen before. The state holds one digest per distinct line."""
-    digest = F.unhex(F.sha2("raw_line", 256)).alias("digest")
-    return decoded.select(digest, *columns).dropDuplicates(["digest"])
+def _digest() -> Column:
+    """What the state remembers of a line in order to recognise its bytes again."""
+    return F.unhex(F.sha2("raw_line", 256)).alias("digest")

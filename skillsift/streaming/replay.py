@@ -15,6 +15,9 @@ from skillsift.streaming.runner import read_arrivals
 
 DELIVERIES = 3
 
+# Small row groups let a delivery of few files be read by many tasks.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def replay(
     rows: DataFrame,
@@ -32,7 +35,7 @@ def replay(
         file_count = max(rows.rdd.getNumPartitions(), deliveries)
         rows = rows.repartitionByRange(file_count, *order)
     backlog, inbox = scratch_path(spark, "backlog"), scratch_path(spark, "inbox")
-    rows.write.parquet(backlog)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(backlog)
     files = FileSystem(spark, inbox)
     files.make_folder(inbox)
     names = sorted(files.names_in(backlog), key=part_number)

@@ -6,8 +6,7 @@ Spark repeats after a stop is recognised and not written again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillsift.operators.ranking import first_per_group
-from skillsift.session import scratch_path, scratch_scope
+from skillsift.session import apply_defaults, scratch_path, scratch_scope
 from skillsift.sources.schemas import INPUT_SCHEMAS
 from skillsift.sources.store import Change, Snapshot, TableStore
 
@@ -55,14 +54,14 @@ def start(
         change.batches[name] = batch_id
         change.commit(job=name, batch_id=batch_id, **notes)
 
-    writer = (
+    apply_defaults(store.spark, STATE_SETTINGS)
+    return (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    with _by_default(store.spark, STATE_SETTINGS):
-        return writer.start()
 
 
 def at_rest(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -98,16 +97,3 @@ class UpsertTable:
 
     def _latest(self, snapshot: Snapshot) -> DataFrame:
         return first_per_group(snapshot.read(self.name), self.key, [F.desc("revision")])
-
-
-@contextmanager
-def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps those it started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -15,6 +15,7 @@ from skillsift.functions.json_values import (
     is_object,
     member,
     string_at,
+    strip_around_json,
     with_json_value,
 )
 from skillsift.functions.text import non_empty, strip
@@ -61,7 +62,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     - `problem`: why the import can't take this line
     - `title_problem`: why it can't, provided that this is the file's first title entry
     """
-    text = strip(F.try_validate_utf8(F.col("raw_line").cast("string")))
+    line = F.col("raw_line").cast("string")
+    text = F.when(F.is_valid_utf8(line), strip_around_json(line))
     parsed = with_json_value(lines.where(is_pending()).withColumn("_text", text), "_text", "value")
     fields = parsed.withColumns(
         {name: string_at("value", f"$.{key}") for name, key in ENTRY_KEYS.items()}
@@ -97,7 +99,7 @@ def is_entry() -> Column:
 
 def _line_kind() -> Column:
     return (
-        F.when(is_object("value"), "entry")
+        F.when(F.col("value").isNotNull() & F.col("_text").startswith("{"), "entry")
         .when(F.col("value").isNotNull(), "other_json")
         .when(F.col("_text").isNull(), "bad_encoding")
         .when(F.col("_text") == "", "blank")

@@ -168,8 +168,9 @@ class _Builder(Random):
         places = [(machine, project) for machine in MACHINES for project in PROJECTS[:8]]
         folders = [path.removesuffix("/SKILL.md") for path in SKILL_PATHS[:22]] + ["", "x/skill-library/global/deploy"]
 
-        def target() -> str | None:
-            return self.usually([f"/h/skill-library/{self.choice(folders)}"], [None, "/elsewhere"], 0.3)
+        def target(name: str) -> str | None:
+            folder = self.choice([self.choice(folders), f"global/{name}", f"namespaces/{name}"])
+            return self.usually([f"/h/skill-library/{folder}"], [None, "/elsewhere"], 0.3)
 
         return {
             "skill_files": [
@@ -182,7 +183,7 @@ class _Builder(Random):
                 if place[1] is not None
             ],
             "installed_skills": [
-                (*place, name, target()) for place in places[8:] for name in self.sample(SKILL_NAMES, 8)
+                (*place, name, target(name)) for place in places[8:] for name in self.sample(SKILL_NAMES, 8)
             ],
         }
 

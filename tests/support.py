@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.queries.registry import duckdb_sql
 from skillsift.sources.schemas import INPUT_SCHEMAS
@@ -30,12 +30,17 @@ _ARROW_TYPES = {
 }
 
 
-def arrow_table(table: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
-    fields = [field.split() for field in INPUT_SCHEMAS[table].split(", ")]
+def arrow_table(columns: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
+    """Rows for the input table named `columns`, or for columns like 'a string, b bigint'."""
+    fields = [field.split() for field in INPUT_SCHEMAS.get(columns, columns).split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
 def write_tables(folder: Path, **rows: Iterable[Sequence[Any]]) -> str:
     """Write all input tables into `folder`; those without given rows are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -96,6 +101,19 @@ def records(result: DataFrame) -> list[dict[str, Any]]:
     return result.toArrow().to_pylist()
 
 
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the named columns of them, in a fixed order."""
+    return sorted((tuple(row.values()) for row in records(result.select(*columns or "*"))), key=repr)
+
+
+def write_tree(root: Path, files: Mapping[str, Sequence[Any]]) -> str:
+    """Write transcripts given by path as real files."""
+    for path, lines in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(b"".join(raw(line) + b"\n" for line in lines))
+    return str(root)
+
+
 def sql_result(folder: str, name: str) -> pa.Table:
     """The result of a query's SQL on the tables in `folder`."""
     with duckdb.connect() as connection:

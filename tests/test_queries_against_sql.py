@@ -1,5 +1,7 @@
 """Every query that has SQL returns exactly what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skillsift.queries.registry import all_queries, has_sql
@@ -8,11 +10,26 @@ from tests.support import assert_same_rows, sql_result
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start all selected comparisons at once: on small data a single query leaves most cores idle."""
+
+    def both(name, folder):
+        return QUERIES[name](spark, folder).toArrow(), sql_result(folder, name)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["data"], case["name"]): pool.submit(both, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
 @pytest.mark.parametrize("data", ["awkward_data", "sample_data", "empty_data"])
-def test_query_equals_its_sql(spark, request, data, name):
-    folder = request.getfixturevalue(data)
-    actual, expected = QUERIES[name](spark, folder).toArrow(), sql_result(folder, name)
+def test_query_equals_its_sql(results, data, name):
+    actual, expected = results[data, name].result()
     assert actual.column_names == expected.column_names
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
     assert actual.num_rows or data == "empty_data"
