@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skillsift.functions.instants import as_utc, instant
 from skillsift.functions.text import project_name
+from skillsift.operators.staging import as_lookup
 from skillsift.sources.tables import SessionTables
 
 # The analysis looks back this many days. It draws new skills from sessions of more than
@@ -115,3 +116,7 @@ class Activity:
         return opening_intents(self.tables.user_intents).join(
             self.sessions.select("session_id"), "session_id", "left_semi"
         )
+
+    def tool_uses(self, sessions: DataFrame) -> DataFrame:
+        """One row per given session and tool used in it."""
+        return self.tables.tool_usages.join(as_lookup(sessions), "session_id")

@@ -54,8 +54,10 @@ def skill_bundles(skill_usages: DataFrame, min_sessions: int = MIN_SESSIONS_TOGE
 
     A set is closed if adding any skill to it would lose a session.
     """
+    common_skills = skill_usages.groupBy("skill_name").count().where(F.col("count") >= min_sessions)
+    usages = skill_usages.join(stage(common_skills), "skill_name", "left_semi")
     baskets, basket_count = stage_counted(
-        _skills_per_session(skill_usages).where(F.array_size("skills") >= 2).select("skills")
+        _skills_per_session(usages).where(F.array_size("skills") >= 2).select("skills")
     )
     if basket_count < min_sessions:
         frequent = baskets.limit(0).withColumn("session_count", F.lit(0).cast("bigint"))

@@ -136,7 +136,9 @@ def placement(patterns: DataFrame, checkouts: DataFrame) -> DataFrame:
 def split_candidates(activity: Activity) -> DataFrame:
     """Per skill, into how many recurring purposes the opening requests of its sessions fall."""
     uses = activity.skill_uses.where(F.col("skill_name") != MANAGEMENT_SKILL)
-    openings = with_signature(uses.join(opening_intents(activity.tables.user_intents), "session_id"))
+    openings = with_signature(
+        uses.join(opening_intents(activity.tables.user_intents), "session_id")
+    )
     purposes = (
         with_component(openings.groupBy("skill_name", "signature").count(), ["skill_name"])
         .groupBy("skill_name", "component")
@@ -179,7 +181,9 @@ def earlier_requests(activity: Activity, threshold: Fraction = SIMILARITY) -> Da
         .withColumn("tokens", trigrams("text"))
         .where(F.array_size("tokens") >= MIN_TRIGRAMS)
     )
-    originals = firsts.select("id", *wording, F.col("arrival.session_id").alias("earlier_session_id"))
+    originals = firsts.select(
+        "id", *wording, F.col("arrival.session_id").alias("earlier_session_id")
+    )
     repeats = (
         sessions.join(originals, wording)
         .select("arrival.session_id", "project_name", "earlier_session_id", F.lit(1.0))

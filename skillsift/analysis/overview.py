@@ -27,7 +27,7 @@ def session_summary(activity: Activity) -> DataFrame:
 def tool_trends(activity: Activity, limit: int = TREND_ROWS) -> DataFrame:
     """The heaviest pairs of working directory and tool in skillless sessions."""
     totals = (
-        activity.skillless.join(activity.tables.tool_usages, "session_id")
+        activity.tool_uses(activity.skillless)
         .groupBy("project", "tool_name")
         .agg(F.sum("use_count").alias("total_uses"))
     )

@@ -170,7 +170,7 @@ def _newest_intents(activity: Activity, sessions: DataFrame) -> DataFrame:
 
 def _tool_totals(activity: Activity, sessions: DataFrame) -> DataFrame:
     return (
-        sessions.join(activity.tables.tool_usages, "session_id")
+        activity.tool_uses(sessions)
         .groupBy("project_name", "tool_name")
         .agg(F.sum("use_count").alias("total_uses"))
     )

@@ -23,22 +23,28 @@ from skillsift.sources.tables import SessionTables
 # The time of day, in UTC, of the nightly run.
 RUN_TIME = timedelta(hours=3)
 
-_FIGURES = ["new_sessions", "total_sessions", "skillless_sessions", "unique_projects", "unique_machines"]
+_SPAN = ["from_day", "until_day"]
+_FIGURES = [
+    "new_sessions",
+    "total_sessions",
+    "skillless_sessions",
+    "unique_projects",
+    "unique_machines",
+]
 
 
 def summary_by_run(tables: SessionTables, days: int = WINDOW_DAYS) -> DataFrame:
     """Per import date, the sessions, projects and machines that its run had in view."""
     sessions = _with_spans(tables.agent_sessions, days)
-    counted = sessions.select(F.lit("total_sessions").alias("figure"), "from_day", "until_day").union(
-        without_skills(sessions, tables.skill_usages).select(
-            F.lit("skillless_sessions"), "from_day", "until_day"
-        )
+    skillless = without_skills(sessions, tables.skill_usages)
+    counted = sessions.select(F.lit("total_sessions").alias("figure"), *_SPAN).union(
+        skillless.select(F.lit("skillless_sessions"), *_SPAN)
     )
-    values = F.stack(F.lit(2), F.lit("unique_projects"), "project", F.lit("unique_machines"), "machine")
-    distinct = _without_overlaps(
-        sessions.select(values.alias("figure", "value"), "from_day", "until_day").dropna(),
-        ["figure", "value"],
+    values = F.stack(
+        F.lit(2), F.lit("unique_projects"), "project", F.lit("unique_machines"), "machine"
     )
+    value_spans = sessions.select(values.alias("figure", "value"), *_SPAN).dropna()
+    distinct = _without_overlaps(value_spans, ["figure", "value"])
     changes = counted.union(distinct.drop("value")).select("figure", _changes())
     imports = tables.agent_sessions.select(F.lit("new_sessions"), utc_day("imported_at"), F.lit(1))
     daily = changes.union(imports).groupBy("day").agg(*map(_change_of, _FIGURES))
@@ -87,12 +93,13 @@ def candidates_by_run(
     earlier = F.lag(F.struct("run_day", "rank_no")).over(
         Window.partitionBy("project_name").orderBy("run_day")
     )
+    was_in_previous_run = earlier["run_day"] == F.col("previous_run")
     return top_per_group(per_run, ["run_day"], by_session_count(), limit).select(
         F.date_from_unix_date("run_day").alias("run_date"),
         "rank_no",
         "project_name",
         "session_count",
-        F.when(earlier["run_day"] == F.col("previous_run"), earlier["rank_no"]).alias("previous_rank"),
+        F.when(was_in_previous_run, earlier["rank_no"]).alias("previous_rank"),
     )
 
 
@@ -108,7 +115,9 @@ def _with_spans(sessions: DataFrame, days: int) -> DataFrame:
 
 def _without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trim the spans of each key so that they cover the same days, each only once."""
-    earlier = Window.partitionBy(*keys).orderBy("from_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(*keys).orderBy("from_day").rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
         spans.groupBy(*keys, "from_day")
         .agg(F.max("until_day").alias("until_day"))

@@ -16,6 +16,12 @@ from skillsift.sources.tables import SessionTables
 
 LONG_RUNNING_PERCENTILE = 0.8
 
+# How a request begins when it corrects what the agent has just done.
+CORRECTION = (
+    r"(?i)^(?:(?:no|not like that|wait|actually|instead|undo|stop|that did not|that didn't)\b"
+    r"|違う|いや|そうじゃ|やり直)"
+)
+
 
 def usage_ranking(activity: Activity) -> DataFrame:
     """Skills by their number of invocations."""
@@ -111,6 +117,60 @@ def change_effect(tables: SessionTables, catalog: DataFrame, days: int = WINDOW_
     return skills.join(effects, "file_path", "left").fillna(0, [f"sessions_{s}" for s in sides])
 
 
+def correction_rates(activity: Activity) -> DataFrame:
+    """Per skill, the share of typed follow-ups that are corrections; null stands for no skill.
+
+    Long sessions only hint that a skill misleads the agent. This counts it in people's own words.
+    """
+    per_session = (
+        activity.tables.user_intents.where(
+            (F.col("turn_index") > 1) & F.col("intent_text").isNotNull()
+        )
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("follow_ups"),
+            F.count_if(F.col("intent_text").rlike(CORRECTION)).alias("corrections"),
+        )
+    )
+    return (
+        activity.sessions.join(per_session, "session_id")
+        .join(activity.tables.skill_usages, "session_id", "left")
+        .groupBy("skill_name")
+        .agg(
+            F.count("*").alias("session_count"),
+            F.sum("follow_ups").alias("follow_ups"),
+            F.sum("corrections").alias("corrections"),
+        )
+        .withColumn("correction_share", F.col("corrections") / F.col("follow_ups"))
+    )
+
+
+def misnamed_calls(activity: Activity, catalog: DataFrame) -> DataFrame:
+    """Recently called names that differ from a library name only in case, padding or a slash.
+
+    `looks_unused` marks those whose intended name nobody called, so it is wrongly reported unused.
+    """
+
+    def plain(name: str) -> Column:
+        return F.lower(F.btrim(name, F.lit(" /"))).alias("plain_name")
+
+    called = activity.skill_uses.groupBy("skill_name").agg(F.count("*").alias("session_count"))
+    names = call_names(catalog)
+    intended = names.groupBy(plain("skill_name")).agg(F.min("skill_name").alias("intended_name"))
+    return (
+        called.join(names, "skill_name", "left_anti")
+        .select("*", plain("skill_name"))
+        .join(intended, "plain_name")
+        .join(called.toDF("intended_name", "proper_sessions"), "intended_name", "left")
+        .select(
+            "skill_name",
+            "intended_name",
+            "session_count",
+            F.col("proper_sessions").isNull().alias("looks_unused"),
+        )
+    )
+
+
 def _session_lengths(activity: Activity) -> DataFrame:
     return activity.skill_uses.groupBy("skill_name").agg(
         _mean_in_tenths(F.sum("turn_count"), F.count("*")).alias("avg_turns"),

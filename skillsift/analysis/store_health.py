@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skillsift.analysis.activity import WINDOW_DAYS
 from skillsift.functions.instants import micros, utc_date, whole
 from skillsift.functions.json_values import json_object
+from skillsift.operators.staging import as_lookup
 from skillsift.sources.schemas import CHILD_TABLES, SESSION_TABLE_KEYS
 from skillsift.sources.tables import SessionTables
 
@@ -124,14 +125,17 @@ def _child_violations(tables: SessionTables) -> DataFrame:
         "turn_out_of_range": has_parent & ~turn.between(1, F.col("turn_count")),
     }
     row = F.coalesce(*(F.to_json(table, {"ignoreNullFields": "false"}) for table in CHILD_TABLES))
-    return _offenders(children.join(parents, "session_id", "left"), F.col("table_name"), rules, row)
+    linked = children.join(as_lookup(parents), "session_id", "left")
+    return _offenders(linked, F.col("table_name"), rules, row)
 
 
 def _lacks_required(table: str) -> Column:
     return reduce(or_, (F.col(column).isNull() for column in _REQUIRED[table]))
 
 
-def _offenders(rows: DataFrame, table: Column, rules: Mapping[str, Column], row: Column) -> DataFrame:
+def _offenders(
+    rows: DataFrame, table: Column, rules: Mapping[str, Column], row: Column
+) -> DataFrame:
     broken = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
     return (
         rows.where(reduce(or_, rules.values()))

@@ -35,15 +35,24 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--library": {"help": "the skill library's tree, or a folder with the table skill_files"},
     "--tables": {"help": "a folder of input tables"},
     "--output": {"help": "where to write"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "an ISO-8601 time, in UTC if it has no zone"},
+    "--as-of": {
+        "type": datetime.fromisoformat,
+        "help": "an ISO-8601 time, in UTC if it has no zone",
+    },
     "--days": {"type": int, "default": WINDOW_DAYS, "help": "how far to look back"},
     "--retention-days": {"type": int, "default": upkeep.RETENTION.days, "help": "how long to keep"},
     "--keep": {"type": Keep, "choices": list(Keep), "default": Keep.FIRST_BY_NAME},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--replies": {"help": "a reply file or a folder of them, instead of the table model_replies"},
-    "--model-command": {"type": shlex.split, "help": "a program that answers a prompt on its input"},
+    "--model-command": {
+        "type": shlex.split,
+        "help": "a program that answers a prompt on its input",
+    },
     "--repo": {"help": "the repository that --replies or --model-command propose for"},
-    "--pull-requests": {"action": "store_true", "help": "route their skill drafts to pull requests"},
+    "--pull-requests": {
+        "action": "store_true",
+        "help": "route their skill drafts to pull requests",
+    },
     "--title-prefix": {"default": DEFAULT_STYLE.title_prefix, "help": "the start of issue titles"},
     "--label": {"default": DEFAULT_STYLE.label, "help": "the label of filed issues"},
     "--name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},

@@ -81,6 +81,6 @@ def loosely_ends_with_folder(folded_path: Column, name: str) -> Column:
 
 
 def terms(text: Column | str) -> Column:
-    """A text's distinct features for learning: words, and character pairs where it has no spaces."""
+    """Distinct features for learning: words, and character pairs in scripts without spaces."""
     term = rf"(?=({_UNSPACED}{{2}}|{_SPACED}+))(?:{_SPACED}+|.)"
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(term), 1))

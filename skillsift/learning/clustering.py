@@ -23,6 +23,8 @@ def with_cluster(points: DataFrame, position: str, clusters: int, name: str) ->
     if not known["differ"]:
         return points.withColumn(name, F.lit(0).cast("bigint")).drop(position)
     vectors = points.withColumn(position, array_to_vector(position))
-    k_means = KMeans(k=clusters, featuresCol=position, predictionCol=name, seed=_SEED, tol=_TOLERANCE)
+    k_means = KMeans(
+        k=clusters, featuresCol=position, predictionCol=name, seed=_SEED, tol=_TOLERANCE
+    )
     assigned = k_means.fit(vectors).transform(vectors)
     return assigned.withColumn(name, F.col(name).cast("bigint")).drop(position)

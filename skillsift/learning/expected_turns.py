@@ -35,7 +35,8 @@ def expected_turns(activity: Activity) -> Evaluated:
     )
     predicted = examples.where("is_recent").withColumn("predicted_log_turns", F.lit(known["mean"]))
     if known["spread"] > 1e-9:
-        hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=WEIGHTS).transform(examples)
+        hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=WEIGHTS)
+        hashed = hasher.transform(examples)
         regression = LinearRegression(
             labelCol="log_turns",
             predictionCol="predicted_log_turns",

@@ -21,7 +21,9 @@ RECOMMENDATIONS = 5
 PRIOR_USES = 3
 
 
-def recommend_skills(activity: Activity, catalog: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
+def recommend_skills(
+    activity: Activity, catalog: DataFrame, limit: int = RECOMMENDATIONS
+) -> DataFrame:
     """Each project's best skills that it didn't use before the period, and if it did so in it."""
     namespaces = (
         catalog.where(F.col("namespace").isNotNull())
@@ -58,7 +60,9 @@ def _scored_candidates(training: DataFrame, limit: int) -> DataFrame:
     """
     popularity = training.groupBy("skill_name", "namespace").agg(F.count("*").alias("projects"))
     namespaces = training.groupBy("namespace").agg(F.count("*").alias("namespace_projects"))
-    skills = stage(rank_all(popularity.join(namespaces, "namespace"), [F.desc("projects"), "skill_name"]))
+    skills = stage(
+        rank_all(popularity.join(namespaces, "namespace"), [F.desc("projects"), "skill_name"])
+    )
     habits = training.groupBy("project_name", "namespace").agg(F.sum("uses").alias("own_uses"))
     projects = training.groupBy("project_name").agg(
         F.sum("uses").alias("all_uses"), F.count("*").alias("skill_count")

@@ -37,7 +37,8 @@ def suggest_skills(activity: Activity) -> Evaluated:
     labels = training.groupBy("used_skill").count().orderBy(F.desc("count"), "used_skill")
     commonest = next((row.used_skill for row in labels.take(1)), None)
     held_out = examples.where("is_recent")
-    suggestions = held_out.join(_elect(held_out, train_votes(training)), "session_id", "left").select(
+    winners = _elect(held_out, train_votes(training))
+    suggestions = held_out.join(winners, "session_id", "left").select(
         "session_id",
         "used_skill",
         F.coalesce("suggested_skill", F.lit(commonest)).alias("suggested_skill"),
@@ -91,8 +92,10 @@ def _examples(activity: Activity) -> DataFrame:
 
 def _elect(sessions: DataFrame, votes: DataFrame) -> DataFrame:
     """Each session's winning skill and its share of the votes, if any term is known."""
+    # If the model is small enough to broadcast, the many votes are then summed without a shuffle.
     return (
-        sessions.select("session_id", F.explode("terms").alias("term"))
+        sessions.repartition("session_id")
+        .select("session_id", F.explode("terms").alias("term"))
         .join(votes, "term")
         .groupBy("session_id", "skill")
         .agg(F.sum("vote").alias("votes"))

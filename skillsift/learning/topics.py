@@ -32,6 +32,7 @@ PHRASING_SHARE = 0.025
 
 # How much a text's remaining wording counts. It places the texts that have no known term.
 _WORDING_WEIGHT = 0.02
+_SPARE_VECTORS = 4096
 
 
 def assign_topics(linked: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -103,7 +104,8 @@ def _term_vectors(meetings: np.ndarray, dimensions: int) -> np.ndarray:
 def _direction(document_terms: Column, vocabulary: dict[str, int], vectors: np.ndarray) -> Column:
     """The unit vector of a document's terms. Unknown ones draw a short vector by their hash."""
     dimensions = vectors.shape[1]
-    spare = np.random.default_rng(0).normal(size=(4096, dimensions)) * _WORDING_WEIGHT / dimensions**0.5
+    spread = _WORDING_WEIGHT / dimensions**0.5
+    spare = np.random.default_rng(0).normal(scale=spread, size=(_SPARE_VECTORS, dimensions))
     table = np.vstack([vectors, spare])
 
     @F.pandas_udf("array<double>")
@@ -120,15 +122,18 @@ def _direction(document_terms: Column, vocabulary: dict[str, int], vectors: np.n
 
 
 def _typical_words(documents: DataFrame) -> DataFrame:
-    """Each topic's words that are both frequent in it and mostly confined to it."""
+    """Each topic's words that recur in it and are mostly confined to it; at least one word."""
     counts = (
         documents.select("topic_id", F.explode(F.split("signature", " ")).alias("word"))
         .groupBy("topic_id", "word")
         .count()
     )
     overall = counts.groupBy("word").agg(F.sum("count").alias("overall"))
-    typicality = F.col("count") * (F.col("count") / F.col("overall")) ** 2
-    best = top_per_group(
-        counts.join(overall, "word"), ["topic_id"], [typicality.desc(), "word"], WORDS_PER_TOPIC
+    count, has_digit = F.col("count"), F.col("word").rlike(r"\p{N}")
+    order = [has_digit, ((count - 1) * (count / F.col("overall")) ** 2).desc(), "overall", "word"]
+    best = top_per_group(counts.join(overall, "word"), ["topic_id"], order, WORDS_PER_TOPIC).where(
+        (F.col("rank_no") == 1) | ((count > 1) & ~has_digit)
+    )
+    return best.groupBy("topic_id").agg(
+        F.array_join(list_by_rank("word"), " ").alias("topic_words")
     )
-    return best.groupBy("topic_id").agg(F.array_join(list_by_rank("word"), " ").alias("topic_words"))

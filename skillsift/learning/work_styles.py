@@ -19,13 +19,13 @@ LEADING_TOOLS = 64
 
 def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
     """Each skillless session's style, the style's main tool, and its distance from the centre."""
-    uses = activity.tables.tool_usages.join(activity.skillless.select("session_id"), "session_id")
-    totals = uses.groupBy("session_id").agg(F.sum("use_count").alias("tool_calls"))
-    mixes = stage(
-        uses.join(totals.where(F.col("tool_calls") > 0), "session_id").withColumn(
-            "share", F.col("use_count") / F.col("tool_calls")
-        )
+    totals = (
+        activity.tables.tool_usages.groupBy("session_id")
+        .agg(F.sum("use_count").alias("tool_calls"))
+        .where(F.col("tool_calls") > 0)
+        .join(activity.skillless.select("session_id"), "session_id")
     )
+    mixes = stage(activity.tool_uses(totals).withColumn("share", F.expr("use_count / tool_calls")))
     sessions = stage(with_cluster(_positions(mixes), "position", styles, "style_id"))
     styled = mixes.join(sessions, "session_id")
 
@@ -42,6 +42,7 @@ def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
         F.sum(centre * centre).alias("centre_square"),
     )
     # |mix - centre|^2 = |centre|^2 + a sum over just the tools that the session used.
+    squared_distance = F.greatest(F.col("centre_square") + F.col("own_part"), F.lit(0))
     return (
         styled.join(centres, ["style_id", "tool_name"])
         .groupBy("session_id", "tool_calls", "style_id")
@@ -52,7 +53,7 @@ def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
             "tool_calls",
             "style_id",
             "style_tool",
-            F.sqrt(F.greatest(F.col("centre_square") + F.col("own_part"), F.lit(0))).alias("distance"),
+            F.sqrt(squared_distance).alias("distance"),
         )
     )
 

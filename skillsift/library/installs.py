@@ -154,7 +154,9 @@ def namespace_adoption(activity: Activity, catalog: DataFrame, checkouts: DataFr
     """Per namespace, how many working copies declare it, use it, or do both."""
     namespaced = catalog.where(F.col("namespace").isNotNull())
     declared = checkouts.select(
-        *PLACE, F.explode(F.array_compact("namespaces")).alias("namespace"), F.lit(False).alias("use")
+        *PLACE,
+        F.explode(F.array_compact("namespaces")).alias("namespace"),
+        F.lit(False).alias("use"),
     )
     used = (
         activity.skill_uses.join(namespaced, F.col("skill_name") == F.col("full_name"))
@@ -178,6 +180,19 @@ def namespace_adoption(activity: Activity, catalog: DataFrame, checkouts: DataFr
     return sizes.join(adoption, "namespace", "full").fillna(0)
 
 
+def retirement_impact(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Per skill that may be retired, how many `link_statuses` and machines link to it."""
+    linked = links.where(F.col("file_path").isNotNull()).groupBy("file_path")
+    impact = linked.agg(
+        F.count("*").alias("link_count"), F.count_distinct("machine").alias("machine_count")
+    )
+    return (
+        candidates.select("file_path", "full_name", "verdict")
+        .join(impact, "file_path", "left")
+        .fillna(0)
+    )
+
+
 def _sources(with_global: bool) -> Column:
     """The sorted, distinct namespaces that a checkout draws its skills from."""
     declared = F.coalesce(F.array_compact("namespaces"), F.array())
@@ -198,7 +213,9 @@ def _skills_by_place(places: DataFrame, catalog: DataFrame) -> DataFrame:
         "file_path",
     )
     lists = places.select("sources").distinct().withColumn("source", F.explode("sources"))
-    settled = first_per_group(lists.join(offered, "source"), ["sources", "skill_name"], ["file_path"])
+    settled = first_per_group(
+        lists.join(offered, "source"), ["sources", "skill_name"], ["file_path"]
+    )
     return places.join(settled, "sources").drop("sources", "source")
 
 

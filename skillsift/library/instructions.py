@@ -51,7 +51,7 @@ def skills_to_examine(activity: Activity, catalog: DataFrame) -> DataFrame:
 def finding(
     rows: DataFrame, kind: str, advice: Column, evidence: Column, line_no: Column | None = None
 ) -> DataFrame:
-    """Rows about skills as (skill_name, file_path, avg_turns, finding, line_no, advice, evidence)."""
+    """Rows as (skill_name, file_path, avg_turns, finding, line_no, advice, evidence)."""
     return rows.select(
         *_SKILL,
         F.lit(kind).alias("finding"),
@@ -70,7 +70,9 @@ def unclear_steps(skills: DataFrame) -> DataFrame:
         .select(*_SKILL, "header_end", F.posexplode("lines").alias("index", "line"))
         .withColumn("step", F.regexp_extract("line", _STEP, 1))
         .where((step != "") & (line_no > F.coalesce("header_end", F.lit(0))))
-        .withColumns({"first_line": F.min(line_no).over(same_step), "times": F.count("*").over(same_step)})
+        .withColumns(
+            {"first_line": F.min(line_no).over(same_step), "times": F.count("*").over(same_step)}
+        )
         .where(line_no == F.col("first_line"))
         .withColumn("phrase", non_empty(F.regexp_extract(step, _VAGUE, 0)))
     )
@@ -81,19 +83,23 @@ def unclear_steps(skills: DataFrame) -> DataFrame:
     return (
         finding(steps.where(F.col("phrase").isNotNull()), "vague_step", vague, step, line_no)
         .union(finding(steps.where(F.col("times") > 1), "repeated_step", repeated, step, line_no))
-        .union(finding(stepless, "no_steps", F.lit("Write the procedure as a list of steps."), length))
+        .union(
+            finding(stepless, "no_steps", F.lit("Write the procedure as a list of steps."), length)
+        )
     )
 
 
 def missing_steps(skills: DataFrame, activity: Activity) -> DataFrame:
-    """Findings 'missing_step': what people keep bringing up with a skill, though its text doesn't."""
+    """Findings 'missing_step': what people keep bringing up with a skill and its text lacks."""
     mentions = _requests(activity).select(
         "session_id", "intent_text", F.explode(word_set("intent_text")).alias("word")
     )
     own = stage(
         mentions.join(_sessions_of(skills, activity), "session_id")
         .groupBy("skill_name", "word")
-        .agg(F.count_distinct("session_id").alias("sessions"), F.min("intent_text").alias("example"))
+        .agg(
+            F.count_distinct("session_id").alias("sessions"), F.min("intent_text").alias("example")
+        )
         .where(F.col("sessions") >= MIN_SESSIONS)
     )
     everywhere = (
@@ -110,9 +116,14 @@ def missing_steps(skills: DataFrame, activity: Activity) -> DataFrame:
         .drop("content")
         .withColumn("surprise", F.col("sessions") * F.log(lift))
     )
-    best = top_per_group(candidates, ["skill_name"], [F.desc("surprise"), "word"], MISSING_STEPS_PER_SKILL)
+    best = top_per_group(
+        candidates, ["skill_name"], [F.desc("surprise"), "word"], MISSING_STEPS_PER_SKILL
+    )
     advice = F.format_string(
-        "Add a step about '%s': it comes up in %d of %d sessions.", "word", "sessions", "usage_count"
+        "Add a step about '%s': it comes up in %d of %d sessions.",
+        "word",
+        "sessions",
+        "usage_count",
     )
     return finding(best, "missing_step", advice, one_line("example"))
 
@@ -139,7 +150,9 @@ def examining_questions(skills: DataFrame, activity: Activity) -> DataFrame:
 
 def _requests(activity: Activity) -> DataFrame:
     """The substantial requests of recent sessions, from any turn."""
-    intents = activity.tables.user_intents.where(F.length(F.trim("intent_text")) > SHORT_INTENT_LENGTH)
+    intents = activity.tables.user_intents.where(
+        F.length(F.trim("intent_text")) > SHORT_INTENT_LENGTH
+    )
     return intents.join(activity.sessions.select("session_id"), "session_id", "left_semi")
 
 

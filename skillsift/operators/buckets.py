@@ -15,13 +15,18 @@ from skillsift.operators.staging import stage_counted
 
 BLOCK_SIZE = 200
 
+_COUNTED_PER_BLOCK = 10
+
 
 def crowded_buckets(entries: DataFrame, block_size: int, *aggregates: Column) -> DataFrame | None:
-    """(bucket, blocks, aggregates) of the buckets that fill more than one block, if there are any."""
-    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
-    crowded, count = stage_counted(
-        entries.groupBy("bucket").agg(blocks, *aggregates).where(F.col("blocks") > 1)
-    )
+    """(bucket, blocks, aggregates) of the buckets that fill more than one block, if there are any.
+
+    Sizes are estimated, since they only decide how the work is divided, never what is found.
+    """
+    share = min(_COUNTED_PER_BLOCK / block_size, 1.0)
+    blocks = F.ceil(F.count("*") / (share * block_size)).alias("blocks")
+    sizes = entries.sample(share, seed=0).groupBy("bucket").agg(blocks, *aggregates)
+    crowded, count = stage_counted(sizes.where(F.col("blocks") > 1))
     return crowded if count else None
 
 
@@ -53,9 +58,36 @@ def look_up(
 
 
 def reaches(overlap: Column, threshold: Fraction) -> Column:
-    """Whether sets of `size_a` and `size_b` with this overlap reach a Jaccard threshold, exactly."""
-    union = F.col("size_a") + F.col("size_b") - overlap
-    return overlap.cast("bigint") * threshold.denominator >= union.cast("bigint") * threshold.numerator
+    """Whether sets of `size_a` and `size_b` with this overlap reach the Jaccard threshold."""
+    share = threshold / (1 + threshold)
+    sizes = F.col("size_a").cast("bigint") + F.col("size_b")
+    return overlap.cast("bigint") * share.denominator >= sizes * share.numerator
+
+
+def fingerprint(tokens: str, words: int = 1) -> Column:
+    """The number of tokens, and `words` times 64 bits of which each token flips one.
+
+    Two sets differ in at least as many tokens as their fingerprints do in bits (Sandes, Teodoro and
+    Melo, "Bitmap filter", 2020). That rules out most chance meetings before they are shuffled.
+    """
+
+    def word(index: int) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            # The low six bits of the hash choose the bit, and the others choose the word.
+            is_here = F.pmod(F.shiftright(F.hash(token), 6), F.lit(words)) == index
+            bit = F.call_function("shiftleft", is_here.cast("bigint"), F.hash(token))
+            return bits.bitwiseXOR(bit)
+
+        return F.aggregate(tokens, F.lit(0).cast("bigint"), flip).alias(f"word{index}")
+
+    return F.struct(F.array_size(tokens).alias("tokens"), *map(word, range(words))).alias("print")
+
+
+def prints_agree(threshold: Fraction, words: int = 1) -> Column:
+    """Whether the fingerprints of the two sides leave the threshold within reach."""
+    a, b = F.col("print_a"), F.col("print_b")
+    differing = sum(F.bit_count(a[f"word{n}"].bitwiseXOR(b[f"word{n}"])) for n in range(words))
+    return reaches(F.shiftright(a["tokens"] + b["tokens"] - differing, 1), threshold)
 
 
 def verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.operators.staging import stage, stage_counted
@@ -33,7 +33,9 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     labels = stage(_label_remainder(edges))
     for targets in reversed(merges):
         resolved = targets.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = stage(resolved.select("node", F.coalesce("component", "target").alias("component")))
+        labels = stage(
+            resolved.select("node", F.coalesce("component", "target").alias("component"))
+        )
     return labels
 
 
@@ -42,11 +44,15 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab")
+    """For each node, whichever of itself and its neighbours draws the smallest lot."""
+
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("id"))
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
+        edges.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min_by("end.id", "end.lot").alias("target"))
+        .agg(F.min(F.least(lot("a"), lot("b")))["id"].alias("target"))
     )
 
 
@@ -60,6 +66,8 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
+    """Hook roots onto smaller ones and shorten the paths until no edge joins two trees."""
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,17 +19,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.operators.buckets import BLOCK_SIZE, crowded_buckets, look_up, reaches, verify
+from skillsift.operators.buckets import (
+    BLOCK_SIZE,
+    crowded_buckets,
+    fingerprint,
+    look_up,
+    prints_agree,
+    verify,
+)
 from skillsift.operators.ranking import first_per_group
 from skillsift.operators.staging import stage
 
 # The chance of finding a pair that lies exactly on the threshold; closer pairs do better.
 RECALL_AT_THRESHOLD = 0.96
 
-_UNRELATED_SIMILARITY = 0.1
+# Three hashes per band do for this many sets; each further one does for ten times as many.
+_SETS_FOR_SHORTEST_BANDS = 30_000
 _HASHES_PER_BAND = range(3, 9)
 _MIN_BANDS = 24
 
+_TOKENS_PER_PRINT_WORD = 24
+_MAX_PRINT_WORDS = 8
+
 
 class Banding(NamedTuple):
     bands: int
@@ -36,9 +48,9 @@ class Banding(NamedTuple):
 
     @classmethod
     def for_search(cls, set_count: int, threshold: Fraction) -> Banding:
-        """Longer bands for more sets, which keeps chance meetings per set about constant."""
-        needed = math.ceil(math.log(max(set_count, 1), 1 / _UNRELATED_SIMILARITY))
-        hashes = min(max(needed, _HASHES_PER_BAND[0]), _HASHES_PER_BAND[-1])
+        """Longer bands for more sets, against chance meetings, and enough bands for the recall."""
+        extra = math.ceil(math.log10(max(set_count / _SETS_FOR_SHORTEST_BANDS, 1)))
+        hashes = min(_HASHES_PER_BAND[0] + extra, _HASHES_PER_BAND[-1])
         bands = math.ceil(-math.log(1 - RECALL_AT_THRESHOLD) / float(threshold) ** hashes)
         return cls(max(bands, _MIN_BANDS), hashes)
 
@@ -46,9 +58,10 @@ class Banding(NamedTuple):
 def likely_pairs(sets: DataFrame, threshold: Fraction, block_size: int = BLOCK_SIZE) -> DataFrame:
     """(id_a, id_b, similarity) for nearly all pairs of sets that reach the threshold."""
     sets = sets.withColumn("size", F.array_size("tokens"))
-    keys = _band_keys(sets, threshold, scope=())
-    plausible = (F.col("id_a") < F.col("id_b")) & _sizes_fit(threshold)
-    return verify(look_up(keys, keys, crowded_buckets(keys, block_size), plausible), sets, threshold)
+    keys, may_match = _band_keys(sets, threshold, scope=())
+    plausible = (F.col("id_a") < F.col("id_b")) & may_match
+    candidates = look_up(keys, keys, crowded_buckets(keys, block_size), plausible)
+    return verify(candidates, sets, threshold)
 
 
 def earlier_matches(
@@ -56,39 +69,45 @@ def earlier_matches(
 ) -> DataFrame:
     """For nearly every set (id_a) with a similar one of smaller `arrival` in its scope, one (id_b).
 
-    Whoever matches the earliest set of a crowded bucket looks no further, so a large family of near
-    copies costs one comparison each. All others are compared with every earlier set they meet.
+    Whoever matches one of the first sets of a crowded bucket looks no further, so a large family of
+    near copies costs one comparison each. The rest is compared with every earlier set it meets.
     """
     sets = sets.withColumn("size", F.array_size("tokens"))
-    probes = entries = _band_keys(sets, threshold, scope, "arrival")
-    crowded = crowded_buckets(entries, block_size, F.min_by("id", "arrival").alias("earliest"))
-    settled = None
+    entries, may_match = _band_keys(sets, threshold, scope, "arrival")
+    crowded = crowded_buckets(entries, block_size, F.min(F.struct("arrival", "id")).alias("early"))
+    probes, settled = entries, []
     if crowded is not None:
-        trials = entries.join(crowded, "bucket").select("id", "earliest").toDF("id_a", "id_b")
-        settled = stage(verify(trials.where("id_a != id_b").distinct(), sets, threshold))
-        probes = entries.join(settled.select(F.col("id_a").alias("id")), "id", "left_anti")
-    plausible = (F.col("arrival_b") < F.col("arrival_a")) & _sizes_fit(threshold)
-    matches = verify(look_up(probes, entries, crowded, plausible), sets, threshold)
-    if settled is not None:
-        matches = matches.union(settled)
+        later = entries.join(crowded, "bucket").where(F.col("early.arrival") < F.col("arrival"))
+        trials = later.select("id", "early.id").toDF("id_a", "id_b").distinct()
+        settled.append(stage(verify(trials, sets, threshold)))
+        probes = entries.join(settled[0].select(F.col("id_a").alias("id")), "id", "left_anti")
+    plausible = may_match & (F.col("arrival_b") < F.col("arrival_a"))
+    found = verify(look_up(probes, entries, crowded, plausible), sets, threshold)
+    matches = reduce(DataFrame.union, settled, found)
     return first_per_group(matches, ["id_a"], [F.desc("similarity"), "id_b"])
 
 
-def _sizes_fit(threshold: Fraction) -> Column:
-    return reaches(F.least("size_a", "size_b"), threshold)
-
-
-def _band_keys(sets: DataFrame, threshold: Fraction, scope: Sequence[str], *carried: str) -> DataFrame:
-    banding = Banding.for_search(sets.count(), threshold)
-    hashed = F.transform("tokens", lambda token: F.xxhash64(token, *scope))
-    banded = stage(sets.select("id", "size", *carried, _band_hashes(hashed, banding).alias("bucket")))
-    return banded.withColumn("bucket", F.explode("bucket"))
+def _band_keys(
+    sets: DataFrame, threshold: Fraction, scope: Sequence[str], *carried: str
+) -> tuple[DataFrame, Column]:
+    """One row per set and band, and the test of whether two such rows may be of similar sets."""
+    set_count, mean_size = sets.agg(F.count("*"), F.avg("size")).first()
+    words = min(math.ceil((mean_size or 1) / _TOKENS_PER_PRINT_WORD), _MAX_PRINT_WORDS)
+    hashed = sets.withColumn(
+        "tokens", F.transform("tokens", lambda token: F.xxhash64(token, *scope))
+    )
+    banding = Banding.for_search(set_count, threshold)
+    buckets = _band_hashes(F.col("tokens"), banding).alias("bucket")
+    banded = stage(hashed.select("id", "size", *carried, fingerprint("tokens", words), buckets))
+    return banded.withColumn("bucket", F.explode("bucket")), prints_agree(threshold, words)
 
 
 def _band_hashes(token_hashes: Column, banding: Banding) -> Column:
     """One number per band from a set's token hashes."""
     shape = (banding.bands, banding.hashes_per_band)
-    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
+    multipliers = (
+        np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
+    )
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(batch: pa.Array) -> pa.Array:

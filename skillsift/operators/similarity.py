@@ -18,7 +18,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.operators.buckets import BLOCK_SIZE, crowded_buckets, look_up, reaches, verify
+from skillsift.operators.buckets import (
+    BLOCK_SIZE,
+    crowded_buckets,
+    fingerprint,
+    look_up,
+    prints_agree,
+    reaches,
+    verify,
+)
 from skillsift.operators.staging import stage
 
 # The number of two-token keys grows with the square of a set's size; larger sets use single tokens.
@@ -84,15 +92,19 @@ def spanning_links(
     is_outsider = F.col("leader").isNotNull() & F.col("follows").isNull()
     entered_in = F.when(is_outsider, F.array("bucket", annex)).otherwise(F.array("bucket"))
     entries = members.where(is_entry).withColumn("bucket", F.explode(entered_in))
-    probes = members.withColumn("bucket", F.when(F.col("follows"), annex).otherwise(F.col("bucket")))
-    candidates = look_up(probes, entries, crowded_buckets(entries, block_size), _may_pair(threshold))
+    probes = members.withColumn(
+        "bucket", F.when(F.col("follows"), annex).otherwise(F.col("bucket"))
+    )
+    candidates = look_up(
+        probes, entries, crowded_buckets(entries, block_size), _may_pair(threshold)
+    )
     return verify(candidates, ordered, threshold).drop("similarity").union(followers)
 
 
 def _rarest_first(
     sets: DataFrame, threshold: Fraction, scope: Sequence[str], *carried: str
 ) -> DataFrame:
-    """(id, size, tokens) with the tokens as numbers, rarest first.
+    """(id, size, tokens, print) with the tokens as numbers, rarest first.
 
     A token that no other set has only adds to `size`. Sets with too many of them match nothing and
     are left out.
@@ -100,7 +112,11 @@ def _rarest_first(
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError(f"The threshold must lie above 1/2 and not above 1, not at {threshold}")
     occurrences = sets.select(
-        "id", *carried, *scope, F.array_size("tokens").alias("size"), F.explode("tokens").alias("token")
+        "id",
+        *carried,
+        *scope,
+        F.array_size("tokens").alias("size"),
+        F.explode("tokens").alias("token"),
     )
     shared = stage(
         occurrences.groupBy(*scope, "token")
@@ -111,13 +127,16 @@ def _rarest_first(
     return stage(
         occurrences.join(shared, [*scope, "token"])
         .groupBy("id", *carried, "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token_no")))["token_no"].alias("tokens"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "token_no")))["token_no"].alias("tokens")
+        )
         .where(_is_share_of_size(F.array_size("tokens"), threshold))
+        .select("*", fingerprint("tokens"))
     )
 
 
 def _prefix_keys(ordered: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
-    """(bucket, id, size, reach): `reach` is the most overlap possible if the key starts it."""
+    """(bucket, id, size, print, reach): `reach` is the largest overlap that the key can start."""
     size, tokens = F.col("size"), F.col("tokens")
     least_overlap = F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator)
     slack = (F.array_size(tokens) - least_overlap).cast("int")
@@ -129,29 +148,34 @@ def _prefix_keys(ordered: DataFrame, threshold: Fraction, *carried: str) -> Data
     reach = F.array_size(tokens) - last + (first < last).cast("int")
     return (
         ordered.withColumn("first", F.explode(F.sequence(F.lit(0), slack)))
-        .withColumn("last", F.explode(F.sequence(first, F.when(doubles, slack + 1).otherwise(first))))
+        .withColumn(
+            "last", F.explode(F.sequence(first, F.when(doubles, slack + 1).otherwise(first)))
+        )
         .where((last < F.array_size(tokens)) & ((first < last) | singles))
         .select(
             F.xxhash64(tokens[first], tokens[last]).alias("bucket"),
             "id",
             *carried,
             "size",
+            "print",
             reach.alias("reach"),
         )
     )
 
 
 def _is_share_of_size(count: Column, share: Fraction) -> Column:
-    return count.cast("bigint") * share.denominator >= F.col("size").cast("bigint") * share.numerator
+    return (
+        count.cast("bigint") * share.denominator >= F.col("size").cast("bigint") * share.numerator
+    )
 
 
 def _serves_smaller_set(threshold: Fraction) -> Column:
-    """The smaller set of a pair has to give a greater share of its tokens, so it needs fewer keys."""
+    """The smaller set of a pair must share more of its tokens, so it needs fewer keys."""
     return _is_share_of_size(F.col("reach"), 2 * threshold / (1 + threshold))
 
 
 def _has_room(threshold: Fraction) -> Column:
-    return reaches(F.least("reach_a", "reach_b"), threshold)
+    return reaches(F.least("reach_a", "reach_b"), threshold) & prints_agree(threshold)
 
 
 def _may_pair(threshold: Fraction) -> Column:

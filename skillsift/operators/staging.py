@@ -30,3 +30,11 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `stage`, with the number of rows."""
     staged, measured = stage_measured(rows, row_count=F.count("*"))
     return staged, measured["row_count"]
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Let Spark split the other side's hot keys in a join with `rows`, without staging them.
+
+    Needed where `rows` are already partitioned by the join key, from an aggregate or another join.
+    """
+    return rows.hint("rebalance")

@@ -16,7 +16,12 @@ from skillsift.library import instructions
 from skillsift.operators.ranking import rank_all
 from skillsift.proposals import drafting
 from skillsift.proposals.language_model import LanguageModel, ask
-from skillsift.proposals.replies import PROPOSAL_KEYS, parse_replies, read_proposals, valid_proposals
+from skillsift.proposals.replies import (
+    PROPOSAL_KEYS,
+    parse_replies,
+    read_proposals,
+    valid_proposals,
+)
 from skillsift.proposals.rules import PROPOSAL_SCHEMA, derive_proposals
 from skillsift.sources.documents import list_items, write_document
 from skillsift.sources.tables import no_rows
@@ -38,12 +43,13 @@ def propose_by_rules(activity: Activity, catalog: DataFrame, output_path: str) -
     """
     spark = catalog.sparkSession
     sessions = activity.sessions.count()
+    basis = f"{sessions} sessions of {activity.period.label}"
     if sessions >= SUFFICIENT_SESSIONS:
         proposals = derive_proposals(activity, catalog)
-        summary = f"Derived from {sessions} sessions of {activity.period.label}."
+        summary = f"Derived from {basis}."
     else:
         proposals = no_rows(spark, PROPOSAL_SCHEMA)
-        summary = f"Too little data to propose anything: {sessions} sessions of {activity.period.label}."
+        summary = f"Too little data to propose anything: {basis}."
     item = json_object(*(F.col(name).alias(key) for name, key in PROPOSAL_KEYS.items()))
     ranked = rank_all(proposals.withColumn("item", item), ["proposal_type", "subject"])
 
@@ -57,9 +63,11 @@ def propose_by_rules(activity: Activity, catalog: DataFrame, output_path: str) -
 
 
 def consult(advisor: Advisor, activity: Activity, catalog: DataFrame) -> DataFrame:
-    """Ask about uncovered work and long-running skills; the result has the shape of `model_replies`."""
-    questions = drafting.drafting_questions(drafting.topic_briefs(activity, catalog)).union(
-        instructions.examining_questions(instructions.skills_to_examine(activity, catalog), activity)
+    """Ask about uncovered work and long-running skills; returns rows like `model_replies`."""
+    briefs = drafting.topic_briefs(activity, catalog)
+    skills = instructions.skills_to_examine(activity, catalog)
+    questions = drafting.drafting_questions(briefs).union(
+        instructions.examining_questions(skills, activity)
     )
     return _replies(advisor, questions, activity).drop("subject")
 
@@ -67,7 +75,7 @@ def consult(advisor: Advisor, activity: Activity, catalog: DataFrame) -> DataFra
 def draft_new_skills(
     activity: Activity, catalog: DataFrame, model: LanguageModel | None = None
 ) -> DataFrame:
-    """Proposals with skill drafts for uncovered kinds of work; `written_by` says who worded them."""
+    """Proposals with skill drafts for uncovered work; `written_by` says who worded them."""
     briefs = drafting.topic_briefs(activity, catalog)
     if model is None:
         proposals = drafting.template_drafts(briefs)
@@ -82,7 +90,9 @@ def examine_instructions(
 ) -> DataFrame:
     """Vague, repeated and missing steps of long-running skills; a model adds 'model_advice'."""
     skills = instructions.skills_to_examine(activity, catalog)
-    findings = instructions.unclear_steps(skills).union(instructions.missing_steps(skills, activity))
+    findings = instructions.unclear_steps(skills).union(
+        instructions.missing_steps(skills, activity)
+    )
     if model is None:
         return findings
     answers = _answers(model, instructions.examining_questions(skills, activity), activity)
@@ -109,4 +119,6 @@ def _replies(advisor: Advisor, questions: DataFrame, activity: Activity) -> Data
 
 def _answers(model: LanguageModel, questions: DataFrame, activity: Activity) -> DataFrame:
     replies = _replies(Advisor(model), questions, activity)
-    return valid_proposals(parse_replies(replies)).join(replies.select("reply_id", "subject"), "reply_id")
+    return valid_proposals(parse_replies(replies)).join(
+        replies.select("reply_id", "subject"), "reply_id"
+    )

@@ -54,7 +54,7 @@ def file_proposals(
 ) -> FilingCounts:
     """Apply the replies that the store at `output_root` hasn't seen, so a rerun files nothing.
 
-    Each reply is judged against the tracker alone, unless `remember_titles` also lets the issues
+    Each reply is checked against the tracker alone, unless `remember_titles` also lets the issues
     of earlier replies block a title.
     """
     change = filing_store(replies.sparkSession, output_root).begin()
@@ -89,7 +89,9 @@ def write_filing(
             "applied_replies": parsed,
             "decisions": decisions,
             "issues": decisions.where(is_created),
-            "quarantine": unreadable_replies(parsed).union(rejected_proposals(split_proposals(parsed))),
+            "quarantine": unreadable_replies(parsed).union(
+                rejected_proposals(split_proposals(parsed))
+            ),
         }
     )
     created = written["issues"].row_count

@@ -22,8 +22,8 @@ from skillsift.session import scratch_scope
 from skillsift.sources.schemas import CHILD_TABLES, FILE_KEY, SESSION_TABLES
 from skillsift.sources.session_store import session_store
 from skillsift.sources.store import Change, Snapshot
-from skillsift.sources.tables import Logs, SessionTables
-from skillsift.sources.trees import open_logs
+from skillsift.sources.tables import SessionTables
+from skillsift.sources.trees import LogSource, open_logs
 from skillsift.transcripts import extraction
 from skillsift.transcripts.entries import decode_lines
 from skillsift.transcripts.listing import is_pending
@@ -73,13 +73,14 @@ def import_logs(
 
 
 def rows_to_import(
-    stored: Snapshot, logs: Logs, keep: Keep, imported_at: datetime | None = None
+    stored: Snapshot, logs: LogSource, keep: Keep, imported_at: datetime | None = None
 ) -> dict[str, DataFrame]:
     """Per table of the store, the rows that the unhandled files add; nothing if there are none."""
     files, file_count = stage_counted(_unhandled(logs.files, stored.read("handled_files"), keep))
     if not file_count:
         return {}
-    lines = stage(without_bulk(decode_lines(logs.lines.join(files, FILE_KEY, "left_semi"))))
+    raw_lines = logs.lines_of(files).join(files, FILE_KEY, "left_semi")
+    lines = stage(without_bulk(decode_lines(raw_lines)))
     assessed = stage(assess_files(files, lines))
     chosen = stage(_choose(assessed, stored.read("agent_sessions"), keep))
 

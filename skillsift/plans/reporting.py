@@ -93,14 +93,19 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def outline(report: DataFrame) -> DataFrame:
     """(section, item_no, item_name, amount) for each figure and list item of a document."""
 
-    def entry(section: Column, number: Column, name: Column | None, amount: Column | None) -> Column:
+    def entry(
+        section: Column, number: Column, name: Column | None, amount: Column | None
+    ) -> Column:
         values = (section, number, F.lit(name), F.lit(amount))
-        return F.struct(*values).cast("struct<section:string,item_no:bigint,item_name:string,amount:bigint>")
+        return F.struct(*values).cast(
+            "struct<section:string,item_no:bigint,item_name:string,amount:bigint>"
+        )
 
     def ranked(path: str, name: str, amount: str | None) -> Column:
         section = F.lit(path.rpartition(".")[2])
         return F.transform(
-            path, lambda item, at: entry(section, at + 1, item[name], item[amount] if amount else None)
+            path,
+            lambda item, at: entry(section, at + 1, item[name], item[amount] if amount else None),
         )
 
     def skills(section: Column, items: Column | str) -> Column:
@@ -114,7 +119,9 @@ def outline(report: DataFrame) -> DataFrame:
     )
     namespaces = F.transform(
         F.map_entries("current_skills.namespaces"),
-        lambda namespace: skills(F.concat(F.lit("namespaces."), namespace["key"]), namespace["value"]),
+        lambda namespace: skills(
+            F.concat(F.lit("namespaces."), namespace["key"]), namespace["value"]
+        ),
     )
     entries = F.concat(
         figures,
@@ -142,7 +149,8 @@ def _namespace_skills(catalog: DataFrame) -> DataFrame:
     skills = catalog.where(F.col("namespace").isNotNull())
     namespace, number = F.col("namespace"), F.col("rank_no")
     comma = F.when(namespace > skills.agg(F.min("namespace")).scalar(), ",").otherwise(" ")
-    before = F.when(number == 1, F.concat(comma, json_string(namespace), F.lit(": ["))).otherwise(",")
+    opening = F.concat(comma, json_string(namespace), F.lit(": ["))
+    before = F.when(number == 1, opening).otherwise(",")
     after = F.when(number == F.count("*").over(Window.partitionBy("namespace")), "]").otherwise("")
     return (
         _numbered_by_namespace(skills)

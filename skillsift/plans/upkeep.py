@@ -124,7 +124,9 @@ def sync_links(
         table_path(output_folder, "sync_plan"),
         **{action: F.count_if(F.col("action") == action) for action in ACTIONS},
     )
-    write_table(listing_after_sync(plan, library_home), table_path(output_folder, "installed_skills"))
+    write_table(
+        listing_after_sync(plan, library_home), table_path(output_folder, "installed_skills")
+    )
     log.info("Planned skill links: %s", counts)
     return plan.where(F.col("action").isNotNull()).drop("link_target"), counts
 

@@ -18,20 +18,26 @@ from skillsift.operators.staging import stage
 from skillsift.proposals.language_model import prompt
 from skillsift.proposals.rules import propose
 
+MIN_UNCOVERED_SHARE = 0.25
 REQUESTS_PER_BRIEF = 30
 TOOLS_PER_BRIEF = 5
 _REQUESTS_PER_DRAFT = 5
 
 _TASK = (
     "A skill is a reusable instruction file for a coding agent. These requests were made without "
-    "one, and no existing skill covers them. Find the work that is alike in meaning and could follow "
-    "a fixed procedure, and propose a new skill with concrete steps for each such kind of work."
+    "one, and no existing skill covers them. Find the work that is alike in meaning and could "
+    "follow a fixed procedure, and propose a new skill with concrete steps for each kind of it."
 )
 
 
 def topic_briefs(activity: Activity, catalog: DataFrame) -> DataFrame:
-    """Per topic of the uncovered requests: its reach, its commonest requests and its main tools."""
-    work = stage(assign_topics(stage(uncovered(linked_intents(activity), catalog))))
+    """Per topic that is largely uncovered: the reach, commonest wordings and tools of that part."""
+    work = stage(uncovered(assign_topics(linked_intents(activity)), catalog))
+    open_topics = (
+        work.groupBy("topic_id", "topic_size")
+        .count()
+        .where(F.col("count") >= MIN_UNCOVERED_SHARE * F.col("topic_size"))
+    )
     sessions = work.select("topic_id", "topic_words", "session_id", "project_name").distinct()
     reach = sessions.groupBy("topic_id", "topic_words").agg(
         F.count("*").alias("session_count"), F.count_distinct("project_name").alias("project_count")
@@ -40,7 +46,7 @@ def topic_briefs(activity: Activity, catalog: DataFrame) -> DataFrame:
         F.count("*").alias("uses"), one_line(F.min("intent_text")).alias("item")
     )
     tools = (
-        sessions.join(activity.tables.tool_usages, "session_id")
+        activity.tool_uses(sessions)
         .groupBy("topic_id", F.col("tool_name").alias("item"))
         .agg(F.sum("use_count").alias("uses"))
     )
@@ -51,6 +57,7 @@ def topic_briefs(activity: Activity, catalog: DataFrame) -> DataFrame:
 
     return (
         reach.where(F.col("session_count") >= MIN_PATTERN_SESSIONS)
+        .join(open_topics, "topic_id", "left_semi")
         .join(commonest(requests, REQUESTS_PER_BRIEF, "requests"), "topic_id")
         .join(commonest(tools, TOOLS_PER_BRIEF, "tools"), "topic_id", "left")
         .select(*reach.columns, "requests", or_empty("tools"))
@@ -85,7 +92,10 @@ def template_drafts(briefs: DataFrame) -> DataFrame:
         title=F.format_string("Add a skill for work on %s", about),
         description=F.lit("These requests belong to one kind of work, and no skill covers them."),
         evidence=F.format_string(
-            "%d sessions in %d projects, for example:\n- %s", "session_count", "project_count", examples
+            "%d sessions in %d projects, for example:\n- %s",
+            "session_count",
+            "project_count",
+            examples,
         ),
         suggested_content=skill_text(
             name, F.format_string("Use this for requests about %s.", about), instructions

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.operators.ranking import first_per_group
+from skillsift.operators.staging import as_lookup
 
 # The proposal types that become pull requests when a repository asks for that.
 PULL_REQUEST_TYPES = ("new_skill", "improvement")
@@ -61,7 +62,7 @@ def issue_body(style: IssueStyle = DEFAULT_STYLE) -> Column:
 
 
 def open_titles(tracker_items: DataFrame, style: IssueStyle = DEFAULT_STYLE) -> DataFrame:
-    """The titles that block a proposal: of open pull requests, and of open issues with the label."""
+    """The titles that block a proposal: those of open pull requests and open labelled issues."""
     is_issue = (F.col("kind") == "issue") & F.array_contains("label_names", style.label)
     is_pull_request = F.col("kind") == "pr"
     return (
@@ -80,7 +81,7 @@ def open_titles(tracker_items: DataFrame, style: IssueStyle = DEFAULT_STYLE) ->
 def decide(
     proposals: DataFrame, tracker_items: DataFrame, style: IssueStyle = DEFAULT_STYLE
 ) -> DataFrame:
-    """Add each valid proposal's issue, and judge it against the tracker alone.
+    """Add each valid proposal's issue, and check it against the tracker alone.
 
     `status` is 'skipped' if its title is open in its repository, else 'created', in which case it
     has a `route`: 'pr' or 'issue'.
@@ -94,7 +95,7 @@ def decide(
     route = F.when(wants_pull_request, "pr").otherwise("issue")
     return (
         proposals.withColumn("issue_title", F.concat(F.lit(style.title_prefix), "title"))
-        .join(blocked, ISSUE_KEY, "left")
+        .join(as_lookup(blocked), ISSUE_KEY, "left")
         .withColumns(
             {
                 "issue_labels": F.concat_ws(",", F.lit(style.label), "proposal_type", "priority"),
@@ -123,7 +124,7 @@ def decide_once(decisions: DataFrame, filed_issues: DataFrame) -> DataFrame:
         .when(F.col("filed_by") == F.col("reply_id"), "created")
         .otherwise("filed_earlier")
     )
-    return decisions.join(first, ISSUE_KEY, "left").withColumns(
+    return decisions.join(as_lookup(first), ISSUE_KEY, "left").withColumns(
         {
             "status": status,
             "filed_by": F.when(is_new, F.col("filed_by")),

@@ -33,7 +33,12 @@ def command_model(command: Sequence[str], timeout: float = ANSWER_TIMEOUT_SECOND
 
     def answer(prompt: str) -> str:
         finished = subprocess.run(
-            command, input=prompt, capture_output=True, encoding="utf-8", timeout=timeout, check=True
+            command,
+            input=prompt,
+            capture_output=True,
+            encoding="utf-8",
+            timeout=timeout,
+            check=True,
         )
         return finished.stdout
 
@@ -45,8 +50,10 @@ def prompt(task: str, data: Column) -> Column:
     return F.concat(F.lit(f"{task}\n{_ANSWER_FORMAT}\n\n"), data).alias("prompt")
 
 
-def ask(questions: DataFrame, model: LanguageModel, concurrency: int = CONCURRENT_QUESTIONS) -> DataFrame:
-    """Replace each row's `prompt` by the `reply_text`. Replies are staged, so none is asked twice."""
+def ask(
+    questions: DataFrame, model: LanguageModel, concurrency: int = CONCURRENT_QUESTIONS
+) -> DataFrame:
+    """Replace each row's `prompt` by the `reply_text`. Replies are staged and never change."""
 
     @F.pandas_udf("string")
     def reply(prompts: pd.Series) -> pd.Series:

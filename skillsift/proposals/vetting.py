@@ -14,8 +14,8 @@ from skillsift.functions.text import word_set
 from skillsift.library.catalog import MANAGEMENT_SKILL, call_names
 from skillsift.operators.ranking import first_per_group, running_totals
 from skillsift.operators.similarity import number_sets, similar_across
-from skillsift.operators.staging import stage
-from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle, open_titles
+from skillsift.operators.staging import as_lookup, stage
+from skillsift.proposals.issues import DEFAULT_STYLE, ISSUE_KEY, IssueStyle, open_titles
 from skillsift.proposals.replies import PRIORITIES, PROPOSAL_KEY, PROPOSAL_TYPES
 
 REWORDING_SIMILARITY = Fraction(7, 10)
@@ -27,7 +27,7 @@ def rewordings(
     style: IssueStyle = DEFAULT_STYLE,
     threshold: Fraction = REWORDING_SIMILARITY,
 ) -> DataFrame:
-    """Created proposals whose title has nearly the words of one that is open in their repository."""
+    """Created proposals whose title has nearly the words of an open one in their repository."""
 
     def title_words(column: str) -> Column:
         title = F.col(column)
@@ -59,11 +59,30 @@ def rewordings(
     )
 
 
+def settled_before(decisions: DataFrame, tracker_items: DataFrame) -> DataFrame:
+    """Created proposals whose very title was closed before, with how the last such item ended.
+
+    Only open items block a proposal, so a declined one would otherwise come back night after night.
+    """
+    closed = tracker_items.where(F.col("item_state") == "closed").select(
+        "repo", F.col("title").alias("issue_title"), "item_id", "close_reason", "closed_at"
+    )
+    latest = first_per_group(closed, ISSUE_KEY, [F.desc("closed_at"), F.desc("item_id")])
+    return (
+        decisions.where(F.col("status") == "created")
+        .join(as_lookup(latest), ISSUE_KEY)
+        .select(*PROPOSAL_KEY, *closed.columns)
+    )
+
+
 def fact_check(proposals: DataFrame, catalog: DataFrame, activity: Activity) -> DataFrame:
-    """Give each valid proposal about an existing skill a verdict from the library and recent use."""
+    """A verdict on each valid proposal about an existing skill, from library and recent use."""
     names = call_names(catalog).select("file_path", "skill_name")
     synonyms = (
-        names.toDF("file_path", "target_skill").join(names, "file_path").drop("file_path").distinct()
+        names.toDF("file_path", "target_skill")
+        .join(names, "file_path")
+        .drop("file_path")
+        .distinct()
     )
     use = (
         activity.skill_uses.join(synonyms, "skill_name")
@@ -104,6 +123,7 @@ def outcomes(tracker_items: DataFrame, style: IssueStyle = DEFAULT_STYLE) -> Dat
 
     group = ["proposal_type", "priority"]
     is_closed = F.col("item_state") == "closed"
+    time_open = F.unix_micros("closed_at") - F.unix_micros("created_at")
     items = stage(
         tracker_items.where(F.array_contains("label_names", style.label))
         .select(
@@ -112,7 +132,7 @@ def outcomes(tracker_items: DataFrame, style: IssueStyle = DEFAULT_STYLE) -> Dat
             first_label(PRIORITIES).alias("priority"),
             "item_state",
             F.when(is_closed, F.col("close_reason")).alias("close_reason"),
-            F.when(is_closed, F.unix_micros("closed_at") - F.unix_micros("created_at")).alias("took"),
+            F.when(is_closed, time_open).alias("took"),
         )
         .distinct()
     )

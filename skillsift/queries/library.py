@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillsift.analysis.skill_use import deprecation_candidates
 from skillsift.library import installs
 from skillsift.library.catalog import resolve_names
 from skillsift.library.front_matter import check_front_matter
@@ -94,3 +95,14 @@ def namespace_adoption(
         inputs.catalog(spark, data_dir),
         read_table(spark, data_dir, "project_checkouts"),
     )
+
+
+def retirement_impact(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """How many links and machines the deletion of each unused skill would affect."""
+    catalog = inputs.catalog(spark, data_dir)
+    return installs.retirement_impact(
+        deprecation_candidates(inputs.activity(spark, data_dir, as_of), catalog),
+        installs.link_statuses(read_table(spark, data_dir, "installed_skills"), catalog),
+    )

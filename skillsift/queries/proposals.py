@@ -67,6 +67,13 @@ def reworded_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vetting.rewordings(issues.decide(proposals, tracker_items), tracker_items)
 
 
+def refiled_closed_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposals that are filed again although an item with their title was already closed."""
+    proposals = replies.valid_proposals(inputs.parsed_replies(spark, data_dir))
+    tracker_items = read_table(spark, data_dir, "tracker_items")
+    return vetting.settled_before(issues.decide(proposals, tracker_items), tracker_items)
+
+
 def proposal_fact_check(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

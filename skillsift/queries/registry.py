@@ -55,5 +55,7 @@ def duckdb_sql(name: str) -> str:
         uses = re.findall(r"^-- uses: (.*)$", texts[current], re.MULTILINE)
         needs[current] = [other for line in uses for other in line.split(", ")]
         waiting += [other for other in needs[current] if other not in texts]
-    steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs).static_order())
+    steps = ",\n".join(
+        f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs).static_order()
+    )
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -86,3 +86,18 @@ def skill_text_gaps(
     """Words that people keep using with a skill, though its text lacks them."""
     activity = inputs.activity(spark, data_dir, as_of)
     return coverage.text_gaps(activity, inputs.catalog(spark, data_dir))
+
+
+def skill_correction_rates(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """How many of the follow-ups in each skill's sessions correct the agent."""
+    return skill_use.correction_rates(inputs.activity(spark, data_dir, as_of))
+
+
+def misnamed_skill_calls(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Calls that miss a library skill only by case, padding or a slash."""
+    activity = inputs.activity(spark, data_dir, as_of)
+    return skill_use.misnamed_calls(activity, inputs.catalog(spark, data_dir))

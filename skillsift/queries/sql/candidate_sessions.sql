@@ -3,4 +3,5 @@
 SELECT c.project_name, session_id
 FROM project_candidates c JOIN qualifying_sessions s
   ON translate(s.project, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-     LIKE '%/' || translate(c.project_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+     LIKE '%/' || translate(c.project_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+         'abcdefghijklmnopqrstuvwxyz')

@@ -7,7 +7,8 @@ SELECT
     if(json_type(value, '$.cwd') = 'VARCHAR', value ->> '$.cwd', NULL) AS cwd,
     if(json_type(value, '$.entrypoint') = 'VARCHAR', value ->> '$.entrypoint', NULL) AS entrypoint,
     if(json_type(value, '$.gitBranch') = 'VARCHAR', value ->> '$.gitBranch', NULL) AS git_branch,
-    if(json_type(value, '$.timestamp') = 'VARCHAR', value ->> '$.timestamp', NULL) AS timestamp_text,
+    if(json_type(value, '$.timestamp') = 'VARCHAR', value ->> '$.timestamp', NULL)
+        AS timestamp_text,
     CASE WHEN regexp_full_match(
         timestamp_text, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)'
     ) THEN try_cast(timestamp_text AS TIMESTAMPTZ) END AS instant,

@@ -3,7 +3,8 @@ SELECT session_id, action, source_file, turn_count, skill_calls, tool_calls, int
 FROM (
     SELECT *, 'kept' AS action FROM stored_totals
     UNION ALL BY NAME
-    SELECT *, if(session_id IN (SELECT session_id FROM agent_sessions), 'updated', 'inserted') AS action
+    SELECT *, if(session_id IN (SELECT session_id FROM agent_sessions), 'updated', 'inserted')
+           AS action
     FROM usable_files
 )
 QUALIFY row_number() OVER (

@@ -1,7 +1,8 @@
 -- uses: eligible_intents, similar_signatures
 WITH RECURSIVE reachable AS (
     SELECT signature_a AS signature, signature_b AS other FROM similar_signatures
-    UNION SELECT signature, signature_b FROM reachable JOIN similar_signatures ON signature_a = other
+    UNION SELECT signature, signature_b FROM reachable JOIN similar_signatures
+        ON signature_a = other
 ), labels AS (
     SELECT signature, min(other) AS group_id FROM reachable GROUP BY ALL
 )

@@ -9,12 +9,15 @@ WITH runs (run_no, as_of) AS (
     FROM usable_files f JOIN runs ON received_at < as_of ANTI JOIN agent_sessions USING (session_id)
     QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY run_no, machine, file_name) = 1
 ), analysed AS (
-    SELECT run_no, as_of, count(*) AS new_sessions FROM runs JOIN added ON added_by = run_no GROUP BY ALL
+    SELECT run_no, as_of, count(*) AS new_sessions FROM runs JOIN added
+           ON added_by = run_no GROUP BY ALL
 ), in_view AS (
     SELECT run_no, s.* FROM analysed JOIN (
         SELECT *, 0 AS added_by,
-               session_id IN (SELECT session_id FROM worded_intents WHERE is_eligible) AS has_intent,
-               ARRAY(SELECT skill_name FROM skill_usages u WHERE u.session_id = s.session_id) AS skills
+               session_id IN (SELECT session_id FROM worded_intents WHERE is_eligible)
+                   AS has_intent,
+               ARRAY(SELECT skill_name FROM skill_usages u WHERE u.session_id = s.session_id)
+                   AS skills
         FROM sessions_with_names s
         UNION ALL BY NAME
         SELECT *, EXISTS (
@@ -42,7 +45,8 @@ WITH runs (run_no, as_of) AS (
         (SELECT count(DISTINCT c.project_name) FROM candidates c JOIN qualifying q USING (run_no)
          WHERE c.run_no = r.run_no AND q.has_intent
            AND translate(q.project, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-               LIKE '%/' || translate(c.project_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               LIKE '%/' || translate(c.project_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                   'abcdefghijklmnopqrstuvwxyz')
         ) AS candidate_count,
         (SELECT count(*) FROM catalog_names
          WHERE skill_name NOT IN (SELECT unnest(v.skills) FROM in_view v WHERE v.run_no = r.run_no)

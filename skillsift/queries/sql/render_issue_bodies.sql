@@ -1,6 +1,7 @@
 -- uses: proposals
 SELECT reply_id, proposal_no, array_to_string(
-    ['## ' || title, '', '**Type**: `' || proposal_type || '` | **Priority**: `' || priority || '`', '']
+    ['## ' || title, '',
+        '**Type**: `' || proposal_type || '` | **Priority**: `' || priority || '`', '']
     || if(target_skill <> '', ['**Target skill**: `' || target_skill || '`'], [])
     || if(namespace <> '', ['**Namespace**: `' || namespace || '`'], [])
     || ['', '### Description', '', coalesce(description, '')]

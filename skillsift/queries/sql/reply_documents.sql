@@ -1,8 +1,10 @@
 -- Each reply with its repository and its JSON object, which is null if it has none.
 WITH texts AS (
-    SELECT *, regexp_replace(reply_text, '^[\p{Z}\t-\r\x1c-\x1f\x85]+|[\p{Z}\t-\r\x1c-\x1f\x85]+$', '', 'g') AS text,
+    SELECT *, regexp_replace(reply_text,
+           '^[\p{Z}\t-\r\x1c-\x1f\x85]+|[\p{Z}\t-\r\x1c-\x1f\x85]+$', '', 'g') AS text,
            json_valid(text) AS is_bare,
-           if(is_bare, text, regexp_extract(text, '(?s)```(?:json)?\s*\n(.*?)\n```', 1)) AS json_text
+           if(is_bare, text, regexp_extract(text, '(?s)```(?:json)?\s*\n(.*?)\n```', 1))
+               AS json_text
     FROM model_replies
 )
 SELECT reply_id, auto_mode, replied_at, is_bare,

@@ -1,6 +1,7 @@
 -- uses: data_sufficiency, intent_groups, uncovered_intents, improvement_ranked
 -- uses: split_candidates, merge_candidates, deprecate_candidates
-SELECT *, CASE WHEN evidence_count >= 3 THEN 'high' WHEN evidence_count = 2 THEN 'medium' ELSE 'low' END
+SELECT *,
+       CASE WHEN evidence_count >= 3 THEN 'high' WHEN evidence_count = 2 THEN 'medium' ELSE 'low' END
     AS priority
 FROM (
     SELECT 'new_skill' AS proposal_type, group_id AS subject, group_sessions AS evidence_count
@@ -11,7 +12,8 @@ FROM (
     WHERE file_path IS NOT NULL AND turn_percentile >= 0.8
     UNION ALL SELECT 'split', skill_name, purpose_count FROM split_candidates WHERE is_candidate
     UNION ALL
-    SELECT 'merge', skill_a || ' + ' || skill_b, together FROM merge_candidates WHERE always_together
+    SELECT 'merge', skill_a || ' + ' || skill_b, together
+           FROM merge_candidates WHERE always_together
     UNION ALL SELECT 'deprecate', file_path, 0 FROM deprecate_candidates
 )
 WHERE (SELECT sufficient FROM data_sufficiency WHERE scope = 'all')

@@ -6,7 +6,8 @@ WITH scanned AS (
         PARTITION BY machine, file_name ORDER BY line_no
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
-    QUALIFY count(nullif(cwd, '')) OVER earlier = 0 OR count(nullif(entrypoint, '')) OVER earlier = 0
+    QUALIFY count(nullif(cwd, '')) OVER earlier = 0
+        OR count(nullif(entrypoint, '')) OVER earlier = 0
 ), metadata AS (
     SELECT
         machine, file_name,

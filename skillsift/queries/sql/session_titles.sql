@@ -2,7 +2,8 @@
 SELECT
     machine, file_name, line_no,
     nullif(left(coalesce(
-        nullif(b.text, ''), if(json_type(value, '$.message.title') = 'VARCHAR', value ->> '$.message.title', NULL)
+        nullif(b.text, ''),
+            if(json_type(value, '$.message.title') = 'VARCHAR', value ->> '$.message.title', NULL)
     ), 200), '') AS title
 FROM entries e LEFT JOIN chosen_blocks b USING (machine, file_name, line_no)
 WHERE e.entry_type = 'ai-title'

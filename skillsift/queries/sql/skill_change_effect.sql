@@ -8,5 +8,6 @@ FROM skill_catalog
 JOIN skill_files USING (file_path)
 LEFT JOIN (FROM skill_usages JOIN agent_sessions USING (session_id))
   ON skill_name = full_name
- AND started_at >= modified_at - INTERVAL 720 HOURS AND started_at < modified_at + INTERVAL 720 HOURS
+ AND started_at >= modified_at - INTERVAL 720 HOURS
+     AND started_at < modified_at + INTERVAL 720 HOURS
 WHERE full_name <> 'skill-manager' GROUP BY ALL

@@ -6,7 +6,8 @@ WITH opening_words AS (
     SELECT word FROM opening_words GROUP BY word
     HAVING count(*) > 0.05 * (SELECT count(*) FROM recent_sessions)
 )
-SELECT skill_name, row_number() OVER (PARTITION BY skill_name ORDER BY count(*) DESC, word) AS rank_no,
+SELECT skill_name,
+       row_number() OVER (PARTITION BY skill_name ORDER BY count(*) DESC, word) AS rank_no,
        word, count(*) AS session_count
 FROM opening_words
 JOIN skill_usages USING (session_id)

@@ -19,5 +19,6 @@ SELECT coalesce(w.machine, i.machine) AS machine, coalesce(w.project, i.project)
             ELSE 'conflict' END AS action,
        wanted_folder
 FROM wanted w FULL JOIN installed_links i
-  ON i.machine = w.machine AND i.project IS NOT DISTINCT FROM w.project AND i.skill_name = w.skill_name
+  ON i.machine = w.machine AND i.project IS NOT DISTINCT FROM w.project
+      AND i.skill_name = w.skill_name
 WHERE wanted_folder IS NOT NULL OR folder IS NOT NULL

@@ -15,13 +15,8 @@ from skillsift.queries.inputs import DEFAULT_AS_OF
 from skillsift.sources.schemas import SESSION_TABLES
 from skillsift.sources.session_store import clone_session_tables, session_tables
 from skillsift.sources.store import Snapshot, TableStore
-from skillsift.sources.tables import (
-    read_log_lines,
-    read_logs,
-    read_session_tables,
-    read_table,
-    table_path,
-)
+from skillsift.sources.tables import read_session_tables, read_table, table_path
+from skillsift.sources.trees import open_logs
 from skillsift.streaming.intake import import_arriving_files
 from skillsift.streaming.replay import replay
 
@@ -55,7 +50,7 @@ def import_logs_resume(
     after_first_run = store.snapshot()
 
     stopped = store.begin()
-    rows = importing.rows_to_import(stopped, read_logs(spark, data_dir), Keep.FIRST_BY_NAME)
+    rows = importing.rows_to_import(stopped, open_logs(spark, data_dir), Keep.FIRST_BY_NAME)
     stopped.append_all({name: rows[name] for name in SESSION_TABLES[:stop_after_tables] if rows})
     importing.import_logs(spark, data_dir, store.root)
 
@@ -88,11 +83,11 @@ def import_logs_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_import_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import the transcripts as a stream in order of arrival; returns the added sessions."""
     store = _copy_of_store(spark, data_dir, output)
-    lines = read_log_lines(spark, data_dir)
+    logs = open_logs(spark, data_dir)
     replay(
-        read_table(spark, data_dir, "log_files"),
+        logs.files,
         "log_files",
-        lambda files: import_arriving_files(files, lambda _: lines, store.root),
+        lambda files: import_arriving_files(files, logs.lines_of, store.root),
         importing.ARRIVAL_ORDER,
     )
     return _added_sessions(store.snapshot()).select(
@@ -100,7 +95,9 @@ def stream_import_logs(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def check_store_constraints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def check_store_constraints(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Violations of the keys, required columns and links of the four tables, counted by rule."""
     offenders = table_path(inputs.output_folder(spark, output), "offending_rows")
     return upkeep.check_store(read_session_tables(spark, data_dir), offenders)
@@ -119,7 +116,9 @@ def expire_old_sessions(
     retention: timedelta = upkeep.RETENTION,
 ) -> DataFrame:
     """Drop sessions past the retention period and orphans; returns the row counts per table."""
-    return upkeep.expire_sessions(spark, _copy_of_store(spark, data_dir, output).root, as_of, retention)
+    return upkeep.expire_sessions(
+        spark, _copy_of_store(spark, data_dir, output).root, as_of, retention
+    )
 
 
 def analysis_report(

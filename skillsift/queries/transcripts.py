@@ -109,7 +109,9 @@ def extract_skill_usages(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.skill_usages(inputs.decoded_lines(spark, data_dir))
 
 
-def archive_processed_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_processed_logs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The files of a copy of the log tree in which handled transcripts are archived."""
     archived = archive_logs(read_logs(spark, data_dir), inputs.output_folder(spark, output))
     return listing.file_sizes(archived).select(
@@ -149,3 +151,8 @@ def turns_after_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 def tool_call_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three tool calls that recur in skillless transcripts."""
     return behaviour.tool_call_sequences(inputs.decoded_lines(spark, data_dir))
+
+
+def tool_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the calls of each tool end in an error."""
+    return behaviour.tool_failures(inputs.decoded_lines(spark, data_dir))

@@ -76,7 +76,7 @@ def _application_folder(application_id: str, parent: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder.
 
-    It lasts until the enclosing `scratch_scope` ends or, outside of one, until the application does.
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
     parent = _scope_folder.get()
     if parent is None:

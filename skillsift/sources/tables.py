@@ -43,7 +43,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    return (
+        spark.range(0)
+        .select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+        .limit(0)
+    )
 
 
 def read_session_tables(spark: SparkSession, folder: str) -> SessionTables:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,17 +16,32 @@ from skillsift.operators.ranking import running_totals
 from skillsift.operators.staging import stage
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS
-from skillsift.sources.tables import Logs, no_rows, read_logs, read_table, table_path
+from skillsift.sources.tables import no_rows, read_logs, read_table, table_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
-def open_logs(spark: SparkSession, source: str) -> Logs:
-    """The logs at `source`: a folder with the two log tables, or a tree `<machine>/*.jsonl`."""
-    if FileSystem(spark, source).exists(table_path(source, "log_lines")):
-        return read_logs(spark, source)
-    return read_log_tree(spark, source)
+class LogSource(NamedTuple):
+    """A listing of log files, and a function that reads at least the lines of some of them."""
+
+    files: DataFrame
+    lines_of: Callable[[DataFrame], DataFrame]
+
+
+def open_logs(spark: SparkSession, source: str) -> LogSource:
+    """The logs at `source`: a folder with the two log tables, or a tree `<machine>/*.jsonl`.
+
+    A missing tree is empty. In a tree, Spark sees no file of zero bytes and no name that starts
+    with `_` or `.`.
+    """
+    files = FileSystem(spark, source)
+    if files.exists(table_path(source, "log_lines")):
+        logs = read_logs(spark, source)
+        return LogSource(logs.files, lambda _: logs.lines)
+    exists = files.exists(source)
+    listing = list_log_tree(spark.read, source) if exists else _empty(spark, "log_files")
+    return LogSource(listing, partial(read_tree_lines, source))
 
 
 def open_skill_files(spark: SparkSession, source: str) -> DataFrame:
@@ -34,17 +51,6 @@ def open_skill_files(spark: SparkSession, source: str) -> DataFrame:
     return read_skill_tree(spark, source)
 
 
-def read_log_tree(spark: SparkSession, root: str) -> Logs:
-    """The `.jsonl` files below the machine folders of `root`. A missing tree is empty.
-
-    Spark doesn't list files of zero bytes, nor names that start with `_` or `.`.
-    """
-    if not FileSystem(spark, root).exists(root):
-        return Logs(_empty(spark, "log_files"), _empty(spark, "log_lines"))
-    text = _descending(spark.read, "*.jsonl").text(_literally(root), lineSep="\n")
-    return Logs(list_log_tree(spark.read, root), _numbered_lines(text, root))
-
-
 def list_log_tree(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """The tree's listing, at rest or as a stream of arrivals. No file is opened."""
     reader = _descending(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA), "*.jsonl")
@@ -52,12 +58,27 @@ def list_log_tree(reader: DataFrameReader | DataStreamReader, root: str) -> Data
     return _by_machine(files, root, F.col("modificationTime").alias("received_at"))
 
 
-def read_log_files(spark: SparkSession, root: str, relative_paths: Sequence[str]) -> DataFrame:
-    """The numbered lines of just these files of the tree."""
-    if not relative_paths:
-        return _empty(spark, "log_lines")
-    paths = [_literally(f"{root}/{path}") for path in relative_paths]
-    return _numbered_lines(spark.read.text(paths, lineSep="\n"), root)
+def read_tree_lines(root: str, files: DataFrame) -> DataFrame:
+    """The numbered lines of the listed files and of any that arrived between them.
+
+    No other file is opened, so a night's import doesn't pay for the tree's history. Lines are
+    numbered split by split, which lets many tasks read one large file.
+    """
+    arrival = F.unix_micros("received_at")
+    earliest, latest = files.agg(F.min(arrival), F.max(arrival)).first()
+    is_wanted = F.unix_micros("_metadata.file_modification_time").between(earliest, latest)
+    text = _descending(files.sparkSession.read, "*.jsonl").text(_literally(root), lineSep="\n")
+    lines = _by_machine(
+        text.where(is_wanted),
+        root,
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").cast("binary").alias("raw_line"),
+    )
+    numbered = running_totals(
+        lines, FILE_KEY, F.col("split_start"), ["read_order"], line_no=F.lit(1)
+    )
+    return numbered.select(*FILE_KEY, "line_no", "raw_line")
 
 
 def read_skill_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +97,9 @@ def read_skill_tree(spark: SparkSession, root: str) -> DataFrame:
     return stage(paths.join(filled, "file_path", "left").fillna({"content": ""}).hint("rebalance"))
 
 
-def read_reply_files(spark: SparkSession, path: str, repo_url: str, auto_mode: bool = False) -> DataFrame:
+def read_reply_files(
+    spark: SparkSession, path: str, repo_url: str, auto_mode: bool = False
+) -> DataFrame:
     """A file, or each file of a folder, as one of `model_replies`. Equal replies count once."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return (
@@ -129,18 +152,3 @@ def _by_machine(scan: DataFrame, root: str, *columns: Column) -> DataFrame:
         .drop("steps")
         .where(F.col("file_name").isNotNull())
     )
-
-
-def _numbered_lines(text: DataFrame, root: str) -> DataFrame:
-    """Number the lines of each file split by split, so that large files are read in parallel."""
-    lines = _by_machine(
-        text,
-        root,
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").cast("binary").alias("raw_line"),
-    )
-    numbered = running_totals(
-        lines, FILE_KEY, F.col("split_start"), ["read_order"], line_no=F.lit(1)
-    )
-    return numbered.select(*FILE_KEY, "line_no", "raw_line")

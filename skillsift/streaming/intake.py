@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +13,9 @@ from skillsift.plans.importing import Keep, rows_to_import, write_import
 from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle
 from skillsift.sources.session_store import session_store
 from skillsift.sources.store import Change
-from skillsift.sources.tables import Logs
-from skillsift.sources.trees import list_log_tree, read_log_files
-from skillsift.streaming.runner import at_rest, start
-from skillsift.transcripts.listing import is_pending, source_file
+from skillsift.sources.trees import LogSource, list_log_tree, read_tree_lines
+from skillsift.streaming.runner import ANY_FILE_AGE, at_rest, start
+from skillsift.transcripts.listing import is_pending
 
 FILES_PER_BATCH = 10_000
 
@@ -33,11 +33,13 @@ def import_arriving_files(
     spark = files.sparkSession
 
     def write(change: Change, batch: DataFrame) -> dict[str, int]:
-        arrived = at_rest(spark, batch)
-        rows = rows_to_import(change, Logs(arrived, lines_of(arrived)), Keep.FIRST_TO_ARRIVE)
+        arrived = LogSource(at_rest(spark, batch), lines_of)
+        rows = rows_to_import(change, arrived, Keep.FIRST_TO_ARRIVE)
         return {"new_sessions": write_import(change, rows, Keep.FIRST_TO_ARRIVE)}
 
-    return start(files.where(is_pending()), session_store(spark, store_root), "import", write, every)
+    return start(
+        files.where(is_pending()), session_store(spark, store_root), "import", write, every
+    )
 
 
 def watch_log_tree(
@@ -48,12 +50,8 @@ def watch_log_tree(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Import the files of a real tree as they appear. They must be moved into place whole."""
-
-    def lines_of(batch: DataFrame) -> DataFrame:
-        # A batch lists at most `files_per_batch` paths.
-        return read_log_files(spark, root, [path for (path,) in batch.select(source_file()).collect()])
-
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    lines_of = partial(read_tree_lines, root)
     return import_arriving_files(list_log_tree(reader, root), lines_of, store_root, every)
 
 

@@ -78,7 +78,9 @@ def track_sessions(
     return start(records, SESSION_RECORDS.store(spark, output_root), "sessions", write, every)
 
 
-def track_tool_calls(lines: DataFrame, output_root: str, every: str | None = None) -> StreamingQuery:
+def track_tool_calls(
+    lines: DataFrame, output_root: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `DAILY_TOOL_CALLS`: the calls of each tool per UTC date, counting resent lines once."""
     daily = (
         decode_lines(lines)
@@ -143,7 +145,9 @@ def alert_on_repeats(
     spark = sessions.sparkSession
     last_alert = max(PRIORITY_REPEATS.values())
     long_enough = sessions.where(
-        period.is_recent() & (F.col("turn_count") > SHORT_SESSION_TURNS) & F.col("project").isNotNull()
+        period.is_recent()
+        & (F.col("turn_count") > SHORT_SESSION_TURNS)
+        & F.col("project").isNotNull()
     ).select(project_name("project").alias("project_name"), "session_id", "imported_at")
 
     def write(change: Change, batch: DataFrame) -> dict[str, int]:

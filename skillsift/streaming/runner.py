@@ -27,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark ignores a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 SEGMENTS_BEFORE_COMPACTION = 24
 
 # Adds a batch to a change, and returns notes for the store's history.
@@ -35,13 +38,13 @@ BatchWriter = Callable[[Change, DataFrame], Mapping[str, Any]]
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The rows of an input table, as its Parquet files arrive in the folder `inbox`."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFileAge", "36500d").parquet(inbox)
+    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**ANY_FILE_AGE).parquet(inbox)
 
 
 def start(
     stream: DataFrame, store: TableStore, name: str, write: BatchWriter, every: str | None = None
 ) -> StreamingQuery:
-    """Start the stream. It stops when it has caught up, or looks for more `every` '5 minutes', say."""
+    """Start the stream. It stops once caught up, or looks for more `every` '5 minutes', say."""
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         change = store.begin()

@@ -9,12 +9,14 @@ from skillsift.library.catalog import MANAGEMENT_SKILL
 from skillsift.operators.ranking import first_per_group
 from skillsift.operators.staging import stage
 from skillsift.sources.schemas import FILE_KEY
-from skillsift.transcripts.entries import USER, has_type
+from skillsift.transcripts.entries import ASSISTANT, USER, has_type
 from skillsift.transcripts.extraction import count_along_file, first_session_id
 
-CALLS_PER_STRETCH = 50_000
+CALLS_PER_STRETCH = 10_000
 MIN_SEQUENCE_SESSIONS = 2
 
+_CALL_BLOCKS = "array<struct<type:binary,id:binary,name:binary,tool_use_id:binary,is_error:string>>"
+
 
 def turns_after_skill(decoded: DataFrame) -> DataFrame:
     """Per skill, how many turns and typed follow-ups come after its first use in a session."""
@@ -30,7 +32,9 @@ def turns_after_skill(decoded: DataFrame) -> DataFrame:
         .select(*FILE_KEY, "turns_before", "typed_before", F.explode("skills").alias("skill_name"))
         .where(F.col("skill_name") != MANAGEMENT_SKILL)
         .groupBy(*FILE_KEY, "skill_name")
-        .agg(F.min("turns_before").alias("turns_before"), F.min("typed_before").alias("typed_before"))
+        .agg(
+            F.min("turns_before").alias("turns_before"), F.min("typed_before").alias("typed_before")
+        )
     )
     turns_after = F.col("turn_count") - F.col("turns_before")
     return (
@@ -82,6 +86,36 @@ def tool_call_sequences(decoded: DataFrame) -> DataFrame:
     )
 
 
+def tool_failures(decoded: DataFrame) -> DataFrame:
+    """Per tool, how many calls got a result and how many of those failed.
+
+    A call meets its result by session and call id, which also counts resent lines once.
+    """
+    kind = F.col("type").cast("string")
+    is_call = has_type(ASSISTANT) & (kind == "tool_use")
+    is_result = has_type(USER) & (kind == "tool_result")
+    call_id = F.when(is_call, F.col("id")).when(is_result, F.col("tool_use_id"))
+    blocks = F.try_variant_get("value", "$.message.content", _CALL_BLOCKS)
+    return (
+        decoded.select("session_id", "entry_type", F.inline(blocks))
+        .where(call_id.isNotNull())
+        .groupBy("session_id", call_id)
+        .agg(
+            F.min(F.when(is_call, F.col("name").cast("string"))).alias("tool_name"),
+            F.bool_or(is_result).alias("answered"),
+            F.bool_or(is_result & (F.col("is_error") == "true")).alias("failed"),
+        )
+        .where(F.col("tool_name") != "")
+        .groupBy("tool_name")
+        .agg(
+            F.count("*").alias("call_count"),
+            F.count_if("answered").alias("answered"),
+            F.count_if("failed").alias("failed"),
+        )
+        .withColumn("failure_share", F.try_divide("failed", "answered"))
+    )
+
+
 def _stage_lines(decoded: DataFrame, *columns: Column) -> DataFrame:
     turn = F.when(has_type(USER), 1).otherwise(0).alias("turn")
     return stage(decoded.select(*FILE_KEY, "line_no", "session_id", turn, *columns))

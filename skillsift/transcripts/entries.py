@@ -78,7 +78,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     described = chosen.withColumns(
         {
             "instant": parse_instant(F.col("timestamp_text")),
-            "block_count": F.coalesce(F.array_size(F.array_compact("_blocks")), F.lit(0)).cast("bigint"),
+            "block_count": _block_count(),
             "intent_text": F.when(has_type(USER), _intent()),
             "calls": F.when(has_type(ASSISTANT), _calls()),
             "title": F.when(has_type(TITLE), _title()),
@@ -107,6 +107,10 @@ def _line_kind() -> Column:
     )
 
 
+def _block_count() -> Column:
+    return F.coalesce(F.array_size(F.array_compact("_blocks")), F.lit(0)).cast("bigint")
+
+
 def _first_text() -> Column:
     """The `text` value of the first text block."""
     return F.get(F.filter("_blocks", lambda block: block["type"] == b"text"), 0)["text"]

@@ -13,7 +13,9 @@ from skillsift.operators.ranking import running_totals
 from skillsift.sources.schemas import FILE_KEY
 from skillsift.transcripts.entries import ASSISTANT, TITLE, USER, has_type, is_entry
 
-LINES_PER_STRETCH = 50_000
+LINES_PER_STRETCH = 10_000
+
+_METADATA = ["cwd", "entrypoint", "git_branch"]
 
 
 def first_where(condition: Column, *columns: str) -> Column:
@@ -43,7 +45,7 @@ def summarize_files(decoded: DataFrame) -> DataFrame:
     spoken = has_type(USER, ASSISTANT)
 
     def first_with(column: str) -> Column:
-        return first_where(spoken & (F.col(column) != ""), "cwd", "entrypoint", "git_branch")
+        return first_where(spoken & (F.col(column) != ""), *_METADATA)
 
     files = decoded.groupBy(*FILE_KEY).agg(
         first_session_id(),
@@ -61,7 +63,7 @@ def summarize_files(decoded: DataFrame) -> DataFrame:
         first_with("cwd").alias("_project"),
         first_with("entrypoint").alias("_entrypoint"),
         first_with("git_branch").alias("_branch"),
-        F.max(F.when(spoken, F.struct("line_no", "cwd", "entrypoint", "git_branch"))).alias("_last"),
+        F.max(F.when(spoken, F.struct("line_no", *_METADATA))).alias("_last"),
     )
     both_known = F.col("_project").isNotNull() & F.col("_entrypoint").isNotNull()
     last_read = F.when(both_known, F.greatest("_project", "_entrypoint")).otherwise(F.col("_last"))

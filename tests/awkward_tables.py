@@ -39,7 +39,10 @@ TOOLS = ["Bash", "Edit", "Read", "bash", "Skill", "検索", *(f"t{number}" for n
 WORDS = "fix the build test Deploy now café 42 lint ΑΒΓ 修正 log slow page user cache".split()
 HEADERS = [
     "---\nname: a\ndescription: b\n---\n", '---\r\nname:\t"q" \r\ndescription: ""\r\n---\r\n',
-    "---\rname: \"\rdescription:x\r---", "---\nname: open\n", "---\n---\nname: late\n---\n", " ---\n",
+    "---\rname: \"\rdescription:x\r---",
+    "---\nname: open\n",
+    "---\n---\nname: late\n---\n",
+    " ---\n",
     "---\nname:\nname: second\ndescription: d\n---\n", "--- \nname: a\n---\n", "---", "",
 ]
 TIMESTAMPS = [
@@ -47,12 +50,21 @@ TIMESTAMPS = [
     "2025-07-03T00:00Z", "2025-06-08T03:00:00Z", "2025-02-30T00:00:00Z", "2025-07-02T10:00:00",
     "2025-07-02", "Invalid Date", "", None, ABSENT,
 ]
-NOT_ENTRIES = [b"", b" \t\r", b'{"type":"user"', b"{}{}", b'{"type":"user"} x', b"{},{}", b"{}],[", b"{'a':1}"]
+NOT_ENTRIES = [
+    b"",
+    b" \t\r",
+    b'{"type":"user"',
+    b"{}{}",
+    b'{"type":"user"} x',
+    b"{},{}",
+    b"{}],[",
+    b"{'a':1}",
+]
 FATAL_LINES = [b"null", b"5", b'"text"', b"[]", b'{"type":"user","cwd":"\xff"}', b"\xed\xa0\x80"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for every input table. Keys are unique and required columns filled; nothing else holds."""
+    """Rows for every input table. Keys are unique and required columns filled, no more."""
     return _Builder(seed).tables()
 
 
@@ -68,7 +80,16 @@ class _Builder(Random):
         return self.choice([" ", ", ", "\n", "_"]).join(words) + self.choice(["", "!", " 😀"])
 
     def request(self) -> str | None:
-        odd = [None, "", "?!?!?!?!?!?!", "   ten chars!   ", "\televen char", "ログを修正してください、お願いします"]
+        odd = [
+            None,
+            "",
+            "?!?!?!?!?!?!",
+            "No, wait",
+            "nothing",
+            "   ten chars!   ",
+            "\televen char",
+            "ログを修正してください、お願いします",
+        ]
         return self.usually([self.sentence()], odd, 0.15)
 
     def moment(self, around: datetime, days: int) -> datetime:
@@ -80,23 +101,43 @@ class _Builder(Random):
         return {key: value for key, value in fields.items() if value is not ABSENT}
 
     def block(self, entry_type: Any) -> Any:
-        texts = [self.sentence(), self.sentence(), "<ide_x>", " \u3000<system>", "<System>", "\x1c \xa0", "",
-                 ABSENT, "\t" + "😀" * 299 + " tail", "x" * 250]
+        texts = [
+            self.sentence(),
+            self.sentence(),
+            "<ide_x>",
+            " \u3000<system>",
+            "<System>",
+            "\x1c \xa0",
+            "",
+            ABSENT,
+            "\t" + "😀" * 299 + " tail",
+            "x" * 250,
+        ]
         arguments = [{"skill": self.usually([*SKILL_NAMES[:7], "", 7, None], [[], {}])}, {}, ABSENT]
         text = self.present(type="text", text=self.usually(texts, [None, 5, ["a"]]))
         tool = self.present(
             type="tool_use",
-            name=self.usually(["Bash", "Bash", "Edit", "Read", "Skill", "", 3, None, ABSENT], [[], {}]),
+            id=self.choice(["c1", "c2", "c3", 1, ABSENT]),
+            name=self.usually(
+                ["Bash", "Bash", "Edit", "Read", "Skill", "", 3, None, ABSENT], [[], {}]
+            ),
             input=self.usually(arguments, [None, "x", []], 0.05),
         )
-        strays = [text, tool, 1, None, "text", [text], {}, {"type": "tool_result"}]
+        result = self.present(
+            type="tool_result",
+            tool_use_id=self.choice(["c1", "c2", 1]),
+            is_error=self.choice([True, False, None, ABSENT]),
+        )
+        strays = [text, tool, result, result, 1, None, "text", [text], {}]
         return self.usually([tool if entry_type == "assistant" else text], strays, 0.25)
 
     def entry(self, session_ids: list) -> bytes:
         kinds = ["user", "user", "assistant", "assistant", "ai-title"]
         entry_type = self.usually(kinds, ["User", 1, ABSENT], 0.1)
         blocks = [self.block(entry_type) for _ in range(self.randint(0, 3))]
-        content = self.usually([blocks] * 9 + [json.dumps(blocks), {"type": "text"}, ABSENT], [None, 1, True])
+        content = self.usually(
+            [blocks] * 9 + [json.dumps(blocks), {"type": "text"}, ABSENT], [None, 1, True]
+        )
         message = self.present(content=content, title=self.choice([ABSENT, "", "題" * 210, 4]))
         entry = self.present(
             type=entry_type,
@@ -124,12 +165,21 @@ class _Builder(Random):
                 earlier = self.choice(list(files.values()))
                 lines = earlier[: self.choice([3, 8, 99])] + lines[: self.choice([0, 0, 2])]
             machine = self.choice(MACHINES)
-            stamp = f"2025{self.choice(['07', '02', '13'])}{number % 31 + 1:02d}_{number % 26:02d}0000"
+            stamp = (
+                f"2025{self.choice(['07', '02', '13'])}{number % 31 + 1:02d}_{number % 26:02d}0000"
+            )
             usual = [f"{machine}_{stamp}.jsonl", f"{number % 9}.jsonl"]
-            rare = [f"processed/{number % 9}.jsonl", f"old/{number}.jsonl", f"{number}.JSONL", f"x_{stamp}.jsonl"]
+            rare = [
+                f"processed/{number % 9}.jsonl",
+                f"old/{number}.jsonl",
+                f"{number}.JSONL",
+                f"x_{stamp}.jsonl",
+            ]
             files[machine, self.usually(usual, rare, 0.2)] = lines
         return {
-            "log_files": [(*key, self.moment(AS_OF + timedelta(days=7), 8)) for key in list(files)[3:]],
+            "log_files": [
+                (*key, self.moment(AS_OF + timedelta(days=7), 8)) for key in list(files)[3:]
+            ],
             "log_lines": [
                 (*key, number * gap, raw(line))
                 for key, lines in files.items()
@@ -141,18 +191,28 @@ class _Builder(Random):
     def store(self) -> dict[str, list[tuple]]:
         sessions = []
         for number in range(400):
-            odd_starts = [None, CUTOFF, CUTOFF + TICK, AS_OF - timedelta(days=90), AS_OF.replace(year=1969),
-                          AS_OF.replace(year=2099)]
+            odd_starts = [
+                None,
+                CUTOFF,
+                CUTOFF + TICK,
+                AS_OF - timedelta(days=90),
+                AS_OF.replace(year=1969),
+                AS_OF.replace(year=2099),
+            ]
             start = self.usually([self.moment(CUTOFF + timedelta(days=10), 20)], odd_starts, 0.1)
             end = self.choice([None, self.moment(AS_OF, 20)])
             turns = self.choice([-1, 0, 3, 4, 4, 5, 9, 10, 2000])
             imported = self.moment(AS_OF - timedelta(days=self.choice([10, 10, 10, 95])), 15)
             place = (self.choice(MACHINES), self.choice(PROJECTS), self.choice(["cli", None]), None)
-            sessions.append((f"s{number}", *place, self.request(), start, end, turns, "m/f", imported))
+            sessions.append(
+                (f"s{number}", *place, self.request(), start, end, turns, "m/f", imported)
+            )
         with_orphans = [f"s{number}" for number in range(420)]
 
         def children(keys: list, counts: list[int]) -> list[tuple]:
-            return [(id_, key) for id_ in with_orphans for key in self.sample(keys, self.choice(counts))]
+            return [
+                (id_, key) for id_ in with_orphans for key in self.sample(keys, self.choice(counts))
+            ]
 
         twins = [(f"s{number}", name) for number in range(0, 40, 4) for name in ("left", "right")]
         skills = children(SKILL_NAMES, [0, 0, 0, 0, 1, 2, 5]) + twins
@@ -166,7 +226,10 @@ class _Builder(Random):
 
     def library(self) -> dict[str, list[tuple]]:
         places = [(machine, project) for machine in MACHINES for project in PROJECTS[:8]]
-        folders = [path.removesuffix("/SKILL.md") for path in SKILL_PATHS[:22]] + ["", "x/skill-library/global/deploy"]
+        folders = [path.removesuffix("/SKILL.md") for path in SKILL_PATHS[:22]] + [
+            "",
+            "x/skill-library/global/deploy",
+        ]
 
         def target(name: str) -> str | None:
             folder = self.choice([self.choice(folders), f"global/{name}", f"namespaces/{name}"])
@@ -174,24 +237,37 @@ class _Builder(Random):
 
         return {
             "skill_files": [
-                (path, self.choice(HEADERS) + self.choice(["", self.sentence()]), self.moment(CUTOFF, 30))
+                (
+                    path,
+                    self.choice(HEADERS) + self.choice(["", self.sentence()]),
+                    self.moment(CUTOFF, 30),
+                )
                 for path in SKILL_PATHS
             ],
             "project_checkouts": [
-                (*place, self.usually([self.choices(NAMESPACES, k=self.randint(0, 4))], [None], 0.1))
+                (
+                    *place,
+                    self.usually([self.choices(NAMESPACES, k=self.randint(0, 4))], [None], 0.1),
+                )
                 for place in places[:30]
                 if place[1] is not None
             ],
             "installed_skills": [
-                (*place, name, target(name)) for place in places[8:] for name in self.sample(SKILL_NAMES, 8)
+                (*place, name, target(name))
+                for place in places[8:]
+                for name in self.sample(SKILL_NAMES, 8)
             ],
         }
 
     def proposal(self) -> Any:
         proposal = self.present(
-            type=self.usually(["new_skill", "improvement", "split", "merge", "deprecate"], ["Merge", None, 1], 0.1),
+            type=self.usually(
+                ["new_skill", "improvement", "split", "merge", "deprecate"], ["Merge", None, 1], 0.1
+            ),
             priority=self.usually(["high", "medium", "low"], ["HIGH", ABSENT], 0.1),
-            title=self.usually([self.sentence(4), "fix", "fix "], ["", "%s %d", None, 3, ABSENT], 0.2),
+            title=self.usually(
+                [self.sentence(4), "fix", "fix "], ["", "%s %d", None, 3, ABSENT], 0.2
+            ),
             description=self.choice(["why\n100%", "", None, ["x"], ABSENT]),
             target_skill=self.choice([*SKILL_NAMES, "idle", None, 1, ABSENT]),
             namespace=self.choice(["py", "", ABSENT]),
@@ -201,16 +277,30 @@ class _Builder(Random):
         return self.usually([proposal], [None, 1, "x", [proposal]], 0.05)
 
     def reply_text(self) -> str | None:
-        proposals = self.usually([[self.proposal() for _ in range(self.randint(0, 5))]], [None, {}, ABSENT], 0.1)
+        proposals = self.usually(
+            [[self.proposal() for _ in range(self.randint(0, 5))]], [None, {}, ABSENT], 0.1
+        )
         document = self.present(summary=self.choice(["short", "", 5, ABSENT]), proposals=proposals)
         text = json.dumps(document, indent=self.choice([None, 1]))
-        usual = [text, f"\u3000{text}\n", f"Here:\n```json \n{text}\n```\nDone.", f"```\n\n{text}\n```"]
+        usual = [
+            text,
+            f"\u3000{text}\n",
+            f"Here:\n```json \n{text}\n```\nDone.",
+            f"```\n\n{text}\n```",
+        ]
         rare = [None, "", text[:-1], f"{text} ok", f"[{text}]", f"```python\n{text}\n```",
                 f"```\nfirst\n```\n```json\n{text}\n```", '{"summary":"a","summary":"b"}']
         return self.usually(usual, rare, 0.2)
 
     def tracker(self) -> dict[str, list[tuple]]:
-        urls = ["git@host:o/a.git", "https://host/o/a", "https://host/o/b.git", "https://host/o/a/", "o/a", ""]
+        urls = [
+            "git@host:o/a.git",
+            "https://host/o/a",
+            "https://host/o/b.git",
+            "https://host/o/a/",
+            "o/a",
+            "",
+        ]
         labels = ["advisor", "advisor", "Advisor", "new_skill", "split", "high", "low", None]
         items = [
             (
@@ -218,7 +308,8 @@ class _Builder(Random):
                 self.choice(["o/a", "o/b"]),
                 self.choice(["issue", "issue", "pr", "note"]),
                 self.choice(["open", "open", "closed", "closed", "locked"]),
-                self.choice(["[Advisor] ", "[Advisor] ", "", "[advisor] "]) + self.choice([self.sentence(4)] * 5 + ["fix", "", "!"]),
+                self.choice(["[Advisor] ", "[Advisor] ", "", "[advisor] "])
+                + self.choice([self.sentence(4)] * 5 + ["fix", "", "!"]),
                 self.usually([self.choices(labels, k=self.randint(0, 5))], [None], 0.1),
                 self.moment(CUTOFF, 3),
                 self.choice([None, self.moment(CUTOFF, 3), self.moment(AS_OF, 3)]),
@@ -230,7 +321,13 @@ class _Builder(Random):
         return {
             "tracker_items": items + items[:30],
             "model_replies": [
-                (number, self.choice(urls), self.choice(modes), self.moment(AS_OF + timedelta(days=7), 8), self.reply_text())
+                (
+                    number,
+                    self.choice(urls),
+                    self.choice(modes),
+                    self.moment(AS_OF + timedelta(days=7), 8),
+                    self.reply_text(),
+                )
                 for number in range(150)
             ],
         }

@@ -84,7 +84,9 @@ def raw(line: Any) -> bytes:
     return line if isinstance(line, bytes) else json.dumps(line, ensure_ascii=False).encode()
 
 
-def log_tables(files: Mapping[str, Sequence[Any]], received_at: datetime = AS_OF) -> dict[str, list]:
+def log_tables(
+    files: Mapping[str, Sequence[Any]], received_at: datetime = AS_OF
+) -> dict[str, list]:
     """The two log tables for files given by path; each file arrives a minute after the last."""
     keys = [tuple(path.split("/", 1)) for path in files]
     return {
@@ -103,7 +105,9 @@ def records(result: DataFrame) -> list[dict[str, Any]]:
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, in a fixed order."""
-    return sorted((tuple(row.values()) for row in records(result.select(*columns or "*"))), key=repr)
+    return sorted(
+        (tuple(row.values()) for row in records(result.select(*columns or "*"))), key=repr
+    )
 
 
 def write_tree(root: Path, files: Mapping[str, Sequence[Any]]) -> str:
@@ -145,7 +149,9 @@ def components_of(edges: Iterable[tuple[Any, Any]]) -> set[frozenset]:
     """The connected components of a graph, by merging sets."""
     groups: dict[Any, set] = {}
     for a, b in edges:
-        larger, smaller = sorted((groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len)[::-1]
+        larger, smaller = sorted(
+            (groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len
+        )[::-1]
         if larger is not smaller:
             larger |= smaller
             groups.update(dict.fromkeys(smaller, larger))

@@ -1,4 +1,4 @@
-"""Writing proposals. The requests are made up, and a small script stands in for a language model."""
+"""Writing proposals. The requests are made up, and a script stands in for a language model."""
 
 import json
 import sys
@@ -49,9 +49,14 @@ def team(tmp_path_factory):
         tmp_path_factory.mktemp("team"),
         **log_tables({"m/new.jsonl": [user("hello", sessionId="new")]}, CUTOFF),
         agent_sessions=[session(id_, turns=40 if "long" in id_ else 4) for id_ in requests],
-        skill_usages=[(id_, "deploy" if "long" in id_ else "tidy", 1) for id_ in requests if "bare" not in id_],
+        skill_usages=[
+            (id_, "deploy" if "long" in id_ else "tidy", 1) for id_ in requests if "bare" not in id_
+        ],
         user_intents=[(id_, 1, text, None) for id_, text in requests.items()],
-        skill_files=[("global/deploy.md", DEPLOY, AS_OF), ("global/tidy.md", "Tidy up, maybe.", AS_OF)],
+        skill_files=[
+            ("global/deploy.md", DEPLOY, AS_OF),
+            ("global/tidy.md", "Tidy up, maybe.", AS_OF),
+        ],
     )
 
 
@@ -61,10 +66,14 @@ def model():
 
 
 def test_the_filing_job_takes_every_rule_based_proposal(spark, larger_data, empty_data, tmp_path):
-    written = tuples(proposals.rule_based_proposals(spark, larger_data, str(tmp_path)), "proposal_type")
+    written = tuples(
+        proposals.rule_based_proposals(spark, larger_data, str(tmp_path)), "proposal_type"
+    )
     assert {kind for (kind,) in written} == set(PROPOSAL_TYPES)
     reply = read_reply_files(spark, str(tmp_path / "proposals.json"), "host:o/r")
-    counts = file_proposals(reply, read_table(spark, empty_data, "tracker_items"), str(tmp_path / "filed"))
+    counts = file_proposals(
+        reply, read_table(spark, empty_data, "tracker_items"), str(tmp_path / "filed")
+    )
     assert (counts.created, counts.quarantined) == (len(written), 0)
 
 
@@ -81,13 +90,17 @@ def test_too_little_data_proposes_nothing(spark, tmp_path):
 
 def test_template_drafts_are_well_formed_skills(spark, sample_data):
     drafts = proposals.model_written_proposals(spark, sample_data)
-    checked = check_front_matter(drafts.select("written_by", F.col("suggested_content").alias("content")))
+    checked = check_front_matter(
+        drafts.select("written_by", F.col("suggested_content").alias("content"))
+    )
     assert set(tuples(checked, "written_by", "status")) == {("template", "ok")}
 
 
 def test_a_model_words_the_drafts_when_given(spark, team, model):
     drafts = proposals.model_written_proposals(spark, team, model=model)
-    assert tuples(drafts, "written_by", "evidence") == [("language_model", "translate the handbook")]
+    assert tuples(drafts, "written_by", "evidence") == [
+        ("language_model", "translate the handbook")
+    ]
 
 
 def test_vague_repeated_and_missing_steps_are_found(spark, team, model):
@@ -100,7 +113,9 @@ def test_vague_repeated_and_missing_steps_are_found(spark, team, model):
     ]
 
 
-@pytest.mark.parametrize("query", [proposals.model_written_proposals, proposals.review_skill_instructions])
+@pytest.mark.parametrize(
+    "query", [proposals.model_written_proposals, proposals.review_skill_instructions]
+)
 def test_nothing_is_advised_without_sessions(spark, empty_data, query):
     assert query(spark, empty_data).isEmpty()
 
@@ -116,14 +131,18 @@ def test_a_failed_night_is_logged_and_made_up_for(spark, team, model, tmp_path,
         patch.setattr(nightly, "write_report", broken_report)
         nightly.run_nightly(spark, AS_OF, folders)
     for _ in range(2):
-        nightly.run_nightly(spark, AS_OF, folders, advisor=Advisor(model, "host:o/r", auto_mode=True))
+        nightly.run_nightly(
+            spark, AS_OF, folders, advisor=Advisor(model, "host:o/r", auto_mode=True)
+        )
 
-    assert tuples(nightly.read_run_log(spark, folders.output), "run_no", "new_sessions", "status", "error") == [
+    runs = nightly.read_run_log(spark, folders.output)
+    assert tuples(runs, "run_no", "new_sessions", "status", "error") == [
         (1, 1, "failed", "OSError: disk full"),
         (2, 0, "analysed", None),
         (3, 0, "skipped", None),
     ]
-    assert tuples(filing_store(spark, f"{tmp_path}/filing").read("issues"), "repo", "issue_title", "route") == [
+    issues = filing_store(spark, f"{tmp_path}/filing").read("issues")
+    assert tuples(issues, "repo", "issue_title", "route") == [
         ("o/r", "[Advisor] improvement", "pr"),
         ("o/r", "[Advisor] new_skill", "pr"),
     ]

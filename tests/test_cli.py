@@ -22,7 +22,10 @@ def test_import_report_propose_and_file(run, empty_data, tmp_path):
     fields = {"cwd": "/work/docs", "timestamp": "2025-06-30T10:00:00Z"}
     logs = write_tree(
         tmp_path / "logs",
-        {f"m/{n}.jsonl": [user("translate the handbook", sessionId=f"s{n}", **fields)] * 4 for n in range(10)},
+        {
+            f"m/{n}.jsonl": [user("translate the handbook", sessionId=f"s{n}", **fields)] * 4
+            for n in range(10)
+        },
     )
     library = write_tree(tmp_path / "library", {"global/idle/SKILL.md": [b"Do nothing."]})
     store = tmp_path / "store"
@@ -35,20 +38,37 @@ def test_import_report_propose_and_file(run, empty_data, tmp_path):
     assert [item["project"] for item in report["patterns"]["new_skill_candidates"]] == ["docs"]
 
     assert run("propose", **inputs, output=tmp_path / "reply.json") == "2"
-    filed = run("file", replies=tmp_path / "reply.json", repo="o/r", tables=empty_data, output=tmp_path / "filed")
+    filed = run(
+        "file",
+        replies=tmp_path / "reply.json",
+        repo="o/r",
+        tables=empty_data,
+        output=tmp_path / "filed",
+    )
     assert json.loads(filed)["created"] == 2
 
-    night = run("nightly", logs=logs, library=library, tables=empty_data, store=store, output=tmp_path / "night")
+    night = run(
+        "nightly",
+        logs=logs,
+        library=library,
+        tables=empty_data,
+        store=store,
+        output=tmp_path / "night",
+    )
     assert json.loads(night)["status"] == "skipped"
     assert "rows_expired" in run("expire", store=store, retention_days=1)
 
 
 def test_commands_on_tables(run, awkward_data, tmp_path):
     run("adopt", tables=awkward_data, store=tmp_path / "store")
-    assert "orphan" in run("check", exit_code=1, store=tmp_path / "store", output=tmp_path / "offenders")
+    assert "orphan" in run(
+        "check", exit_code=1, store=tmp_path / "store", output=tmp_path / "offenders"
+    )
     synced = run("sync-links", tables=awkward_data, library=awkward_data, output=tmp_path / "links")
     assert json.loads(synced)["create"] > 0
-    assert "total_sessions" in run("query", name="session_summary", tables=awkward_data, as_of="2025-06-15")
+    assert "total_sessions" in run(
+        "query", name="session_summary", tables=awkward_data, as_of="2025-06-15"
+    )
 
 
 def test_reply_files_need_a_repository():

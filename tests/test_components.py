@@ -18,7 +18,9 @@ def test_chains_stars_and_tangles(spark, remainder_edges):
         ("", "😀"),
         ("😀", ""),
     ]
-    labels = tuples(connected_components(frame(spark, "a string, b string", edges), remainder_edges))
+    labels = tuples(
+        connected_components(frame(spark, "a string, b string", edges), remainder_edges)
+    )
 
     members = {}
     for node, component in labels:

@@ -65,7 +65,11 @@ def test_frequent_intents(spark, data):
 
 def test_similar_intents(spark, data):
     texts = (row["intent_text"] or "" for row in table_rows(data, "user_intents"))
-    sets = {" ".join(sorted(word_set(text))): word_set(text) for text in texts if len(text.strip(" ")) > 10}
+    sets = {
+        " ".join(sorted(word_set(text))): word_set(text)
+        for text in texts
+        if len(text.strip(" ")) > 10
+    }
     signatures = sorted(filter(None, sets))
     columns = {word: at for at, word in enumerate(frozenset().union(*sets.values()))}
     has_word = np.zeros((len(signatures), len(columns)), np.float32)
@@ -73,7 +77,9 @@ def test_similar_intents(spark, data):
         row[[columns[word] for word in sets[signature]]] = 1
     both = has_word @ has_word.T
     either = np.add.outer(both.diagonal(), both.diagonal()) - both
-    expected = {(signatures[a], signatures[b]) for a, b in np.argwhere(np.triu(5 * both >= 3 * either, 1))}
+    expected = {
+        (signatures[a], signatures[b]) for a, b in np.argwhere(np.triu(5 * both >= 3 * either, 1))
+    }
 
     found = tuples(intents.similar_intents_approx(spark, data))
     assert all((a, b) in expected and value == jaccard(sets[a], sets[b]) for a, b, value in found)
@@ -82,13 +88,18 @@ def test_similar_intents(spark, data):
 
 def test_similar_intents_ignore_row_order(spark, awkward_data, tmp_path):
     backwards = [tuple(row.values()) for row in reversed(table_rows(awkward_data, "user_intents"))]
-    reordered = intents.similar_intents_approx(spark, write_tables(tmp_path, user_intents=backwards))
+    reordered = intents.similar_intents_approx(
+        spark, write_tables(tmp_path, user_intents=backwards)
+    )
     assert tuples(reordered) == tuples(intents.similar_intents_approx(spark, awkward_data))
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "larger_data", "empty_data"], indirect=True)
 def test_earlier_request_matches(spark, data):
-    openings = {row["session_id"]: row["intent_text"] for row in sql_result(data, "opening_intents").to_pylist()}
+    openings = {
+        row["session_id"]: row["intent_text"]
+        for row in sql_result(data, "opening_intents").to_pylist()
+    }
     sessions = sql_result(data, "qualifying_sessions").to_pylist()
     earlier, expected = defaultdict(dict), set()
     for row in sorted(sessions, key=lambda row: (row["started_at"], row["session_id"])):
@@ -96,7 +107,10 @@ def test_earlier_request_matches(spark, data):
         text = "".join(openings.get(own_id, "").lower().split())
         grams = frozenset(text[at : at + 3] for at in range(len(text) - 2))
         if project is not None and len(grams) >= 10:
-            matches = ((own_id, project, id_, jaccard(grams, other)) for id_, other in earlier[project].items())
+            matches = (
+                (own_id, project, id_, jaccard(grams, other))
+                for id_, other in earlier[project].items()
+            )
             expected.update(match for match in matches if match[3] >= 0.6)
             earlier[project][own_id] = grams
 

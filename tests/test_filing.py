@@ -42,12 +42,23 @@ def test_issues_are_written_once_in_the_given_style(spark, tmp_path):
             (2, "o/r", None, AS_OF, "Sorry, no."),
         ],
     )
-    tracker = frame(spark, "tracker_items", [(1, "o/r", "issue", "open", "Bot: Open", ["bot"], AS_OF, None, None)])
+    tracker = frame(
+        spark,
+        "tracker_items",
+        [(1, "o/r", "issue", "open", "Bot: Open", ["bot"], AS_OF, None, None)],
+    )
     root, style = str(tmp_path), IssueStyle(title_prefix="Bot: ", label="bot")
 
-    assert file_proposals(replies, tracker, root, style) == FilingCounts(2, created=1, skipped=1, quarantined=2)
+    assert file_proposals(replies, tracker, root, style) == FilingCounts(
+        2, created=1, skipped=1, quarantined=2
+    )
     assert file_proposals(replies, tracker, root, style) == FilingCounts()
 
     store = filing_store(spark, root)
-    assert tuples(store.read("issues")) == [(1, 1, "o/r", "Bot: Add x", "bot,new_skill,high", "pr", BODY)]
-    assert tuples(store.read("quarantine")) == [(1, 3, "not_object", "7"), (2, None, "no_json_object", "Sorry, no.")]
+    assert tuples(store.read("issues")) == [
+        (1, 1, "o/r", "Bot: Add x", "bot,new_skill,high", "pr", BODY)
+    ]
+    assert tuples(store.read("quarantine")) == [
+        (1, 3, "not_object", "7"),
+        (2, None, "no_json_object", "Sorry, no."),
+    ]

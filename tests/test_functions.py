@@ -17,7 +17,9 @@ TEXTS = ["", " ", "\x1c　a b\x85\n", "​x​", "İSTANBUL ΟΔΟΣ", "½ x_y-z
 
 def apply(spark, expression, values):
     rows = frame(spark, "text string", [(value,) for value in values])
-    return [row["result"] for row in records(rows.select(expression(F.col("text")).alias("result")))]
+    return [
+        row["result"] for row in records(rows.select(expression(F.col("text")).alias("result")))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -63,7 +65,9 @@ def test_a_text_is_json_exactly_when_python_says_so(spark):
         except (TypeError, ValueError):
             return None
 
-    parsed = with_json_value(frame(spark, "text string", [(value,) for value in texts]), "text", "value")
+    parsed = with_json_value(
+        frame(spark, "text string", [(value,) for value in texts]), "text", "value"
+    )
     for row in records(parsed.select("text", F.to_json("value").alias("json"))):
         assert python_value(row["json"]) == python_value(row["text"]), row
 
@@ -78,5 +82,11 @@ def test_only_json_strings_are_strings(spark):
 def test_instants_need_a_date_a_time_and_a_zone(spark):
     readable = ["2025-07-01T03:00Z", "2025-07-01T12:00:00+09", "2025-06-30T23:30:00.0000001-0330"]
     assert set(apply(spark, parse_instant, readable)) == {datetime(2025, 7, 1, 3, tzinfo=UTC)}
-    others = ["2025-07-01T03:00:00", "2025-07-01", "2025-02-30T03:00:00Z", "2025-07-01T03:00:00Z\n", "now"]
+    others = [
+        "2025-07-01T03:00:00",
+        "2025-07-01",
+        "2025-02-30T03:00:00Z",
+        "2025-07-01T03:00:00Z\n",
+        "now",
+    ]
     assert set(apply(spark, parse_instant, others)) == {None}

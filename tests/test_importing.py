@@ -4,10 +4,16 @@ from datetime import timedelta
 
 import pytest
 
-from skillsift.plans.importing import ConstraintError, Keep, import_logs, rows_to_import, write_import
+from skillsift.plans.importing import (
+    ConstraintError,
+    Keep,
+    import_logs,
+    rows_to_import,
+    write_import,
+)
 from skillsift.sources.session_store import STORE_SCHEMAS, clone_session_tables, session_tables
 from skillsift.sources.store import Change
-from skillsift.sources.tables import read_logs
+from skillsift.sources.trees import open_logs
 from tests.support import AS_OF, call, log_tables, session, tuples, user, write_tables
 
 FILES = {
@@ -38,7 +44,11 @@ def test_import_fills_all_tables_once(spark, data, store):
     tables = session_tables(store.snapshot())
     assert tuples(tables.agent_sessions, "session_id", "turn_count") == [("new", 1), ("old", 1)]
     assert tuples(tables.skill_usages) == [("new", "deploy", 1)]
-    assert tuples(tables.tool_usages) == [("gone", "Orphan", 9), ("new", "Skill", 1), ("old", "Bash", 1)]
+    assert tuples(tables.tool_usages) == [
+        ("gone", "Orphan", 9),
+        ("new", "Skill", 1),
+        ("old", "Bash", 1),
+    ]
     assert tuples(tables.user_intents) == [("new", 1, "first", None)]
     assert dict(tuples(store.read("handled_files"), "file_name", "status")) == {
         "a.jsonl": "imported",
@@ -64,7 +74,10 @@ def test_the_fullest_snapshots_can_be_recovered_later(spark, data, store):
     import_logs(spark, data, store.root)
     assert import_logs(spark, data, store.root, Keep.FULLEST) == 2
     merged = store.snapshot()
-    assert tuples(merged.read("agent_sessions"), "source_file") == [("m1/stored.jsonl",), ("m2/longer.jsonl",)]
+    assert tuples(merged.read("agent_sessions"), "source_file") == [
+        ("m1/stored.jsonl",),
+        ("m2/longer.jsonl",),
+    ]
     assert tuples(merged.read("skill_usages")) == []
     assert tuples(merged.read("tool_usages")) == [("gone", "Orphan", 9), ("new", "Read", 1)]
 
@@ -94,7 +107,7 @@ def test_a_stop_between_writes_leaves_no_trace(spark, data, store, monkeypatch,
 
 def test_rows_that_break_a_key_are_refused(spark, data, store):
     change = store.begin()
-    rows = rows_to_import(change, read_logs(spark, data), Keep.FIRST_BY_NAME)
+    rows = rows_to_import(change, open_logs(spark, data), Keep.FIRST_BY_NAME)
     rows["tool_usages"] = rows["tool_usages"].union(rows["tool_usages"])
     with pytest.raises(ConstraintError, match="duplicate_key"):
         write_import(change, rows, Keep.FIRST_BY_NAME)

@@ -12,7 +12,16 @@ from skillsift.learning.expected_turns import expected_turns
 from skillsift.learning.suggestions import suggest_skills
 from skillsift.queries import learning
 from skillsift.queries.inputs import activity
-from tests.support import AS_OF, CUTOFF, records, session, sql_result, table_rows, tuples, write_tables
+from tests.support import (
+    AS_OF,
+    CUTOFF,
+    records,
+    session,
+    sql_result,
+    table_rows,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -33,7 +42,9 @@ def data(request):
 
 def test_topics(spark, data, larger_data):
     eligible = sql_result(data, "eligible_intents").to_pylist()
-    signatures = {(row["session_id"], row["turn_index"]): row["signature"] for row in eligible if row["words"]}
+    signatures = {
+        (row["session_id"], row["turn_index"]): row["signature"] for row in eligible if row["words"]
+    }
     result = tuples(learning.intent_topics(spark, data))
     assert Counter(row[:2] for row in result) == Counter(signatures.keys())
 
@@ -49,7 +60,12 @@ def test_topics(spark, data, larger_data):
     if data == larger_data:
         assert len(members) >= 10 and max(map(len, members.values())) <= len(result) / 2
         pairs = sql_result(data, "similar_intents").to_pylist()
-        assert np.mean([topic_of[pair["signature_a"]] == topic_of[pair["signature_b"]] for pair in pairs]) >= 0.8
+        assert (
+            np.mean(
+                [topic_of[pair["signature_a"]] == topic_of[pair["signature_b"]] for pair in pairs]
+            )
+            >= 0.8
+        )
 
 
 def test_work_styles(spark, data, larger_data):
@@ -58,25 +74,45 @@ def test_work_styles(spark, data, larger_data):
     counts = uses.pivot(index="session_id", columns="tool_name", values="use_count").fillna(0)
     calls = counts.sum(axis=1)
     mixes = counts[calls > 0].div(calls[calls > 0], axis=0)
-    result = learning.session_work_styles(spark, data).toArrow().to_pandas().set_index("session_id").sort_index()
+    result = (
+        learning.session_work_styles(spark, data)
+        .toArrow()
+        .to_pandas()
+        .set_index("session_id")
+        .sort_index()
+    )
 
     assert list(result["tool_calls"].items()) == list(calls[calls > 0].items())
     for style, sessions in result.groupby("style_id"):
         own = mixes.loc[sessions.index]
         assert 0 <= style < 6 and set(sessions["style_tool"]) == {own.mean().round(12).idxmax()}
-        np.testing.assert_allclose(sessions["distance"], np.linalg.norm(own - own.mean(), axis=1), atol=1e-7)
+        np.testing.assert_allclose(
+            sessions["distance"], np.linalg.norm(own - own.mean(), axis=1), atol=1e-7
+        )
     if data == larger_data:
         assert len(mixes.drop_duplicates()) == len(mixes.join(result["style_id"]).drop_duplicates())
-        assert (result["distance"] ** 2).sum() <= 0.6 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
+        assert (
+            (result["distance"] ** 2).sum() <= 0.6 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
+        )
 
 
 def test_skill_suggestions(spark, data, larger_data):
-    openings = {row["session_id"]: row["intent_text"] for row in sql_result(data, "opening_intents").to_pylist()}
+    openings = {
+        row["session_id"]: row["intent_text"]
+        for row in sql_result(data, "opening_intents").to_pylist()
+    }
     used = {}
-    for row in sorted(table_rows(data, "skill_usages"), key=lambda row: (-row["invocation_count"], row["skill_name"])):
+    for row in sorted(
+        table_rows(data, "skill_usages"),
+        key=lambda row: (-row["invocation_count"], row["skill_name"]),
+    ):
         if row["skill_name"] != "skill-manager":
             used.setdefault(row["session_id"], row["skill_name"])
-    dated = [row for row in table_rows(data, "agent_sessions") if row["started_at"] and row["session_id"] in openings]
+    dated = [
+        row
+        for row in table_rows(data, "agent_sessions")
+        if row["started_at"] and row["session_id"] in openings
+    ]
     labels = Counter(used.get(row["session_id"]) for row in dated if row["started_at"] <= CUTOFF)
     del labels[None]
 
@@ -85,24 +121,41 @@ def test_skill_suggestions(spark, data, larger_data):
     recent = (row["session_id"] for row in dated if row["started_at"] > CUTOFF)
     assert Counter(row[:2] for row in result) == Counter((id_, used.get(id_)) for id_ in recent)
     for _, _, suggested, confidence in result:
-        assert suggested in labels and 0 <= confidence <= 1 if labels else suggested is confidence is None
-    assert len({(openings[row[0]], *row[2:]) for row in result}) == len({openings[row[0]] for row in result})
+        assert (
+            suggested in labels and 0 <= confidence <= 1
+            if labels
+            else suggested is confidence is None
+        )
+    assert len({(openings[row[0]], *row[2:]) for row in result}) == len(
+        {openings[row[0]] for row in result}
+    )
     if data == larger_data:
         labelled = [row for row in result if row[1]]
         commonest = min(labels, key=lambda label: (-labels[label], label))
         assert scores["accuracy"] == pytest.approx(np.mean([row[1] == row[2] for row in labelled]))
-        assert scores["baseline_accuracy"] == pytest.approx(np.mean([row[1] == commonest for row in labelled]))
+        assert scores["baseline_accuracy"] == pytest.approx(
+            np.mean([row[1] == commonest for row in labelled])
+        )
         assert scores["accuracy"] >= 5 * scores["baseline_accuracy"]
 
 
 def test_recommendations(spark, data, larger_data):
-    namespaced = {row["full_name"] for row in sql_result(data, "skill_catalog").to_pylist() if row["namespace"]}
-    sessions = {row["session_id"]: row for row in sql_result(data, "sessions_with_names").to_pylist()}
+    namespaced = {
+        row["full_name"]
+        for row in sql_result(data, "skill_catalog").to_pylist()
+        if row["namespace"]
+    }
+    sessions = {
+        row["session_id"]: row for row in sql_result(data, "sessions_with_names").to_pylist()
+    }
     before, later = defaultdict(set), defaultdict(set)
     for use in table_rows(data, "skill_usages"):
         own = sessions.get(use["session_id"])
-        if own and own["started_at"] and own["project"] is not None and use["skill_name"] in namespaced:
-            (later if own["started_at"] > CUTOFF else before)[own["project_name"]].add(use["skill_name"])
+        counts = own and own["started_at"] and own["project"] is not None
+        if counts and use["skill_name"] in namespaced:
+            (later if own["started_at"] > CUTOFF else before)[own["project_name"]].add(
+                use["skill_name"]
+            )
     popularity = Counter(skill for skills in before.values() for skill in skills)
     popular = sorted(popularity, key=lambda skill: (-popularity[skill], skill))
 
@@ -134,8 +187,13 @@ def test_expected_turns(spark, data, larger_data):
     if data == larger_data:
         sessions = pd.read_parquet(f"{data}/agent_sessions.parquet")
         mean = np.log1p(sessions["turn_count"][sessions["started_at"] <= CUTOFF]).mean()
-        assert scores["squared_error"] == pytest.approx(np.mean([row["excess"] ** 2 for row in result]))
-        assert scores["squared_error"] <= 0.9 * np.mean([(row["log_turns"] - mean) ** 2 for row in result])
+        assert scores["squared_error"] == pytest.approx(
+            np.mean([row["excess"] ** 2 for row in result])
+        )
+        assert (
+            scores["squared_error"]
+            <= 0.9 * np.mean([(row["log_turns"] - mean) ** 2 for row in result])
+        )
 
 
 def test_recent_sessions_never_enter_training(spark, tmp_path):

@@ -12,7 +12,9 @@ QUERIES = all_queries()
 @pytest.fixture
 def plan_of(spark, settings, sample_data, capsys):
     """The plan of a query's last step, as Spark makes it when no table is small."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    )
 
     def explain(name):
         QUERIES[name](spark, sample_data).explain()
@@ -29,7 +31,9 @@ def test_a_line_is_parsed_once_and_in_the_jvm(plan_of, name):
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
-    scan = next(line for line in plan_of("project_candidates").splitlines() if "agent_sessions" in line)
+    scan = next(
+        line for line in plan_of("project_candidates").splitlines() if "agent_sessions" in line
+    )
     assert "GreaterThan(started_at" in scan and "GreaterThan(turn_count,3)" in scan
     assert "title" not in scan
 
@@ -42,7 +46,13 @@ def test_hot_groups_are_cut_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["new_skill_candidates", "effective_skills", "rolling_session_summary", "merge_candidates", "skill_text_gaps"],
+    [
+        "new_skill_candidates",
+        "effective_skills",
+        "rolling_session_summary",
+        "merge_candidates",
+        "skill_text_gaps",
+    ],
 )
 def test_joins_have_keys_and_force_no_broadcast(plan_of, name):
     plan = plan_of(name)

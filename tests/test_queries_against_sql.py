@@ -12,15 +12,19 @@ QUERIES = all_queries()
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """Start all selected comparisons at once: on small data a single query leaves most cores idle."""
+    """Start all selected comparisons at once: on small data one query leaves most cores idle."""
 
     def both(name, folder):
         return QUERIES[name](spark, folder).toArrow(), sql_result(folder, name)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
-        (case["data"], case["name"]): pool.submit(both, case["name"], request.getfixturevalue(case["data"]))
+        (case["data"], case["name"]): pool.submit(
+            both, case["name"], request.getfixturevalue(case["data"])
+        )
         for case in selected
     }
     pool.shutdown(cancel_futures=True)

@@ -10,14 +10,19 @@ from tests.support import frame, tuples
 
 def test_running_totals_carry_over_from_stretch_to_stretch(spark):
     random = Random(0)
-    rows = [(random.choice("aaab"), at, random.randint(-2, 5)) for at in random.sample(range(-50, 900), 400)]
+    rows = [
+        (random.choice("aaab"), at, random.randint(-2, 5))
+        for at in random.sample(range(-50, 900), 400)
+    ]
     totals, expected = Counter(), []
     for key, at, amount in sorted(rows):
         totals[key] += amount
         expected.append((key, at, amount, totals[key]))
 
     amounts = frame(spark, "key string, at bigint, amount bigint", rows)
-    result = running_totals(amounts, ["key"], F.floor(F.col("at") / 7), ["at"], total=F.col("amount"))
+    result = running_totals(
+        amounts, ["key"], F.floor(F.col("at") / 7), ["at"], total=F.col("amount")
+    )
     assert sorted(tuples(result)) == expected
 
 
@@ -25,6 +30,8 @@ def test_running_totals_carry_over_from_stretch_to_stretch(spark):
 def test_ranks_are_gapless_however_the_rows_are_sorted(spark, settings, single_sort_rows):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(number % 3, f"name{number}") for number in range(500)]
-    ranked = rank_all(frame(spark, "score bigint, name string", rows), [F.desc("score"), "name"], single_sort_rows)
+    ranked = rank_all(
+        frame(spark, "score bigint, name string", rows), [F.desc("score"), "name"], single_sort_rows
+    )
     in_order = sorted(rows, key=lambda row: (-row[0], row[1]))
     assert sorted(tuples(ranked)) == [(rank, *row) for rank, row in enumerate(in_order, 1)]

@@ -22,7 +22,9 @@ def test_the_document_holds_the_results_of_its_queries(spark, awkward_data, tmp_
     skills = {}
     catalog = sql_result(awkward_data, "skill_catalog").to_pylist()
     for skill in sorted(catalog, key=lambda skill: (skill["name"], skill["file_path"])):
-        skills.setdefault(skill["namespace"], []).append({"name": skill["name"], "content": skill["content"]})
+        skills.setdefault(skill["namespace"], []).append(
+            {"name": skill["name"], "content": skill["content"]}
+        )
 
     text = written_report(spark, awkward_data, tmp_path)
     assert "修正" in text and "😀" in text

@@ -24,14 +24,19 @@ def families():
         original = random.sample(vocabulary, size)
         for copy in range(25):
             kept = random.sample(original, random.randint((size + 1) // 2, size))
-            added = random.sample([*vocabulary, f"only{size}-{copy}"], random.randint(0, size // 4 + 1))
+            added = random.sample(
+                [*vocabulary, f"only{size}-{copy}"], random.randint(0, size // 4 + 1)
+            )
             sets.add((random.choice("xxy"), tuple(sorted({*kept, *added}))))
     return [(scope, frozenset(tokens)) for scope, tokens in sorted(sets)]
 
 
 def near_copies(count):
     common = "please rebuild the nightly release bundle for".split()
-    return [("x", frozenset([*common, f"a{number // 2}", f"b{(number + 1) // 2}"])) for number in range(count)]
+    return [
+        ("x", frozenset([*common, f"a{number // 2}", f"b{(number + 1) // 2}"]))
+        for number in range(count)
+    ]
 
 
 def as_frame(spark, sets):
@@ -55,7 +60,8 @@ def found_pairs(result):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "block_size"), [(THRESHOLD, BLOCK_SIZE), (Fraction(51, 100), 3), (Fraction(9, 10), 3)]
+    ("threshold", "block_size"),
+    [(THRESHOLD, BLOCK_SIZE), (Fraction(51, 100), 3), (Fraction(9, 10), 3)],
 )
 def test_exact_search_finds_every_pair_once(spark, threshold, block_size):
     sets = families()
@@ -67,8 +73,15 @@ def test_search_across_two_sides_finds_equal_sets_too(spark):
     sets = families()
     sides = as_frame(spark, sets + sets).withColumn("is_query", F.col("id") < len(sets))
     threshold = Fraction(7, 10)
-    expected = {(a, b): value for (a, b), value in true_pairs(sets + sets, threshold).items() if a < len(sets) <= b}
-    assert found_pairs(similar_across(sides, "is_query", threshold, ["scope"], block_size=4)) == expected
+    expected = {
+        (a, b): value
+        for (a, b), value in true_pairs(sets + sets, threshold).items()
+        if a < len(sets) <= b
+    }
+    assert (
+        found_pairs(similar_across(sides, "is_query", threshold, ["scope"], block_size=4))
+        == expected
+    )
 
 
 def test_low_thresholds_are_refused(spark):
@@ -110,4 +123,6 @@ def test_earlier_matches_with_crowded_buckets(spark):
     rows = tuples(earlier_matches(arriving, THRESHOLD, ["scope"], block_size=3))
     expected = true_pairs(sets, THRESHOLD)
     assert all(expected[earlier, later] == similarity for later, earlier, similarity in rows)
-    assert len(rows) == len({row[0] for row in rows}) >= 0.95 * len({later for _, later in expected})
+    assert (
+        len(rows) == len({row[0] for row in rows}) >= 0.95 * len({later for _, later in expected})
+    )

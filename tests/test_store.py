@@ -78,7 +78,9 @@ def test_files_are_never_replaced(spark, tmp_path):
 def test_a_scope_removes_its_own_staged_tables_and_no_others(spark):
     outside = local_files(stage(spark.range(1)))
     with scratch_scope(spark):
-        inside = local_files(in_parallel(spark, {"staged": lambda: stage(spark.range(1))})["staged"])
+        inside = local_files(
+            in_parallel(spark, {"staged": lambda: stage(spark.range(1))})["staged"]
+        )
         assert all(path.is_relative_to(urlparse(shared_folder(spark)).path) for path in inside)
     assert all(path.exists() for path in outside)
     assert not any(path.exists() for path in inside)

@@ -20,7 +20,7 @@ from tests.support import AS_OF, assert_same_rows, records, sql_result, tuples,
 
 @pytest.fixture
 def run_with_crashes(spark, tmp_path, monkeypatch):
-    """Feed rows to a job in three parts. It crashes once before a commit and once right after one."""
+    """Feed rows to a job in three parts. It crashes once before a commit and once after one."""
     commit = Change.commit
 
     def crash_before(change, **notes):
@@ -37,7 +37,9 @@ def run_with_crashes(spark, tmp_path, monkeypatch):
         for part, crash in enumerate([crash_before, crash_after, None]):
             pq.write_table(rows.slice(part * part_size, part_size), inbox / f"{part}.parquet")
             if crash:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    StreamingQueryException, match="stopped"
+                ):
                     patch.setattr(Change, "commit", crash)
                     job(runner.read_arrivals(spark, str(inbox), table)).awaitTermination()
             job(runner.read_arrivals(spark, str(inbox), table)).awaitTermination()
@@ -53,18 +55,25 @@ def shuffled(folder, table):
 def test_session_records(spark, awkward_data, run_with_crashes, tmp_path):
     root, stored = str(tmp_path / "out"), read_table(spark, awkward_data, "agent_sessions")
     lines = shuffled(awkward_data, "log_lines")
-    run_with_crashes("log_lines", lines, lambda stream: monitors.track_sessions(stream, stored, root))
+    run_with_crashes(
+        "log_lines", lines, lambda stream: monitors.track_sessions(stream, stored, root)
+    )
     expected = sql_result(awkward_data, "stream_session_dedupe").to_pylist()
     assert_same_rows(records(monitors.SESSION_RECORDS.read(spark, root)), expected)
 
 
-def test_daily_tool_calls_with_compaction(spark, awkward_data, run_with_crashes, tmp_path, monkeypatch):
+def test_daily_tool_calls_with_compaction(
+    spark, awkward_data, run_with_crashes, tmp_path, monkeypatch
+):
     monkeypatch.setattr(runner, "SEGMENTS_BEFORE_COMPACTION", 2)
     root, lines = str(tmp_path / "out"), shuffled(awkward_data, "log_lines")
     run_with_crashes("log_lines", lines, lambda stream: monitors.track_tool_calls(stream, root))
     expected = sql_result(awkward_data, "stream_daily_tool_calls").to_pylist()
     assert_same_rows(records(monitors.DAILY_TOOL_CALLS.read(spark, root)), expected)
-    assert len(monitors.DAILY_TOOL_CALLS.store(spark, root).snapshot().segments["daily_tool_calls"]) == 2
+    assert (
+        len(monitors.DAILY_TOOL_CALLS.store(spark, root).snapshot().segments["daily_tool_calls"])
+        == 2
+    )
 
 
 def test_alerts_are_raised_once(spark, awkward_data, run_with_crashes, tmp_path):
@@ -73,7 +82,9 @@ def test_alerts_are_raised_once(spark, awkward_data, run_with_crashes, tmp_path)
         [("imported_at", "ascending"), ("session_id", "ascending")]
     )
     run_with_crashes(
-        "agent_sessions", sessions, lambda stream: monitors.alert_on_repeats(stream, usages, Period(AS_OF), root)
+        "agent_sessions",
+        sessions,
+        lambda stream: monitors.alert_on_repeats(stream, usages, Period(AS_OF), root),
     )
     expected = sql_result(awkward_data, "stream_candidate_alerts").to_pylist()
     assert_same_rows(records(monitors.alert_store(spark, root).read("alerts")), expected)
@@ -89,13 +100,28 @@ def test_a_replay_takes_several_batches_and_files_each_issue_once(spark, awkward
 
 def test_watching_a_tree_takes_each_file_once_however_old(spark, tmp_path):
     root, store = tmp_path / "logs", session_store(spark, str(tmp_path / "store"))
-    write_tree(root, {"m2/z.jsonl": [user("first", sessionId="a")], "m2/processed/x.jsonl": [user("", sessionId="x")]})
+    write_tree(
+        root,
+        {
+            "m2/z.jsonl": [user("first", sessionId="a")],
+            "m2/processed/x.jsonl": [user("", sessionId="x")],
+        },
+    )
     watch_log_tree(spark, str(root), store.root).awaitTermination()
 
-    write_tree(root, {"m1/copy.jsonl": [user("copy", sessionId="a")], "m 1/old [1].jsonl": [user("late", sessionId="b")]})
+    write_tree(
+        root,
+        {
+            "m1/copy.jsonl": [user("copy", sessionId="a")],
+            "m 1/old [1].jsonl": [user("late", sessionId="b")],
+        },
+    )
     os.utime(root / "m 1/old [1].jsonl", (1e9, 1e9))
     watch_log_tree(spark, str(root), store.root).awaitTermination()
 
-    assert tuples(store.read("user_intents"), "session_id", "intent_text") == [("a", "first"), ("b", "late")]
+    assert tuples(store.read("user_intents"), "session_id", "intent_text") == [
+        ("a", "first"),
+        ("b", "late"),
+    ]
     assert store.read("handled_files").count() == 3
     assert tuples(store.history(), "notes.new_sessions") == [("1",), ("1",)]

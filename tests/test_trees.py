@@ -1,11 +1,12 @@
 """Real folder trees as input. Their files are made up, and some are corrupted on purpose."""
 
+import os
 from itertools import groupby
 
 from skillsift.library.catalog import skill_catalog
 from skillsift.plans.importing import import_logs, session_totals
 from skillsift.sources.session_store import open_session_tables
-from skillsift.sources.trees import read_log_tree, read_skill_tree
+from skillsift.sources.trees import open_logs, read_skill_tree
 from tests.support import assert_same_rows, records, sql_result, table_rows, tuples, write_tree
 
 
@@ -16,18 +17,33 @@ def test_lines_keep_their_bytes_and_order_across_splits(spark, settings, tmp_pat
         "m=2/odd.jsonl": [b"", b"a\rb\r", b"\xff\xfe", b""],
         "m=2/processed/old.jsonl": [b"x"],
     }
-    root = write_tree(tmp_path / "logs [1]", {**files, "stray.jsonl": [b"x"], "m=2/notes.txt": [b"x"]})
-    logs = read_log_tree(spark, root)
+    root = write_tree(
+        tmp_path / "logs [1]", {**files, "stray.jsonl": [b"x"], "m=2/notes.txt": [b"x"]}
+    )
+    logs = open_logs(spark, root)
 
     assert {"/".join(key) for key in tuples(logs.files, "machine", "file_name")} == set(files)
-    assert sorted(tuples(logs.lines)) == sorted(
-        (*path.split("/", 1), number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)
+    assert sorted(tuples(logs.lines_of(logs.files))) == sorted(
+        (*path.split("/", 1), number, line)
+        for path, lines in files.items()
+        for number, line in enumerate(lines, 1)
     )
 
 
+def test_files_from_other_times_are_not_read(spark, tmp_path):
+    root = write_tree(tmp_path, {"m/old.jsonl": [b"old"], "m/new.jsonl": [b"new"]})
+    os.utime(tmp_path / "m/old.jsonl", (1e9, 1e9))
+    logs = open_logs(spark, root)
+    wanted = logs.files.where("file_name = 'new.jsonl'")
+    assert tuples(logs.lines_of(wanted), "raw_line") == [(b"new",)]
+
+
 def test_a_tree_imports_like_the_tables_it_was_written_from(spark, sample_data, tmp_path):
     lines = sorted(tuple(row.values()) for row in table_rows(sample_data, "log_lines"))
-    files = {"/".join(key): [line[3] for line in group] for key, group in groupby(lines, lambda line: line[:2])}
+    files = {
+        "/".join(key): [line[3] for line in group]
+        for key, group in groupby(lines, lambda line: line[:2])
+    }
     store = str(tmp_path / "store")
     import_logs(spark, write_tree(tmp_path / "logs", files), store)
 
@@ -58,6 +74,10 @@ def test_skill_tree(spark, tmp_path):
         (tmp_path / path).write_bytes(content)
 
     catalog = skill_catalog(read_skill_tree(spark, str(tmp_path)))
-    assert tuples(catalog, "full_name", "content") == [("a b", "one\ntwo�"), ("empty", ""), ("py.x.y", "語")]
+    assert tuples(catalog, "full_name", "content") == [
+        ("a b", "one\ntwo�"),
+        ("empty", ""),
+        ("py.x.y", "語"),
+    ]
     assert read_skill_tree(spark, str(tmp_path / "nowhere")).isEmpty()
     assert read_skill_tree(spark, write_tree(tmp_path / "bare", {"notes.txt": []})).isEmpty()

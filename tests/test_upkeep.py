@@ -1,4 +1,4 @@
-"""Checking, expiring, archiving, syncing and backfilling: what they write, and running them twice."""
+"""Checking, expiring, archiving, syncing and backfilling: what they write, also when run twice."""
 
 import json
 from collections import Counter
@@ -89,7 +89,13 @@ def test_a_second_sync_has_nothing_to_do(spark, awkward_data, tmp_path):
     assert first == Counter(action for (action,) in tuples(actions, "action"))
     _, second = sync(str(tmp_path / "once"), str(tmp_path / "twice"))
     kept = first["keep"] + first["create"] + first["relink"]
-    assert second == {"create": 0, "relink": 0, "remove": 0, "keep": kept, "conflict": first["conflict"]}
+    assert second == {
+        "create": 0,
+        "relink": 0,
+        "remove": 0,
+        "keep": kept,
+        "conflict": first["conflict"],
+    }
 
 
 def test_redoing_dates_replaces_only_those(spark, awkward_data, tmp_path):
@@ -98,13 +104,19 @@ def test_redoing_dates_replaces_only_those(spark, awkward_data, tmp_path):
     last_date = max(row[0] for row in everything)
     assert tuples(upkeep.backfill_candidates(tables, str(tmp_path), [last_date])) == everything
 
-    nothing_qualifies = tables._replace(agent_sessions=tables.agent_sessions.withColumn("turn_count", F.lit(0)))
+    nothing_qualifies = tables._replace(
+        agent_sessions=tables.agent_sessions.withColumn("turn_count", F.lit(0))
+    )
     redone = tuples(upkeep.backfill_candidates(nothing_qualifies, str(tmp_path), [last_date]))
     assert redone == [row for row in everything if row[0] != last_date]
 
 
 def test_briefs_are_json_lines_with_their_text_unescaped(spark, awkward_data, tmp_path):
     briefs = records(project_briefs(spark, awkward_data, str(tmp_path)))
-    lines = [line for path in tmp_path.glob("project_briefs/*.json") for line in path.open(encoding="utf-8")]
+    lines = [
+        line
+        for path in tmp_path.glob("project_briefs/*.json")
+        for line in path.open(encoding="utf-8")
+    ]
     assert_same_rows(map(json.loads, lines), briefs)
     assert any("修正" in line for line in lines)
