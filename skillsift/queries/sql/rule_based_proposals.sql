@@ -1,8 +1,8 @@
 -- uses: data_sufficiency, intent_groups, uncovered_intents, improvement_ranked
 -- uses: split_candidates, merge_candidates, deprecate_candidates
 SELECT *,
-       CASE WHEN evidence_count >= 3 THEN 'high' WHEN evidence_count = 2 THEN 'medium' ELSE 'low' END
-    AS priority
+       CASE WHEN evidence_count >= 3 THEN 'high' WHEN evidence_count = 2 THEN 'medium'
+            ELSE 'low' END AS priority
 FROM (
     SELECT 'new_skill' AS proposal_type, group_id AS subject, group_sessions AS evidence_count
     FROM intent_groups LEFT JOIN uncovered_intents USING (session_id, turn_index)

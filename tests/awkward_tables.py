@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from random import Random
 from typing import Any
 
-from tests.support import AS_OF, CUTOFF, raw
+from tests.support import AS_OF, CUTOFF, call, raw
 
 ABSENT = object()
 TICK = timedelta(microseconds=1)
@@ -176,6 +176,9 @@ class _Builder(Random):
                 f"x_{stamp}.jsonl",
             ]
             files[machine, self.usually(usual, rare, 0.2)] = lines
+        for name in ("routine1", "routine2"):
+            calls = [call(tool, sessionId=name) for tool in self.choices(TOOLS[:2], k=12)]
+            files["m1", f"{name}.jsonl"] = list(map(raw, calls))
         return {
             "log_files": [
                 (*key, self.moment(AS_OF + timedelta(days=7), 8)) for key in list(files)[3:]
