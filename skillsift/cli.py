@@ -22,7 +22,7 @@ from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle
 from skillsift.proposals.language_model import command_model
 from skillsift.queries.registry import all_queries
 from skillsift.session import build_session
-from skillsift.sources.session_store import clone_session_tables, open_session_tables
+from skillsift.sources.session_store import clone_session_tables, open_session_tables, session_store
 from skillsift.sources.tables import read_table
 from skillsift.sources.trees import open_skill_files, read_reply_files
 from skillsift.streaming.intake import watch_log_tree
@@ -121,6 +121,13 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
     upkeep.expire_sessions(spark, args.store, _as_of(args), timedelta(args.retention_days)).show()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the store in few files, and print the folders that may now be removed."""
+    store = session_store(spark, args.store)
+    upkeep.compact(store)
+    print("\n".join(store.unused_segments()))
+
+
 def _sync_links(spark: SparkSession, args: Arguments) -> None:
     """Plan the skill links of all machines from project_checkouts and installed_skills."""
     _, counts = upkeep.sync_links(
@@ -159,6 +166,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], str,
     ),
     "check": (_check, "--store --output", ""),
     "expire": (_expire, "--store", "--as-of --retention-days"),
+    "compact": (_compact, "--store", ""),
     "sync-links": (_sync_links, "--tables --library --output", ""),
     "query": (_query, "--name --tables", "--as-of --output"),
 }

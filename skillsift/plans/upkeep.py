@@ -79,6 +79,13 @@ def expire_sessions(
     return reduce(DataFrame.union, counts)
 
 
+def compact(store: TableStore) -> None:
+    """Rewrite a store's tables in well-sized files, after many small imports have cut them up."""
+    change = store.begin()
+    change.replace_all({table: change.read(table).hint("rebalance") for table in store.schemas})
+    change.commit(job="compact")
+
+
 def archive_logs(logs: Logs, output_folder: str) -> Logs:
     """Write the log tables as they are once handled files lie in each machine's archive folder.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.functions.json_values import is_object, string_at, strip_around_json, with_json_value
-from skillsift.functions.text import WHITE_SPACE_CLASS, non_empty
+from skillsift.functions.text import non_empty
 
 # The allowed values of a proposal's type and priority, and the columns that its keys become.
 PROPOSAL_TYPES = ("new_skill", "improvement", "split", "merge", "deprecate")
@@ -27,7 +27,7 @@ DEFAULT_SUMMARY = "No proposals generated."
 
 # The owner and name at the end of a git URL, and the content of a Markdown code fence.
 REPO_PATTERN = r"[:/]([^/]+/[^/]+?)(?:\.git)?$"
-FENCE_PATTERN = rf"```(?:json)?{WHITE_SPACE_CLASS}*\n(.*?)\n```"
+FENCE_PATTERN = r"```(?:json)?\s*\n(.*?)\n```"
 
 PROPOSAL_KEY = ["reply_id", "proposal_no"]
 
@@ -41,7 +41,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """Add repo, reply_form ('bare', 'fenced' or 'error'), summary, proposal_count and proposals."""
     stripped = replies.withColumn("_text", strip_around_json(F.col("reply_text")))
     bare = with_json_value(stripped, "_text", "_bare")
-    fence = F.when(F.col("_bare").isNull(), F.regexp_extract("_text", f"(?s){FENCE_PATTERN}", 1))
+    fence = F.when(F.col("_bare").isNull(), F.regexp_extract("_text", f"(?sU){FENCE_PATTERN}", 1))
     both = with_json_value(bare.withColumn("_text", fence), "_text", "_fenced")
 
     document = F.coalesce("_bare", "_fenced")

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ class Change(Snapshot):
     """Writes that become visible together on `commit`. Reading a change includes its writes."""
 
     def attach(self, table: str, path: str) -> None:
-        """Make existing Parquet data part of a table without copying or ever changing it."""
+        """Make a Parquet file or flat folder part of a table, without copying or changing it."""
         self.segments[table].append(self.store.files.qualified(path))
 
     def append(self, table: str, rows: DataFrame) -> Written:
@@ -153,11 +154,11 @@ class Change(Snapshot):
         self.segments[table] = kept + written
 
     def delete(self, tables: Iterable[str], keys: DataFrame) -> None:
-        """Drop the rows that match a row of `keys`, rewriting only the segments that hold one."""
+        """Drop the rows that match a row of `keys`, rewriting only the files that hold one."""
         survivors = {}
-        for table, touched in self._segments_holding(tables, keys).items():
-            survivors[table] = self._read(table, touched).join(keys, keys.columns, "left_anti")
-            self.segments[table] = [old for old in self.segments[table] if old not in touched]
+        for table, files in self._files_holding(tables, keys).items():
+            survivors[table] = self._read(table, list(files)).join(keys, keys.columns, "left_anti")
+            self.segments[table] = list(self._without_files(self.segments[table], files))
         self.append_all(survivors)
 
     def commit(self, **notes: Any) -> None:
@@ -182,23 +183,25 @@ class Change(Snapshot):
     def _conform(self, table: str, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.store.schemas[table]))
 
-    def _segments_holding(self, tables: Iterable[str], keys: DataFrame) -> dict[str, list[str]]:
-        """Per table, the segments with a match. A table's attached data counts as one segment."""
-        own_segment = F.regexp_extract("_metadata.file_path", r"/(tables/\w+/[0-9a-f]{32})/", 1)
+    def _files_holding(self, tables: Iterable[str], keys: DataFrame) -> dict[str, set[str]]:
+        """Per table, the files with a match: some of those that Spark has just listed."""
         located = [
-            self.read(table).select(
-                *keys.columns, F.lit(table).alias("table"), own_segment.alias("segment")
-            )
+            self.read(table).select(*keys.columns, F.lit(table), "_metadata.file_path")
             for table in tables
             if self.segments[table]
         ]
-        if not located:
-            return {}
-        matches = reduce(DataFrame.union, located).join(keys, keys.columns, "left_semi")
-        touched: dict[str, set[str]] = {}
-        # At most one row per segment comes back.
-        for table, segment in matches.select("table", "segment").distinct().collect():
-            own = [old for old in self.segments[table] if segment and old.startswith(segment)]
-            attached = [old for old in self.segments[table] if not old.startswith("tables/")]
-            touched.setdefault(table, set()).update(own or attached)
-        return {table: sorted(segments) for table, segments in touched.items()}
+        files: dict[str, set[str]] = {}
+        if located:
+            matches = reduce(DataFrame.union, located).join(keys, keys.columns, "left_semi")
+            for table, uri in matches.drop(*keys.columns).distinct().collect():
+                files.setdefault(table, set()).add(self.store.files.qualified(unquote(uri)))
+        return files
+
+    def _without_files(self, segments: list[str], files: set[str]) -> Iterator[str]:
+        """A segment that loses some of its files gives way to the remaining ones."""
+        folders = {file.rpartition("/")[0] for file in files}
+        for segment in segments:
+            parts = [segment]
+            if (location := self._location(segment)) in folders:
+                parts = [f"{segment}/{name}" for name in self.store.files.names_in(location)]
+            yield from (part for part in parts if self._location(part) not in files)

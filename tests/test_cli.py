@@ -56,6 +56,8 @@ def test_import_report_propose_and_file(run, empty_data, tmp_path):
         output=tmp_path / "night",
     )
     assert json.loads(night)["status"] == "skipped"
+    assert "tables/agent_sessions/" in run("compact", store=store)
+    assert run("import", logs=logs, store=store) == "0"
     assert "rows_expired" in run("expire", store=store, retention_days=1)
 
 

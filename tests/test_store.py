@@ -49,19 +49,20 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.unused_segments() == [f"{store.root}/{slow.segments['left'][0]}"]
 
 
-def test_deleting_rewrites_only_the_segments_concerned(spark, store, tmp_path):
+def test_deleting_rewrites_only_the_files_concerned(spark, store, tmp_path):
     attached = str(tmp_path / "attached")
-    spark.range(20, 23).write.parquet(attached)
+    spark.range(20, 24, numPartitions=2).write.parquet(attached)
     change = store.begin()
     change.append("left", spark.range(0, 3))
     change.append("left", spark.range(10, 13))
     change.attach("left", attached)
     untouched = change.segments["left"][0]
 
-    change.delete(["left", "right"], spark.range(11, 22))
-    assert ids(change.read("left")) == [0, 1, 2, 10, 22]
-    assert untouched in change.segments["left"] and len(change.segments["left"]) == 2
-    assert ids(spark.read.parquet(attached)) == [20, 21, 22]
+    change.delete(["left", "right"], spark.range(11, 21))
+    assert ids(change.read("left")) == [0, 1, 2, 10, 21, 22, 23]
+    assert untouched in change.segments["left"]
+    assert sum(attached in segment for segment in change.segments["left"]) == 1
+    assert ids(spark.read.parquet(attached)) == [20, 21, 22, 23]
 
 
 def test_files_are_never_replaced(spark, tmp_path):
