@@ -79,13 +79,13 @@ def rows_to_import(
     files, file_count = stage_counted(_unhandled(logs.files, stored.read("handled_files"), keep))
     if not file_count:
         return {}
-    raw_lines = logs.lines_of(files).join(files, FILE_KEY, "left_semi")
-    lines = stage(without_bulk(decode_lines(raw_lines)))
+    lines = stage(without_bulk(decode_lines(logs.lines_of(files))))
     assessed = stage(assess_files(files, lines))
     chosen = stage(_choose(assessed, stored.read("agent_sessions"), keep))
 
     now = instant(imported_at or datetime.now(UTC))
     session_ids = chosen.select(*FILE_KEY, "session_id")
+    malformed = malformed_lines(lines).join(files.select(*FILE_KEY), FILE_KEY)
     return {
         "agent_sessions": chosen.withColumn("imported_at", now),
         "skill_usages": extraction.skill_usages(lines).join(session_ids, FILE_KEY),
@@ -94,7 +94,7 @@ def rows_to_import(
         "handled_files": with_status(assessed, chosen).withColumns(
             {"policy": F.lit(keep.value), "handled_at": now}
         ),
-        "quarantined_lines": malformed_lines(lines).withColumn("handled_at", now),
+        "quarantined_lines": malformed.withColumn("handled_at", now),
     }
 
 

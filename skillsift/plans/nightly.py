@@ -21,8 +21,9 @@ from skillsift.plans.reporting import COUNTS, read_report, write_report
 from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle
 from skillsift.session import scratch_scope
 from skillsift.sources.filesystem import FileSystem
+from skillsift.sources.schemas import INPUT_SCHEMAS
 from skillsift.sources.session_store import open_session_tables
-from skillsift.sources.tables import read_table
+from skillsift.sources.tables import no_rows, read_table, table_path
 from skillsift.sources.trees import open_skill_files
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,8 @@ RUN_LOG_SCHEMA = (
 class NightlyFolders:
     """Where a run reads and writes.
 
-    `inbox` holds the tables `model_replies` and `tracker_items`. `output` receives the folders
-    `reports`, `filing` and `runs`.
+    `inbox` holds the table `tracker_items` and, if replies are waiting, `model_replies`. `output`
+    receives the folders `reports`, `filing` and `runs`.
     """
 
     logs: str
@@ -126,7 +127,9 @@ def _file(
     style: IssueStyle,
     advisor: Advisor | None,
 ) -> int:
-    waiting = read_table(spark, folders.inbox, "model_replies")
+    waiting = no_rows(spark, INPUT_SCHEMAS["model_replies"])
+    if FileSystem(spark, folders.inbox).exists(table_path(folders.inbox, "model_replies")):
+        waiting = read_table(spark, folders.inbox, "model_replies")
     replies = waiting.where(F.col("replied_at") < instant(as_of))
     tracker_items = read_table(spark, folders.inbox, "tracker_items")
     with scratch_scope(spark):

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.analysis.rolling import candidates_by_run
 from skillsift.analysis.store_health import rule_report, violations
-from skillsift.functions.instants import instant
+from skillsift.functions.instants import as_utc, instant
 from skillsift.library.installs import ACTIONS, listing_after_sync, plan_sync
 from skillsift.operators.ranking import first_per_group
 from skillsift.operators.staging import stage
@@ -53,7 +53,7 @@ def expire_sessions(
     """
     change = session_store(spark, store_root).begin()
     before = session_tables(change)
-    is_expired = F.coalesce("started_at", "imported_at") <= instant(as_of - retention)
+    is_expired = F.coalesce("started_at", "imported_at") <= instant(as_utc(as_of) - retention)
     kept = before.agent_sessions.where(~is_expired)
     children = {
         table: getattr(before, table).join(kept.select("session_id"), "session_id", "left_semi")
@@ -99,14 +99,11 @@ def archive_logs(logs: Logs, output_folder: str) -> Logs:
         .select(*listing, is_handled.alias("moved"))
         .union(logs.files.where(~is_pending()).select(*listing, F.lit(False)))
     )
-    folder = F.when(F.col("moved"), f"{ARCHIVE_FOLDER}/").otherwise("")
-    renamed = files.withColumn("new_name", F.concat(folder, "file_name"))
+    renamed = files.withColumn("new_name", _name_after(F.col("moved")))
     survivors = stage(first_per_group(renamed, ["machine", "new_name"], [F.desc("moved")]))
-
-    new_key = ["machine", F.col("new_name").alias("file_name")]
     tables = {
-        "log_files": survivors.select(*new_key, "received_at", "moved"),
-        "log_lines": logs.lines.join(survivors, FILE_KEY).select(*new_key, "line_no", "raw_line"),
+        "log_files": survivors.withColumn("file_name", F.col("new_name")).drop("new_name"),
+        "log_lines": _archived_lines(logs.lines, survivors),
     }
     writes = {
         table: partial(write_table, rows, table_path(output_folder, table))
@@ -153,3 +150,21 @@ def backfill_candidates(
     change.replace_partitions("candidates", rows, "run_date", run_dates)
     change.commit(job="backfill")
     return store.read("candidates")
+
+
+def _name_after(moved: Column) -> Column:
+    return F.concat(F.when(moved, f"{ARCHIVE_FOLDER}/").otherwise(""), "file_name")
+
+
+def _archived_lines(lines: DataFrame, survivors: DataFrame) -> DataFrame:
+    """As a rule, exactly the pending files move. The raw lines meet only the few exceptions."""
+    fates = lines.select(*FILE_KEY).distinct().join(survivors, FILE_KEY, "left")
+    exceptions = fates.where(~F.col("moved").eqNullSafe(is_pending())).select(
+        *FILE_KEY, F.when(F.col("moved").isNull(), "gone").otherwise("stays").alias("exception")
+    )
+    return (
+        lines.join(stage(exceptions), FILE_KEY, "left")
+        .where(~F.col("exception").eqNullSafe("gone"))
+        .withColumn("file_name", _name_after(is_pending() & F.col("exception").isNull()))
+        .drop("exception")
+    )

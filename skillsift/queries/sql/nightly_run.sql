@@ -9,8 +9,8 @@ WITH runs (run_no, as_of) AS (
     FROM usable_files f JOIN runs ON received_at < as_of ANTI JOIN agent_sessions USING (session_id)
     QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY run_no, machine, file_name) = 1
 ), analysed AS (
-    SELECT run_no, as_of, count(*) AS new_sessions FROM runs JOIN added
-           ON added_by = run_no GROUP BY ALL
+    SELECT run_no, as_of, count(*) AS new_sessions
+    FROM runs JOIN added ON added_by = run_no GROUP BY ALL
 ), in_view AS (
     SELECT run_no, s.* FROM analysed JOIN (
         SELECT *, 0 AS added_by,

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillsift.operators.staging import stage, stage_measured
+from skillsift.operators.staging import stage
 from skillsift.plans.upkeep import archive_logs
 from skillsift.queries import inputs
 from skillsift.sources.schemas import FILE_KEY
@@ -20,7 +20,7 @@ from skillsift.sources.tables import (
     write_table,
 )
 from skillsift.transcripts import behaviour, extraction, listing, outcomes, quality, resends
-from skillsift.transcripts.entries import LINE_KINDS, TITLE, USER, has_type, is_entry
+from skillsift.transcripts.entries import TITLE, USER, has_type, is_entry
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +38,9 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed entries of all decodable pending files. Logs how many lines were dropped."""
-    lines, kinds = stage_measured(
-        inputs.decoded_lines(spark, data_dir).select(*quality.ENTRY_COLUMNS, "line_kind"),
-        **{kind: F.count_if(F.col("line_kind") == kind) for kind in LINE_KINDS},
-    )
-    log.info("Lines by kind, of which all but entries are dropped: %s", kinds)
-    return quality.readable_entries(lines)
+    entries, dropped = quality.readable_entries(inputs.decoded_lines(spark, data_dir))
+    log.info("Dropped %d lines: %s", sum(dropped.values()), dropped)
+    return entries
 
 
 def malformed_log_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

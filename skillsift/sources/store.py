@@ -184,7 +184,7 @@ class Change(Snapshot):
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.store.schemas[table]))
 
     def _files_holding(self, tables: Iterable[str], keys: DataFrame) -> dict[str, set[str]]:
-        """Per table, the files with a match: some of those that Spark has just listed."""
+        """Per table, the files with a row that matches one of `keys`."""
         located = [
             self.read(table).select(*keys.columns, F.lit(table), "_metadata.file_path")
             for table in tables
@@ -192,6 +192,7 @@ class Change(Snapshot):
         ]
         files: dict[str, set[str]] = {}
         if located:
+            # One row per file comes back, so no more than Spark's own listing holds.
             matches = reduce(DataFrame.union, located).join(keys, keys.columns, "left_semi")
             for table, uri in matches.drop(*keys.columns).distinct().collect():
                 files.setdefault(table, set()).add(self.store.files.qualified(unquote(uri)))

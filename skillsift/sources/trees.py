@@ -16,7 +16,7 @@ from skillsift.operators.ranking import running_totals
 from skillsift.operators.staging import stage
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS
-from skillsift.sources.tables import no_rows, read_logs, read_table, table_path
+from skillsift.sources.tables import Logs, no_rows, read_logs, read_table, table_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
@@ -38,7 +38,7 @@ def open_logs(spark: SparkSession, source: str) -> LogSource:
     files = FileSystem(spark, source)
     if files.exists(table_path(source, "log_lines")):
         logs = read_logs(spark, source)
-        return LogSource(logs.files, lambda _: logs.lines)
+        return LogSource(logs.files, partial(_table_lines, logs))
     exists = files.exists(source)
     listing = list_log_tree(spark.read, source) if exists else _empty(spark, "log_files")
     return LogSource(listing, partial(read_tree_lines, source))
@@ -117,6 +117,13 @@ def read_reply_files(
     )
 
 
+def _table_lines(logs: Logs, files: DataFrame) -> DataFrame:
+    """If most files are wanted, decoding the others too is cheaper than shuffling raw lines."""
+    if 2 * files.count() > logs.files.count():
+        return logs.lines
+    return logs.lines.join(files, FILE_KEY, "left_semi")
+
+
 def _empty(spark: SparkSession, table: str) -> DataFrame:
     return no_rows(spark, INPUT_SCHEMAS[table])
 

@@ -238,6 +238,12 @@ class _Builder(Random):
             folder = self.choice([self.choice(folders), f"global/{name}", f"namespaces/{name}"])
             return self.usually([f"/h/skill-library/{folder}"], [None, "/elsewhere"], 0.3)
 
+        sound_link = ("m1", None, "deploy", "/h/skill-library/global/deploy")
+        installed = [
+            (*place, name, target(name))
+            for place in places[8:]
+            for name in self.sample(SKILL_NAMES, 8)
+        ]
         return {
             "skill_files": [
                 (
@@ -255,11 +261,7 @@ class _Builder(Random):
                 for place in places[:30]
                 if place[1] is not None
             ],
-            "installed_skills": [
-                (*place, name, target(name))
-                for place in places[8:]
-                for name in self.sample(SKILL_NAMES, 8)
-            ],
+            "installed_skills": [*installed, sound_link],
         }
 
     def proposal(self) -> Any:
