@@ -38,12 +38,16 @@ NAMESPACES = ["py", "py", "py.a", "web", "Web", " web", "nope", "", "/", None]
 TOOLS = ["Bash", "Edit", "Read", "bash", "Skill", "検索", *(f"t{number}" for number in range(8))]
 WORDS = "fix the build test Deploy now café 42 lint ΑΒΓ 修正 log slow page user cache".split()
 HEADERS = [
-    "---\nname: a\ndescription: b\n---\n", '---\r\nname:\t"q" \r\ndescription: ""\r\n---\r\n',
+    "---\nname: a\ndescription: b\n---\n",
+    '---\r\nname:\t"q" \r\ndescription: ""\r\n---\r\n',
     "---\rname: \"\rdescription:x\r---",
     "---\nname: open\n",
     "---\n---\nname: late\n---\n",
     " ---\n",
-    "---\nname:\nname: second\ndescription: d\n---\n", "--- \nname: a\n---\n", "---", "",
+    "---\nname:\nname: second\ndescription: d\n---\n",
+    "--- \nname: a\n---\n",
+    "---",
+    "",
 ]
 TIMESTAMPS = [
     "2025-07-02T10:00:00.123Z", "2025-07-02T12:00:00+09:00", "2025-06-20T23:30:00-0700",

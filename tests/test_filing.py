@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from skillsift.plans.filing import FilingCounts, file_proposals, filing_store
 from skillsift.proposals.issues import IssueStyle
+from skillsift.queries.proposals import parse_model_replies, validate_proposals
 from tests.support import AS_OF, frame, tuples
 
 BODY = """\
@@ -62,3 +65,16 @@ def test_issues_are_written_once_in_the_given_style(spark, tmp_path):
         (1, 3, "not_object", "7"),
         (2, None, "no_json_object", "Sorry, no."),
     ]
+
+
+@pytest.mark.parametrize(
+    ("query", "side_table", "is_bad"),
+    [
+        (parse_model_replies, "unreadable_replies", "reply_form = 'error'"),
+        (validate_proposals, "rejected_proposals", "problem IS NOT NULL"),
+    ],
+)
+def test_bad_input_goes_to_a_side_table(spark, awkward_data, tmp_path, query, side_table, is_bad):
+    bad = tuples(query(spark, awkward_data, str(tmp_path)).where(is_bad), "reply_id")
+    written = spark.read.parquet(f"{tmp_path}/{side_table}.parquet").where("reason IS NOT NULL")
+    assert bad and tuples(written, "reply_id") == bad

@@ -12,7 +12,16 @@ from skillsift.functions.instants import parse_instant
 from skillsift.functions.json_values import json_string, json_type, string_at, with_json_value
 from tests.support import frame, records, word_set
 
-TEXTS = ["", " ", "\x1c　a b\x85\n", "​x​", "İSTANBUL ΟΔΟΣ", "½ x_y-z 42!", "a😀b😀", "修正 して\t"]
+TEXTS = [
+    "",
+    " ",
+    "\x1c\u3000a b\x85\n",
+    "\u200bx\u200b",
+    "İSTANBUL ΟΔΟΣ",
+    "½ x_y-z 42!",
+    "a😀b😀",
+    "修正 して\t",
+]
 
 
 def apply(spark, expression, values):
@@ -51,7 +60,7 @@ def test_a_text_is_json_exactly_when_python_says_so(spark):
     # Made-up JSON, damaged at random for this test.
     random = Random(0)
     sources = ['{"a":[1,{"b":"x","b":null}],"a2":true}', '"s"', "[]", "17", '{"k":1,"k":{"k":2}}']
-    texts = ["{},1]", "{}]", "1,2", "[1", "NaN", "{'a':1}", "01", "/**/1", '"\t"', "﻿1", None]
+    texts = ["{},1]", "{}]", "1,2", "[1", "NaN", "{'a':1}", "01", "/**/1", '"\t"', "\ufeff1", None]
     for _ in range(3000):
         characters = list(random.choice(sources))
         for _ in range(random.randint(0, 2)):

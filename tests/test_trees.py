@@ -75,7 +75,7 @@ def test_skill_tree(spark, tmp_path):
 
     catalog = skill_catalog(read_skill_tree(spark, str(tmp_path)))
     assert tuples(catalog, "full_name", "content") == [
-        ("a b", "one\ntwo�"),
+        ("a b", "one\ntwo\ufffd"),
         ("empty", ""),
         ("py.x.y", "語"),
     ]
