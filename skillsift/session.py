@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import functools
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from skillsift.sources.filesystem import FileSystem
@@ -36,6 +40,7 @@ SESSION_SETTINGS = {
 }
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(
@@ -69,20 +74,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _application_folder(application_id: str, parent: str) -> str:
+def _application_folder_name(application_id: str, parent: str) -> str:
     return f"{parent.rstrip('/')}/skillsift-{application_id}-{uuid.uuid4().hex[:8]}"
 
 
+def _application_folder(spark: SparkSession) -> str:
+    folder = _application_folder_name(spark.sparkContext.applicationId, shared_folder(spark))
+    FileSystem(spark, folder).make_temporary_folder(folder)
+    return folder
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder.
 
     It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    parent = _scope_folder.get()
-    if parent is None:
-        parent = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
-        FileSystem(spark, parent).make_temporary_folder(parent)
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package without having it installed."""
+    if spark.sparkContext in _shipped_to:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
+        for module in package.rglob("*.py"):
+            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{_application_folder(spark)}/skillsift-{uuid.uuid4().hex}.zip"
+    FileSystem(spark, path).create_bytes(path, archive.getvalue())
+    spark.sparkContext.addPyFile(FileSystem(spark, path).qualified(path))
+    _shipped_to.add(spark.sparkContext)
 
 
 @contextmanager

@@ -65,9 +65,12 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a UTF-8 file that appears whole or not at all."""
+        self.create_bytes(path, text.encode("utf-8"))
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all."""
         with self._creating(path) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
 
     def concatenate(self, parts: Iterable[str], path: str) -> None:
         """Create a file from the bytes of `parts`, streamed through a small buffer."""
