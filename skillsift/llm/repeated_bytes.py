@@ -95,7 +95,8 @@ def _repeated_spans(
         if any_crowded:
             again = distinct.join(crowded, "route", "left_semi")
             again = settle(again.select("owner", "doc_id", F.lit(0).alias("offset"), "data"))
-            rerouted = _repeated_spans(again, length, length, shard_bytes)
+            found = _repeated_spans(again, length, length, shard_bytes)
+            rerouted = again.select("owner", "doc_id").join(found, ["owner", "doc_id"], "left")
             distinct = distinct.join(crowded, "route", "left_anti")
     marked = _indexed(distinct, length, group_count(distinct, total, shard_bytes))
     marked = settle(marked if rerouted is None else marked.unionByName(rerouted))

@@ -63,6 +63,8 @@ class RunLengthIndex:
         """One step left of a run's first row, the match is one step left of another's last row."""
         pointers = np.empty_like(self.last_samples)
         pointers[self.by_symbol] = np.roll(self.last_samples[self.by_symbol], 1) - 1
+        # No step leads onto an end mark, so the row after the last of them is a case of its own.
+        pointers[self.next_rows == len(self.end_marks)] = self.end_marks[-1]
         positions, pointers = (self.first_samples - 1) % len(self.data), pointers % len(self.data)
         left = np.repeat(self.offsets[1:] - 1, np.diff(self.offsets)) - np.arange(len(self.data))
         limit = np.minimum(np.minimum(left[positions], left[pointers]), cap)
