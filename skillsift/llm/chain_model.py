@@ -113,7 +113,7 @@ class ChainModel(NamedTuple):
         if len(languages) < 2:
             return cls(languages, lexicons, weights, transitions)
 
-        chains = _Chains(np.add.reduceat(tokens.per_text, range(0, len(runs), _RUNS_PER_CHAIN)))
+        chains = Chains(np.add.reduceat(tokens.per_text, range(0, len(runs), _RUNS_PER_CHAIN)))
         spelling, labels = tokens.spelling[chains.token], labels[chains.token]
         truth = np.equal.outer(np.arange(len(languages)), labels).astype(np.float32)
         true_moves = truth[:, chains.previous] @ truth[:, chains.first_step :].T
@@ -133,7 +133,7 @@ class ChainModel(NamedTuple):
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
         """The probability of each language at each token, given the token's whole text."""
-        chains = _Chains(tokens.per_text)
+        chains = Chains(tokens.per_text)
         features = _features(tokens, self.lexicons)
         evidence = _evidence(self.weights, features, len(tokens.per_spelling))
         evidence = evidence.take(tokens.spelling[chains.token], axis=1)
@@ -143,7 +143,7 @@ class ChainModel(NamedTuple):
         return beliefs.take(column, axis=1)
 
 
-class _Chains:
+class Chains:
     """Token sequences laid out step by step, so that one array operation advances all of them."""
 
     def __init__(self, sizes: np.ndarray):
