@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 DAY = timedelta(days=1)
 
-_TO_THE_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+_USUAL_FORM = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}"
+_ANY_FORM = rf"^(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_ZONE}"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -24,11 +25,15 @@ def instant(moment: datetime) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO-8601 date-time with `Z` or an offset as a timestamp; null for any other text."""
-    with_seconds = F.when(text.rlike(_TO_THE_MINUTE + r":\d\d(?:\.\d+)?" + _ZONE), text).when(
-        text.rlike(_TO_THE_MINUTE + _ZONE), F.regexp_replace(text, _TO_THE_MINUTE, "$0:00")
+    """An ISO-8601 date-time with `Z` or an offset as a timestamp; null for any other text.
+
+    Separators and seconds may be left out, and a comma may open the fraction.
+    """
+    spelled_out = F.regexp_replace(text, _ANY_FORM, "$1-$2-$3T$4:$5:$6.$70$8")
+    usual = F.when(text.rlike(_USUAL_FORM), text).when(
+        text.rlike(_ANY_FORM), F.replace(spelled_out, F.lit(":."), F.lit(":00."))
     )
-    return with_seconds.try_cast("timestamp")
+    return usual.try_cast("timestamp")
 
 
 def micros(duration: timedelta) -> int:

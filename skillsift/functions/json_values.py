@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from skillsift.functions.text import strip
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's fixed limit for one VARIANT value.
+MAX_VALUE_BYTES = 128 << 20
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 def strip_around_json(text: Column) -> Column:
@@ -21,9 +29,8 @@ def with_json_value(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of an array whose second is the text's own hash: only if the hash
     turns up in that place was there one value and nothing else. Of a repeated key the last counts,
-    for which the session is told to allow such keys.
+    given `session.INPUT_SETTINGS`, which opening any input applies.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text_column)
     sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
     value = F.when(F.get("_pair", 1).try_cast("bigint") == seal, F.get("_pair", 0))

@@ -10,8 +10,10 @@ SELECT
     if(json_type(value, '$.timestamp') = 'VARCHAR', value ->> '$.timestamp', NULL)
         AS timestamp_text,
     CASE WHEN regexp_full_match(
-        timestamp_text, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)'
-    ) THEN try_cast(timestamp_text AS TIMESTAMPTZ) END AS instant,
+        timestamp_text, '\d{4}-?\d\d-?\d\dT\d\d:?\d\d(:?\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)'
+    ) THEN try_cast(replace(regexp_replace(
+        timestamp_text, '^(\d{4})-?(\d\d)-?(\d\dT\d\d):?(\d\d):?(\d*)[.,]?(\d*)', '\1-\2-\3:\4:\5.\60'
+    ), ':.', ':00.') AS TIMESTAMPTZ) END AS instant,
     list_filter(
         json_extract(value, '$.message.content[*]'), lambda b: json_type(b) = 'OBJECT'
     ) AS blocks

@@ -27,8 +27,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this, Spark leaves a hot join partition whole if splitting it costs another shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# What is set, unless it is set already, in any session in which an input is opened.
+INPUT_SETTINGS = {**SKEW_SETTINGS, "spark.sql.variant.allowDuplicateKeys": "true"}
+
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
+    **INPUT_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default type, this one carries the statistics that let time filters skip files.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skillsift.session import SKEW_SETTINGS, apply_defaults
+from skillsift.session import INPUT_SETTINGS, apply_defaults
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS, SESSION_TABLES
 
 _LINES_KEPT_TOGETHER = 1024
@@ -36,7 +36,7 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The input table `<folder>/<table>.parquet`, a file or a folder of files."""
-    apply_defaults(spark, SKEW_SETTINGS)
+    apply_defaults(spark, INPUT_SETTINGS)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(folder, table))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skillsift.functions.instants import parse_instant
 from skillsift.functions.json_values import (
+    MAX_VALUE_BYTES,
     is_container,
     is_object,
     member,
@@ -174,8 +175,10 @@ def _problem() -> Column:
     is_bad_timestamp = (
         F.col("timestamp_text").isNull() & timestamp.isNotNull() & ~F.is_variant_null(timestamp)
     )
+    is_too_large = (F.col("line_kind") == "broken") & (F.octet_length("_text") > MAX_VALUE_BYTES)
     return (
         F.when(F.col("line_kind") == "other_json", "not_object")
+        .when(is_too_large, "too_large")
         .when(is_bad_timestamp, "bad_timestamp")
         .when(has_type(USER, ASSISTANT), _message_problem())
     )
