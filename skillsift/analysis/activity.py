@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.functions.instants import as_utc, instant
 from skillsift.functions.text import project_name
-from skillsift.operators.staging import as_lookup
+from skillsift.operators.staging import as_lookup, stage
+from skillsift.session import in_parallel
+from skillsift.sources.session_store import open_with_days_since
 from skillsift.sources.tables import SessionTables
 
 # The analysis looks back this many days. It draws new skills from sessions of more than
@@ -67,10 +69,37 @@ class Period:
 
 @dataclass(frozen=True)
 class Activity:
-    """The session tables as seen for one period."""
+    """The session tables as seen for one period.
+
+    `pruned` are the same tables without some rows that can't belong to a recent session.
+    """
 
     tables: SessionTables
     period: Period
+    pruned: SessionTables | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, source: str, period: Period) -> Activity:
+        """The activity in a store, of which older days are read only on demand, or plain tables."""
+        tables, pruned = open_with_days_since(spark, source, period.cutoff.date())
+        return cls(tables, period, pruned)
+
+    def staged(self) -> Activity:
+        """The same activity with its two joins computed now, for a job that uses them often."""
+        narrow = ["session_id", "machine", "project", "project_name", "started_at", "turn_count"]
+        joins = {
+            "skillless": self.skillless.select(*narrow),
+            "skill_uses": self.skill_uses.select(*narrow, "skill_name", "invocation_count"),
+        }
+        writes = {name: partial(stage, rows) for name, rows in joins.items()}
+        staged = Activity(self.tables, self.period, self.pruned)
+        vars(staged).update(in_parallel(self.sessions.sparkSession, writes))
+        return staged
+
+    @property
+    def recent(self) -> SessionTables:
+        """Tables that have at least all rows of the recent sessions."""
+        return self.pruned or self.tables
 
     @cached_property
     def all_sessions(self) -> DataFrame:
@@ -80,17 +109,18 @@ class Activity:
     @cached_property
     def sessions(self) -> DataFrame:
         """The recent sessions."""
-        return self.all_sessions.where(self.period.is_recent())
+        sessions = self.recent.agent_sessions.where(self.period.is_recent())
+        return sessions.withColumn("project_name", project_name("project"))
 
     @cached_property
     def skill_uses(self) -> DataFrame:
         """One row per recent session and skill used in it."""
-        return self.sessions.join(self.tables.skill_usages, "session_id")
+        return self.sessions.join(self.recent.skill_usages, "session_id")
 
     @cached_property
     def skillless(self) -> DataFrame:
         """The recent sessions that used no skill."""
-        return without_skills(self.sessions, self.tables.skill_usages)
+        return without_skills(self.sessions, self.recent.skill_usages)
 
     @cached_property
     def qualifying(self) -> DataFrame:
@@ -100,7 +130,7 @@ class Activity:
     @cached_property
     def early_intents(self) -> DataFrame:
         """The substantial requests at the start of any session."""
-        return self.tables.user_intents.where(
+        return self.recent.user_intents.where(
             (F.col("turn_index") <= EARLY_TURNS)
             & (F.length(F.trim("intent_text")) > SHORT_INTENT_LENGTH)
         )
@@ -110,13 +140,17 @@ class Activity:
         """The early requests of qualifying sessions, with their session's columns."""
         return self.qualifying.join(self.early_intents, "session_id")
 
+    @cached_property
+    def typed(self) -> DataFrame:
+        """All that was typed in recent sessions."""
+        intents = self.recent.user_intents.where(F.col("intent_text").isNotNull())
+        return intents.join(self.sessions.select("session_id"), "session_id", "left_semi")
+
     @cached_property
     def recent_openings(self) -> DataFrame:
         """The opening request of each recent session that has one."""
-        return opening_intents(self.tables.user_intents).join(
-            self.sessions.select("session_id"), "session_id", "left_semi"
-        )
+        return opening_intents(self.typed)
 
     def tool_uses(self, sessions: DataFrame) -> DataFrame:
         """One row per given session and tool used in it."""
-        return self.tables.tool_usages.join(as_lookup(sessions), "session_id")
+        return self.recent.tool_usages.join(as_lookup(sessions), "session_id")

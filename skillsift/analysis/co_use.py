@@ -24,8 +24,10 @@ def merge_candidates(activity: Activity) -> DataFrame:
     baskets = stage(_skills_per_session(activity.skill_uses).groupBy("skills").count())
     members = baskets.select("*", F.posexplode("skills").alias("index", "skill_a"))
     later_skills = F.slice("skills", F.col("index") + 2, F.array_size("skills"))
+    # Rebalancing by size divides the pairs of one huge set among tasks.
     pairs = (
-        members.withColumn("skill_b", F.explode(later_skills))
+        members.hint("rebalance")
+        .withColumn("skill_b", F.explode(later_skills))
         .groupBy("skill_a", "skill_b")
         .agg(F.sum("count").alias("together"))
     )

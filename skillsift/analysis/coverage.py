@@ -62,7 +62,7 @@ def text_gaps(activity: Activity, catalog: DataFrame, limit: int = GAPS_PER_SKIL
     )
     defined = stage(definitions(catalog).select("skill_name", word_set("content").alias("known")))
     gaps = (
-        opening_words.join(activity.tables.skill_usages, "session_id")
+        opening_words.join(activity.recent.skill_usages, "session_id")
         .select("skill_name", F.explode("words").alias("word"))
         .groupBy("skill_name", "word")
         .agg(F.count("*").alias("session_count"))

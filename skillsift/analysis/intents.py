@@ -12,13 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.analysis.activity import (
-    PRIORITY_REPEATS,
-    SHORT_INTENT_LENGTH,
-    Activity,
-    opening_intents,
-    priority,
-)
+from skillsift.analysis.activity import PRIORITY_REPEATS, SHORT_INTENT_LENGTH, Activity, priority
 from skillsift.functions.text import signature, squeezed, trigrams
 from skillsift.library.catalog import MANAGEMENT_SKILL
 from skillsift.operators.components import connected_components
@@ -136,9 +130,7 @@ def placement(patterns: DataFrame, checkouts: DataFrame) -> DataFrame:
 def split_candidates(activity: Activity) -> DataFrame:
     """Per skill, into how many recurring purposes the opening requests of its sessions fall."""
     uses = activity.skill_uses.where(F.col("skill_name") != MANAGEMENT_SKILL)
-    openings = with_signature(
-        uses.join(opening_intents(activity.tables.user_intents), "session_id")
-    )
+    openings = with_signature(uses.join(activity.recent_openings, "session_id"))
     purposes = (
         with_component(openings.groupBy("skill_name", "signature").count(), ["skill_name"])
         .groupBy("skill_name", "component")
@@ -168,7 +160,7 @@ def earlier_requests(activity: Activity, threshold: Fraction = SIMILARITY) -> Da
     wording = ["project_name", "text"]
     sessions = stage(
         activity.qualifying.where(F.col("project").isNotNull())
-        .join(opening_intents(activity.tables.user_intents), "session_id")
+        .join(activity.recent_openings, "session_id")
         .select(
             "project_name",
             squeezed("intent_text").alias("text"),

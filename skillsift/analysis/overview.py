@@ -38,7 +38,7 @@ def newest_sessions(activity: Activity, limit: int = SAMPLE_SESSIONS) -> DataFra
     """The newest sessions with the request of their first turn, their skills and their tools."""
     columns = ["rank_no", "session_id", "project", "turn_count", "title"]
     newest = top_ranked(activity.sessions, [F.desc("started_at"), "session_id"], limit)
-    tables = activity.tables
+    tables = activity.recent
     first_turns = tables.user_intents.where(F.col("turn_index") == 1)
     children = first_turns.unionByName(tables.skill_usages, allowMissingColumns=True).unionByName(
         tables.tool_usages, allowMissingColumns=True

@@ -55,7 +55,7 @@ def turn_quantiles(activity: Activity) -> DataFrame:
     """Median and tail of session length per skill; the null skill stands for skillless sessions."""
     quantiles = F.percentile_approx("turn_count", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        activity.sessions.join(activity.tables.skill_usages, "session_id", "left")
+        activity.sessions.join(activity.recent.skill_usages, "session_id", "left")
         .groupBy("skill_name")
         .agg(
             F.count("*").alias("session_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,15 @@ from skillsift.sources.tables import SessionTables
 
 LONG_RUNNING_PERCENTILE = 0.8
 
-# How a request begins when it corrects what the agent has just done.
-CORRECTION = (
-    r"(?i)^(?:(?:no|not like that|wait|actually|instead|undo|stop|that did not|that didn't)\b"
-    r"|違う|いや|そうじゃ|やり直)"
+# Patterns for how a request begins when it corrects what the agent has just done. Words that also
+# open ordinary requests ("no problem", "stop the server") count only if they stand apart.
+CORRECTIONS = (
+    r"(no|nope|wait|stop|wrong)( *[,.!:;]| *$| - )",
+    r"(actually|instead|undo|not like that|stop and|stop that)\b",
+    r"(revert|roll back) (that|this|it|the last|your)\b",
+    r"(that|this|it)('s|’s| is| was) (wrong|not|incorrect)\b",
+    r"(that|this|it) (did|does)( not|n't|n’t)\b",
+    "違う|いや|そうじゃ|やり直",
 )
 
 
@@ -117,24 +123,24 @@ def change_effect(tables: SessionTables, catalog: DataFrame, days: int = WINDOW_
     return skills.join(effects, "file_path", "left").fillna(0, [f"sessions_{s}" for s in sides])
 
 
-def correction_rates(activity: Activity) -> DataFrame:
+def correction_rates(activity: Activity, openings: Sequence[str] = CORRECTIONS) -> DataFrame:
     """Per skill, the share of typed follow-ups that are corrections; null stands for no skill.
 
-    Long sessions only hint that a skill misleads the agent. This counts it in people's own words.
+    Long sessions only hint that a skill misleads the agent. This counts it in people's own words. A
+    follow-up is any request but a session's first, and it corrects if it starts with one of the
+    patterns `openings`, in any case.
     """
+    corrects = F.col("intent_text").rlike(f"(?i)^({'|'.join(openings)})").cast("int")
     per_session = (
-        activity.tables.user_intents.where(
-            (F.col("turn_index") > 1) & F.col("intent_text").isNotNull()
-        )
-        .groupBy("session_id")
+        activity.typed.groupBy("session_id")
         .agg(
-            F.count("*").alias("follow_ups"),
-            F.count_if(F.col("intent_text").rlike(CORRECTION)).alias("corrections"),
+            (F.count("*") - 1).alias("follow_ups"),
+            (F.sum(corrects) - F.min_by(corrects, "turn_index")).alias("corrections"),
         )
+        .where(F.col("follow_ups") > 0)
     )
     return (
-        activity.sessions.join(per_session, "session_id")
-        .join(activity.tables.skill_usages, "session_id", "left")
+        per_session.join(activity.recent.skill_usages, "session_id", "left")
         .groupBy("skill_name")
         .agg(
             F.count("*").alias("session_count"),

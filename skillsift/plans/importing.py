@@ -1,7 +1,7 @@
 """Load transcripts into the session store.
 
-Lines are decoded once. The new rows, the ledger of handled files and the quarantine are then
-written side by side, checked, and published in one commit: a file counts as handled exactly when
+Lines are decoded once. The new rows are checked, and then written side by side with the ledger of
+handled files and the quarantine, and published in one commit: a file counts as handled exactly when
 its rows are visible.
 """
 
@@ -10,17 +10,23 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime
 from enum import StrEnum
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.analysis.store_health import violations
 from skillsift.functions.instants import instant
-from skillsift.operators.staging import stage, stage_counted
-from skillsift.session import scratch_scope
+from skillsift.operators.staging import stage, stage_counted, stage_measured
+from skillsift.session import in_parallel, scratch_scope
 from skillsift.sources.schemas import CHILD_TABLES, FILE_KEY, SESSION_TABLES
-from skillsift.sources.session_store import session_store
+from skillsift.sources.session_store import (
+    ORPHAN_IDS,
+    PARTITION_COLUMNS,
+    dated_or_unknown,
+    session_store,
+    with_partition,
+)
 from skillsift.sources.store import Change, Snapshot
 from skillsift.sources.tables import SessionTables
 from skillsift.sources.trees import LogSource, open_logs
@@ -81,16 +87,19 @@ def rows_to_import(
         return {}
     lines = stage(without_bulk(decode_lines(logs.lines_of(files))))
     assessed = stage(assess_files(files, lines))
-    chosen = stage(_choose(assessed, stored.read("agent_sessions"), keep))
+    chosen = stage(with_partition(_choose(assessed, stored.read("agent_sessions"), keep)))
 
     now = instant(imported_at or datetime.now(UTC))
-    session_ids = chosen.select(*FILE_KEY, "session_id")
+    places = chosen.select(*FILE_KEY, "session_id", *PARTITION_COLUMNS)
+    extractors = (extraction.skill_usages, extraction.tool_usages, extraction.user_intents)
+    children = {
+        table: partial(stage, extract(lines).join(places, FILE_KEY).drop(*FILE_KEY))
+        for table, extract in zip(CHILD_TABLES, extractors, strict=True)
+    }
     malformed = malformed_lines(lines).join(files.select(*FILE_KEY), FILE_KEY)
     return {
         "agent_sessions": chosen.withColumn("imported_at", now),
-        "skill_usages": extraction.skill_usages(lines).join(session_ids, FILE_KEY),
-        "tool_usages": extraction.tool_usages(lines).join(session_ids, FILE_KEY),
-        "user_intents": extraction.user_intents(lines).join(session_ids, FILE_KEY),
+        **in_parallel(files.sparkSession, children),
         "handled_files": with_status(assessed, chosen).withColumns(
             {"policy": F.lit(keep.value), "handled_at": now}
         ),
@@ -102,14 +111,11 @@ def write_import(change: Change, rows: dict[str, DataFrame], keep: Keep) -> int:
     """Add `rows_to_import` to a change, in place of any rows under the same session ids."""
     if not rows:
         return 0
-    # A new session can still have child rows, left behind when it was once deleted by hand.
-    superseded = SESSION_TABLES if keep is Keep.FULLEST else CHILD_TABLES
-    change.delete(superseded, rows["agent_sessions"].select("session_id"))
-    written = change.append_all(rows)
-    found = violations(SessionTables(*(written[table].rows for table in SESSION_TABLES))).take(5)
+    found = violations(SessionTables(*(rows[table] for table in SESSION_TABLES))).take(5)
     if found:
         raise ConstraintError(f"New rows break the store's rules, for example {found}")
-    return written["agent_sessions"].row_count
+    _clear_ids(change, rows["agent_sessions"].select("session_id"), keep)
+    return change.append_all(rows)["agent_sessions"].row_count
 
 
 def session_totals(tables: SessionTables) -> DataFrame:
@@ -128,6 +134,24 @@ def session_totals(tables: SessionTables) -> DataFrame:
     return tables.agent_sessions.join(totals, "session_id", "left").fillna(0, names)
 
 
+def _clear_ids(change: Change, ids: DataFrame, keep: Keep) -> None:
+    """Delete what is stored under these ids, looking only at the dates that have any of it.
+
+    Even a new session can have child rows, left behind when it was once deleted by hand.
+    """
+    taken = change.read(ORPHAN_IDS).withColumn("started_date", F.lit(None).cast("date"))
+    if keep is Keep.FULLEST:
+        taken = taken.union(change.read_partitioned("agent_sessions").select(*taken.columns))
+    clashes, found = stage_measured(
+        taken.join(ids, "session_id", "left_semi"),
+        count=F.count("*"),
+        dates=F.collect_set("started_date"),
+    )
+    if found["count"]:
+        within = dated_or_unknown(F.col("started_date").isin(list(found["dates"])))
+        change.delete(SESSION_TABLES, clashes.select("session_id"), within)
+
+
 def _unhandled(files: DataFrame, ledger: DataFrame, keep: Keep) -> DataFrame:
     """Pending files that the ledger lacks. A repaired file has a new time and is taken again.
 

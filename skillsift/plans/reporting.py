@@ -17,7 +17,6 @@ from skillsift.functions.json_values import json_object, json_string
 from skillsift.library.catalog import skill_catalog
 from skillsift.session import in_parallel, scratch_scope
 from skillsift.sources.documents import list_items, write_document
-from skillsift.sources.session_store import open_session_tables
 from skillsift.sources.trees import open_skill_files
 
 COUNTS = ["total_sessions", "unique_projects", "unique_machines"]
@@ -62,19 +61,16 @@ def write_report(
     days: int = WINDOW_DAYS,
 ) -> None:
     """Analyse the `days` before `as_of` and create the UTF-8 JSON file `output_path`."""
-    activity = Activity(open_session_tables(spark, store), Period(as_of, days))
-    catalog = skill_catalog(open_skill_files(spark, skill_library))
-    sections: dict[str, Callable[[], Any]] = {
-        "counts": lambda: overview.session_summary(activity).first().asDict(),
-        "new_skill_candidates": lambda: _items(CandidateProjects(activity).evidence(), "top_tools"),
-        "improvement_candidates": lambda: _items(skill_use.length_ranking(activity)),
-        "usage_stats": lambda: _items(skill_use.usage_ranking(activity)),
-        "unused_skills": lambda: _items(skill_use.unused_names(activity, catalog)),
-        "tool_trends": lambda: _items(overview.tool_trends(activity)),
-        "sample": lambda: _items(overview.newest_sessions(activity), "tools_used"),
-    }
+    activity = Activity.open(spark, store, Period(as_of, days))
+    with scratch_scope(spark):
+        write_analysis(activity, skill_catalog(open_skill_files(spark, skill_library)), output_path)
+
+
+def write_analysis(activity: Activity, catalog: DataFrame, output_path: str) -> None:
+    """Create the document for an activity and a catalog that are open already."""
+    spark = catalog.sparkSession
     with scratch_scope(spark):
-        parts = in_parallel(spark, sections)
+        parts = in_parallel(spark, _sections(activity.staged(), catalog))
         header = json.dumps({"analysis_period": activity.period.label, **parts["counts"]})
         pieces: list[str | DataFrame] = [header.removesuffix("}") + ', "patterns": {']
         for index, name in enumerate(_PATTERN_FIELDS):
@@ -133,6 +129,18 @@ def outline(report: DataFrame) -> DataFrame:
     return report.select(F.inline(entries))
 
 
+def _sections(activity: Activity, catalog: DataFrame) -> dict[str, Callable[[], Any]]:
+    return {
+        "counts": lambda: overview.session_summary(activity).first().asDict(),
+        "new_skill_candidates": lambda: _items(CandidateProjects(activity).evidence(), "top_tools"),
+        "improvement_candidates": lambda: _items(skill_use.length_ranking(activity)),
+        "usage_stats": lambda: _items(skill_use.usage_ranking(activity)),
+        "unused_skills": lambda: _items(skill_use.unused_names(activity, catalog)),
+        "tool_trends": lambda: _items(overview.tool_trends(activity)),
+        "sample": lambda: _items(overview.newest_sessions(activity), "tools_used"),
+    }
+
+
 def _items(ranked: DataFrame, *as_objects: str) -> DataFrame:
     """Ranked rows as list items. The lists of pairs named in `as_objects` become JSON objects."""
     rows = ranked.withColumns({name: F.map_from_entries(name) for name in as_objects})

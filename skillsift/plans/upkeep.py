@@ -16,9 +16,9 @@ from skillsift.functions.instants import as_utc, instant
 from skillsift.library.installs import ACTIONS, listing_after_sync, plan_sync
 from skillsift.operators.ranking import first_per_group
 from skillsift.operators.staging import stage
-from skillsift.session import in_parallel
-from skillsift.sources.schemas import CHILD_TABLES, FILE_KEY, SESSION_TABLES
-from skillsift.sources.session_store import session_store, session_tables
+from skillsift.session import in_parallel, scratch_scope
+from skillsift.sources.schemas import FILE_KEY, SESSION_TABLES
+from skillsift.sources.session_store import DATED, ORPHAN_IDS, dated_or_unknown, session_store
 from skillsift.sources.store import TableStore
 from skillsift.sources.tables import Logs, SessionTables, table_path, write_measured, write_table
 from skillsift.transcripts.entries import decode_lines
@@ -48,41 +48,50 @@ def expire_sessions(
 ) -> DataFrame:
     """Drop sessions past `retention`, their child rows and all orphans, in one commit.
 
-    A session's age goes by its start or, lacking one, its import. Returns the row counts per table.
-    The space is freed once the store's `unused_segments` are removed.
+    A session's age goes by its start or, lacking one, its import. Whole days are dropped unread.
+    Only files of the last expiring day, and those without a date, may have to be rewritten. The
+    space is freed once the store's `unused_segments` are removed. Returns the counts per table.
     """
-    change = session_store(spark, store_root).begin()
-    before = session_tables(change)
-    is_expired = F.coalesce("started_at", "imported_at") <= instant(as_utc(as_of) - retention)
-    kept = before.agent_sessions.where(~is_expired)
-    children = {
-        table: getattr(before, table).join(kept.select("session_id"), "session_id", "left_semi")
-        for table in CHILD_TABLES
-    }
-    written = change.replace_all({"agent_sessions": kept, **children})
-    change.commit(job="expire", as_of=as_of, retention=retention)
-
-    fates = before.agent_sessions.select("session_id", is_expired.alias("expired"))
-    counts = (
-        getattr(before, table)
-        .select("session_id")
-        .join(fates, "session_id", "left")
-        .agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("rows_before"),
-            F.count_if("expired").alias("rows_expired"),
-            F.count_if(F.col("expired").isNull()).alias("rows_orphaned"),
-            F.lit(written[table].row_count).cast("bigint").alias("rows_after"),
+    store = session_store(spark, store_root)
+    before, change = store.snapshot(), store.begin()
+    cutoff = as_utc(as_of) - retention
+    first_kept = f"started_date={cutoff.date()}"
+    for table in SESSION_TABLES:
+        change.drop_folders(table, f"section={DATED}", lambda name: _is_before(name, first_kept))
+    in_doubt = dated_or_unknown(F.col("started_date") <= cutoff.date())
+    is_expired = F.coalesce("started_at", "imported_at") <= instant(cutoff)
+    expired = change.read("agent_sessions", in_doubt).where(is_expired).select("session_id")
+    with scratch_scope(spark):
+        change.delete(SESSION_TABLES, stage(expired.union(before.read(ORPHAN_IDS))), in_doubt)
+    change.segments[ORPHAN_IDS] = []
+    if change.segments != before.segments:
+        change.commit(job="expire", as_of=as_of, retention=retention)
+
+    def counts(table: str) -> DataFrame:
+        rows_before, rows_after = (
+            s.read(table).groupBy().count().scalar() for s in (before, change)
+        )
+        return (
+            before.read(table, F.col("started_date").isNull())
+            .join(before.read(ORPHAN_IDS), "session_id", "left_semi")
+            .agg(F.count("*").alias("rows_orphaned"))
+            .select(
+                F.lit(table).alias("table_name"),
+                rows_before.alias("rows_before"),
+                (rows_before - rows_after - F.col("rows_orphaned")).alias("rows_expired"),
+                "rows_orphaned",
+                rows_after.alias("rows_after"),
+            )
         )
-        for table in SESSION_TABLES
-    )
-    return reduce(DataFrame.union, counts)
+
+    return reduce(DataFrame.union, map(counts, SESSION_TABLES))
 
 
 def compact(store: TableStore) -> None:
-    """Rewrite a store's tables in well-sized files, after many small imports have cut them up."""
+    """Rewrite a store's tables in well-sized files, in the same layout, after many imports."""
     change = store.begin()
-    change.replace_all({table: change.read(table).hint("rebalance") for table in store.schemas})
+    tables = {table: change.read_partitioned(table).hint("rebalance") for table in store.schemas}
+    change.replace_all(tables)
     change.commit(job="compact")
 
 
@@ -152,6 +161,11 @@ def backfill_candidates(
     return store.read("candidates")
 
 
+def _is_before(folder: str, other: str) -> bool:
+    """Names of date folders sort like their dates, as long as their years have four digits."""
+    return len(folder) == len(other) and folder < other
+
+
 def _name_after(moved: Column) -> Column:
     return F.concat(F.when(moved, f"{ARCHIVE_FOLDER}/").otherwise(""), "file_name")
 

@@ -10,7 +10,7 @@ from skillsift.analysis.activity import Activity, Period
 from skillsift.library.catalog import skill_catalog
 from skillsift.proposals.replies import parse_replies
 from skillsift.session import scratch_path
-from skillsift.sources.tables import read_log_lines, read_session_tables, read_table
+from skillsift.sources.tables import read_log_lines, read_table
 from skillsift.transcripts.entries import decode_lines
 
 # Queries look back from this run unless they are given another `as_of`.
@@ -18,7 +18,7 @@ DEFAULT_AS_OF = datetime(2025, 7, 1, 3, tzinfo=UTC)
 
 
 def activity(spark: SparkSession, data_dir: str, as_of: datetime) -> Activity:
-    return Activity(read_session_tables(spark, data_dir), Period(as_of))
+    return Activity.open(spark, data_dir, Period(as_of))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

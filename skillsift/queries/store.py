@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.analysis import store_health
-from skillsift.plans import importing, nightly, reporting, upkeep
+from skillsift.plans import importing, line_archive, nightly, reporting, upkeep
 from skillsift.plans.importing import Keep, session_totals
 from skillsift.queries import inputs
 from skillsift.queries.inputs import DEFAULT_AS_OF
 from skillsift.sources.schemas import SESSION_TABLES
-from skillsift.sources.session_store import clone_session_tables, session_tables
+from skillsift.sources.session_store import (
+    clone_session_tables,
+    partition_session_tables,
+    partition_totals,
+    session_tables,
+)
 from skillsift.sources.store import Snapshot, TableStore
-from skillsift.sources.tables import read_session_tables, read_table, table_path
-from skillsift.sources.trees import open_logs
+from skillsift.sources.tables import read_logs, read_session_tables, read_table, table_path
+from skillsift.sources.trees import by_arrival, open_logs
 from skillsift.streaming.intake import import_arriving_files
 from skillsift.streaming.replay import replay
 
@@ -83,7 +88,7 @@ def import_logs_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_import_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import the transcripts as a stream in order of arrival; returns the added sessions."""
     store = _copy_of_store(spark, data_dir, output)
-    logs = open_logs(spark, data_dir)
+    logs = by_arrival(read_logs(spark, data_dir))
     replay(
         logs.files,
         "log_files",
@@ -116,9 +121,28 @@ def expire_old_sessions(
     retention: timedelta = upkeep.RETENTION,
 ) -> DataFrame:
     """Drop sessions past the retention period and orphans; returns the row counts per table."""
-    return upkeep.expire_sessions(
-        spark, _copy_of_store(spark, data_dir, output).root, as_of, retention
-    )
+    store = _store_by_date(spark, data_dir, output)
+    return upkeep.expire_sessions(spark, store.root, as_of, retention)
+
+
+def partition_session_store(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Lay the four tables out by session start date; returns the totals of each folder."""
+    return partition_totals(_store_by_date(spark, data_dir, output).snapshot())
+
+
+def rotate_log_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF + 2 * WEEK,
+    retention: timedelta = WEEK,
+) -> DataFrame:
+    """Archive all transcripts and drop the old ones; returns what the others restore to."""
+    root = f"{inputs.output_folder(spark, output)}/archive"
+    line_archive.pack_and_rotate(open_logs(spark, data_dir), root, as_of, retention)
+    return line_archive.restored_files(line_archive.archive_store(spark, root).snapshot())
 
 
 def analysis_report(
@@ -138,7 +162,7 @@ def nightly_run(
     The first week's run is started twice, as a scheduler's retry would, and then finds nothing new.
     """
     output = inputs.output_folder(spark, output)
-    store = _copy_of_store(spark, data_dir, output)
+    store = _store_by_date(spark, data_dir, output)
     folders = nightly.NightlyFolders(
         logs=data_dir, skill_library=data_dir, inbox=data_dir, store=store.root, output=output
     )
@@ -151,6 +175,11 @@ def _copy_of_store(spark: SparkSession, data_dir: str, output: str | None) -> Ta
     return clone_session_tables(spark, data_dir, f"{inputs.output_folder(spark, output)}/store")
 
 
+def _store_by_date(spark: SparkSession, data_dir: str, output: str | None) -> TableStore:
+    root = f"{inputs.output_folder(spark, output)}/store"
+    return partition_session_tables(read_session_tables(spark, data_dir), root)
+
+
 def _added_sessions(snapshot: Snapshot) -> DataFrame:
     imported = snapshot.read("handled_files").where(F.col("status") == "imported")
     return session_totals(session_tables(snapshot)).join(

@@ -10,10 +10,10 @@ from skillsift.analysis.activity import Period
 from skillsift.plans.filing import filing_store
 from skillsift.queries import inputs
 from skillsift.queries.inputs import DEFAULT_AS_OF
-from skillsift.sources.tables import read_log_lines, read_table
+from skillsift.sources.tables import read_table
 from skillsift.streaming import monitors
 from skillsift.streaming.intake import file_arriving_replies
-from skillsift.streaming.replay import replay
+from skillsift.streaming.replay import replay, replay_lines
 
 _IMPORT_ORDER = ["imported_at", "session_id"]
 
@@ -39,11 +39,7 @@ def stream_session_dedupe(
     """One running record per session from streaming lines, counting resent lines once."""
     root = f"{inputs.output_folder(spark, output)}/session_records"
     stored = read_table(spark, data_dir, "agent_sessions")
-    replay(
-        read_log_lines(spark, data_dir),
-        "log_lines",
-        lambda lines: monitors.track_sessions(lines, stored, root),
-    )
+    replay_lines(spark, data_dir, lambda lines: monitors.track_sessions(lines, stored, root))
     return monitors.SESSION_RECORDS.read(spark, root)
 
 
@@ -52,11 +48,7 @@ def stream_daily_tool_calls(
 ) -> DataFrame:
     """Tool calls per day, kept up to date from streaming lines."""
     root = f"{inputs.output_folder(spark, output)}/daily_tool_calls"
-    replay(
-        read_log_lines(spark, data_dir),
-        "log_lines",
-        lambda lines: monitors.track_tool_calls(lines, root),
-    )
+    replay_lines(spark, data_dir, lambda lines: monitors.track_tool_calls(lines, root))
     return monitors.DAILY_TOOL_CALLS.read(spark, root)
 
 

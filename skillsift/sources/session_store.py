@@ -1,14 +1,29 @@
-"""The store of imported sessions: the four session tables, a ledger of files and a quarantine."""
+"""The store of imported sessions: the four session tables, a ledger of files and a quarantine.
+
+All four tables are laid out by the UTC date on which the session started, so an analysis or a
+clean-up touches only the days it needs. Their folders fall into three sections: `dated`, `undated`
+for sessions without a start, and `orphan` for child rows without a session. Files that were
+attached as they are have no section and are always read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skillsift.functions.instants import utc_date
+from skillsift.session import in_parallel
 from skillsift.sources.filesystem import FileSystem
-from skillsift.sources.schemas import INPUT_SCHEMAS, SESSION_TABLES
+from skillsift.sources.schemas import CHILD_TABLES, INPUT_SCHEMAS, SESSION_TABLES
 from skillsift.sources.store import Snapshot, TableStore
 from skillsift.sources.tables import SessionTables, read_session_tables, table_path
 
+DATED, UNDATED, ORPHAN = "dated", "undated", "orphan"
+PARTITION_COLUMNS = ["section", "started_date"]
+
 STORE_SCHEMAS = {
     **{table: INPUT_SCHEMAS[table] for table in SESSION_TABLES},
     "handled_files": (
@@ -22,13 +37,59 @@ STORE_SCHEMAS = {
     ),
 }
 
+# The ids that have child rows but no session. They are found once, when a store is started.
+ORPHAN_IDS = "orphan_ids"
+
+
+class MigrationError(RuntimeError):
+    """The new tables don't have the rows of the old ones. Nothing was published."""
+
 
 def session_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root, STORE_SCHEMAS)
+    partitions = dict.fromkeys(SESSION_TABLES, "section string, started_date date")
+    return TableStore(spark, root, {**STORE_SCHEMAS, ORPHAN_IDS: "session_id string"}, partitions)
+
+
+def session_tables(snapshot: Snapshot, within: Column | None = None) -> SessionTables:
+    return SessionTables(*(snapshot.read(table, within) for table in SESSION_TABLES))
+
+
+def with_partition(sessions: DataFrame) -> DataFrame:
+    """Add the `section` and `started_date` under which a session and its child rows are stored."""
+    section = F.when(F.col("started_at").isNull(), UNDATED).otherwise(DATED)
+    return sessions.withColumns({"section": section, "started_date": utc_date("started_at")})
+
+
+def dated_or_unknown(condition: Column) -> Column:
+    """The folders whose `started_date` meets a condition, and those that have none."""
+    return condition | F.col("started_date").isNull()
 
 
-def session_tables(snapshot: Snapshot) -> SessionTables:
-    return SessionTables(*map(snapshot.read, SESSION_TABLES))
+def partition_session_tables(tables: SessionTables, root: str) -> TableStore:
+    """Start a store with the rows of four tables laid out by date, unless it is started already.
+
+    The tables are published together, and only if each has as many rows as its source.
+    """
+    store = session_store(tables.agent_sessions.sparkSession, root)
+    change = store.begin()
+    if change.version:
+        return store
+    sessions = with_partition(tables.agent_sessions)
+    places = sessions.select("session_id", *PARTITION_COLUMNS)
+    children = {
+        table: getattr(tables, table).join(places, "session_id", "left").fillna({"section": ORPHAN})
+        for table in CHILD_TABLES
+    }
+    change.append_all({"agent_sessions": sessions, **children, ORPHAN_IDS: _orphan_ids(tables)})
+
+    def row_counts(of: SessionTables) -> dict[str, int]:
+        return in_parallel(store.spark, {name: rows.count for name, rows in of._asdict().items()})
+
+    expected, written = row_counts(tables), row_counts(session_tables(change))
+    if written != expected:
+        raise MigrationError(f"Expected {expected} rows but wrote {written}.")
+    change.commit(job="partition", **written)
+    return store
 
 
 def clone_session_tables(spark: SparkSession, folder: str, root: str) -> TableStore:
@@ -41,15 +102,47 @@ def clone_session_tables(spark: SparkSession, folder: str, root: str) -> TableSt
     if change.version == 0:
         for table in SESSION_TABLES:
             change.attach(table, table_path(folder, table))
+        change.append(ORPHAN_IDS, _orphan_ids(session_tables(change)))
         change.commit(job="clone", source=folder)
     return store
 
 
 def open_session_tables(spark: SparkSession, source: str) -> SessionTables:
     """The four tables at `source`, which is a store or a folder of plain Parquet tables."""
+    return open_with_days_since(spark, source, date.min)[0]
+
+
+def open_with_days_since(
+    spark: SparkSession, source: str, since: date
+) -> tuple[SessionTables, SessionTables]:
+    """The four tables, and the same without the folders of sessions that started before `since`."""
     if FileSystem(spark, source).exists(table_path(source, "agent_sessions")):
-        return read_session_tables(spark, source)
+        tables = read_session_tables(spark, source)
+        return tables, tables
     snapshot = session_store(spark, source).snapshot()
     if snapshot.version == 0:
         raise FileNotFoundError(f"{source} holds neither a store nor the session tables")
-    return session_tables(snapshot)
+    first_day = F.lit(since.isoformat()).cast("date")
+    within = (F.col("started_date") >= first_day) | F.col("section").isNull()
+    return session_tables(snapshot), session_tables(snapshot, within)
+
+
+def partition_totals(snapshot: Snapshot) -> DataFrame:
+    """Per table and folder: rows, sessions, and the `amount` of turns, calls or characters."""
+    amounts = ["turn_count", "invocation_count", "use_count", F.length("intent_text")]
+    totals = (
+        snapshot.read_partitioned(table)
+        .groupBy(F.lit(table).alias("table_name"), *PARTITION_COLUMNS)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("session_id").alias("session_count"),
+            F.zeroifnull(F.sum(amount)).alias("amount"),
+        )
+        for table, amount in zip(SESSION_TABLES, amounts, strict=True)
+    )
+    return reduce(DataFrame.union, totals)
+
+
+def _orphan_ids(tables: SessionTables) -> DataFrame:
+    sessions, *children = (rows.select("session_id") for rows in tables)
+    return reduce(DataFrame.union, children).join(sessions, "session_id", "left_anti").distinct()

@@ -6,6 +6,7 @@ A job that stops earlier leaves nothing that a reader can see, so it is simply r
 
     <root>/commits/0000000007.json
     <root>/tables/<table>/<segment>/*.parquet
+    <root>/tables/<partitioned table>/segment=<segment>/<column>=<value>/*.parquet
 
 A commit fails if another writer has committed since the change began. That check is airtight where
 renaming refuses to replace a file, as on HDFS; elsewhere run one writer per store at a time.
@@ -15,18 +16,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skillsift.session import SKEW_SETTINGS, apply_defaults, in_parallel
+from skillsift.session import INPUT_SETTINGS, apply_defaults, in_parallel
 from skillsift.sources.filesystem import FileSystem
-from skillsift.sources.tables import no_rows, write_measured
+from skillsift.sources.tables import no_rows
+
+_SEGMENT_COLUMN = "segment"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -34,21 +37,36 @@ class ConcurrentCommitError(RuntimeError):
 
 
 class Written(NamedTuple):
-    """Rows as read back from their segment, and how many they are."""
+    """How many rows were written, and a function that reads them back."""
 
-    rows: DataFrame
     row_count: int
+    read: Callable[[], DataFrame]
 
 
 class TableStore:
-    """The tables named in `schemas`, kept under `root`. Tables not yet written are empty."""
-
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
-        apply_defaults(spark, SKEW_SETTINGS)
+    """The tables named in `schemas`, kept under `root`. Tables not yet written are empty.
+
+    `partitions` gives some tables further columns, by which their rows are laid out in folders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, str],
+        partitions: Mapping[str, str] | None = None,
+    ):
+        # Left alone, Spark starts a task for every single folder that it lists.
+        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        cores = str(spark.sparkContext.defaultParallelism)
+        apply_defaults(spark, {**INPUT_SETTINGS, listing_tasks: cores})
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self.schemas = {table: StructType.fromDDL(ddl) for table, ddl in schemas.items()}
+        self.partitions = {table: StructType() for table in schemas} | {
+            table: StructType.fromDDL(ddl) for table, ddl in (partitions or {}).items()
+        }
 
     def snapshot(self) -> Snapshot:
         """All tables as of the last commit."""
@@ -94,18 +112,38 @@ class Snapshot:
         self.version: int = manifest["version"]
         self.segments: dict[str, list[str]] = {t: [] for t in store.schemas} | manifest["segments"]
         self.batches: dict[str, int] = manifest["batches"]
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
-    def read(self, table: str) -> DataFrame:
-        return self._read(table, self.segments[table])
+    def read(self, table: str, within: Column | None = None) -> DataFrame:
+        """A table's rows. `within` is a condition on its partition columns, which skips folders."""
+        rows = self.read_partitioned(table)
+        rows = rows if within is None else rows.where(within)
+        return rows.drop(*self.store.partitions[table].names)
+
+    def read_partitioned(self, table: str) -> DataFrame:
+        """A table's rows with their partition columns, which are null for attached files."""
+        key = (table, *self.segments[table])
+        if key not in self._scans:
+            self._scans[key] = self._read(table, self.segments[table])
+        return self._scans[key]
 
     def _location(self, segment: str) -> str:
         return f"{self.store.root}/{segment}" if segment.startswith("tables/") else segment
 
-    def _read(self, table: str, segments: list[str]) -> DataFrame:
+    def _read(self, table: str, segments: Iterable[str], *metadata: str) -> DataFrame:
         spark, schema = self.store.spark, self.store.schemas[table]
-        if not segments:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*map(self._location, segments))
+        partitions, folder = self.store.partitions[table], self._location(f"tables/{table}")
+        locations = sorted(map(self._location, segments))
+        divided = [at for at in locations if at.startswith(f"{folder}/{_SEGMENT_COLUMN}=")]
+        full, scans = StructType([*schema, *partitions]), []
+        if flat := sorted(set(locations) - set(divided)):
+            unknown = (F.lit(None).cast(field.dataType).alias(field.name) for field in partitions)
+            scans.append(spark.read.schema(schema).parquet(*flat).select("*", *unknown, *metadata))
+        if divided:
+            reader = spark.read.schema(StructType([*full]).add(_SEGMENT_COLUMN, "string"))
+            scan = reader.option("basePath", folder).parquet(*divided)
+            scans.append(scan.select(*full.names, *metadata))
+        return reduce(DataFrame.union, scans) if scans else no_rows(spark, full)
 
 
 class Change(Snapshot):
@@ -116,13 +154,17 @@ class Change(Snapshot):
         self.segments[table].append(self.store.files.qualified(path))
 
     def append(self, table: str, rows: DataFrame) -> Written:
-        segment = self._new_segment(table)
-        written, measured = write_measured(
-            self._conform(table, rows), self._location(segment), row_count=F.count("*")
-        )
-        if measured["row_count"]:
+        """Write rows, which must have the table's partition columns too, as a new segment."""
+        segment, columns = self._new_segment(table), self.store.partitions[table].names
+        rows, counted = self._conform(table, rows), Observation()
+        if columns:
+            # Each folder gets few files, and Spark still splits a crowded one among tasks.
+            rows = rows.hint("rebalance", *columns)
+        writer = rows.observe(counted, F.count("*").alias("row_count")).write
+        writer.parquet(self._location(segment), partitionBy=columns or None)
+        if row_count := counted.get["row_count"]:
             self.segments[table].append(segment)
-        return Written(written, measured["row_count"])
+        return Written(row_count, partial(self._read, table, [segment] if row_count else []))
 
     def append_all(self, rows: Mapping[str, DataFrame]) -> dict[str, Written]:
         """Append to several tables at the same time."""
@@ -153,14 +195,25 @@ class Change(Snapshot):
         written = [f"{segment}/{name}" for name in self.store.files.names_in(location)]
         self.segments[table] = kept + written
 
-    def delete(self, tables: Iterable[str], keys: DataFrame) -> None:
-        """Drop the rows that match a row of `keys`, rewriting only the files that hold one."""
+    def delete(self, tables: Iterable[str], keys: DataFrame, within: Column | None = None) -> None:
+        """Drop the rows that match a row of `keys`, rewriting only the files that hold one.
+
+        With `within`, a condition on the partition columns, no other folders are searched.
+        """
         survivors = {}
-        for table, files in self._files_holding(tables, keys).items():
-            survivors[table] = self._read(table, list(files)).join(keys, keys.columns, "left_anti")
-            self.segments[table] = list(self._without_files(self.segments[table], files))
+        for table, files in self._files_holding(tables, keys, within).items():
+            survivors[table] = self._read(table, files).join(keys, keys.columns, "left_anti")
+            self.segments[table] = list(self._without(self.segments[table], files))
         self.append_all(survivors)
 
+    def drop_folders(self, table: str, parent: str, is_dropped: Callable[[str], bool]) -> None:
+        """Drop partitions by their folder's name, where `parent` is the path down to them."""
+        starts = {"/".join(segment.split("/")[:3]) for segment in self.segments[table]}
+        parents = (self._location(f"{at}/{parent}") for at in starts if at.startswith("tables/"))
+        names_in = self.store.files.names_in
+        dropped = {f"{at}/{name}" for at in parents for name in names_in(at) if is_dropped(name)}
+        self.segments[table] = list(self._without(self.segments[table], dropped))
+
     def commit(self, **notes: Any) -> None:
         """Publish the change. `notes` are kept in the store's history."""
         version = self.version + 1
@@ -176,17 +229,22 @@ class Change(Snapshot):
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{path} was written by another job") from error
 
-    @staticmethod
-    def _new_segment(table: str) -> str:
-        return f"tables/{table}/{uuid.uuid4().hex}"
+    def _new_segment(self, table: str) -> str:
+        label = f"{_SEGMENT_COLUMN}=" if self.store.partitions[table] else ""
+        return f"tables/{table}/{label}{uuid.uuid4().hex}"
 
     def _conform(self, table: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.store.schemas[table]))
+        fields = [*self.store.schemas[table], *self.store.partitions[table]]
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
-    def _files_holding(self, tables: Iterable[str], keys: DataFrame) -> dict[str, set[str]]:
+    def _files_holding(
+        self, tables: Iterable[str], keys: DataFrame, within: Column | None
+    ) -> dict[str, set[str]]:
         """Per table, the files with a row that matches one of `keys`."""
         located = [
-            self.read(table).select(*keys.columns, F.lit(table), "_metadata.file_path")
+            self._read(table, self.segments[table], "_metadata.file_path")
+            .where(F.lit(True) if within is None else within)
+            .select(*keys.columns, F.lit(table), "file_path")
             for table in tables
             if self.segments[table]
         ]
@@ -198,11 +256,18 @@ class Change(Snapshot):
                 files.setdefault(table, set()).add(self.store.files.qualified(unquote(uri)))
         return files
 
-    def _without_files(self, segments: list[str], files: set[str]) -> Iterator[str]:
-        """A segment that loses some of its files gives way to the remaining ones."""
-        folders = {file.rpartition("/")[0] for file in files}
-        for segment in segments:
-            parts = [segment]
-            if (location := self._location(segment)) in folders:
-                parts = [f"{segment}/{name}" for name in self.store.files.names_in(location)]
-            yield from (part for part in parts if self._location(part) not in files)
+    def _without(self, segments: list[str], gone: set[str]) -> Iterator[str]:
+        """A segment that loses some of its folders or files gives way to the remaining ones."""
+        touched = {folder for location in gone for folder in _ancestors(location)}
+        waiting = segments[::-1]
+        while waiting:
+            location = self._location(segment := waiting.pop())
+            if location in touched:
+                waiting += [f"{segment}/{name}" for name in self.store.files.names_in(location)]
+            elif gone.isdisjoint([location, *_ancestors(location)]):
+                yield segment
+
+
+def _ancestors(location: str) -> Iterator[str]:
+    while location := location.rpartition("/")[0]:
+        yield location

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming.readwriter import DataStreamReader
 
-from skillsift.operators.ranking import running_totals
-from skillsift.operators.staging import stage
+from skillsift.functions.instants import utc_day
+from skillsift.operators.staging import stage, stage_counted
+from skillsift.session import INPUT_SETTINGS, apply_defaults, scratch_path
 from skillsift.sources.filesystem import FileSystem
+from skillsift.sources.remote_files import (
+    RANGE_BYTES,
+    Folder,
+    for_each_row,
+    modified_micros,
+    read_numbered_lines,
+    spread,
+)
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS
-from skillsift.sources.tables import Logs, no_rows, read_logs, read_table, table_path
+from skillsift.sources.tables import Logs, read_logs, read_table, table_path
+from skillsift.transcripts.listing import TRANSCRIPT_SUFFIX, source_file
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
 class LogSource(NamedTuple):
-    """A listing of log files, and a function that reads at least the lines of some of them."""
+    """A listing of log files, and a function that reads some of them and skips the rest."""
 
     files: DataFrame
     lines_of: Callable[[DataFrame], DataFrame]
@@ -32,16 +39,30 @@ class LogSource(NamedTuple):
 def open_logs(spark: SparkSession, source: str) -> LogSource:
     """The logs at `source`: a folder with the two log tables, or a tree `<machine>/*.jsonl`.
 
-    A missing tree is empty. In a tree, Spark sees no file of zero bytes and no name that starts
-    with `_` or `.`.
+    A missing tree is empty.
     """
-    files = FileSystem(spark, source)
-    if files.exists(table_path(source, "log_lines")):
+    if FileSystem(spark, source).exists(table_path(source, "log_lines")):
         logs = read_logs(spark, source)
         return LogSource(logs.files, partial(_table_lines, logs))
-    exists = files.exists(source)
-    listing = list_log_tree(spark.read, source) if exists else _empty(spark, "log_files")
-    return LogSource(listing, partial(read_tree_lines, source))
+    return LogSource(
+        list_log_tree(source, spark.range(0, 1, 1, 1)), partial(read_tree_lines, source)
+    )
+
+
+def by_arrival(logs: Logs) -> LogSource:
+    """Lay the lines out by their file's day of arrival, once, so that each batch reads its days."""
+    spark, path = logs.lines.sparkSession, scratch_path(logs.lines.sparkSession, "lines")
+    day = utc_day("received_at")
+    dated = logs.lines.join(logs.files.select(*FILE_KEY, day.alias("day")), FILE_KEY)
+    dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    lines = spark.read.schema(dated.schema).parquet(path)
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        first, last = files.agg(F.min(day), F.max(day)).first()
+        on_their_days = lines.where(F.col("day").between(first, last))
+        return on_their_days.drop("day").join(files, FILE_KEY, "left_semi")
+
+    return LogSource(logs.files, lines_of)
 
 
 def open_skill_files(spark: SparkSession, source: str) -> DataFrame:
@@ -51,60 +72,62 @@ def open_skill_files(spark: SparkSession, source: str) -> DataFrame:
     return read_skill_tree(spark, source)
 
 
-def list_log_tree(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The tree's listing, at rest or as a stream of arrivals. No file is opened."""
-    reader = _descending(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA), "*.jsonl")
-    files = reader.load(_literally(root))
-    return _by_machine(files, root, F.col("modificationTime").alias("received_at"))
+def list_log_tree(root: str, occasions: DataFrame) -> DataFrame:
+    """The transcripts directly in each machine's folder, once for every row of `occasions`.
 
+    That may be a stream. No file is opened, and no archive folder is entered.
+    """
+    apply_defaults(occasions.sparkSession, INPUT_SETTINGS)
+    folder = Folder(occasions.sparkSession, root)
 
-def read_tree_lines(root: str, files: DataFrame) -> DataFrame:
-    """The numbered lines of the listed files and of any that arrived between them.
+    def machines(*occasion: object) -> Iterator[tuple]:
+        return ((name,) for name, entry in folder.entries() if entry.type == FileType.Directory)
 
-    No other file is opened, so a night's import doesn't pay for the tree's history. Lines are
-    numbered split by split, which lets many tasks read one large file.
-    """
-    arrival = F.unix_micros("received_at")
-    earliest, latest = files.agg(F.min(arrival), F.max(arrival)).first()
-    is_wanted = F.unix_micros("_metadata.file_modification_time").between(earliest, latest)
-    text = _descending(files.sparkSession.read, "*.jsonl").text(_literally(root), lineSep="\n")
-    lines = _by_machine(
-        text.where(is_wanted),
-        root,
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").cast("binary").alias("raw_line"),
-    )
-    numbered = running_totals(
-        lines, FILE_KEY, F.col("split_start"), ["read_order"], line_no=F.lit(1)
+    def transcripts(machine: str) -> Iterator[tuple]:
+        for name, entry in folder.entries(machine):
+            if entry.is_file and name.endswith(TRANSCRIPT_SUFFIX):
+                yield machine, name, modified_micros(entry)
+
+    found = spread(for_each_row(occasions, machines, "machine string"))
+    return for_each_row(found, transcripts, INPUT_SCHEMAS["log_files"])
+
+
+def read_tree_lines(root: str, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The numbered lines of the listed files. No other file is opened."""
+    paths = files.select(source_file().alias("path"))
+    lines = read_numbered_lines(Folder(files.sparkSession, root), paths, range_bytes)
+    steps = F.split("path", "/", 2)
+    return lines.select(
+        steps[0].alias("machine"), steps[1].alias("file_name"), "line_no", "raw_line"
     )
-    return numbered.select(*FILE_KEY, "line_no", "raw_line")
 
 
 def read_skill_tree(spark: SparkSession, root: str) -> DataFrame:
     """The Markdown files below `root`, read once, with undecodable bytes replaced by U+FFFD."""
-    if not FileSystem(spark, root).exists(root):
-        return _empty(spark, "skill_files")
-    files = _descending(spark.read.format("binaryFile"), "*.md").load(_literally(root))
-    filled = files.select(
-        _relative_path(spark, root, F.col("_metadata.file_path")).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    # An empty file still defines a skill. The scan skips it, but Spark's listing has it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    paths = listed.select(_relative_path(spark, root, F.col("uri")).alias("file_path"))
-    return stage(paths.join(filled, "file_path", "left").fillna({"content": ""}).hint("rebalance"))
+    folder = Folder(spark, root)
+
+    def paths(occasion: int) -> Iterator[tuple]:
+        entries = folder.entries(recursive=True)
+        return ((path,) for path, entry in entries if entry.is_file and path.endswith(".md"))
+
+    def read(path: str) -> Iterator[tuple]:
+        yield path, modified_micros(folder.info(path)), folder.read(path)
+
+    listed = spread(for_each_row(spark.range(0, 1, 1, 1), paths, "file_path string"))
+    files = for_each_row(listed, read, "file_path string, modified_at timestamp, content binary")
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    return stage(files.select("file_path", content, "modified_at").hint("rebalance"))
 
 
 def read_reply_files(
     spark: SparkSession, path: str, repo_url: str, auto_mode: bool = False
 ) -> DataFrame:
     """A file, or each file of a folder, as one of `model_replies`. Equal replies count once."""
+    apply_defaults(spark, INPUT_SETTINGS)
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return (
         spark.read.format("binaryFile")
-        .load(_literally(path))
+        .load(path.translate(_GLOB_ESCAPES))
         .groupBy(text.alias("reply_text"))
         .agg(F.min("modificationTime").alias("replied_at"))
         .select(
@@ -118,44 +141,11 @@ def read_reply_files(
 
 
 def _table_lines(logs: Logs, files: DataFrame) -> DataFrame:
-    """If most files are wanted, decoding the others too is cheaper than shuffling raw lines."""
-    if 2 * files.count() > logs.files.count():
-        return logs.lines
-    return logs.lines.join(files, FILE_KEY, "left_semi")
-
-
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return no_rows(spark, INPUT_SCHEMAS[table])
-
-
-def _literally(path: str) -> str:
-    return path.translate(_GLOB_ESCAPES)
-
-
-def _descending(
-    reader: DataFrameReader | DataStreamReader, name_pattern: str
-) -> DataFrameReader | DataStreamReader:
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-
+    """Leave out the other listed files before anything is decoded.
 
-def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
-    """The decoded path of a file below `root`."""
-    scheme_and_host = "^[^/]*(//[^/]*)?"
-    prefix = F.lit(FileSystem(spark, root).qualified(root).rstrip("/") + "/")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(
-        F.regexp_replace(decoded, scheme_and_host, ""),
-        F.length(F.regexp_replace(prefix, scheme_and_host, "")) + 1,
-    )
-
-
-def _by_machine(scan: DataFrame, root: str, *columns: Column) -> DataFrame:
-    """Name each row's machine and file; files outside a machine folder are left out."""
-    path = _relative_path(scan.sparkSession, root, F.col("_metadata.file_path"))
-    steps = F.col("steps")
-    return (
-        scan.select(F.split(path, "/", 2).alias("steps"), *columns)
-        .select(steps[0].alias("machine"), F.get(steps, 1).alias("file_name"), "*")
-        .drop("steps")
-        .where(F.col("file_name").isNotNull())
-    )
+    The raw lines meet the shorter of the two lists, which Spark is likelier to broadcast.
+    """
+    others, count = stage_counted(logs.files.select(*FILE_KEY).join(files, FILE_KEY, "left_anti"))
+    if count < files.count():
+        return logs.lines.join(others, FILE_KEY, "left_anti")
+    return logs.lines.join(files, FILE_KEY, "left_semi")

@@ -14,11 +14,9 @@ from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle
 from skillsift.sources.session_store import session_store
 from skillsift.sources.store import Change
 from skillsift.sources.trees import LogSource, list_log_tree, read_tree_lines
-from skillsift.streaming.runner import ANY_FILE_AGE, at_rest, start
+from skillsift.streaming.runner import at_rest, start
 from skillsift.transcripts.listing import is_pending
 
-FILES_PER_BATCH = 10_000
-
 
 def import_arriving_files(
     files: DataFrame,
@@ -26,7 +24,7 @@ def import_arriving_files(
     store_root: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Import a stream of `log_files` rows; `lines_of` gives at least the lines of a batch's files.
+    """Import a stream of `log_files` rows; `lines_of` gives the lines of a batch's files.
 
     Session ids are checked against the store itself, so a copy is discarded however late it comes.
     """
@@ -35,7 +33,7 @@ def import_arriving_files(
     def write(change: Change, batch: DataFrame) -> dict[str, int]:
         arrived = LogSource(at_rest(spark, batch), lines_of)
         rows = rows_to_import(change, arrived, Keep.FIRST_TO_ARRIVE)
-        return {"new_sessions": write_import(change, rows, Keep.FIRST_TO_ARRIVE)}
+        return {"new_sessions": write_import(change, rows, Keep.FIRST_TO_ARRIVE)} if rows else {}
 
     return start(
         files.where(is_pending()), session_store(spark, store_root), "import", write, every
@@ -43,16 +41,16 @@ def import_arriving_files(
 
 
 def watch_log_tree(
-    spark: SparkSession,
-    root: str,
-    store_root: str,
-    every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, root: str, store_root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Import the files of a real tree as they appear. They must be moved into place whole."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    """Import the files of a real tree as they appear. They must be moved into place whole.
+
+    Every batch lists the tree anew and takes what the ledger lacks. Spark's own file source would
+    miss hidden names.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     lines_of = partial(read_tree_lines, root)
-    return import_arriving_files(list_log_tree(reader, root), lines_of, store_root, every)
+    return import_arriving_files(list_log_tree(root, ticks), lines_of, store_root, every)
 
 
 def file_arriving_replies(

@@ -160,7 +160,7 @@ def alert_on_repeats(
             .withColumn("nth", F.coalesce("count", F.lit(0)) + F.col("rank_no"))
             .where(F.col("nth") <= last_alert),
         )
-        alerts = counted.rows.where(F.col("nth").isin(*PRIORITY_REPEATS.values())).withColumns(
+        alerts = counted.read().where(F.col("nth").isin(*PRIORITY_REPEATS.values())).withColumns(
             {"priority": priority("nth"), "alerted_at": F.col("imported_at")}
         )
         return {"alerts": change.append("alerts", alerts).row_count}

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillsift.session import scratch_path
 from skillsift.sources.documents import part_number
 from skillsift.sources.filesystem import FileSystem
-from skillsift.streaming.runner import read_arrivals
+from skillsift.sources.tables import read_log_lines, table_path
+from skillsift.streaming.runner import BYTES_PER_BATCH, read_arrivals
 
 DELIVERIES = 3
 
@@ -19,6 +21,23 @@ DELIVERIES = 3
 _ROW_GROUP_BYTES = 4 << 20
 
 
+def replay_lines(
+    spark: SparkSession, folder: str, job: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Stream the files of `log_lines` from where they lie, in several batches of bounded size.
+
+    Only a table of too few files to make several batches is cut up first.
+    """
+    path = table_path(folder, "log_lines")
+    parts = spark.read.format("binaryFile").load(path)
+    count, size = parts.agg(F.count("*"), F.sum("length")).first()
+    if count < DELIVERIES:
+        replay(read_log_lines(spark, folder), "log_lines", job)
+    else:
+        per_batch = min(size // DELIVERIES + 1, BYTES_PER_BATCH)
+        job(read_arrivals(spark, path, "log_lines", per_batch)).awaitTermination()
+
+
 def replay(
     rows: DataFrame,
     table: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillsift.operators.ranking import first_per_group
-from skillsift.session import apply_defaults, scratch_path, scratch_scope
+from skillsift.session import INPUT_SETTINGS, apply_defaults, scratch_path, scratch_scope
 from skillsift.sources.schemas import INPUT_SCHEMAS
 from skillsift.sources.store import Change, Snapshot, TableStore
 
@@ -30,17 +30,23 @@ STATE_SETTINGS = {
 }
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_ANY_FILE_AGE = "36500d"
+
+BYTES_PER_BATCH = 16 << 30
 
 SEGMENTS_BEFORE_COMPACTION = 24
 
-# Adds a batch to a change, and returns notes for the store's history.
+# Adds a batch to a change, and returns notes for the store's history; none if nothing changed.
 BatchWriter = Callable[[Change, DataFrame], Mapping[str, Any]]
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The rows of an input table, as its Parquet files arrive in the folder `inbox`."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**ANY_FILE_AGE).parquet(inbox)
+    apply_defaults(spark, INPUT_SETTINGS)
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(INPUT_SCHEMAS[table]).parquet(inbox)
 
 
 def start(
@@ -56,8 +62,9 @@ def start(
             return
         with scratch_scope(store.spark):
             notes = write(change, batch)
-        change.batches[name] = batch_id
-        change.commit(job=name, batch_id=batch_id, **notes)
+        if notes:
+            change.batches[name] = batch_id
+            change.commit(job=name, batch_id=batch_id, **notes)
 
     apply_defaults(store.spark, STATE_SETTINGS)
     return (

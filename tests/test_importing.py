@@ -13,7 +13,8 @@ from skillsift.plans.importing import (
 )
 from skillsift.sources.session_store import STORE_SCHEMAS, clone_session_tables, session_tables
 from skillsift.sources.store import Change
-from skillsift.sources.trees import open_logs
+from skillsift.sources.tables import read_logs
+from skillsift.sources.trees import by_arrival, open_logs
 from tests.support import AS_OF, call, log_tables, session, tuples, user, write_tables
 
 FILES = {
@@ -111,3 +112,22 @@ def test_rows_that_break_a_key_are_refused(spark, data, store):
     rows["tool_usages"] = rows["tool_usages"].union(rows["tool_usages"])
     with pytest.raises(ConstraintError, match="duplicate_key"):
         write_import(change, rows, Keep.FIRST_BY_NAME)
+    assert not store.unused_segments()
+
+
+@pytest.mark.parametrize("wanted", [["a.jsonl"], ["a.jsonl", "longer.jsonl", "bad.jsonl"]])
+def test_no_line_of_another_file_reaches_the_decoder(spark, data, wanted):
+    for logs in (open_logs(spark, data), by_arrival(read_logs(spark, data))):
+        lines = logs.lines_of(logs.files.where(logs.files.file_name.isin(wanted)))
+        assert {name for (name,) in tuples(lines, "file_name")} == set(wanted)
+
+
+def test_a_line_with_a_huge_string_or_number_is_an_entry(spark, tmp_path):
+    huge = user("x" * 21_000_000, sessionId="huge", timestamp="20250701T030000,5Z")
+    lines = [huge, b'{"type": "user", "timestamp": "2025-07-01T05:01+02", "n": %s}' % (b"7" * 1500)]
+    data = write_tables(tmp_path / "data", **log_tables({"m/huge.jsonl": lines}))
+    store = clone_session_tables(spark, data, str(tmp_path / "store"))
+    assert import_logs(spark, data, store.root) == 1
+    assert tuples(store.read("agent_sessions"), "turn_count", "started_at", "ended_at") == [
+        (2, AS_OF + timedelta(seconds=0.5), AS_OF + timedelta(minutes=1))
+    ]

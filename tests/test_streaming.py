@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from skillsift.analysis.activity import Period
 from skillsift.plans.filing import filing_store
-from skillsift.queries.streams import stream_apply_proposals
+from skillsift.queries.streams import stream_apply_proposals, stream_daily_tool_calls
 from skillsift.sources.session_store import session_store
 from skillsift.sources.store import Change
 from skillsift.sources.tables import read_table
-from skillsift.streaming import monitors, runner
+from skillsift.streaming import monitors, replay, runner
 from skillsift.streaming.intake import watch_log_tree
 from tests.support import AS_OF, assert_same_rows, records, sql_result, tuples, user, write_tree
 
@@ -113,10 +113,10 @@ def test_watching_a_tree_takes_each_file_once_however_old(spark, tmp_path):
         root,
         {
             "m1/copy.jsonl": [user("copy", sessionId="a")],
-            "m 1/old [1].jsonl": [user("late", sessionId="b")],
+            "_m 1/.old [1].jsonl": [user("late", sessionId="b")],
         },
     )
-    os.utime(root / "m 1/old [1].jsonl", (1e9, 1e9))
+    os.utime(root / "_m 1/.old [1].jsonl", (1e9, 1e9))
     watch_log_tree(spark, str(root), store.root).awaitTermination()
 
     assert tuples(store.read("user_intents"), "session_id", "intent_text") == [
@@ -125,3 +125,13 @@ def test_watching_a_tree_takes_each_file_once_however_old(spark, tmp_path):
     ]
     assert store.read("handled_files").count() == 3
     assert tuples(store.history(), "notes.new_sessions") == [("1",), ("1",)]
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_data, tmp_path, monkeypatch):
+    lines = read_table(spark, awkward_data, "log_lines")
+    lines.repartition(6).write.parquet(str(tmp_path / "log_lines.parquet"))
+    monkeypatch.delattr(replay, "replay")
+    found = records(stream_daily_tool_calls(spark, str(tmp_path), str(tmp_path)))
+    assert_same_rows(found, sql_result(awkward_data, "stream_daily_tool_calls").to_pylist())
+    store = monitors.DAILY_TOOL_CALLS.store(spark, f"{tmp_path}/daily_tool_calls")
+    assert store.history().count() >= 3

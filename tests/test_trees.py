@@ -3,39 +3,90 @@
 import os
 from itertools import groupby
 
+import pytest
+
 from skillsift.library.catalog import skill_catalog
+from skillsift.plans import draining
 from skillsift.plans.importing import import_logs, session_totals
-from skillsift.sources.session_store import open_session_tables
-from skillsift.sources.trees import open_logs, read_skill_tree
-from tests.support import assert_same_rows, records, sql_result, table_rows, tuples, write_tree
+from skillsift.sources.session_store import open_session_tables, session_store
+from skillsift.sources.trees import open_logs, read_skill_tree, read_tree_lines
+from tests.support import (
+    assert_same_rows,
+    records,
+    sql_result,
+    table_rows,
+    tuples,
+    user,
+    write_tree,
+)
 
 
-def test_lines_keep_their_bytes_and_order_across_splits(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+def test_lines_keep_their_bytes_and_order_across_splits(spark, tmp_path):
     files = {
         "m 1+é/long%20.jsonl": [b"line %d" % number for number in range(5_000)],
         "m=2/odd.jsonl": [b"", b"a\rb\r", b"\xff\xfe", b""],
-        "m=2/processed/old.jsonl": [b"x"],
+        "_m/.wide.jsonl": [b"x" * 4095, b"y" * 10_000, b"z"],
     }
-    root = write_tree(
-        tmp_path / "logs [1]", {**files, "stray.jsonl": [b"x"], "m=2/notes.txt": [b"x"]}
-    )
+    others = dict.fromkeys(["stray.jsonl", "m=2/notes.txt", "m=2/processed/old.jsonl"], [b"x"])
+    root = write_tree(tmp_path / "logs [1]", files | others)
     logs = open_logs(spark, root)
 
     assert {"/".join(key) for key in tuples(logs.files, "machine", "file_name")} == set(files)
-    assert sorted(tuples(logs.lines_of(logs.files))) == sorted(
+    assert sorted(tuples(read_tree_lines(root, logs.files, range_bytes=4096))) == sorted(
         (*path.split("/", 1), number, line)
         for path, lines in files.items()
         for number, line in enumerate(lines, 1)
     )
 
 
-def test_files_from_other_times_are_not_read(spark, tmp_path):
-    root = write_tree(tmp_path, {"m/old.jsonl": [b"old"], "m/new.jsonl": [b"new"]})
-    os.utime(tmp_path / "m/old.jsonl", (1e9, 1e9))
-    logs = open_logs(spark, root)
-    wanted = logs.files.where("file_name = 'new.jsonl'")
-    assert tuples(logs.lines_of(wanted), "raw_line") == [(b"new",)]
+def test_only_wanted_files_are_read_and_no_line_is_shuffled(spark, tmp_path, capsys):
+    logs = open_logs(
+        spark, write_tree(tmp_path, {"m/old.jsonl": [b"old"], "m/new.jsonl": [b"new"]})
+    )
+    lines = logs.lines_of(logs.files.where("file_name = 'new.jsonl'"))
+    assert tuples(lines, "raw_line") == [(b"new",)]
+    lines.explain()
+    assert "raw_line" not in capsys.readouterr().out.partition("Exchange")[2]
+
+
+def contents(root):
+    return {
+        str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()
+    }
+
+
+def test_draining_misses_no_file_and_finishes_after_a_stop(spark, tmp_path, monkeypatch):
+    files = {
+        "m/a.jsonl": [user("one", sessionId="a")],
+        "_ci/b.jsonl": [user("two", sessionId="b")],
+        "m/_c.jsonl": [user("three", sessionId="c")],
+        "m/.empty.jsonl": [],
+        "m/bad.jsonl": [b"[1]"],
+        "m/processed/a.jsonl": [b"older"],
+    }
+    root = write_tree(tmp_path / "logs", files)
+    store, aside = tmp_path / "store", tmp_path / "aside"
+    os.utime(tmp_path / "logs/m/processed/a.jsonl", (1, 1))
+    before = contents(tmp_path / "logs")
+
+    def drain():
+        return draining.drain_log_tree(spark, root, str(store), str(aside))
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(draining, "archive_handled_files", None)
+        drain()
+    assert contents(tmp_path / "logs") == before
+    ledger = session_store(spark, str(store)).read("handled_files")
+    assert dict(tuples(ledger, "file_name", "status")) == {
+        **dict.fromkeys(["a.jsonl", "b.jsonl", "_c.jsonl"], "imported"),
+        ".empty.jsonl": "empty",
+        "bad.jsonl": "malformed",
+    }
+
+    assert (drain(), drain()) == ((0, 4), (0, 0))
+    moved = {path.replace("/", "/processed/"): before[path] for path in list(files)[:4]}
+    assert contents(tmp_path / "logs") == {**moved, "m/bad.jsonl": b"[1]\n"}
+    assert contents(aside) == {"m/a.jsonl.1000000000": b"older\n"}
 
 
 def test_a_tree_imports_like_the_tables_it_was_written_from(spark, sample_data, tmp_path):
@@ -63,18 +114,22 @@ def test_a_missing_tree_imports_nothing_but_creates_the_tables(spark, tmp_path):
 
 
 def test_skill_tree(spark, tmp_path):
-    contents = {
+    library = {
+        "namespaces/_shared/x/SKILL.md": b"hidden",
+        "namespaces/.net/SKILL.md": b"hidden too",
         "global/a b/SKILL.md": b"one\r\ntwo\xff",
         "global/empty.md": b"",
         "namespaces/py/x/y/SKILL.md": "語".encode(),
         "namespaces/py/notes.md": b"no skill",
     }
-    for path, content in contents.items():
+    for path, content in library.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
 
     catalog = skill_catalog(read_skill_tree(spark, str(tmp_path)))
     assert tuples(catalog, "full_name", "content") == [
+        (".net", "hidden too"),
+        ("_shared.x", "hidden"),
         ("a b", "one\ntwo\ufffd"),
         ("empty", ""),
         ("py.x.y", "語"),
