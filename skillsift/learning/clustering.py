@@ -1,28 +1,42 @@
-"""k-means over an array column."""
+"""k-means over a column of dense or sparse positions."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from skillsift.operators.staging import stage_measured
+from skillsift.operators.staging import stage
 
 _SEED = 7
 _TOLERANCE = 0.005
 
 
+def sparse_position(size: int, entries: Column) -> Column:
+    """A position of `size` dimensions from sorted entries (index, value), counted from 0."""
+    parts = {"type": F.lit(0), "size": F.lit(size)}
+    parts |= {"indices": entries["index"].cast("array<int>"), "values": entries["value"]}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
 def with_cluster(points: DataFrame, position: str, clusters: int, name: str) -> DataFrame:
-    """Replace the array `position` by the column `name`, a cluster number below `clusters`.
+    """Replace `position` by the column `name`, a cluster number below `clusters`.
 
-    Equal positions share a cluster.
+    A position is an array or a `sparse_position`. Equal positions share a cluster.
     """
-    points, known = stage_measured(points, differ=F.min(position) < F.max(position))
-    # Spark's k-means fails unless there are two different points.
-    if not known["differ"]:
+    points = stage(points)
+    # Spark's k-means fails unless there are two different points, and one for each cluster.
+    clusters = points.select(position).distinct().limit(clusters).count()
+    if clusters < 2:
         return points.withColumn(name, F.lit(0).cast("bigint")).drop(position)
-    vectors = points.withColumn(position, array_to_vector(position))
+    if isinstance(points.schema[position].dataType, ArrayType):
+        vector = array_to_vector(position)
+    else:
+        vector = F.from_json(F.to_json(F.array(position)), ArrayType(VectorUDT()))[0]
+    vectors = points.withColumn(position, vector)
     k_means = KMeans(
         k=clusters, featuresCol=position, predictionCol=name, seed=_SEED, tol=_TOLERANCE
     )

@@ -18,31 +18,35 @@ WEIGHTS = 2**16
 # Every weight is held at zero as if by this many sessions in which it had no effect.
 PRIOR_SESSIONS = 20
 
-_MAX_ITERATIONS = 20
+MAX_ITERATIONS = 20
 
 
-def expected_turns(activity: Activity) -> Evaluated:
+def expected_turns(
+    activity: Activity, weights: int = WEIGHTS, max_iterations: int = MAX_ITERATIONS
+) -> Evaluated:
     """Fit a ridge regression of ln(1 + turns) before the period and apply it to the period.
 
-    The scores are the mean squared error, and that of always predicting the training mean.
+    All traits of all sessions count, hashed into `weights` slots; the solver makes at most
+    `max_iterations` passes. The scores are the mean squared error, and that of always predicting
+    the training mean.
     """
     is_training, log_turns = ~F.col("is_recent"), F.col("log_turns")
     examples, known = stage_measured(
-        _examples(activity),
+        _examples(activity, weights),
         sessions=F.count_if(is_training),
         mean=F.coalesce(F.avg(F.when(is_training, log_turns)), F.lit(0.0)),
         spread=F.coalesce(F.stddev_pop(F.when(is_training, log_turns)), F.lit(0.0)),
     )
     predicted = examples.where("is_recent").withColumn("predicted_log_turns", F.lit(known["mean"]))
     if known["spread"] > 1e-9:
-        hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=WEIGHTS)
+        hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights)
         hashed = hasher.transform(examples)
         regression = LinearRegression(
             labelCol="log_turns",
             predictionCol="predicted_log_turns",
             regParam=PRIOR_SESSIONS / known["sessions"],
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=max_iterations,
         )
         predicted = regression.fit(hashed.where(is_training)).transform(hashed.where("is_recent"))
     return evaluate(
@@ -59,7 +63,7 @@ def expected_turns(activity: Activity) -> Evaluated:
     )
 
 
-def _examples(activity: Activity) -> DataFrame:
+def _examples(activity: Activity, weights: int) -> DataFrame:
     """Dated sessions with their `traits`: where they ran, their skills and their opening terms."""
 
     def trait(kind: str, value: Column | str) -> Column:
@@ -67,7 +71,7 @@ def _examples(activity: Activity) -> DataFrame:
 
     tables = activity.tables
     skills = tables.skill_usages.groupBy("session_id").agg(
-        F.collect_set(F.pmod(F.hash("skill_name"), F.lit(WEIGHTS))).alias("skills")
+        F.collect_set(F.pmod(F.hash("skill_name"), F.lit(weights))).alias("skills")
     )
     traits = F.concat(
         F.array(

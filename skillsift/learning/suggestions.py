@@ -13,12 +13,8 @@ from skillsift.analysis.activity import Activity, opening_intents
 from skillsift.functions.text import terms
 from skillsift.learning.evaluation import Evaluated, evaluate
 from skillsift.library.catalog import MANAGEMENT_SKILL
-from skillsift.operators.ranking import top_per_group
 from skillsift.operators.staging import stage
 
-# The size of the model: each term keeps weights for this many skills.
-SKILLS_PER_TERM = 8
-
 # Imaginary sessions without the skill, which damp the votes of rarely seen terms.
 PRIOR_SESSIONS = 5
 
@@ -62,11 +58,8 @@ def train_votes(training: DataFrame) -> DataFrame:
     )
     totals = seen.groupBy("term").agg(F.sum("count").alias("sessions"))
     share = F.col("count") / (F.col("sessions") + PRIOR_SESSIONS)
-    return stage(
-        top_per_group(seen, ["term"], [F.desc("count"), "skill"], SKILLS_PER_TERM)
-        .join(totals, "term")
-        .select("term", "skill", F.ceil(share * share * _VOTE_UNITS).alias("vote"))
-    )
+    vote = F.ceil(share * share * _VOTE_UNITS).alias("vote")
+    return stage(seen.join(totals, "term").select("term", "skill", vote))
 
 
 def _examples(activity: Activity) -> DataFrame:

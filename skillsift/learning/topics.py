@@ -1,9 +1,9 @@
 """Broad kinds of work, learned from which terms occur together in requests.
 
-Terms get vectors from their co-occurrence (positive pointwise mutual information, reduced to its
-leading eigenvectors; Levy and Goldberg, "Neural word embedding as implicit matrix factorization",
-2014). A request is the direction of the sum of its terms, and k-means groups these directions. A
-request and all its rewordings are one document, so repetition doesn't make a topic.
+Every different wording starts as the sum of random vectors of its terms. In each of a few passes, a
+term takes the sum of its wordings' directions and a wording the sum of its terms, which draws
+together what is linked by terms (subspace iteration, as in latent semantic analysis). k-means then
+groups the directions. All vectors stay in tables, so any number of terms and wordings takes part.
 """
 
 from __future__ import annotations
@@ -23,108 +23,90 @@ from skillsift.operators.staging import stage, stage_counted
 
 TOPICS = 20
 WORDS_PER_TOPIC = 5
+PASSES = 3
 
-# The model has vectors for this many terms, so its co-occurrence matrix has a fixed size.
-VOCABULARY_SIZE = 1_000
-
-# A term in more than this share of the documents is phrasing: no topic is that large and uniform.
+# Beyond this share of the wordings, a term's weight fades: it is more likely phrasing than subject.
 PHRASING_SHARE = 0.025
 
-# How much a text's remaining wording counts. It places the texts that have no known term.
-_WORDING_WEIGHT = 0.02
-_SPARE_VECTORS = 4096
-
 
-def assign_topics(linked: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Add topic_id, topic_size and topic_words to `linked_intents`."""
-    documents, document_count = stage_counted(
-        linked.groupBy("component")
-        .agg(F.min("signature").alias("signature"), F.count("*").alias("intents"))
-        .withColumn("terms", terms("signature"))
-    )
-    vocabulary = _vocabulary(documents, document_count)
-    vectors = _term_vectors(_co_occurrence(documents, vocabulary), dimensions=topics + topics // 2)
-    placed = documents.withColumn("position", _direction(F.col("terms"), vocabulary, vectors))
-    clustered = stage(with_cluster(placed.drop("terms"), "position", topics, "topic_id"))
+def assign_topics(intents: DataFrame, topics: int = TOPICS, passes: int = PASSES) -> DataFrame:
+    """Add topic_id, topic_size and topic_words to intents with a `signature`."""
+    wordings, count = stage_counted(intents.groupBy("signature").agg(F.count("*").alias("intents")))
+    placed = _positions(wordings, count, topics + topics // 2, passes)
+    clustered = stage(with_cluster(placed, "position", topics, "topic_id"))
     sizes = clustered.groupBy("topic_id").agg(F.sum("intents").alias("topic_size"))
     # One row per topic is broadcast.
     described = F.broadcast(sizes.join(_typical_words(clustered), "topic_id"))
-    return linked.join(clustered.select("component", "topic_id"), "component").join(
+    return intents.join(clustered.select("signature", "topic_id"), "signature").join(
         described, "topic_id"
     )
 
 
-def _vocabulary(documents: DataFrame, document_count: int) -> dict[str, int]:
-    frequent = (
-        documents.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(2, max(PHRASING_SHARE * document_count, 10)))
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY_SIZE)
-    )
-    return {row.term: index for index, row in enumerate(frequent.collect())}
+def _positions(wordings: DataFrame, count: int, dimensions: int, passes: int) -> DataFrame:
+    """Add each wording's `position`, a unit vector."""
 
+    def summed(vector: str) -> Column:
+        return F.array(*(F.sum(F.col(vector)[at]) for at in range(dimensions))).alias(vector)
 
-def _co_occurrence(documents: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
-    """In how many documents two terms meet. Each task sums its own matrix, and Spark adds them."""
-    size = len(vocabulary)
+    def scaled(vector: Column | str, factor: Column) -> Column:
+        return F.transform(vector, lambda value: value * factor)
 
-    def count_meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((size, size), np.int64)
-        for batch in batches:
-            for document in batch["terms"]:
-                known = [vocabulary[term] for term in document if term in vocabulary]
-                counts[np.ix_(known, known)] += 1
-        cells = np.flatnonzero(np.triu(counts, 1))
-        yield pd.DataFrame({"cell": cells, "meetings": counts.flat[cells]})
-
-    totals = (
-        documents.select("terms")
-        .mapInPandas(count_meetings, "cell bigint, meetings bigint")
-        .groupBy("cell")
-        .agg(F.sum("meetings").alias("meetings"))
-        .toArrow()
-    )
-    upper = np.zeros((size, size))
-    upper.flat[totals["cell"].to_numpy()] = totals["meetings"].to_numpy()
-    return upper + upper.T
+    def by_term(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("term", F.explode(terms("signature")))
+
+    def directions(term_vectors: DataFrame) -> DataFrame:
+        squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+        return (
+            by_term(wordings)
+            .join(term_vectors, "term")
+            .groupBy(*wordings.columns)
+            .agg(summed("vector"))
+            .withColumn("factor", F.zeroifnull(F.try_divide(F.lit(1.0), F.sqrt(squares))))
+            .select(*wordings.columns, scaled("vector", F.col("factor")).alias("position"))
+        )
 
+    share = F.count("*") / max(count, 1)
+    weight = F.log1p(1 / share) ** 2 / (1 + (share / PHRASING_SHARE) ** 4)
+    weights = stage(by_term(wordings).groupBy("term").agg(weight.alias("weight")))
+    drawn = F.array(*(F.xxhash64(F.lit(at), "term") / 2.0**63 for at in range(dimensions)))
+    vectors = weights.select("term", scaled(drawn, F.sqrt("weight")).alias("vector"))
+    for _ in range(passes if count else 0):
+        points = _whitened(stage(directions(vectors)))
+        sums = by_term(points).groupBy("term").agg(summed("position"))
+        weighted = scaled("position", F.col("weight")).alias("vector")
+        vectors = stage(sums.join(weights, "term").select("term", weighted))
+    return directions(vectors)
 
-def _term_vectors(meetings: np.ndarray, dimensions: int) -> np.ndarray:
-    totals = meetings.sum(axis=1)
-    expected = np.outer(totals, totals) / max(totals.sum(), 1)
-    # Adding one to both keeps a single chance meeting of two rare terms from looking significant.
-    association = np.log((meetings + 1) / (expected + 1)).clip(min=0) * (meetings > 1)
-    strengths, axes = np.linalg.eigh(association)
-    leading = (axes * np.sqrt(strengths.clip(min=0)))[:, -dimensions:]
-    return np.pad(leading, ((0, 0), (0, dimensions - leading.shape[1])))
 
+def _whitened(points: DataFrame) -> DataFrame:
+    """Give the positions equal spread in all directions, or the strongest topic would take over."""
 
-def _direction(document_terms: Column, vocabulary: dict[str, int], vectors: np.ndarray) -> Column:
-    """The unit vector of a document's terms. Unknown ones draw a short vector by their hash."""
-    dimensions = vectors.shape[1]
-    spread = _WORDING_WEIGHT / dimensions**0.5
-    spare = np.random.default_rng(0).normal(scale=spread, size=(_SPARE_VECTORS, dimensions))
-    table = np.vstack([vectors, spare])
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            padded = np.pad(np.stack(batch["position"]), ((0, 0), (1, 0)), constant_values=1)
+            products = (padded.T @ padded).ravel()
+            yield pd.DataFrame({"cell": np.arange(len(products)), "product": products})
+
+    cells = points.select("position").mapInPandas(moments, "cell bigint, product double")
+    totals = np.array(
+        [total for _, total in sorted(cells.groupBy("cell").sum("product").collect())]
+    )
+    means = totals.reshape(-1, round(len(totals) ** 0.5)) / totals[0]
+    centre = means[0, 1:]
+    variances, axes = np.linalg.eigh(means[1:, 1:] - np.outer(centre, centre))
+    stretch = axes / np.sqrt(variances.clip(min=1e-9)) @ axes.T
 
     @F.pandas_udf("array<double>")
-    def direction(documents: pd.Series) -> pd.Series:
-        flat = documents.explode()
-        drawn = len(vectors) + pd.util.hash_array(flat.to_numpy()) % len(spare)
-        known = flat.map(vocabulary).to_numpy(float)
-        rows = np.where(np.isnan(known), drawn, known).astype(np.int64)
-        sums = np.add.reduceat(table[rows], np.flatnonzero(~flat.index.duplicated()))
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        return pd.Series(list(sums / np.where(lengths > 0, lengths, 1)))
+    def whiten(positions: pd.Series) -> pd.Series:
+        return pd.Series(list((np.stack(positions) - centre) @ stretch))
 
-    return direction(document_terms)
+    return points.withColumn("position", whiten("position"))
 
 
-def _typical_words(documents: DataFrame) -> DataFrame:
+def _typical_words(wordings: DataFrame) -> DataFrame:
     """Each topic's words that recur in it and are mostly confined to it; at least one word."""
     counts = (
-        documents.select("topic_id", F.explode(F.split("signature", " ")).alias("word"))
+        wordings.select("topic_id", F.explode(F.split("signature", " ")).alias("word"))
         .groupBy("topic_id", "word")
         .count()
     )

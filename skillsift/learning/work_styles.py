@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.analysis.activity import Activity
-from skillsift.learning.clustering import with_cluster
-from skillsift.operators.ranking import top_ranked
-from skillsift.operators.staging import stage
+from skillsift.learning.clustering import sparse_position, with_cluster
+from skillsift.operators.ranking import rank_all
+from skillsift.operators.staging import stage, stage_counted
 
 STYLES = 6
 
-# Clustering looks at this many tools, those that weigh most in the mixes. Centres and distances
-# are then computed over all tools.
-LEADING_TOOLS = 64
-
 
 def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
     """Each skillless session's style, the style's main tool, and its distance from the centre."""
     totals = (
-        activity.tables.tool_usages.groupBy("session_id")
+        activity.tool_uses(activity.skillless.select("session_id"))
+        .groupBy("session_id")
         .agg(F.sum("use_count").alias("tool_calls"))
         .where(F.col("tool_calls") > 0)
-        .join(activity.skillless.select("session_id"), "session_id")
     )
     mixes = stage(activity.tool_uses(totals).withColumn("share", F.expr("use_count / tool_calls")))
     sessions = stage(with_cluster(_positions(mixes), "position", styles, "style_id"))
@@ -59,16 +55,8 @@ def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
 
 
 def _positions(mixes: DataFrame) -> DataFrame:
-    weights = mixes.groupBy("tool_name").agg(F.sum(F.col("share") ** 2).alias("weight"))
-    leading = top_ranked(weights, [F.desc("weight"), "tool_name"], LEADING_TOOLS)
-    entry = F.when(F.col("rank_no").isNotNull(), F.struct("rank_no", "share"))
-    position = F.transform(
-        F.sequence(F.lit(1), F.lit(LEADING_TOOLS)),
-        lambda rank: F.coalesce(F.try_element_at("shares", rank), F.lit(0.0)),
-    )
-    return (
-        mixes.join(F.broadcast(leading), "tool_name", "left")
-        .groupBy("session_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
-        .select("session_id", position.alias("position"))
-    )
+    """Each session's mix, with one dimension for every tool that anyone used."""
+    tools, count = stage_counted(rank_all(mixes.select("tool_name").distinct(), ["tool_name"]))
+    entry = F.struct((F.col("rank_no") - 1).alias("index"), F.col("share").alias("value"))
+    position = sparse_position(count, F.sort_array(F.collect_list(entry)))
+    return mixes.join(tools, "tool_name").groupBy("session_id").agg(position.alias("position"))

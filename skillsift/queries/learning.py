@@ -6,19 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillsift.analysis.intents import linked_intents
+from skillsift.analysis.intents import with_signature
 from skillsift.learning.expected_turns import expected_turns
 from skillsift.learning.recommendations import recommend_skills
 from skillsift.learning.suggestions import suggest_skills
 from skillsift.learning.topics import assign_topics
 from skillsift.learning.work_styles import work_styles
+from skillsift.operators.staging import stage
 from skillsift.queries import inputs
 from skillsift.queries.inputs import DEFAULT_AS_OF
 
 
 def intent_topics(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The requests of skillless sessions, sorted into at most 20 broad kinds of work."""
-    topics = assign_topics(linked_intents(inputs.activity(spark, data_dir, as_of)))
+    eligible = with_signature(inputs.activity(spark, data_dir, as_of).eligible_intents)
+    topics = assign_topics(stage(eligible.select("session_id", "turn_index", "signature")))
     return topics.select("session_id", "turn_index", "topic_id", "topic_size", "topic_words")
 
 

@@ -209,3 +209,40 @@ def test_recent_sessions_never_enter_training(spark, tmp_path):
     assert tuples(expected_turns(seen).predictions, "predicted_log_turns") == [(math.log(2),)]
     untrained = expected_turns(activity(spark, data, AS_OF - timedelta(days=1)))
     assert tuples(untrained.predictions, "predicted_log_turns") == [(0.0,), (0.0,)]
+
+
+def test_a_long_chain_of_rewordings_is_not_one_topic_and_rare_terms_count(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    chain = [" ".join(f"link{n + k}x" for k in range(10)) for n in range(700)]
+    themes = [" ".join(f"theme{n % 5}word{w}" for w in rng.choice(150, 8)) for n in range(500)]
+    data = write_tables(
+        tmp_path,
+        agent_sessions=[session(str(n)) for n in range(1200)],
+        user_intents=[(str(n), 1, text, None) for n, text in enumerate(chain + themes)],
+    )
+    found = tuples(learning.intent_topics(spark, data), "session_id", "topic_id", "topic_size")
+    assert max(size for _, _, size in found) <= 600
+    themes_in = defaultdict(Counter)
+    for id_, topic, _ in found:
+        themes_in[topic][int(id_) % 5 if int(id_) >= 700 else "chain"] += 1
+    assert sum(max(counts.values()) for counts in themes_in.values()) >= 0.9 * 1200
+
+
+def test_a_style_can_consist_of_rarely_used_tools(spark, tmp_path):
+    uses = [(f"c{n}", f"common{k}", 1) for n in range(40) for k in range(70)]
+    uses += [(f"{kind}{n}", f"{kind}{k}", 1) for kind in "xy" for n in range(3) for k in range(40)]
+    sessions = [session(id_) for id_ in sorted({use[0] for use in uses})]
+    data = write_tables(tmp_path, agent_sessions=sessions, tool_usages=uses)
+    found = tuples(learning.session_work_styles(spark, data), "session_id", "style_id")
+    assert len({style for _, style in found}) == len({(id_[0], style) for id_, style in found}) == 3
+
+
+def test_a_term_votes_for_every_skill_it_was_seen_with(spark, tmp_path):
+    ids = [f"s{n:02d}" for n in range(12)]
+    data = write_tables(
+        tmp_path,
+        agent_sessions=[session("new"), *(session(id_, started_at=CUTOFF) for id_ in ids)],
+        skill_usages=[(id_, id_, 1) for id_ in ids],
+        user_intents=[(id_, 1, "deploy", None) for id_ in ["new", *ids]],
+    )
+    assert tuples(learning.suggest_skill_for_session(spark, data)) == [("new", None, "s00", 1 / 12)]
