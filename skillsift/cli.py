@@ -12,19 +12,33 @@ from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.analysis.activity import WINDOW_DAYS, Activity, Period
 from skillsift.library.catalog import skill_catalog
-from skillsift.plans import advising, filing, importing, nightly, reporting, upkeep
+from skillsift.plans import (
+    advising,
+    draining,
+    filing,
+    importing,
+    line_archive,
+    merging,
+    nightly,
+    reporting,
+    upkeep,
+)
 from skillsift.plans.importing import Keep
 from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle
 from skillsift.proposals.language_model import command_model
 from skillsift.queries.registry import all_queries
 from skillsift.session import build_session
-from skillsift.sources.session_store import clone_session_tables, open_session_tables, session_store
-from skillsift.sources.tables import read_table
-from skillsift.sources.trees import open_skill_files, read_reply_files
+from skillsift.sources.session_store import (
+    open_session_tables,
+    partition_session_tables,
+    session_store,
+)
+from skillsift.sources.tables import read_session_tables, read_table
+from skillsift.sources.trees import open_logs, open_skill_files, read_reply_files
 from skillsift.streaming.intake import watch_log_tree
 
 Arguments = argparse.Namespace
@@ -35,6 +49,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--library": {"help": "the skill library's tree, or a folder with the table skill_files"},
     "--tables": {"help": "a folder of input tables"},
     "--output": {"help": "where to write"},
+    "--superseded": {"help": "where archived files go whose name is needed again"},
+    "--make-up": {"action": "store_true", "help": "after a failed run, analyse in any case"},
     "--as-of": {
         "type": datetime.fromisoformat,
         "help": "an ISO-8601 time, in UTC if it has no zone",
@@ -60,8 +76,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
-    """Start a store from four existing session tables, without copying them."""
-    print(clone_session_tables(spark, args.tables, args.store).root)
+    """Start a store, laid out by session start date, from four existing session tables."""
+    print(partition_session_tables(read_session_tables(spark, args.tables), args.store).root)
 
 
 def _import(spark: SparkSession, args: Arguments) -> None:
@@ -69,6 +85,19 @@ def _import(spark: SparkSession, args: Arguments) -> None:
     print(importing.import_logs(spark, args.logs, args.store, args.keep, args.as_of))
 
 
+def _drain(spark: SparkSession, args: Arguments) -> None:
+    """Import a tree's transcripts and move the handled ones into its archive folders."""
+    drained = draining.drain_log_tree(spark, args.logs, args.store, args.superseded, args.keep)
+    print(json.dumps(drained._asdict()))
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Pack transcripts into an archive that stores each line once, and drop the old ones."""
+    logs, retention = open_logs(spark, args.logs), timedelta(args.retention_days)
+    moved = line_archive.pack_and_rotate(logs, args.output, _as_of(args), retention)
+    print(json.dumps(moved._asdict()))
+
+
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Import the transcripts of a tree as a stream."""
     watch_log_tree(spark, args.logs, args.store, args.every).awaitTermination()
@@ -81,21 +110,33 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _propose(spark: SparkSession, args: Arguments) -> None:
-    """Write rule-based proposals as a reply document and print their number."""
-    activity = Activity(open_session_tables(spark, args.store), Period(_as_of(args), args.days))
-    catalog = skill_catalog(open_skill_files(spark, args.library))
-    print(advising.propose_by_rules(activity, catalog, args.output).count())
+    """Write rule-based proposals as a folder of replies and print their number."""
+    checkouts = read_table(spark, args.tables, "project_checkouts") if args.tables else None
+    print(advising.propose_by_rules(*_subject_matter(spark, args), args.output, checkouts).count())
+
+
+def _draft(spark: SparkSession, args: Arguments) -> None:
+    """Write drafts of new skills, placed by the table project_checkouts, and print their number."""
+    checkouts = read_table(spark, args.tables, "project_checkouts")
+    drafts = advising.propose_new_skills(*_subject_matter(spark, args), checkouts, args.output)
+    print(drafts.count())
+
+
+def _requests(spark: SparkSession, args: Arguments) -> None:
+    """Write the requests for a language model and print their number."""
+    print(advising.write_requests(*_subject_matter(spark, args), args.output).count())
 
 
 def _file(spark: SparkSession, args: Arguments) -> None:
     """Turn replies into issue rows, skipping titles that are open in the table tracker_items."""
-    if args.replies:
-        replies = read_reply_files(spark, args.replies, args.repo, args.pull_requests)
-    else:
-        replies = read_table(spark, args.tables, "model_replies")
-    tracker_items = read_table(spark, args.tables, "tracker_items")
-    style = IssueStyle(args.title_prefix, args.label)
-    print(json.dumps(filing.file_proposals(replies, tracker_items, args.output, style)._asdict()))
+    counts = filing.file_proposals(*_inbox(spark, args), args.output, _style(args))
+    print(json.dumps(counts._asdict()))
+
+
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge the drafts that are routed to pull requests into versioned copies of the library."""
+    library = open_skill_files(spark, args.library)
+    print(merging.merge_proposals(*_inbox(spark, args), library, args.output, _style(args)))
 
 
 def _nightly(spark: SparkSession, args: Arguments) -> None:
@@ -104,8 +145,7 @@ def _nightly(spark: SparkSession, args: Arguments) -> None:
     advisor = None
     if args.model_command:
         advisor = advising.Advisor(command_model(args.model_command), args.repo, args.pull_requests)
-    style = IssueStyle(args.title_prefix, args.label)
-    outcome = nightly.run_nightly(spark, _as_of(args), folders, style, advisor)
+    outcome = nightly.run_nightly(spark, _as_of(args), folders, _style(args), advisor, args.make_up)
     print(json.dumps(asdict(outcome), default=datetime.isoformat))
 
 
@@ -151,18 +191,25 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=60)
 
 
+_FILING_OPTIONS = "--replies --repo --pull-requests --title-prefix --label"
+
 # Per subcommand: its function, its required options and its other options.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], str, str]] = {
     "adopt": (_adopt, "--tables --store", ""),
     "import": (_import, "--logs --store", "--keep --as-of"),
+    "drain": (_drain, "--logs --store --superseded", "--keep"),
+    "archive": (_archive, "--logs --output", "--as-of --retention-days"),
     "watch": (_watch, "--logs --store", "--every"),
     "report": (_report, "--store --library --output", "--as-of --days"),
-    "propose": (_propose, "--store --library --output", "--as-of --days"),
-    "file": (_file, "--tables --output", "--replies --repo --pull-requests --title-prefix --label"),
+    "propose": (_propose, "--store --library --output", "--as-of --days --tables"),
+    "draft": (_draft, "--store --library --tables --output", "--as-of --days"),
+    "requests": (_requests, "--store --library --output", "--as-of --days"),
+    "file": (_file, "--tables --output", _FILING_OPTIONS),
+    "merge": (_merge, "--tables --library --output", _FILING_OPTIONS),
     "nightly": (
         _nightly,
         "--logs --library --tables --store --output",
-        "--as-of --model-command --repo --pull-requests --title-prefix --label",
+        "--as-of --make-up --model-command --repo --pull-requests --title-prefix --label",
     ),
     "check": (_check, "--store --output", ""),
     "expire": (_expire, "--store", "--as-of --retention-days"),
@@ -196,3 +243,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _as_of(args: Arguments) -> datetime:
     return args.as_of or datetime.now(UTC)
+
+
+def _style(args: Arguments) -> IssueStyle:
+    return IssueStyle(args.title_prefix, args.label)
+
+
+def _subject_matter(spark: SparkSession, args: Arguments) -> tuple[Activity, DataFrame]:
+    """The recent activity and the skill catalog."""
+    activity = Activity.open(spark, args.store, Period(_as_of(args), args.days))
+    return activity, skill_catalog(open_skill_files(spark, args.library))
+
+
+def _inbox(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    """The replies to act on, and the tracker's items."""
+    if args.replies:
+        replies = read_reply_files(spark, args.replies, args.repo, args.pull_requests)
+    else:
+        replies = read_table(spark, args.tables, "model_replies")
+    return replies, read_table(spark, args.tables, "tracker_items")

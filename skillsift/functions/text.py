@@ -15,6 +15,16 @@ WHITE_SPACE_CLASS = "[" + "".join(f"\\u{ord(space):04x}" for space in WHITE_SPAC
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}ー]"
 _SPACED = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED[1:-1]}]]"
 
+# English words that say nothing about the subject of a request.
+FUNCTION_WORDS = """
+    about after afterwards again all also and any are because been before behind between both but
+    can could did does done each else every first for from had has have help her here him his how
+    inside instead into its just let more most must need needs next not now off once one only other
+    our out over please quickly same she should since some still than thank thanks that the their
+    them then there these they thing this those through too try under until very want was were what
+    when where which while who why will with without would yes yet you your
+""".split()
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -43,6 +53,15 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def content_words(text: Column | str) -> Column:
+    """The distinct words, in order, without numbers, function words and very short ones."""
+
+    def has_content(word: Column) -> Column:
+        return word.rlike(r"\p{L}{3}") & ~word.isin(FUNCTION_WORDS)
+
+    return F.filter(F.array_distinct(words(text)), has_content)
+
+
 def word_set(text: Column | str) -> Column:
     """The distinct words, sorted."""
     return F.sort_array(F.array_distinct(words(text)))

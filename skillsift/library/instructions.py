@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.analysis.activity import SHORT_INTENT_LENGTH, Activity
+from skillsift.analysis.intents import MIN_PATTERN_SESSIONS, with_component, with_signature
 from skillsift.analysis.skill_use import long_running_skills
-from skillsift.functions.json_values import json_object
-from skillsift.functions.text import non_empty, one_line, word_set
+from skillsift.functions.text import content_words, non_empty, one_line, word_set
 from skillsift.library.front_matter import with_lines
-from skillsift.operators.collecting import list_by_rank, or_empty
-from skillsift.operators.ranking import top_per_group
-from skillsift.operators.staging import stage
-from skillsift.proposals.language_model import prompt
+from skillsift.operators.ranking import rank_within
+from skillsift.operators.staging import as_lookup, stage
 
 # Wording that leaves it to the agent to guess what to do or when it is done.
 VAGUE_PHRASES = (
@@ -23,24 +21,13 @@ VAGUE_PHRASES = (
 )
 VAGUE_PHRASES_JAPANESE = ("いい感じ", "など", "なるべく", "必要に応じ", "適切", "適宜")
 
-# A word points to a missing step if it comes up in this many of a skill's sessions, and this many
-# times as often there as in all recent sessions.
-MIN_SESSIONS = 2
-MIN_LIFT = 4
-MISSING_STEPS_PER_SKILL = 5
-
-REQUESTS_PER_QUESTION = 30
+# A stock reply is typed at least this often without the skill, and more often than with it.
+STOCK_REPLY_SESSIONS = 3
 
 _STEP = r"^\s*(?:\d+[.)]|[-*+])\s+(.*\S)"
 _VAGUE = rf"(?i)\b(?:{'|'.join(VAGUE_PHRASES)})\b|{'|'.join(VAGUE_PHRASES_JAPANESE)}"
 _SKILL = ["skill_name", "file_path", "avg_turns"]
 
-_TASK = (
-    "A skill is a reusable instruction file for a coding agent. Sessions with this one run long. "
-    "Compare its text with what people asked in them, and propose one improvement for each step "
-    "that is vague or missing. Quote the step or a request as evidence."
-)
-
 
 def skills_to_examine(activity: Activity, catalog: DataFrame) -> DataFrame:
     """The long-running skills with their `content`."""
@@ -49,13 +36,19 @@ def skills_to_examine(activity: Activity, catalog: DataFrame) -> DataFrame:
 
 
 def finding(
-    rows: DataFrame, kind: str, advice: Column, evidence: Column, line_no: Column | None = None
+    rows: DataFrame,
+    kind: str,
+    advice: Column,
+    evidence: Column,
+    line_no: Column | None = None,
+    rank_no: Column | None = None,
 ) -> DataFrame:
-    """Rows as (skill_name, file_path, avg_turns, finding, line_no, advice, evidence)."""
+    """Rows as (skill_name, file_path, avg_turns, finding, line_no, rank_no, advice, evidence)."""
     return rows.select(
         *_SKILL,
         F.lit(kind).alias("finding"),
         F.lit(line_no).cast("bigint").alias("line_no"),
+        F.lit(rank_no).cast("bigint").alias("rank_no"),
         advice.alias("advice"),
         evidence.alias("evidence"),
     )
@@ -90,71 +83,47 @@ def unclear_steps(skills: DataFrame) -> DataFrame:
 
 
 def missing_steps(skills: DataFrame, activity: Activity) -> DataFrame:
-    """Findings 'missing_step': what people keep bringing up with a skill and its text lacks."""
-    mentions = _requests(activity).select(
-        "session_id", "intent_text", F.explode(word_set("intent_text")).alias("word")
-    )
-    own = stage(
-        mentions.join(_sessions_of(skills, activity), "session_id")
-        .groupBy("skill_name", "word")
+    """Findings 'missing_step': every request that recurs with a skill and goes beyond its text.
+
+    Rewordings of a request count as one, and stock replies not at all. `rank_no` orders a skill's
+    findings by their number of sessions.
+    """
+    own = stage(_own_requests(skills, activity))
+    wordings = with_component(own.select("skill_name", "signature").distinct(), ["skill_name"])
+    gaps = (
+        own.join(wordings, ["skill_name", "signature"])
+        .groupBy("skill_name", "component")
         .agg(
             F.count_distinct("session_id").alias("sessions"), F.min("intent_text").alias("example")
         )
-        .where(F.col("sessions") >= MIN_SESSIONS)
-    )
-    everywhere = (
-        mentions.join(own.select("word").distinct(), "word")
-        .groupBy("word")
-        .agg(F.count_distinct("session_id").alias("all_sessions"))
-    )
-    usual_share = F.col("all_sessions") / activity.sessions.agg(F.count("*")).scalar()
-    lift = F.col("sessions") / F.col("usage_count") / usual_share
-    candidates = (
-        own.join(everywhere, "word")
-        .join(skills.withColumn("content", word_set("content")), "skill_name")
-        .where(~F.array_contains("content", F.col("word")) & (lift >= MIN_LIFT))
+        .where(F.col("sessions") >= MIN_PATTERN_SESSIONS)
+        .join(skills, "skill_name")
+        .withColumn("absent", F.array_except(content_words("example"), word_set("content")))
+        .where(F.array_size("absent") > 0)
         .drop("content")
-        .withColumn("surprise", F.col("sessions") * F.log(lift))
-    )
-    best = top_per_group(
-        candidates, ["skill_name"], [F.desc("surprise"), "word"], MISSING_STEPS_PER_SKILL
     )
     advice = F.format_string(
-        "Add a step about '%s': it comes up in %d of %d sessions.",
-        "word",
+        "Add a step for this request, made in %d of %d sessions. The text never mentions: %s.",
         "sessions",
         "usage_count",
+        F.array_join("absent", ", "),
     )
-    return finding(best, "missing_step", advice, one_line("example"))
-
-
-def examining_questions(skills: DataFrame, activity: Activity) -> DataFrame:
-    """(subject, prompt): one question per skill for a language model; the subject is its name."""
-    requests = (
-        _requests(activity)
-        .join(_sessions_of(skills, activity), "session_id")
-        .groupBy("skill_name", "intent_text")
-        .agg(F.min("turn_index").alias("turn_index"), F.count("*").alias("times"))
-    )
-    order = ["turn_index", F.desc("times"), "intent_text"]
-    listed = (
-        top_per_group(requests, ["skill_name"], order, REQUESTS_PER_QUESTION)
-        .groupBy("skill_name")
-        .agg(list_by_rank("intent_text").alias("requests"))
-    )
-    data = json_object("skill_name", "avg_turns", "content", or_empty("requests"))
-    return skills.join(listed, "skill_name", "left").select(
-        F.col("skill_name").alias("subject"), prompt(_TASK, data)
-    )
-
-
-def _requests(activity: Activity) -> DataFrame:
-    """The substantial requests of recent sessions, from any turn."""
-    intents = activity.tables.user_intents.where(
-        F.length(F.trim("intent_text")) > SHORT_INTENT_LENGTH
+    ranked = rank_within(gaps, ["skill_name"], [F.desc("sessions"), "example"])
+    return finding(ranked, "missing_step", advice, one_line("example"), rank_no=F.col("rank_no"))
+
+
+def _own_requests(skills: DataFrame, activity: Activity) -> DataFrame:
+    """The substantial requests in each skill's recent sessions, less the stock replies."""
+    substantial = activity.typed.where(F.length(F.trim("intent_text")) > SHORT_INTENT_LENGTH)
+    requests = stage(with_signature(substantial).select("session_id", "signature", "intent_text"))
+    uses = activity.recent.skill_usages.join(skills.select("skill_name"), "skill_name", "left_semi")
+    own = requests.join(uses, "session_id")
+    sessions = F.count_distinct("session_id")
+    elsewhere = F.col("anywhere") - F.col("here")
+    stock = (
+        own.groupBy("skill_name", "signature")
+        .agg(sessions.alias("here"))
+        .join(requests.groupBy("signature").agg(sessions.alias("anywhere")), "signature")
+        .where((elsewhere >= STOCK_REPLY_SESSIONS) & (elsewhere > F.col("here")))
     )
-    return intents.join(activity.sessions.select("session_id"), "session_id", "left_semi")
-
-
-def _sessions_of(skills: DataFrame, activity: Activity) -> DataFrame:
-    return activity.tables.skill_usages.join(skills.select("skill_name"), "skill_name", "left_semi")
+    return own.join(as_lookup(stock), ["skill_name", "signature"], "left_anti")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillsift.operators.staging import stage, stage_counted
+from skillsift.operators.staging import as_lookup, stage, stage_counted
 
 Order = Sequence[Column | str]
 
@@ -69,3 +69,11 @@ def rank_all(rows: DataFrame, order: Order, single_sort_rows: int = SINGLE_SORT_
     ranges = stage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     ranked = running_totals(ranges, [], F.col("_range"), order, rank_no=F.lit(1))
     return ranked.select("rank_no", *rows.columns)
+
+
+def rank_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Every row with its `rank_no` from 1 in its group, however large. Keys must not be null."""
+    ranked = stage(rank_all(rows, [*keys, *order]))
+    starts = ranked.groupBy(*keys).agg((F.min("rank_no") - 1).alias("_before"))
+    within = F.col("rank_no") - F.col("_before")
+    return ranked.join(as_lookup(starts), list(keys)).withColumn("rank_no", within).drop("_before")

@@ -1,9 +1,16 @@
-"""Jobs that come up with proposals: by rules, or by asking a language model."""
+"""Jobs that come up with proposals: by rules, or by asking a language model.
+
+With too few recent sessions, none of them proposes or asks anything.
+"""
 
 from __future__ import annotations
 
 import json
+import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +20,10 @@ from skillsift.analysis.overview import SUFFICIENT_SESSIONS
 from skillsift.functions.instants import instant
 from skillsift.functions.json_values import json_object, with_json_value
 from skillsift.library import instructions
-from skillsift.operators.ranking import rank_all
-from skillsift.proposals import drafting
+from skillsift.operators.staging import stage_counted, stage_measured
+from skillsift.plans.reporting import write_analysis
+from skillsift.proposals import requests
+from skillsift.proposals.drafting import draft_skills
 from skillsift.proposals.language_model import LanguageModel, ask
 from skillsift.proposals.replies import (
     PROPOSAL_KEYS,
@@ -22,9 +31,16 @@ from skillsift.proposals.replies import (
     read_proposals,
     valid_proposals,
 )
-from skillsift.proposals.rules import PROPOSAL_SCHEMA, derive_proposals
-from skillsift.sources.documents import list_items, write_document
-from skillsift.sources.tables import no_rows
+from skillsift.proposals.requests import REQUEST_KEY, REQUEST_SCHEMA
+from skillsift.proposals.rules import PROPOSAL_SCHEMA, derive_proposals, new_skills
+from skillsift.session import in_parallel, scratch_path, scratch_scope
+from skillsift.sources.filesystem import FileSystem
+from skillsift.sources.store import TableStore
+from skillsift.sources.tables import no_rows, table_path, write_table
+
+log = logging.getLogger(__name__)
+
+PROPOSALS_PER_DOCUMENT = 200
 
 
 @dataclass(frozen=True)
@@ -36,53 +52,86 @@ class Advisor:
     auto_mode: bool = False
 
 
-def propose_by_rules(activity: Activity, catalog: DataFrame, output_path: str) -> DataFrame:
-    """Create the reply document `{summary, proposals}` at `output_path`, and return its proposals.
+def propose_by_rules(
+    activity: Activity, catalog: DataFrame, output_folder: str, checkouts: DataFrame | None = None
+) -> DataFrame:
+    """Create a folder of replies `{summary, proposals}` with proposals of all five types.
 
-    With too few recent sessions the summary says so and nothing is proposed.
+    Returns the proposals. Without `checkouts`, every new skill is placed globally.
     """
     spark = catalog.sparkSession
-    sessions = activity.sessions.count()
-    basis = f"{sessions} sessions of {activity.period.label}"
-    if sessions >= SUFFICIENT_SESSIONS:
-        proposals = derive_proposals(activity, catalog)
-        summary = f"Derived from {basis}."
-    else:
-        proposals = no_rows(spark, PROPOSAL_SCHEMA)
-        summary = f"Too little data to propose anything: {basis}."
-    item = json_object(*(F.col(name).alias(key) for name, key in PROPOSAL_KEYS.items()))
-    ranked = rank_all(proposals.withColumn("item", item), ["proposal_type", "subject"])
+    if checkouts is None:
+        checkouts = no_rows(spark, "machine string, project string, namespaces array<string>")
+    is_enough, summary = _basis(activity)
+    proposals = no_rows(spark, PROPOSAL_SCHEMA)
+    if is_enough:
+        proposals = derive_proposals(activity, catalog, checkouts)
+    return _write_replies(proposals, summary, output_folder)
 
-    reread = read_proposals(with_json_value(ranked.select("item"), "item", "proposal"))
-    invalid = reread.where(F.col("problem").isNotNull()).take(1)
-    if invalid:
-        raise ValueError(f"The filing job would reject this proposal: {invalid[0]}")
-    opening = f'{{"summary": {json.dumps(summary)}, "proposals": ['
-    write_document(spark, output_path, [opening, list_items(ranked, F.col("item")), "]}"])
-    return ranked.drop("rank_no", "item")
 
+def propose_new_skills(
+    activity: Activity, catalog: DataFrame, checkouts: DataFrame, output_folder: str
+) -> DataFrame:
+    """Create the folder `proposals` of replies with skill drafts, and return the drafts.
 
-def consult(advisor: Advisor, activity: Activity, catalog: DataFrame) -> DataFrame:
-    """Ask about uncovered work and long-running skills; returns rows like `model_replies`."""
-    briefs = drafting.topic_briefs(activity, catalog)
-    skills = instructions.skills_to_examine(activity, catalog)
-    questions = drafting.drafting_questions(briefs).union(
-        instructions.examining_questions(skills, activity)
-    )
-    return _replies(advisor, questions, activity).drop("subject")
+    The groups that are left out as stock replies go to the table `stock_replies`.
+    """
+    is_enough, summary = _basis(activity)
+    is_stock = F.col("is_stock_reply")
+    groups = draft_skills(activity, catalog, checkouts).where(F.lit(is_enough))
+    groups, counted = stage_measured(groups, stock=F.count_if(is_stock))
+    stock = groups.where(is_stock).select("group_id", "group_sessions", "typical_request")
+    write_table(stock, table_path(output_folder, "stock_replies"))
+    log.info("Left out %d groups of stock replies", counted["stock"])
+    _write_replies(new_skills(groups.where(~is_stock)), summary, f"{output_folder}/proposals")
+    return groups.where(~is_stock)
+
+
+def write_requests(activity: Activity, catalog: DataFrame, output_root: str) -> DataFrame:
+    """Store the `model_requests` of a period, unless they are stored already, and return them."""
+    schemas = {"requests": f"as_of timestamp, days int, {REQUEST_SCHEMA}"}
+    store = TableStore(catalog.sparkSession, output_root, schemas)
+    period = {"as_of": instant(activity.period.as_of), "days": F.lit(activity.period.days)}
+    is_own = (F.col("as_of") == period["as_of"]) & (F.col("days") == period["days"])
+    change = store.begin()
+    if change.read("requests").where(is_own).isEmpty():
+        with scratch_scope(store.spark):
+            written = change.append(
+                "requests", model_requests(activity, catalog).withColumns(period)
+            )
+        if written.row_count:
+            change.commit(job="requests", requests=written.row_count)
+    return store.read("requests").where(is_own).drop(*period)
+
+
+def model_requests(
+    activity: Activity, catalog: DataFrame, report_path: str | None = None
+) -> DataFrame:
+    """The overview and all parts. The analysis document is made unless `report_path` has it."""
+    spark = catalog.sparkSession
+    if not _basis(activity)[0]:
+        return no_rows(spark, REQUEST_SCHEMA)
 
+    def overview() -> DataFrame:
+        path = report_path or scratch_path(spark, "analysis")
+        if report_path is None:
+            write_analysis(activity, catalog, path)
+        return requests.overview_request(spark.read.text(path, wholetext=True))
 
-def draft_new_skills(
-    activity: Activity, catalog: DataFrame, model: LanguageModel | None = None
+    kinds: dict[str, Callable[[], DataFrame]] = {
+        "overview": overview,
+        "project": partial(requests.project_requests, activity),
+        "skill": partial(requests.skill_requests, activity, catalog),
+    }
+    return reduce(DataFrame.union, in_parallel(spark, kinds).values())
+
+
+def consult(
+    advisor: Advisor, activity: Activity, catalog: DataFrame, report_path: str | None = None
 ) -> DataFrame:
-    """Proposals with skill drafts for uncovered work; `written_by` says who worded them."""
-    briefs = drafting.topic_briefs(activity, catalog)
-    if model is None:
-        proposals = drafting.template_drafts(briefs)
-    else:
-        proposals = _answers(model, drafting.drafting_questions(briefs), activity)
-    writer = "template" if model is None else "language_model"
-    return proposals.select("subject", *PROPOSAL_KEYS, F.lit(writer).alias("written_by"))
+    """Put all `model_requests` to the advisor's model; returns rows like `model_replies`."""
+    questions = model_requests(activity, catalog, report_path)
+    return _replies(advisor, questions, activity).drop(*REQUEST_KEY)
 
 
 def examine_instructions(
@@ -95,30 +144,56 @@ def examine_instructions(
     )
     if model is None:
         return findings
-    answers = _answers(model, instructions.examining_questions(skills, activity), activity)
-    advice = skills.join(answers, F.col("skill_name") == F.col("subject"))
-    return findings.union(
-        instructions.finding(
-            advice, "model_advice", F.concat_ws(": ", "title", "description"), F.col("evidence")
+    is_about = F.col("skill_name") == F.col("subject")
+    questions = requests.skill_requests(activity, catalog).join(skills, is_about, "left_semi")
+    replies = _replies(Advisor(model), questions, activity)
+    answers = valid_proposals(parse_replies(replies))
+    advice = answers.join(replies.select("reply_id", "subject"), "reply_id").join(skills, is_about)
+    text = F.concat_ws(": ", "title", "description")
+    return findings.union(instructions.finding(advice, "model_advice", text, F.col("evidence")))
+
+
+def _basis(activity: Activity) -> tuple[bool, str]:
+    """Whether there are enough recent sessions, and a summary that says so."""
+    sessions = activity.sessions.count()
+    basis = f"{sessions} sessions of {activity.period.label}"
+    if sessions >= SUFFICIENT_SESSIONS:
+        return True, f"Derived from {basis}."
+    log.warning("Too little data to propose anything: %s.", basis)
+    return False, f"Too little data to propose anything: {basis}."
+
+
+def _write_replies(proposals: DataFrame, summary: str, folder: str) -> DataFrame:
+    """Have the executors write documents of about `PROPOSALS_PER_DOCUMENT`, one to a file."""
+    item = json_object(*(F.col(name).alias(key) for name, key in PROPOSAL_KEYS.items()))
+    proposals, count = stage_counted(proposals.withColumn("item", item))
+    reread = read_proposals(with_json_value(proposals.select("item"), "item", "proposal"))
+    if invalid := reread.where(F.col("problem").isNotNull()).take(1):
+        raise ValueError(f"The filing job would reject this proposal: {invalid[0]}")
+
+    opening = f'{{"summary": {json.dumps(summary)}, "proposals": ['
+    if count:
+        shard = F.pmod(F.xxhash64("item"), F.lit(math.ceil(count / PROPOSALS_PER_DOCUMENT)))
+        items = F.array_join(F.sort_array(F.collect_list("item")), ",")
+        document = F.concat(F.lit(opening), items, F.lit("]}")).alias("document")
+        documents = proposals.groupBy(shard).agg(document).select("document")
+        documents.write.option("maxRecordsPerFile", 1).text(folder)
+    else:
+        FileSystem(proposals.sparkSession, folder).create_text(
+            f"{folder}/empty.json", opening + "]}"
         )
-    )
+    return proposals.drop("item")
 
 
 def _replies(advisor: Advisor, questions: DataFrame, activity: Activity) -> DataFrame:
-    """A reply's id follows from period and subject, so a repeated run files nothing twice."""
+    """A reply's id follows from period and request, so a repeated run files nothing twice."""
     as_of = instant(activity.period.as_of)
-    return ask(questions, advisor.model).withColumns(
+    prompt = F.concat_ws("\n\n", "instructions", "input").alias("prompt")
+    return ask(questions.select(*REQUEST_KEY, prompt), advisor.model).withColumns(
         {
-            "reply_id": F.xxhash64(as_of, "subject"),
+            "reply_id": F.xxhash64(as_of, *REQUEST_KEY),
             "repo_url": F.lit(advisor.repo_url),
             "auto_mode": F.lit(advisor.auto_mode).cast("string"),
             "replied_at": as_of,
         }
     )
-
-
-def _answers(model: LanguageModel, questions: DataFrame, activity: Activity) -> DataFrame:
-    replies = _replies(Advisor(model), questions, activity)
-    return valid_proposals(parse_replies(replies)).join(
-        replies.select("reply_id", "subject"), "reply_id"
-    )

@@ -22,7 +22,6 @@ from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle
 from skillsift.session import scratch_scope
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.schemas import INPUT_SCHEMAS
-from skillsift.sources.session_store import open_session_tables
 from skillsift.sources.tables import no_rows, read_table, table_path
 from skillsift.sources.trees import open_skill_files
 
@@ -75,11 +74,12 @@ def run_nightly(
     folders: NightlyFolders,
     style: IssueStyle = DEFAULT_STYLE,
     advisor: Advisor | None = None,
+    make_up_for_failure: bool = False,
 ) -> RunOutcome:
     """One run over what arrived before `as_of`. It is logged even if a stage raises.
 
     The replies waiting in the inbox are filed and, given an `advisor`, its fresh ones too. Without
-    new sessions both steps are skipped, unless the last run failed and so still owes them.
+    new sessions both steps are skipped; with `make_up_for_failure`, not if the last run failed.
     """
     files = FileSystem(spark, folders.output)
     runs = f"{folders.output}/runs"
@@ -88,9 +88,9 @@ def run_nightly(
     outcome = RunOutcome(run_no=last_run.get("run_no", 0) + 1, as_of=as_utc(as_of))
     try:
         outcome.new_sessions = import_logs(spark, folders.logs, folders.store, as_of=as_of)
-        if outcome.new_sessions or last_run.get("status") == "failed":
+        if outcome.new_sessions or (make_up_for_failure and last_run.get("status") == "failed"):
             _analyse(spark, folders, outcome)
-            outcome.issues_created = _file(spark, as_of, folders, style, advisor)
+            outcome.issues_created = _file(spark, outcome, folders, style, advisor)
             outcome.status = "analysed"
         else:
             outcome.status = "skipped"
@@ -122,7 +122,7 @@ def _analyse(spark: SparkSession, folders: NightlyFolders, outcome: RunOutcome)
 
 def _file(
     spark: SparkSession,
-    as_of: datetime,
+    run: RunOutcome,
     folders: NightlyFolders,
     style: IssueStyle,
     advisor: Advisor | None,
@@ -130,11 +130,11 @@ def _file(
     waiting = no_rows(spark, INPUT_SCHEMAS["model_replies"])
     if FileSystem(spark, folders.inbox).exists(table_path(folders.inbox, "model_replies")):
         waiting = read_table(spark, folders.inbox, "model_replies")
-    replies = waiting.where(F.col("replied_at") < instant(as_of))
+    replies = waiting.where(F.col("replied_at") < instant(run.as_of))
     tracker_items = read_table(spark, folders.inbox, "tracker_items")
     with scratch_scope(spark):
         if advisor is not None:
-            activity = Activity(open_session_tables(spark, folders.store), Period(as_of))
+            activity = Activity.open(spark, folders.store, Period(run.as_of))
             catalog = skill_catalog(open_skill_files(spark, folders.skill_library))
-            replies = replies.unionByName(consult(advisor, activity, catalog))
+            replies = replies.unionByName(consult(advisor, activity, catalog, run.report_path))
         return file_proposals(replies, tracker_items, f"{folders.output}/filing", style).created

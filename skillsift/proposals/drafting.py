@@ -1,107 +1,146 @@
-"""Draft new skills for kinds of work that are alike in meaning and that no skill covers."""
+"""Draft a skill for each kind of recurring work that no skill covers, from that work itself."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.analysis import intents
 from skillsift.analysis.activity import Activity
 from skillsift.analysis.coverage import uncovered
-from skillsift.analysis.intents import MIN_PATTERN_SESSIONS, linked_intents
-from skillsift.functions.json_values import json_object
-from skillsift.functions.text import one_line
-from skillsift.learning.topics import assign_topics
+from skillsift.functions.text import content_words, one_line
+from skillsift.library.catalog import call_names
 from skillsift.library.front_matter import skill_text
 from skillsift.operators.collecting import list_by_rank, or_empty
-from skillsift.operators.ranking import top_per_group
-from skillsift.operators.staging import stage
-from skillsift.proposals.language_model import prompt
-from skillsift.proposals.rules import propose
-
-MIN_UNCOVERED_SHARE = 0.25
-REQUESTS_PER_BRIEF = 30
-TOOLS_PER_BRIEF = 5
-_REQUESTS_PER_DRAFT = 5
-
-_TASK = (
-    "A skill is a reusable instruction file for a coding agent. These requests were made without "
-    "one, and no existing skill covers them. Find the work that is alike in meaning and could "
-    "follow a fixed procedure, and propose a new skill with concrete steps for each kind of it."
-)
-
-
-def topic_briefs(activity: Activity, catalog: DataFrame) -> DataFrame:
-    """Per topic that is largely uncovered: the reach, commonest wordings and tools of that part."""
-    work = stage(uncovered(assign_topics(linked_intents(activity)), catalog))
-    open_topics = (
-        work.groupBy("topic_id", "topic_size")
-        .count()
-        .where(F.col("count") >= MIN_UNCOVERED_SHARE * F.col("topic_size"))
-    )
-    sessions = work.select("topic_id", "topic_words", "session_id", "project_name").distinct()
-    reach = sessions.groupBy("topic_id", "topic_words").agg(
-        F.count("*").alias("session_count"), F.count_distinct("project_name").alias("project_count")
-    )
-    requests = work.groupBy("topic_id", "component").agg(
-        F.count("*").alias("uses"), one_line(F.min("intent_text")).alias("item")
+from skillsift.operators.ranking import first_per_group, rank_all, top_per_group
+from skillsift.operators.staging import as_lookup, stage
+
+TOOLS_PER_DRAFT = 10
+
+_WORDS_IN_NAME = 4
+
+# What the agent's common tools are for, in the order in which a piece of work needs them.
+_TOOL_STEPS = {
+    "TodoWrite": "List the parts of the task with TodoWrite",
+    "Glob": "Find the files concerned with Glob",
+    "Grep": "Search for every place concerned with Grep",
+    "Read": "Study the present state with Read",
+    "WebSearch": "Look up what is unknown with WebSearch",
+    "WebFetch": "Fetch the pages you rely on with WebFetch",
+    "Task": "Hand independent parts to Task",
+    "Write": "Create what is missing with Write",
+    "Edit": "Make the change with Edit",
+    "Bash": "Run the commands and their checks with Bash",
+}
+_OTHER_TOOLS_AFTER = "Task"
+
+
+def draft_skills(activity: Activity, catalog: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """One row for each group of alike requests of which most are covered by no skill.
+
+    It has the group's reach, `namespace`, `typical_request` and `top_tools`, an unused `skill_name`
+    and the draft's `content`. `is_stock_reply` marks a group that mostly doesn't open a session,
+    such as "try that again".
+    """
+    members = stage(_uncovered_work(activity, catalog))
+    first_turns = activity.typed.groupBy("session_id").agg(F.min("turn_index").alias("first_turn"))
+    openings = F.count_if(F.col("turn_index") == F.col("first_turn"))
+    groups = (
+        members.join(first_turns, "session_id")
+        .groupBy("group_id", "priority")
+        .agg((2 * openings < F.count("*")).alias("is_stock_reply"))
+        .join(intents.placement(members, checkouts), "group_id")
+        .join(_typical_requests(members), "group_id")
+        .join(_top_tools(members, activity), "group_id", "left")
+        .withColumns({"top_tools": or_empty("top_tools"), "key_words": _key_words()})
     )
-    tools = (
-        activity.tool_uses(sessions)
-        .groupBy("topic_id", F.col("tool_name").alias("item"))
-        .agg(F.sum("use_count").alias("uses"))
+    is_local = F.col("placement") == "namespace"
+    return _with_unused_name(stage(groups), catalog).select(
+        "group_id",
+        "group_sessions",
+        "project_count",
+        "priority",
+        F.when(is_local, F.col("best_namespace")).otherwise("global").alias("namespace"),
+        "typical_request",
+        "top_tools",
+        "skill_name",
+        _content().alias("content"),
+        "is_stock_reply",
     )
 
-    def commonest(items: DataFrame, limit: int, name: str) -> DataFrame:
-        best = top_per_group(items, ["topic_id"], [F.desc("uses"), "item"], limit)
-        return best.groupBy("topic_id").agg(list_by_rank("item").alias(name))
 
-    return (
-        reach.where(F.col("session_count") >= MIN_PATTERN_SESSIONS)
-        .join(open_topics, "topic_id", "left_semi")
-        .join(commonest(requests, REQUESTS_PER_BRIEF, "requests"), "topic_id")
-        .join(commonest(tools, TOOLS_PER_BRIEF, "tools"), "topic_id", "left")
-        .select(*reach.columns, "requests", or_empty("tools"))
+def _uncovered_work(activity: Activity, catalog: DataFrame) -> DataFrame:
+    members = intents.work_patterns(intents.linked_intents(activity))
+    requests = members.select("group_id", "session_id", "turn_index", "intent_text")
+    open_groups = (
+        uncovered(requests, catalog)
+        .groupBy("group_id")
+        .agg(F.count("*").alias("uncovered"))
+        .join(requests.groupBy("group_id").count(), "group_id")
+        .where(2 * F.col("uncovered") > F.col("count"))
     )
+    return members.join(as_lookup(open_groups), "group_id", "left_semi")
 
 
-def drafting_questions(briefs: DataFrame) -> DataFrame:
-    """(subject, prompt): one question per topic for a language model."""
-    data = json_object("session_count", "project_count", "requests", "tools")
-    return briefs.select(_subject().alias("subject"), prompt(_TASK, data))
+def _typical_requests(members: DataFrame) -> DataFrame:
+    wordings = members.groupBy("group_id", F.col("intent_text").alias("typical_request")).count()
+    commonest = first_per_group(wordings, ["group_id"], [F.desc("count"), "typical_request"])
+    return commonest.drop("count")
 
 
-def template_drafts(briefs: DataFrame) -> DataFrame:
-    """One proposal per topic, worded by a template, for installations without a language model."""
-    name = F.array_join(F.slice(F.split("topic_words", " "), 1, 2), "-")
-    about = F.replace("topic_words", F.lit(" "), F.lit(", "))
-    examples = F.array_join(F.slice("requests", 1, _REQUESTS_PER_DRAFT), "\n- ")
-    tools = F.when(F.array_size("tools") > 0, F.array_join("tools", ", ")).otherwise("no tools")
-    instructions = F.format_string(
-        "## Typical requests\n\n- %s\n\n## Steps\n\n"
-        "1. Name the files and the result that the request is about; ask if either is unclear.\n"
-        "2. Do the work. Earlier sessions mostly needed %s.\n"
-        "3. Check the result against the request, and report what changed.",
-        examples,
-        tools,
+def _top_tools(members: DataFrame, activity: Activity) -> DataFrame:
+    uses = activity.tool_uses(members.select("group_id", "session_id").distinct())
+    totals = uses.groupBy("group_id", "tool_name").agg(F.sum("use_count").alias("uses"))
+    best = top_per_group(totals, ["group_id"], [F.desc("uses"), "tool_name"], TOOLS_PER_DRAFT)
+    return best.groupBy("group_id").agg(list_by_rank("tool_name").alias("top_tools"))
+
+
+def _key_words() -> Column:
+    """The telling words of the group's id, as its typical request orders them, or else all."""
+    own = F.split("group_id", " ")
+    telling = F.array_intersect(content_words("typical_request"), own)
+    return F.when(F.array_size(telling) > 0, telling).otherwise(own)
+
+
+def _with_unused_name(groups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add `skill_name`. A name that is shared or taken gets a number that closes no other name."""
+    name = F.col("skill_name")
+    named = groups.withColumn(
+        "skill_name", F.array_join(F.slice("key_words", 1, _WORDS_IN_NAME), "-")
     )
-    return propose(
-        briefs,
-        "new_skill",
-        _subject(),
-        F.col("session_count"),
-        title=F.format_string("Add a skill for work on %s", about),
-        description=F.lit("These requests belong to one kind of work, and no skill covers them."),
-        evidence=F.format_string(
-            "%d sessions in %d projects, for example:\n- %s",
-            "session_count",
-            "project_count",
-            examples,
-        ),
-        suggested_content=skill_text(
-            name, F.format_string("Use this for requests about %s.", about), instructions
-        ),
+    taken = call_names(catalog).select(name)
+    claims = named.select(name).union(taken).groupBy(name).agg(F.count("*").alias("claims"))
+    named = named.join(as_lookup(claims), "skill_name")
+    needs_number = (F.col("claims") > 1) | name.rlike(r"-\d+\z")
+    closing_number = F.regexp_extract(name, r"-(\d{1,18})\z", 1).try_cast("bigint")
+    number = F.col("rank_no") + taken.agg(F.zeroifnull(F.max(closing_number))).scalar()
+    numbered = rank_all(named.where(needs_number), ["group_id"]).withColumn(
+        "skill_name", F.concat_ws("-", name, number)
     )
+    return named.where(~needs_number).unionByName(numbered.drop("rank_no"))
+
 
+def _content() -> Column:
+    known = F.lit(list(_TOOL_STEPS))
 
-def _subject() -> Column:
-    return F.format_string("topic %d: %s", "topic_id", "topic_words")
+    def tool_step(tool: Column) -> Column:
+        at = F.array_position(known, tool).cast("int")
+        turn = F.when(at > 0, at).otherwise(list(_TOOL_STEPS).index(_OTHER_TOOLS_AFTER) + 1.5)
+        usual = F.get(F.lit(list(_TOOL_STEPS.values())), at - 1)
+        other = F.format_string("Call %s, as earlier sessions did for this", tool)
+        return F.struct(turn, F.coalesce(usual, other).alias("text"))
+
+    request, subject = one_line("typical_request"), F.array_join("key_words", ", ")
+    steps = F.concat(
+        F.array(F.format_string('Settle what "%s" refers to this time', request)),
+        F.sort_array(F.transform("top_tools", tool_step))["text"],
+        F.array(F.format_string("Report the result for each point of the request: %s", subject)),
+    )
+    numbered = F.transform(steps, lambda step, at: F.format_string("%d. %s.", at + 1, step))
+    instructions = F.format_string(
+        "## Typical request\n\n%s\n\n## Steps\n\n%s",
+        "typical_request",
+        F.array_join(numbered, "\n"),
+    )
+    description = F.format_string("Use this for requests like: %s", request)
+    return skill_text(F.col("skill_name"), description, instructions)

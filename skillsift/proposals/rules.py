@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from skillsift.analysis import co_use, intents, skill_use
 from skillsift.analysis.activity import Activity, priority
-from skillsift.analysis.coverage import uncovered
-from skillsift.functions.text import one_line, words
-from skillsift.library.front_matter import skill_text
+from skillsift.functions.text import one_line
+from skillsift.proposals.drafting import draft_skills
 from skillsift.proposals.replies import PROPOSAL_KEYS
 from skillsift.session import in_parallel
 
@@ -19,13 +18,11 @@ PROPOSAL_SCHEMA = ", ".join(
     ["subject string", "evidence_count bigint", *(f"{name} string" for name in PROPOSAL_KEYS)]
 )
 
-_WORDS_IN_NAME = 4
 
-
-def derive_proposals(activity: Activity, catalog: DataFrame) -> DataFrame:
+def derive_proposals(activity: Activity, catalog: DataFrame, checkouts: DataFrame) -> DataFrame:
     """One row per proposal: its fields, its `subject` and the `evidence_count` behind it."""
     rules = {
-        "new_skill": partial(_new_skills, activity, catalog),
+        "new_skill": lambda: new_skills(draft_skills(activity, catalog, checkouts)),
         "improvement": partial(_improvements, activity, catalog),
         "split": partial(_splits, activity),
         "merge": partial(_merges, activity),
@@ -46,37 +43,24 @@ def propose(
     )
 
 
-def _new_skills(activity: Activity, catalog: DataFrame) -> DataFrame:
-    """Recurring work of which most requests are covered by no skill."""
-    group = ["group_id", "group_sessions"]
-    members = intents.work_patterns(intents.linked_intents(activity)).select(
-        *group, "session_id", "turn_index", "intent_text"
-    )
-    open_work = (
-        uncovered(members, catalog)
-        .groupBy(*group)
-        .agg(F.count("*").alias("uncovered"), one_line(F.min("intent_text")).alias("example"))
-        .join(members.groupBy(*group).count(), group)
-        .where(2 * F.col("uncovered") > F.col("count"))
-    )
-    name = F.array_join(F.slice(words("example"), 1, _WORDS_IN_NAME), "-")
-    instructions = F.format_string(
-        "1. Confirm the goal. A typical request is: %s\n"
-        "2. Do the work, and check the result.\n"
-        "3. Report what changed.",
-        "example",
-    )
+def new_skills(drafts: DataFrame) -> DataFrame:
+    """The rows of `draft_skills` as proposals."""
+    request = one_line("typical_request")
     return propose(
-        open_work,
+        drafts,
         "new_skill",
         F.col("group_id"),
         F.col("group_sessions"),
-        title=F.format_string("Add a skill for: %s", "example"),
+        title=F.format_string("Add a skill for: %s", request),
         description=F.lit("This request recurs, and no skill of the library covers it."),
-        evidence=F.format_string("Asked in %d sessions that used no skill.", "group_sessions"),
-        suggested_content=skill_text(
-            name, F.format_string("Use this for requests like: %s", "example"), instructions
+        namespace=F.col("namespace"),
+        evidence=F.format_string(
+            "Asked in %d sessions of %d projects that used no skill, most often as: %s",
+            "group_sessions",
+            "project_count",
+            request,
         ),
+        suggested_content=F.col("content"),
     )
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillsift.plans import advising
+from skillsift.operators.staging import stage
+from skillsift.plans import advising, merging
 from skillsift.plans.filing import file_proposals, filing_store
-from skillsift.proposals import issues, replies, vetting
+from skillsift.proposals import issues, replies, requests, vetting
 from skillsift.proposals.language_model import LanguageModel
 from skillsift.proposals.replies import PROPOSAL_KEY
 from skillsift.queries import inputs
@@ -18,7 +20,9 @@ from skillsift.sources.tables import read_table, table_path, write_table
 
 def parse_model_replies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each reply's repository, form, summary and size. Unreadable ones are quarantined."""
-    parsed = inputs.parsed_replies(spark, data_dir)
+    evidence = F.when(F.col("reply_form") == "error", F.col("reply_text"))
+    parsed = inputs.parsed_replies(spark, data_dir).drop("proposals")
+    parsed = stage(parsed.withColumn("reply_text", evidence))
     quarantine = table_path(inputs.output_folder(spark, output), "unreadable_replies")
     write_table(replies.unreadable_replies(parsed), quarantine)
     return parsed.select("reply_id", "repo", "reply_form", "summary", "proposal_count")
@@ -26,12 +30,13 @@ def parse_model_replies(spark: SparkSession, data_dir: str, output: str | None =
 
 def validate_proposals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every single proposal and what is wrong with it. Rejected ones go to a side table."""
+    fields = [*PROPOSAL_KEY, "proposal_type", "priority", "title", "target_skill", "namespace"]
+    evidence = F.when(F.col("problem").isNotNull(), F.col("proposal_json")).alias("proposal_json")
     proposals = replies.split_proposals(inputs.parsed_replies(spark, data_dir))
+    proposals = stage(proposals.select(*fields, "problem", evidence))
     side_table = table_path(inputs.output_folder(spark, output), "rejected_proposals")
     write_table(replies.rejected_proposals(proposals), side_table)
-    return proposals.select(
-        *PROPOSAL_KEY, "proposal_type", "priority", "title", "target_skill", "namespace", "problem"
-    )
+    return proposals.drop("proposal_json")
 
 
 def existing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def apply_proposals(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def proposal_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reply, how many proposals are created, skipped as duplicates or rejected."""
-    parsed = inputs.parsed_replies(spark, data_dir)
+    parsed = stage(inputs.parsed_replies(spark, data_dir).drop("reply_text"))
     tracker_items = read_table(spark, data_dir, "tracker_items")
     return issues.run_counts(parsed, issues.decide(replies.valid_proposals(parsed), tracker_items))
 
@@ -93,27 +98,48 @@ def proposal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_based_proposals(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Proposals of all five types from measured signals, written as a reply that can be filed."""
+    """Proposals of all five types from measured signals, written as replies that can be filed."""
     proposals = advising.propose_by_rules(
         inputs.activity(spark, data_dir, as_of),
         inputs.catalog(spark, data_dir),
-        f"{inputs.output_folder(spark, output)}/proposals.json",
+        f"{inputs.output_folder(spark, output)}/proposals",
     )
     return proposals.select("proposal_type", "subject", "evidence_count", "priority")
 
 
-def model_written_proposals(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    model: LanguageModel | None = None,
+def draft_new_skills(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """New skills, with drafts, for uncovered work that a topic model finds alike in meaning.
+    """A named, placed draft for each kind of recurring work that no skill covers."""
+    drafts = advising.propose_new_skills(
+        inputs.activity(spark, data_dir, as_of),
+        inputs.catalog(spark, data_dir),
+        read_table(spark, data_dir, "project_checkouts"),
+        inputs.output_folder(spark, output),
+    )
+    return drafts.drop("project_count", "is_stock_reply")
 
-    The language model `model` words them. Without one a template does, as `written_by` shows.
-    """
-    activity = inputs.activity(spark, data_dir, as_of)
-    return advising.draft_new_skills(activity, inputs.catalog(spark, data_dir), model)
+
+def build_model_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write all that a language model must read; returns an outline of each stored request."""
+    written = advising.write_requests(
+        inputs.activity(spark, data_dir, as_of),
+        inputs.catalog(spark, data_dir),
+        f"{inputs.output_folder(spark, output)}/requests",
+    )
+    return requests.outline(written)
+
+
+def merge_auto_proposals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the drafts that ask for it into each repository's library; returns their outcomes."""
+    tables = ("model_replies", "tracker_items", "skill_files")
+    root = f"{inputs.output_folder(spark, output)}/merges"
+    merging.merge_proposals(*(read_table(spark, data_dir, table) for table in tables), root)
+    return merging.outcomes(merging.merge_store(spark, root).snapshot())
 
 
 def review_skill_instructions(
@@ -124,7 +150,7 @@ def review_skill_instructions(
 ) -> DataFrame:
     """Vague, repeated and missing steps in the skills with the longest sessions.
 
-    The findings come from wording and word statistics; a language model `model` adds its own.
+    The findings come from wording and recurring requests; a language model `model` adds its own.
     """
     activity = inputs.activity(spark, data_dir, as_of)
     return advising.examine_instructions(activity, inputs.catalog(spark, data_dir), model)

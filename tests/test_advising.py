@@ -4,25 +4,26 @@ import json
 import sys
 
 import pytest
-from pyspark.sql import functions as F
 
 from skillsift.library.front_matter import check_front_matter
-from skillsift.plans import nightly
+from skillsift.plans import advising, nightly
 from skillsift.plans.advising import Advisor
 from skillsift.plans.filing import file_proposals, filing_store
 from skillsift.proposals.language_model import command_model
 from skillsift.proposals.replies import PROPOSAL_TYPES
-from skillsift.queries import proposals
+from skillsift.queries import inputs, proposals
 from skillsift.sources.session_store import clone_session_tables
 from skillsift.sources.tables import read_table
 from skillsift.sources.trees import read_reply_files
-from tests.support import AS_OF, CUTOFF, log_tables, session, tuples, user, write_tables
+from tests.support import AS_OF, CUTOFF, log_tables, records, session, tuples, user, write_tables
 
 ECHOING_MODEL = """
 import json, sys
-data = json.loads(sys.stdin.read().splitlines()[-1])
-kind = "improvement" if "content" in data else "new_skill"
-proposal = {"type": kind, "priority": "low", "title": kind, "evidence": data["requests"][0]}
+data = json.loads(sys.stdin.read().partition("\\n\\n")[2])
+kind = "deprecate" if "patterns" in data else "improvement" if "definition" in data else "new_skill"
+evidence = data["analysis_period"] if "patterns" in data else data["intents"][0]
+title = f"{kind} {data.get('subject', 'overview')}"
+proposal = {"type": kind, "priority": "low", "title": title, "evidence": evidence}
 print("```json", json.dumps({"proposals": [proposal, "junk"]}), "```", sep="\\n")
 """
 
@@ -65,12 +66,16 @@ def model():
     return command_model([sys.executable, "-c", ECHOING_MODEL])
 
 
-def test_the_filing_job_takes_every_rule_based_proposal(spark, larger_data, empty_data, tmp_path):
+def test_the_filing_job_takes_every_rule_based_proposal(
+    spark, larger_data, empty_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(advising, "PROPOSALS_PER_DOCUMENT", 20)
     written = tuples(
         proposals.rule_based_proposals(spark, larger_data, str(tmp_path)), "proposal_type"
     )
     assert {kind for (kind,) in written} == set(PROPOSAL_TYPES)
-    reply = read_reply_files(spark, str(tmp_path / "proposals.json"), "host:o/r")
+    reply = read_reply_files(spark, str(tmp_path / "proposals"), "host:o/r")
+    assert reply.count() == -(-len(written) // 20)
     counts = file_proposals(
         reply, read_table(spark, empty_data, "tracker_items"), str(tmp_path / "filed")
     )
@@ -84,23 +89,82 @@ def test_too_little_data_proposes_nothing(spark, tmp_path):
         skill_files=[("global/unused.md", "", AS_OF)],
     )
     assert proposals.rule_based_proposals(spark, data, str(tmp_path)).isEmpty()
-    document = json.loads((tmp_path / "proposals.json").read_text())
+    document = json.loads((tmp_path / "proposals/empty.json").read_text())
     assert document["proposals"] == [] and "Too little data" in document["summary"]
+    assert proposals.build_model_requests(spark, data).isEmpty()
 
 
-def test_template_drafts_are_well_formed_skills(spark, sample_data):
-    drafts = proposals.model_written_proposals(spark, sample_data)
-    checked = check_front_matter(
-        drafts.select("written_by", F.col("suggested_content").alias("content"))
+def test_each_kind_of_work_gets_its_own_named_and_placed_draft(spark, tmp_path):
+    requests = {
+        "a1": "Translate the handbook into Dutch",
+        "a2": "Translate the handbook into Dutch",
+        "a3": "translate the handbook into Dutch now",
+        "b1": "rotate the\nsigning keys",
+        "b2": "rotate the signing keys!",
+    }
+    data = write_tables(
+        tmp_path / "data",
+        agent_sessions=[session(id_, f"/work/{id_[0]}") for id_ in [*requests, *"vwxyz"]],
+        user_intents=[
+            (id_, turn, text, None)
+            for id_, request in requests.items()
+            for turn, text in ((2, request), (3, "go ahead with the second option"))
+        ],
+        tool_usages=[("a1", "Edit", 5), ("a2", "Read", 2), ("b1", "vault", 1), ("b2", "Bash", 1)],
+        project_checkouts=[("m1", "/work/a", ["docs"])],
+        skill_files=[(f"global/rotate-signing-keys{end}.md", "", AS_OF) for end in ("", "-1")],
     )
-    assert set(tuples(checked, "written_by", "status")) == {("template", "ok")}
-
-
-def test_a_model_words_the_drafts_when_given(spark, team, model):
-    drafts = proposals.model_written_proposals(spark, team, model=model)
-    assert tuples(drafts, "written_by", "evidence") == [
-        ("language_model", "translate the handbook")
+    drafts = proposals.draft_new_skills(spark, data, str(tmp_path))
+    assert tuples(drafts.drop("group_id", "content")) == [
+        (2, "medium", "global", requests["b1"], ["Bash", "vault"], "rotate-signing-keys-2"),
+        (3, "high", "docs", requests["a1"], ["Edit", "Read"], "translate-handbook-dutch"),
     ]
+    headers = tuples(check_front_matter(drafts), "status", "declared_name", "skill_name")
+    assert all(status == "ok" and declared == name for status, declared, name in headers)
+    steps = []
+    for request, tools, content in tuples(drafts, "typical_request", "top_tools", "content"):
+        steps.append({line[3:] for line in content.splitlines() if line[:1].isdigit()})
+        assert request in content
+        assert all(word in " ".join(steps[-1]) for word in [*tools, *request.split()])
+    assert not steps[0] & steps[1]
+
+    (document,) = (json.loads(path.read_text()) for path in (tmp_path / "proposals").glob("part-*"))
+    assert sorted(proposal["namespace"] for proposal in document["proposals"]) == ["docs", "global"]
+    stock = spark.read.parquet(str(tmp_path / "stock_replies.parquet"))
+    assert tuples(stock, "typical_request") == [("go ahead with the second option",)]
+
+
+def test_requests_ask_for_every_type_and_are_written_once(spark, team, tmp_path):
+    matter = inputs.activity(spark, team, AS_OF), inputs.catalog(spark, team)
+    first, again = (records(advising.write_requests(*matter, str(tmp_path))) for _ in range(2))
+    assert len(first) == len(again) == 4
+    (overview,) = (request for request in first if request["request_kind"] == "overview")
+    assert json.loads(overview["input"])["total_sessions"] == 17
+    assert all(f"{kind}, for" in overview["instructions"] for kind in PROPOSAL_TYPES)
+
+
+def test_every_missing_step_is_ranked_and_no_stock_reply_is_one(spark, tmp_path):
+    gaps = ["purge caches", "rotate secrets", "warm replicas", "notify support", "freeze merges"]
+    gaps += ["snapshot volumes", "drain connections"]
+    noise = [
+        "what does it do afterwards", "2198 8224 2198", "build the image", "try that once more"
+    ]
+    long, short = [f"long{n}" for n in range(3)], [f"short{n}" for n in range(9)]
+    typed = [
+        (id_, turn, text, None) for id_ in long[:2] for turn, text in enumerate(gaps + noise, 1)
+    ]
+    typed += [(long[2], 1, "please warm replicas", None)]
+    typed += [(id_, 99, "show me the plan", None) for id_ in long + short]
+    data = write_tables(
+        tmp_path,
+        agent_sessions=[session(id_, turns=400 if id_ in long else 100) for id_ in long + short],
+        skill_usages=[(id_, "deploy" if id_ in long else "tidy", 1) for id_ in long + short],
+        user_intents=typed,
+        skill_files=[("global/deploy.md", DEPLOY, AS_OF)],
+    )
+    findings = proposals.review_skill_instructions(spark, data).where("finding = 'missing_step'")
+    expected = ["please warm replicas", *sorted(set(gaps) - {"warm replicas"})]
+    assert tuples(findings, "rank_no", "evidence") == list(enumerate(expected, 1))
 
 
 def test_vague_repeated_and_missing_steps_are_found(spark, team, model):
@@ -113,36 +177,39 @@ def test_vague_repeated_and_missing_steps_are_found(spark, team, model):
     ]
 
 
-@pytest.mark.parametrize(
-    "query", [proposals.model_written_proposals, proposals.review_skill_instructions]
-)
+@pytest.mark.parametrize("query", [proposals.draft_new_skills, proposals.review_skill_instructions])
 def test_nothing_is_advised_without_sessions(spark, empty_data, query):
     assert query(spark, empty_data).isEmpty()
 
 
-def test_a_failed_night_is_logged_and_made_up_for(spark, team, model, tmp_path, monkeypatch):
+def test_a_failed_night_is_made_up_for_on_request(spark, team, model, tmp_path, monkeypatch):
     store = clone_session_tables(spark, team, str(tmp_path / "store"))
     folders = nightly.NightlyFolders(team, team, team, store.root, str(tmp_path))
 
-    def broken_report(*arguments):
+    def broken_step(*arguments, **options):
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(nightly, "write_report", broken_report)
+        patch.setattr(nightly, "write_report", broken_step)
+        nightly.run_nightly(spark, AS_OF, folders)
+    advisor = Advisor(model, "host:o/r", auto_mode=True)
+    nightly.run_nightly(spark, AS_OF, folders, advisor=advisor, make_up_for_failure=True)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(nightly, "import_logs", broken_step)
         nightly.run_nightly(spark, AS_OF, folders)
-    for _ in range(2):
-        nightly.run_nightly(
-            spark, AS_OF, folders, advisor=Advisor(model, "host:o/r", auto_mode=True)
-        )
+    nightly.run_nightly(spark, AS_OF, folders, advisor=advisor)
 
     runs = nightly.read_run_log(spark, folders.output)
     assert tuples(runs, "run_no", "new_sessions", "status", "error") == [
         (1, 1, "failed", "OSError: disk full"),
         (2, 0, "analysed", None),
-        (3, 0, "skipped", None),
+        (3, None, "failed", "OSError: disk full"),
+        (4, 0, "skipped", None),
     ]
     issues = filing_store(spark, f"{tmp_path}/filing").read("issues")
     assert tuples(issues, "repo", "issue_title", "route") == [
-        ("o/r", "[Advisor] improvement", "pr"),
-        ("o/r", "[Advisor] new_skill", "pr"),
+        ("o/r", "[Advisor] deprecate overview", "issue"),
+        ("o/r", "[Advisor] improvement deploy", "pr"),
+        ("o/r", "[Advisor] improvement tidy", "pr"),
+        ("o/r", "[Advisor] new_skill app", "pr"),
     ]

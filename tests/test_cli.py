@@ -37,10 +37,10 @@ def test_import_report_propose_and_file(run, empty_data, tmp_path):
     report = json.loads((tmp_path / "report.json").read_text())
     assert [item["project"] for item in report["patterns"]["new_skill_candidates"]] == ["docs"]
 
-    assert run("propose", **inputs, output=tmp_path / "reply.json") == "2"
+    assert run("propose", **inputs, output=tmp_path / "replies") == "2"
     filed = run(
         "file",
-        replies=tmp_path / "reply.json",
+        replies=tmp_path / "replies",
         repo="o/r",
         tables=empty_data,
         output=tmp_path / "filed",
