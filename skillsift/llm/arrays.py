@@ -216,8 +216,10 @@ def sliced_udf(
 ) -> Callable[..., Column]:
     """An Arrow UDF that works through its batches in slices, by the size of its first argument."""
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(c[rows] for c in columns)) for rows in slices(columns[0], limit))
-        return pa.concat_arrays(list(parts))
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(columns[0], limit):
+                yield function(*(column[rows] for column in columns))
 
     return F.arrow_udf(in_slices, returns)

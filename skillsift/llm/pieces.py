@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from skillsift.llm.arrays import Texts, code_points, lists_of, offsets_of, sliced_udf, struct_of
+from skillsift.llm.arrays import (
+    Texts,
+    code_points,
+    lists_of,
+    offsets_of,
+    sliced_udf,
+    slices,
+    struct_of,
+)
 from skillsift.llm.columns import or_empty, with_fields
 from skillsift.llm.piece_lattice import Lattice
 from skillsift.session import ship_package
@@ -27,7 +35,8 @@ MAX_MODEL_BYTES = 64 << 20
 # The character that stands for a space in pieces.
 _SPACE = "▁"
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_SLICE_IDS = 1 << 18
 
 
 def load_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
@@ -40,9 +49,11 @@ def load_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
     return spark.sparkContext.broadcast(content)
 
 
-def encode_pieces(docs: DataFrame, model: Broadcast[bytes]) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: Broadcast[bytes], verify: bool = False) -> DataFrame:
     """Add `piece_ids` and `n_pieces` for each whole text, without start or end marks.
 
+    With `verify` the ids are decoded again, and `round_trip` says whether that gave the very text.
+
     The ids are those that SentencePiece gives, for models without user-defined pieces. Characters
     outside the vocabulary become bytes if the model has them, and else one unknown id for each run.
     Of equally likely splits, the one with the longer last piece wins. Null and empty texts have no
@@ -50,11 +61,17 @@ def encode_pieces(docs: DataFrame, model: Broadcast[bytes]) -> DataFrame:
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        ids = _codec(model.value).encode(texts)
-        return struct_of(piece_ids=ids, n_pieces=ids.value_lengths().cast(pa.int64()))
+        codec = _codec(model.value)
+        ids = codec.encode(texts)
+        fields = {"piece_ids": ids, "n_pieces": ids.value_lengths().cast(pa.int64())}
+        if verify:
+            decoded = pa.concat_arrays([codec.decode(ids[rows]) for rows in slices(ids, _SLICE_IDS)])
+            fields["round_trip"] = pc.equal(decoded, texts)
+        return struct_of(**fields)
 
-    encoded = sliced_udf(encode, "piece_ids array<int>, n_pieces bigint", _SLICE_BYTES)
-    return with_fields(docs, encoded(F.make_valid_utf8("text").cast("binary")))
+    returns = "piece_ids array<int>, n_pieces bigint" + ", round_trip boolean" * verify
+    content = F.make_valid_utf8(or_empty("text")).cast("binary")
+    return with_fields(docs, sliced_udf(encode, returns, _SLICE_BYTES)(content))
 
 
 def decode_pieces(rows: DataFrame, model: Broadcast[bytes], output: str = "text") -> DataFrame:
@@ -63,16 +80,10 @@ def decode_pieces(rows: DataFrame, model: Broadcast[bytes], output: str = "text"
     Null and empty lists give the empty text. Control ids and nulls give nothing, the unknown id and
     ids out of range give the model's sign for it, and bytes that are no UTF-8 give U+FFFD.
     """
-    decode = sliced_udf(lambda ids: _codec(model.value).decode(ids), "binary")
+    decode = sliced_udf(lambda ids: _codec(model.value).decode(ids), "binary", _SLICE_IDS)
     return rows.withColumn(output, F.make_valid_utf8(decode("piece_ids").cast("string")))
 
 
-def encode_verified(docs: DataFrame, model: Broadcast[bytes]) -> DataFrame:
-    """Like `encode_pieces`, with `round_trip`: whether the ids decode to the very same text."""
-    decoded = decode_pieces(encode_pieces(docs, model), model, output="round_trip")
-    return decoded.withColumn("round_trip", F.col("round_trip") == or_empty("text"))
-
-
 class _Codec:
     def __init__(self, content: bytes):
         self._model = model = SentencePieceProcessor(model_proto=content)
@@ -106,7 +117,7 @@ class _Codec:
         return pa.array(inner + leading)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        normal = [self._model.normalize(text or b"") for text in texts.to_pylist()]
+        normal = [self._model.normalize(text) for text in texts.to_pylist()]
         words, word_offsets = self._words(Texts.of(pa.array(normal, pa.binary())))
         distinct = words.dictionary_encode()
         ids = self._split(distinct.dictionary).take(distinct.indices)

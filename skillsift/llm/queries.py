@@ -11,7 +11,7 @@ from skillsift.llm.curriculum import draw_documents
 from skillsift.llm.language_id import fit_language_model, identify_languages
 from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import group_near_duplicates
-from skillsift.llm.pieces import encode_verified, load_model
+from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.quality import Measures, apply_cascade, base_rules, standard_rules, with_measures
 from skillsift.llm.repeated_bytes import remove_repeated_bytes
 from skillsift.llm.repeated_windows import remove_repeated_windows
@@ -110,7 +110,7 @@ def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = load_model(spark, model_path or default_piece_model())
-    encoded = encode_verified(read_corpus(spark, folder), model)
+    encoded = encode_pieces(read_corpus(spark, folder), model, verify=True)
     return encoded.select("doc_id", "n_pieces", "piece_ids", "round_trip")
 
 

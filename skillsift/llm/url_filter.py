@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.llm.columns import attach, let, or_empty
+from skillsift.llm.columns import attach, or_empty
 from skillsift.llm.steps import settle, settle_measured
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.

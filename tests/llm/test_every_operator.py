@@ -11,7 +11,7 @@ from skillsift.llm.fingerprints import with_fingerprint
 from skillsift.llm.language_id import fit_language_model, identify_languages
 from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import group_near_duplicates
-from skillsift.llm.pieces import encode_verified, load_model
+from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.quality import apply_cascade, standard_rules, with_measures
 from skillsift.llm.queries import default_piece_model, ramped_schedules
 from skillsift.llm.repeated_bytes import remove_repeated_bytes
@@ -31,7 +31,7 @@ OPERATORS = {
     "curriculum": lambda docs: draw_documents(docs, ramped_schedules(docs)),
     "quality": lambda docs: apply_cascade(with_measures(docs), standard_rules()),
     "lines": remove_repeated_lines,
-    "pieces": lambda d: encode_verified(d, load_model(d.sparkSession, default_piece_model())),
+    "pieces": lambda d: encode_pieces(d, load_model(d.sparkSession, default_piece_model()), True),
     "urls": lambda docs: filter_urls(docs, docs.withColumn("bad", F.col("doc_id") > 1)),
 }
 
