@@ -16,7 +16,7 @@ from skillsift.llm.curriculum import draw_documents, in_training_order
 from skillsift.llm.language_id import fit_language_model, identify_languages
 from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import drop_near_duplicates
-from skillsift.llm.pieces import encode_verified, load_model
+from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.queries import default_piece_model, ramped_schedules, read_corpus
 from skillsift.llm.steps import settle
 
@@ -70,7 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's piece ids, and whether they decode to its text. Null counts as the empty text."""
-    encoded = encode_verified(docs, load_model(spark, default_piece_model()))
+    encoded = encode_pieces(docs, load_model(spark, default_piece_model()), verify=True)
     return encoded.select("doc_id", "lang", "source", "n_pieces", "piece_ids", "round_trip")
 
 
