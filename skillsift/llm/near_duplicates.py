@@ -168,19 +168,20 @@ def _components(
     seats = blocks.select("block", F.explode(F.array("node", "leader"))).distinct()
     labels = connected_components(_confirmed(seats, sets, threshold))
 
-    standing = (
+    standing = settle(
         blocks.where(F.col("choice") == 0)
         .join(labels, "node", "left")
         .select("node", "size", "block", F.coalesce("component", "node").alias("component"))
     )
-    unsettled, count = settle_counted(_in_open_buckets(members.join(standing, "node")))
-    if count:
-        hopeful = settle(_within_reach(unsettled, sets, threshold))
-        unsettled, count = settle_counted(_in_open_buckets(hopeful))
+    meetings, count = settle_counted(_open(settle(_meetings(members, standing))))
     if not count:
         return labels
-    links = _confirmed(_seats_for_outsiders(unsettled, block_sets), sets, threshold)
-    return connected_components(labels.union(links))
+    hopeful = settle(_within_reach(standing, meetings, sets, threshold))
+    meetings, count = settle_counted(_open(meetings.join(hopeful, "component", "left_semi")))
+    if not count:
+        return labels
+    seats = _seats_for_outsiders(members, hopeful, meetings, block_sets)
+    return connected_components(labels.union(_confirmed(seats, sets, threshold)))
 
 
 def _confirmed(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -196,61 +197,68 @@ def _confirmed(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return tiles.applyInArrow(forest, "node bigint, root bigint")
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that lie neither in one component nor in one compared block."""
-    is_open = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    return members.join(as_lookup(buckets), "bucket", "left_semi")
+def _meetings(members: DataFrame, standing: DataFrame) -> DataFrame:
+    """One row for each component in each bucket, however many of its nodes are there."""
+    return (
+        members.join(standing, "node")
+        .groupBy("bucket", "component")
+        .agg(
+            F.count("*").alias("nodes"),
+            F.min("size").alias("smallest"),
+            F.min("block").alias("first_block"),
+            F.max("block").alias("last_block"),
+        )
+    )
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that share enough shingles with other components to link with one.
+def _open(meetings: DataFrame) -> DataFrame:
+    """The meetings in buckets that lie neither in one component nor in one compared block."""
+    spans_blocks = F.min("first_block") < F.max("last_block")
+    buckets = meetings.groupBy("bucket").agg(((F.count("*") > 1) & spans_blocks).alias("is_open"))
+    return meetings.join(as_lookup(buckets.where("is_open")), "bucket", "left_semi")
 
-    Those shingles bound the overlap with any partner, and the bucket bounds the partner's size.
-    """
-    shingles = (
-        settle(members.select("node", "component").distinct())
-        .join(sets, "node")
-        .select("node", "component", F.explode("shingles").alias("shingle"))
-    )
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is"))
-    overlaps = settle(
-        shingles.join(as_lookup(spread.where(F.col("is"))).hint("merge"), "shingle", "left_semi")
-        .groupBy("node")
-        .agg(F.count("*").alias("overlap"))
-    )
-    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    overlap = F.col("overlap")
-    union = F.col("size") + F.greatest(F.col("smallest") - overlap, F.lit(0))
-    return (
-        members.join(overlaps, "node")
-        .join(as_lookup(smallest), "bucket")
-        .where(overlap * threshold.denominator >= union * threshold.numerator)
-        .select(*members.columns)
-    )
 
+def _within_reach(
+    standing: DataFrame, meetings: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The nodes that share enough shingles with other components to link with one.
 
-def _seats_for_outsiders(members: DataFrame, block_sets: int) -> DataFrame:
+    Those shingles bound the overlap with any partner, and the buckets bound the partner's size.
+    """
+    per_bucket = meetings.groupBy("bucket").agg(F.min("smallest").alias("partner_size"))
+    partners = (
+        meetings.join(as_lookup(per_bucket), "bucket")
+        .groupBy("component")
+        .agg(F.min("partner_size").alias("partner_size"))
+    )
+    nodes = settle(standing.join(as_lookup(partners), "component"))
+    shingles = nodes.join(sets, "node").select("node", "component", F.explode("shingles").alias("it"))
+    is_spread = (F.min("component") < F.max("component")).alias("is_spread")
+    spread = as_lookup(shingles.groupBy("it").agg(is_spread).where("is_spread")).hint("merge")
+    overlaps = shingles.join(spread, "it", "left_semi").groupBy("node").count()
+    overlap = F.col("count")
+    union = F.col("size") + F.greatest(F.col("partner_size") - overlap, F.lit(0))
+    is_hopeful = overlap * threshold.denominator >= union * threshold.numerator
+    return nodes.join(overlaps, "node").where(is_hopeful).select("node", "size", "component")
+
+
+def _seats_for_outsiders(
+    members: DataFrame, hopeful: DataFrame, meetings: DataFrame, block_sets: int
+) -> DataFrame:
     """(tile, node) such that everyone in a bucket meets those outside its largest component."""
-    largest = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    role = ["component", "is_outsider"]
+    largest = meetings.groupBy("bucket").agg(F.max(F.struct("nodes", "component")).alias("largest"))
+    roles = settle(
+        meetings.join(as_lookup(largest), "bucket").withColumn(
+            "is_outsider", F.col("component") != F.col("largest.component")
+        )
     )
-    is_outsider = (F.col("component") != F.col("largest")).alias("is_outsider")
-    roles = settle(members.join(as_lookup(largest), "bucket").select("*", is_outsider))
     # Outsiders get blocks of their own, so that the blocks of insiders never meet one another.
-    followers = roles.groupBy("node", "size", "is_outsider").agg(
-        F.xxhash64(F.min("largest"), "is_outsider").alias("leader")
-    )
-    blocks = settle(_blocks(followers, block_sets).select("node", "is_outsider", "block"))
-    present = (
-        roles.drop("block")
-        .join(blocks, ["node", "is_outsider"])
-        .select("bucket", "block", "is_outsider")
-        .distinct()
-    )
+    leader = F.xxhash64(F.min("largest.component"), "is_outsider").alias("leader")
+    followers = hopeful.join(as_lookup(roles.groupBy(*role).agg(leader)), "component")
+    blocks = settle(_blocks(followers, block_sets))
+    reached = members.join(blocks, "node").select("bucket", *role, "block").distinct()
+    present = reached.join(roles, ["bucket", *role], "left_semi").drop("component").distinct()
     visitors = present.where("is_outsider").select("bucket", F.col("block").alias("visitor"))
     pair = F.array_distinct(F.sort_array(F.array("block", "visitor"))).alias("pair")
     tiles = present.join(visitors, "bucket").select(pair).distinct()
