@@ -32,7 +32,7 @@ from skillsift.llm.columns import (
     with_fields,
 )
 from skillsift.llm.shingles import Tensoring, shingle_sets, sketches, tile_roots
-from skillsift.llm.steps import settle, settle_counted, sharing
+from skillsift.llm.steps import settle, settle_counted, sharing, sieved
 from skillsift.operators.components import connected_components
 from skillsift.operators.ranking import first_per_group
 from skillsift.operators.staging import as_lookup
@@ -74,7 +74,8 @@ def group_near_duplicates(
     candidates = settle(_with_leaders(members).join(nodes.select("node", "size", *ROW_KEY), "node"))
     full_set = sliced_udf(lambda batch: shingle_sets(batch, shingle_words), "array<bigint>")
     sets = settle(
-        texts.join(candidates, ROW_KEY)
+        sieved(texts, candidates, ROW_KEY)
+        .join(candidates, ROW_KEY)
         .select("node", "text")
         .dropDuplicates(["node"])
         .select("node", full_set("text").alias("shingles"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from skillsift.session import SKEW_SETTINGS, apply_defaults
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_SIEVE_WORDS = 1 << 20
+
 
 def settle_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Stage `rows` in the shared folder, with one aggregate of them, and free their shuffle files.
@@ -43,6 +46,19 @@ def sharing(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(as_lookup(repeated), key, "left_semi")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows` without most of those whose key isn't `wanted`, to spare a join from shuffling them.
+
+    The sieve is a bitmap of hashed keys. It is broadcast, and never has over `_SIEVE_WORDS` rows.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(_SIEVE_WORDS))
+    bit = F.pmod(F.xxhash64(*key), F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(bits.alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.getbit("sieve_bits", bit) == 1)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def group_count(rows: DataFrame, total: int | None, per_group: int) -> int:
     """Enough groups for `total` units of work, and at least one for each shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
