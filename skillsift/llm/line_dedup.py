@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import ROW_KEY, WORD, attach, digest, keyed_texts, let
-from skillsift.llm.steps import settle, settle_measured, sharing
+from skillsift.llm.steps import settle, settle_measured, sharing, sieved
 from skillsift.operators.staging import as_lookup
 
 _PLACE = [*ROW_KEY, "line_no"]
@@ -107,7 +107,8 @@ def _suspect_blocks(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """(place, context, block): the short blocks outside of which a line equals some other line."""
     halves = firsts.select("place", F.explode("halves").alias("context"))
     suspects = settle(sharing(halves, "context"))
-    lines = _lines(texts.join(suspects.select("place.*"), ROW_KEY, "left_semi"))
+    lines = _lines(sieved(texts, suspects.select("place.*"), ROW_KEY))
+    lines = lines.join(suspects, "place", "left_semi")
     blocks = lines.select("place", F.inline(_without_a_block(F.lit(0), F.col("line"), 2)))
     blocks = blocks.join(suspects, ["context", "place"], "left_semi")
     while True:
