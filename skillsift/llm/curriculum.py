@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import WORD, attach, let, match_count
-from skillsift.llm.steps import settle, settle_measured
+from skillsift.llm.steps import settled
 from skillsift.operators.ranking import running_totals
+from skillsift.operators.staging import stage, stage_measured
 
 
 def draw_documents(
@@ -35,12 +36,31 @@ def draw_documents(
     text has size 0 and is never taken. Repeated rows all count and are taken together. The result
     depends on `seed` but not on the partitioning, and an empty table stays empty.
     """
-    key = {
-        "stream": _stream("source"),
-        "lot": F.xxhash64(F.lit(seed), "doc_id", "text"),
-        "text_hash": F.hash("text"),
-    }
-    units = settle(
+
+    def outcome(unit: Column) -> Column:
+        return F.struct(
+            *(unit[name].alias(name) for name in ("size", "source_size", "target")),
+            (unit["size"] * F.array_size(unit["at"])).alias("taken"),
+            unit["at"].alias("positions"),
+        )
+
+    drawn = _draws(docs, schedules, budget_share, max_epochs, seed)
+    return attach(docs, drawn, outcome, _queue_key(seed))
+
+
+def in_training_order(drawn: DataFrame) -> DataFrame:
+    """One row for each time a document is taken, range-sorted by `position`; ties go by id."""
+    draws = drawn.withColumn("position", F.explode("positions")).drop("positions")
+    return draws.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+
+
+@settled
+def _draws(
+    docs: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int, seed: int
+) -> DataFrame:
+    """One narrow row for each different document, with the positions `at` which it is due."""
+    key = _queue_key(seed)
+    units = stage(
         docs.select(*(c.alias(n) for n, c in key.items()), match_count("text", WORD).alias("size"))
         .groupBy(*key, "size")
         .agg(F.sum("size").alias("words"))
@@ -54,22 +74,13 @@ def draw_documents(
     offsets = F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs)))
     due = F.filter(offsets, lambda offset: (offset < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(due, lambda offset: _position(offset / F.col("target")))
-    drawn = settle(queued.select(*key, "size", "source_size", "target", positions.alias("at")))
-
-    def outcome(unit: Column) -> Column:
-        return F.struct(
-            *(unit[name].alias(name) for name in ("size", "source_size", "target")),
-            (unit["size"] * F.array_size(unit["at"])).alias("taken"),
-            unit["at"].alias("positions"),
-        )
+    return queued.select(*key, "size", "source_size", "target", positions.alias("at"))
 
-    return attach(docs, drawn, outcome, key)
 
-
-def in_training_order(drawn: DataFrame) -> DataFrame:
-    """One row for each time a document is taken, range-sorted by `position`; ties go by id."""
-    draws = drawn.withColumn("position", F.explode("positions")).drop("positions")
-    return draws.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+def _queue_key(seed: int) -> dict[str, Column]:
+    """Which queue a document is in, and what orders it there."""
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return {"stream": _stream("source"), "lot": lot, "text_hash": F.hash("text")}
 
 
 def _stream(source: str) -> Column:
@@ -87,15 +98,15 @@ def _targets(
     given = schedules.groupBy(_stream("source").alias("stream")).agg(
         F.max(F.col("weights").cast("array<double>")).alias("weights")
     )
-    sources, total = settle_measured(
+    sources, total = stage_measured(
         sizes.join(given, "stream", "left")
         .withColumn("weights", _at_least_two(F.col("weights")))
         .withColumn("demand", _integral(F.col("weights"))),
-        F.zeroifnull(F.sum("source_size")),
+        words=F.zeroifnull(F.sum("source_size")),
     )
     weight = F.element_at("demand", -1) / (F.array_size("demand") - 1)
     cap = max_epochs * F.col("source_size")
-    level = _water_level(sources.where(weight > 0), weight, cap, budget_share * total)
+    level = _water_level(sources.where(weight > 0), weight, cap, budget_share * total["words"])
     return sources.withColumn("target", F.least(level * weight, cap.cast("double")))
 
 

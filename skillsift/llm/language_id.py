@@ -31,7 +31,8 @@ def fit_language_model(
     up to 32 words from anywhere in each; the sample never exceeds twice that many runs. Rows with a
     null language or without a letter teach nothing, and copies of a text count once.
     """
-    labelled = labelled.select(F.make_valid_utf8("text").alias("text"), "lang").dropna(subset="lang")
+    text = F.make_valid_utf8("text").alias("text")
+    labelled = labelled.select(text, "lang").dropna(subset="lang")
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
@@ -53,11 +54,11 @@ def identify_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
     """Add `lang_pred`, `score` and `lang_spans`, from the whole of `text` and nothing else.
 
     `lang_pred` is the language with the largest expected share of the words that have a letter, and
-    `score` is that share. Ties go to the first name. `lang_spans` are the stretches in one language,
-    as ranges of word numbers.
+    `score` is that share. Ties go to the first name. `lang_spans` are the stretches in one
+    language, as ranges of word numbers.
 
-    A text that is null or has no letter is `und`, with score 0 and no spans; so is every text if the
-    model had nothing to learn from. Rows are independent, and an empty table stays empty.
+    A text that is null or has no letter is `und`, with score 0 and no spans; so is every text if
+    the model had nothing to learn from. Rows are independent, and an empty table stays empty.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

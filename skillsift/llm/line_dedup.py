@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import ROW_KEY, WORD, attach, digest, keyed_texts, let
-from skillsift.llm.steps import settle, settle_measured, sharing, sieved
-from skillsift.operators.staging import as_lookup
+from skillsift.llm.steps import settled, sharing, sieved
+from skillsift.operators.staging import as_lookup, stage, stage_measured
 
 _PLACE = [*ROW_KEY, "line_no"]
 
@@ -40,10 +40,15 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     stay whole and affect no others. Rows that repeat both id and text are one document and get the
     same result; different texts under one id are ordered by their hash. An empty table stays empty.
     """
-    texts = keyed_texts(docs)
+    return attach(docs, _removed_lines(keyed_texts(docs), max_edits), _rebuilt)
+
+
+@settled
+def _removed_lines(texts: DataFrame, max_edits: int) -> DataFrame:
+    """For each document that loses lines: their numbers, and how many are only near copies."""
     halves = _without_a_block(F.lit(0), F.col("line"), 2)["context"].alias("halves")
-    places = settle(_lines(texts).select("place", digest("line").alias("digest"), halves))
-    firsts = settle(
+    places = stage(_lines(texts).select("place", digest("line").alias("digest"), halves))
+    firsts = stage(
         places.groupBy("digest").agg(
             F.min("place").alias("place"),
             F.first("halves").alias("halves"),
@@ -57,10 +62,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         blocks = _suspect_blocks(texts, firsts) if max_edits == 1 else _whole_lines(texts, firsts)
         near = _near_an_earlier_line(blocks, max_edits)
         removed = removed.union(near.select("place.*", F.lit(True)))
-    per_document = removed.groupBy(*ROW_KEY).agg(
+    return removed.groupBy(*ROW_KEY).agg(
         F.collect_set("line_no").alias("line_nos"), F.count_if("is_near").alias("n_near")
     )
-    return attach(docs, settle(per_document), _rebuilt)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -106,14 +110,14 @@ def _without_a_block(context: Column, text: Column, parts: int) -> Column:
 def _suspect_blocks(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """(place, context, block): the short blocks outside of which a line equals some other line."""
     halves = firsts.select("place", F.explode("halves").alias("context"))
-    suspects = settle(sharing(halves, "context"))
+    suspects = stage(sharing(halves, "context"))
     lines = _lines(sieved(texts, suspects.select("place.*"), ROW_KEY))
     lines = lines.join(suspects, "place", "left_semi")
     blocks = lines.select("place", F.inline(_without_a_block(F.lit(0), F.col("line"), 2)))
     blocks = blocks.join(suspects, ["context", "place"], "left_semi")
     while True:
-        blocks, longest = settle_measured(blocks, F.max(F.length("block")))
-        if (longest or 0) <= _SHORT_BLOCK:
+        blocks, measured = stage_measured(blocks, longest=F.max(F.length("block")))
+        if (measured["longest"] or 0) <= _SHORT_BLOCK:
             return blocks
         finer = _without_a_block(F.col("context"), F.col("block"), _FINER)
         blocks = sharing(blocks.select("place", F.inline(finer)), "context")
@@ -121,7 +125,7 @@ def _suspect_blocks(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def _whole_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     lines = _lines(texts).join(firsts, "place", "left_semi")
-    return settle(lines.select("place", F.lit(0).alias("context"), F.col("line").alias("block")))
+    return stage(lines.select("place", F.lit(0).alias("context"), F.col("line").alias("block")))
 
 
 def _near_an_earlier_line(blocks: DataFrame, max_edits: int) -> DataFrame:

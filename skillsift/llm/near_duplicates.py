@@ -32,10 +32,10 @@ from skillsift.llm.columns import (
     with_fields,
 )
 from skillsift.llm.shingles import Tensoring, shingle_sets, sketches, tile_roots
-from skillsift.llm.steps import settle, settle_counted, sharing, sieved
+from skillsift.llm.steps import settled, sharing, sieved
 from skillsift.operators.components import connected_components
 from skillsift.operators.ranking import first_per_group
-from skillsift.operators.staging import as_lookup
+from skillsift.operators.staging import as_lookup, stage, stage_counted
 from skillsift.session import ship_package
 
 BLOCK_SETS = 64
@@ -64,16 +64,34 @@ def group_near_duplicates(
     """
     ship_package(docs.sparkSession)
     texts = keyed_texts(docs).where(F.col("text").rlike(WORD))
+    return attach(docs, _groups(texts, shingle_words, threshold, tensoring, block_sets), _outcome)
+
+
+def drop_near_duplicates(docs: DataFrame, **options: Any) -> DataFrame:
+    """One row, unchanged, of each group that `group_near_duplicates` finds with these options."""
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        kept = group_near_duplicates(rows, **options).where("kept").withColumns(row_key())
+        return first_per_group(kept, ROW_KEY, ["doc_id"])
+
+    return keeping_columns(docs, ["doc_id", "text"], firsts)
+
+
+@settled
+def _groups(
+    texts: DataFrame, shingle_words: int, threshold: Fraction, tensoring: Tensoring, block_sets: int
+) -> DataFrame:
+    """(doc_id, text_hash, size, component_id) for texts that have a word."""
     sketch = sliced_udf(
         lambda batch: sketches(shingle_sets(batch, shingle_words), tensoring),
         "size bigint, digest binary, parts array<bigint>",
     )
-    sketched = settle(with_fields(texts, sketch("text")).drop("text"))
-    nodes = settle(_distinct_sets(sketched))
-    members = settle(_bucket_members(nodes, tensoring))
-    candidates = settle(_with_leaders(members).join(nodes.select("node", "size", *ROW_KEY), "node"))
+    sketched = stage(with_fields(texts, sketch("text")).drop("text"))
+    nodes = stage(_distinct_sets(sketched))
+    members = stage(_bucket_members(nodes, tensoring))
+    candidates = stage(_with_leaders(members).join(nodes.select("node", "size", *ROW_KEY), "node"))
     full_set = sliced_udf(lambda batch: shingle_sets(batch, shingle_words), "array<bigint>")
-    sets = settle(
+    sets = stage(
         sieved(texts, candidates, ROW_KEY)
         .join(candidates, ROW_KEY)
         .select("node", "text")
@@ -87,18 +105,7 @@ def group_near_duplicates(
     classes = nodes.join(labels.join(as_lookup(smallest), "component"), "node", "left").select(
         "digest", F.coalesce("smallest", "doc_id").alias("component_id")
     )
-    facts = sketched.join(classes, "digest").select(*ROW_KEY, "size", "component_id").distinct()
-    return attach(docs, settle(facts), _outcome)
-
-
-def drop_near_duplicates(docs: DataFrame, **options: Any) -> DataFrame:
-    """One row, unchanged, of each group that `group_near_duplicates` finds with these options."""
-
-    def firsts(rows: DataFrame) -> DataFrame:
-        kept = group_near_duplicates(rows, **options).where("kept").withColumns(row_key())
-        return first_per_group(kept, ROW_KEY, ["doc_id"])
-
-    return keeping_columns(docs, ["doc_id", "text"], firsts)
+    return sketched.join(classes, "digest").select(*ROW_KEY, "size", "component_id").distinct()
 
 
 def _outcome(fact: Column) -> Column:
@@ -126,7 +133,7 @@ def _bucket_members(nodes: DataFrame, tensoring: Tensoring) -> DataFrame:
     parts = nodes.select("node", F.posexplode("parts").alias("at", "part")).select(
         "node", "part", (F.col("at") < tensoring.parts).alias("is_left")
     )
-    collections = settle(
+    collections = stage(
         sharing(parts, "part")
         .groupBy("node")
         .agg(
@@ -165,20 +172,20 @@ def _components(
 ) -> DataFrame:
     """(node, component) of the nodes that have a confirmed link."""
     choice = F.posexplode(F.array_distinct(F.array("leader", "closest"))).alias("choice", "leader")
-    blocks = settle(_blocks(candidates.select("node", "size", choice), block_sets))
+    blocks = stage(_blocks(candidates.select("node", "size", choice), block_sets))
     seats = blocks.select("block", F.explode(F.array("node", "leader"))).distinct()
     labels = connected_components(_confirmed(seats, sets, threshold))
 
-    standing = settle(
+    standing = stage(
         blocks.where(F.col("choice") == 0)
         .join(labels, "node", "left")
         .select("node", "size", "block", F.coalesce("component", "node").alias("component"))
     )
-    meetings, count = settle_counted(_open(settle(_meetings(members, standing))))
+    meetings, count = stage_counted(_open(stage(_meetings(members, standing))))
     if not count:
         return labels
-    hopeful = settle(_within_reach(standing, meetings, sets, threshold))
-    meetings, count = settle_counted(_open(meetings.join(hopeful, "component", "left_semi")))
+    hopeful = stage(_within_reach(standing, meetings, sets, threshold))
+    meetings, count = stage_counted(_open(meetings.join(hopeful, "component", "left_semi")))
     if not count:
         return labels
     seats = _seats_for_outsiders(members, hopeful, meetings, block_sets)
@@ -232,11 +239,13 @@ def _within_reach(
         .groupBy("component")
         .agg(F.min("partner_size").alias("partner_size"))
     )
-    nodes = settle(standing.join(as_lookup(partners), "component"))
-    shingles = nodes.join(sets, "node").select("node", "component", F.explode("shingles").alias("it"))
+    nodes = stage(standing.join(as_lookup(partners), "component"))
+    shingles = nodes.join(sets, "node").select(
+        "node", "component", F.explode("shingles").alias("shingle")
+    )
     is_spread = (F.min("component") < F.max("component")).alias("is_spread")
-    spread = as_lookup(shingles.groupBy("it").agg(is_spread).where("is_spread")).hint("merge")
-    overlaps = shingles.join(spread, "it", "left_semi").groupBy("node").count()
+    spread = as_lookup(shingles.groupBy("shingle").agg(is_spread).where("is_spread")).hint("merge")
+    overlaps = shingles.join(spread, "shingle", "left_semi").groupBy("node").count()
     overlap = F.col("count")
     union = F.col("size") + F.greatest(F.col("partner_size") - overlap, F.lit(0))
     is_hopeful = overlap * threshold.denominator >= union * threshold.numerator
@@ -249,7 +258,7 @@ def _seats_for_outsiders(
     """(tile, node) such that everyone in a bucket meets those outside its largest component."""
     role = ["component", "is_outsider"]
     largest = meetings.groupBy("bucket").agg(F.max(F.struct("nodes", "component")).alias("largest"))
-    roles = settle(
+    roles = stage(
         meetings.join(as_lookup(largest), "bucket").withColumn(
             "is_outsider", F.col("component") != F.col("largest.component")
         )
@@ -257,7 +266,7 @@ def _seats_for_outsiders(
     # Outsiders get blocks of their own, so that the blocks of insiders never meet one another.
     leader = F.xxhash64(F.min("largest.component"), "is_outsider").alias("leader")
     followers = hopeful.join(as_lookup(roles.groupBy(*role).agg(leader)), "component")
-    blocks = settle(_blocks(followers, block_sets))
+    blocks = stage(_blocks(followers, block_sets))
     reached = members.join(blocks, "node").select("bucket", *role, "block").distinct()
     present = reached.join(roles, ["bucket", *role], "left_semi").drop("component").distinct()
     visitors = present.where("is_outsider").select("bucket", F.col("block").alias("visitor"))

@@ -3,8 +3,8 @@
 At each character the automaton's output links list the pieces that end there, and each of them
 relaxes the best score so far. For a unigram model the scores are the pieces' log probabilities.
 
-A BPE model has ranks instead, but its encoding is the one path on which every two neighbours, merged
-on their own, come out as those two again (Berglund and van der Merwe, "Formalizing BPE
+A BPE model has ranks instead, but its encoding is the one path on which every two neighbours,
+merged on their own, come out as those two again (Berglund and van der Merwe, "Formalizing BPE
 tokenization", 2023). So the same pass finds it exactly, with all other transitions forbidden.
 """
 

@@ -65,8 +65,8 @@ def encode_pieces(docs: DataFrame, model: Broadcast[bytes], verify: bool = False
         ids = codec.encode(texts)
         fields = {"piece_ids": ids, "n_pieces": ids.value_lengths().cast(pa.int64())}
         if verify:
-            decoded = pa.concat_arrays([codec.decode(ids[rows]) for rows in slices(ids, _SLICE_IDS)])
-            fields["round_trip"] = pc.equal(decoded, texts)
+            decoded = [codec.decode(ids[rows]) for rows in slices(ids, _SLICE_IDS)]
+            fields["round_trip"] = pc.equal(pa.concat_arrays(decoded), texts)
         return struct_of(**fields)
 
     returns = "piece_ids array<int>, n_pieces bigint" + ", round_trip boolean" * verify

@@ -15,9 +15,9 @@ from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.quality import Measures, apply_cascade, base_rules, standard_rules, with_measures
 from skillsift.llm.repeated_bytes import remove_repeated_bytes
 from skillsift.llm.repeated_windows import remove_repeated_windows
-from skillsift.llm.steps import settle
 from skillsift.llm.url_filter import UrlRule, filter_urls
 from skillsift.operators.ranking import rank_all
+from skillsift.operators.staging import stage
 from skillsift.session import SKEW_SETTINGS, apply_defaults
 from skillsift.sources.tables import table_path
 
@@ -88,7 +88,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document the ramped curriculum takes, in the order of its first use."""
     docs = read_corpus(spark, folder)
     drawn = draw_documents(docs, ramped_schedules(docs))
-    narrow = settle(drawn.select("doc_id", "size", "source_size", "target", "taken", "positions"))
+    narrow = stage(drawn.select("doc_id", "size", "source_size", "target", "taken", "positions"))
     return narrow.orderBy(F.array_min("positions").asc_nulls_last(), "doc_id")
 
 

@@ -17,7 +17,8 @@ from skillsift.llm.arrays import Spans, Texts, owners, run_offsets, sliced_udf,
 from skillsift.llm.columns import SPANS_TYPE, attach, digest, keyed_texts, let, span
 from skillsift.llm.routing import routed_fragments
 from skillsift.llm.run_length_index import RunLengthIndex
-from skillsift.llm.steps import group_count, settle, settle_counted, settle_measured
+from skillsift.llm.steps import group_count, settled
+from skillsift.operators.staging import stage, stage_counted, stage_measured
 from skillsift.session import ship_package
 
 SHARD_BYTES = 1 << 18
@@ -63,11 +64,13 @@ def _segments(texts: DataFrame, length: int, step: int) -> DataFrame:
 
         return F.transform(F.sequence(F.lit(0), F.length(data) - length, F.lit(step)), segment)
 
+    segments = let(F.col("text").cast("binary"), cut)
     return texts.where(F.octet_length("text") >= length).select(
-        F.col("text_hash").alias("owner"), "doc_id", F.inline(let(F.col("text").cast("binary"), cut))
+        F.col("text_hash").alias("owner"), "doc_id", F.inline(segments)
     )
 
 
+@settled
 def _repeated_spans(
     pieces: DataFrame, length: int, anchor_length: int, shard_bytes: int
 ) -> DataFrame:
@@ -77,35 +80,35 @@ def _repeated_spans(
     different surroundings can still crowd a route. Its fragments are routed again with whole
     strings as anchors, which leaves a route only a few hundred different strings.
     """
-    fragments = settle(
+    fragments = stage(
         routed_fragments(pieces, length, anchor_length).withColumns(
             {"digest": digest("data"), "size": F.length("data")}
         )
     )
-    distinct, total = settle_measured(
+    distinct, total = stage_measured(
         fragments.groupBy("route", F.col("digest").alias("owner"), "data").agg(
             F.min("doc_id").alias("doc_id")
         ),
-        F.sum(F.length("data")),
+        size=F.sum(F.length("data")),
     )
     rerouted = None
     if anchor_length < length:
         loads = distinct.groupBy("route").agg(F.sum(F.length("data")).alias("load"))
-        crowded, any_crowded = settle_counted(loads.where(F.col("load") > 4 * shard_bytes))
+        crowded, any_crowded = stage_counted(loads.where(F.col("load") > 4 * shard_bytes))
         if any_crowded:
             again = distinct.join(crowded, "route", "left_semi")
-            again = settle(again.select("owner", "doc_id", F.lit(0).alias("offset"), "data"))
+            again = stage(again.select("owner", "doc_id", F.lit(0).alias("offset"), "data"))
             found = _repeated_spans(again, length, length, shard_bytes)
             rerouted = again.select("owner", "doc_id").join(found, ["owner", "doc_id"], "left")
             distinct = distinct.join(crowded, "route", "left_anti")
-    marked = _indexed(distinct, length, group_count(distinct, total, shard_bytes))
-    marked = settle(marked if rerouted is None else marked.unionByName(rerouted))
+    marked = _indexed(distinct, length, group_count(distinct, total["size"], shard_bytes))
+    marked = stage(marked if rerouted is None else marked.unionByName(rerouted))
 
     whole = F.array(span(F.lit(0), F.col("size")))
     spans = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("spans"))
     offset = F.col("offset")
     placed = F.transform(spans, lambda part: span(offset + part["start"], offset + part["end"]))
-    return settle(
+    return (
         fragments.join(marked.toDF("digest", "first_id", "spans"), "digest")
         .groupBy("owner", "doc_id")
         .agg(F.flatten(F.collect_list(placed)).alias("spans"))
@@ -128,7 +131,8 @@ def _indexed(fragments: DataFrame, length: int, shards: int) -> DataFrame:
 def _long_matches(texts: Texts, doc_ids: np.ndarray, length: int) -> Spans:
     """The ranges covered by strings of `length` bytes that a text with a smaller id has too.
 
-    Long matches chain all occurrences of a string together; following them finds its first document.
+    Long matches chain all occurrences of a string together; following them finds its first
+    document.
     """
     index = RunLengthIndex(texts)
     pointers, lengths = index.matching_statistics(cap=length)

@@ -28,7 +28,8 @@ from skillsift.llm.arrays import (
     window_hashes,
 )
 from skillsift.llm.columns import ROW_KEY, SPANS_TYPE, attach, digest, keyed_texts, span
-from skillsift.llm.steps import settle, settle_counted
+from skillsift.llm.steps import settled
+from skillsift.operators.staging import stage, stage_counted
 from skillsift.session import ship_package
 from skillsift.sources.tables import no_rows
 
@@ -49,14 +50,23 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, first_length: int
     Rows without an id stay whole and affect no others. An empty table stays empty.
     """
     ship_package(docs.sparkSession)
-    passages = keyed_texts(docs).select(
+    spans = _repeated_spans(keyed_texts(docs), window, first_length)
+    returns = f"kept_text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
+    cut = sliced_udf(_without_words, returns)
+    return attach(docs, spans, lambda found: cut(F.col("text").cast("binary"), found["spans"]))
+
+
+@settled
+def _repeated_spans(texts: DataFrame, window: int, first_length: int) -> DataFrame:
+    """(doc_id, text_hash, spans): the ranges of words that an earlier document has too."""
+    passages = texts.select(
         *ROW_KEY, F.lit(0).alias("offset"), F.col("text").cast("binary").alias("data")
     )
-    found = [no_rows(docs.sparkSession, f"{_PASSAGE_FIELDS}, start int, end int")]
+    found = [no_rows(texts.sparkSession, f"{_PASSAGE_FIELDS}, start int, end int")]
     length = min(first_length, window)
     while True:
-        anchors = settle(_anchors(passages, length, window))
-        firsts, repeats = settle_counted(_first_documents(anchors, "anchor", "check"))
+        anchors = stage(_anchors(passages, length, window))
+        firsts, repeats = stage_counted(_first_documents(anchors, "anchor", "check"))
         if not repeats:
             break
         survivors = anchors.join(firsts, ["anchor", "check"])
@@ -64,15 +74,13 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, first_length: int
             later = survivors.where(F.col("doc_id") > F.col("first_id"))
             found.append(later.select(*_PASSAGE_KEY, "start", F.col("end") + (window - 1)))
             break
-        passages, copies = _split_off_copies(settle(_narrowed(passages, survivors, window)))
+        passages, copies = _split_off_copies(stage(_narrowed(passages, survivors, window)))
         found.append(copies.select(*_PASSAGE_KEY, F.lit(0), "size"))
         length = min(2 * length, window)
 
     removed = span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-    spans = reduce(DataFrame.union, found).groupBy(*ROW_KEY).agg(F.collect_list(removed).alias("at"))
-    returns = f"kept_text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
-    cut = sliced_udf(_without_words, returns)
-    return attach(docs, settle(spans), lambda row: cut(F.col("text").cast("binary"), row["at"]))
+    per_document = reduce(DataFrame.union, found).groupBy(*ROW_KEY)
+    return per_document.agg(F.collect_list(removed).alias("spans"))
 
 
 def _anchors(passages: DataFrame, length: int, window: int) -> DataFrame:
@@ -142,7 +150,7 @@ def _narrowed(passages: DataFrame, survivors: DataFrame, window: int) -> DataFra
 
 def _split_off_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The passages to extend, and their copies in later documents, which survive every level."""
-    firsts = settle(_first_documents(passages, "digest"))
+    firsts = stage(_first_documents(passages, "digest"))
     marked = passages.join(firsts, "digest", "left")
     is_copy = F.col("doc_id") > F.col("first_id")
     return marked.where(~is_copy.eqNullSafe(True)), marked.where(is_copy)

@@ -27,7 +27,8 @@ from skillsift.llm.arrays import (
     run_offsets,
     slices,
 )
-from skillsift.llm.steps import group_count, settle
+from skillsift.llm.steps import group_count
+from skillsift.operators.staging import stage
 
 _ANCHORS_PER_GROUP = 500_000
 _ROUTE_BYTES = 256
@@ -57,7 +58,7 @@ def routed_fragments(pieces: DataFrame, length: int, anchor_length: int) -> Data
             return rows.drop_columns("group")[:0].append_column("route", pa.array([], pa.int64()))
         return _fragments(rows, *_anchors(rows["data"], length, anchor_length), answers, length)
 
-    answers = settle(
+    answers = stage(
         grouped.groupBy("group")
         .applyInArrow(offer, "bucket bigint, packed binary, group bigint")
         .groupBy("bucket")

@@ -34,7 +34,7 @@ class RunLengthIndex:
         self.first_samples = suffixes[bounds[:-1]]
         self.last_samples = suffixes[bounds[1:] - 1]
         self.end_marks = suffixes[: len(texts.offsets) - 1].copy()
-        # One step to the left takes each run to consecutive rows, in the order of the runs' symbols.
+        # One step to the left takes each run to consecutive rows, in the order of their symbols.
         self.by_symbol = np.argsort(transform[self.run_rows], kind="stable")
         self.next_rows = np.empty_like(self.run_rows)
         self.next_rows[self.by_symbol] = offsets_of(np.diff(bounds)[self.by_symbol])[:-1]

@@ -1,43 +1,46 @@
-"""Intermediate tables for jobs whose shuffles are as large as the corpus."""
+"""Building blocks for jobs whose shuffles and intermediate tables are as large as the corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Any
+import functools
+from collections.abc import Callable, Sequence
+from typing import Concatenate, ParamSpec
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.operators.staging import as_lookup, stage_measured
-from skillsift.session import SKEW_SETTINGS, apply_defaults
+from skillsift.operators.staging import as_lookup
+from skillsift.session import SKEW_SETTINGS, apply_defaults, scratch_path, scratch_scope
+from skillsift.sources.tables import write_table
+
+P = ParamSpec("P")
+Step = Callable[Concatenate[DataFrame, P], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SIEVE_WORDS = 1 << 20
 
 
-def settle_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Stage `rows` in the shared folder, with one aggregate of them, and free their shuffle files.
+def settled(step: Step[P]) -> Step[P]:
+    """Make a step write its result to the shared folder and leave nothing else behind.
 
-    Nothing reads those files again, but Spark would keep them until a garbage collection.
+    The tables that it stages on the way are removed afterwards, and the shuffle files of each as
+    soon as it is written. Spark itself would keep those until a garbage collection.
     """
-    apply_defaults(rows.sparkSession, SKEW_SETTINGS)
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        staged, measured = stage_measured(rows, value=measure)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
-    return staged, measured["value"]
-
-
-def settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    return settle_measured(rows, F.count("*"))
-
 
-def settle(rows: DataFrame) -> DataFrame:
-    return settle_counted(rows)[0]
+    @functools.wraps(step)
+    def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        apply_defaults(spark, SKEW_SETTINGS)
+        path, before = scratch_path(spark, "result"), spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            with scratch_scope(spark):
+                return write_table(step(rows, *args, **kwargs), path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+    return run
 
 
 def sharing(rows: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import attach, or_empty
-from skillsift.llm.steps import settle, settle_measured
+from skillsift.llm.steps import settled
+from skillsift.operators.staging import stage, stage_measured
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
 COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "org.uk")
@@ -81,6 +82,7 @@ def filter_urls(
     return attach(located, reputation, judged, {"host": host})
 
 
+@settled
 def host_reputation(
     pages: DataFrame,
     outcomes: DataFrame,
@@ -97,19 +99,20 @@ def host_reputation(
     counts = seen.groupBy(url_host("url").alias("host")).agg(
         F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
-    hosts, (labelled, bad) = settle_measured(
+    # The uniform prior of the root is worth one bad and one good page.
+    hosts, root = stage_measured(
         counts.withColumns(_ancestors(F.col("host"), compound_suffixes)),
-        F.array(F.zeroifnull(F.sum("labelled")), F.zeroifnull(F.sum("bad"))),
+        parent_bad=F.zeroifnull(F.sum("bad")) + 1.0,
+        parent_evidence=F.zeroifnull(F.sum("labelled")) + 2.0,
     )
-    # The uniform prior of the root is worth one bad and one good page.
-    inherited = {"parent_bad": F.lit(bad + 1.0), "parent_evidence": F.lit(labelled + 2.0)}
+    inherited = {name: F.lit(value) for name, value in root.items()}
     parents = None
     for depth in range(len(_LEVELS)):
         nodes = hosts.groupBy(*_LEVELS[: depth + 1]).agg(
             F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
         )
         nodes = nodes.join(parents, _LEVELS[:depth]) if depth else nodes.withColumns(inherited)
-        nodes = settle(_posteriors(nodes))
+        nodes = stage(_posteriors(nodes))
         parents = nodes.select(
             *_LEVELS[: depth + 1],
             (F.col("bad_share") * F.col("evidence")).alias("parent_bad"),

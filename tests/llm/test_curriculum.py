@@ -41,7 +41,9 @@ def test_the_order_follows_the_schedules_at_every_moment(spark):
 
 
 def test_odd_rows_and_odd_schedules(spark):
-    rows = [(1, None, "a"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "z " * 10**5, "a")]
+    rows = [
+        (1, None, "a"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "z " * 10**5, "a")
+    ]
     rows += [(4, "x", "unscheduled"), (5, "x", "negative"), (6, None, "wordless")]
     docs = frame(spark, "doc_id bigint, text string, source string", rows)
     weights = {"a": [1.0], "negative": [-1.0, None], "wordless": [1.0], "absent": [9.0]}

@@ -3,9 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from skillsift.llm import steps
 from skillsift.llm.curriculum import draw_documents
 from skillsift.llm.fingerprints import with_fingerprint
 from skillsift.llm.language_id import fit_language_model, identify_languages
@@ -68,11 +68,11 @@ def test_invalid_utf8_does_no_harm(spark, name):
 
 @pytest.mark.parametrize("name", ["quality", "lines"])
 def test_no_python_runs_in_any_step(spark, name, monkeypatch, capsys):
-    def explained(rows, stage_measured=steps.stage_measured, **measures):
-        rows.explain()
-        return stage_measured(rows, **measures)
+    def explained(writer, path, write=DataFrameWriter.parquet):
+        writer._df.explain()
+        write(writer, path)
 
-    monkeypatch.setattr(steps, "stage_measured", explained)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
     docs = frame(spark, COLUMNS, [(n, "x" * 200 + str(n), None, None, None) for n in range(2)])
     OPERATORS[name](docs.repartition(2)).explain()
     plans = capsys.readouterr().out

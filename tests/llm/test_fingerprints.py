@@ -32,7 +32,9 @@ def test_the_end_of_a_very_long_text_counts_and_signatures_stay_short(spark):
     rng = random.Random(2)
     text = prose(rng, 400_000)
     texts = [text, text[: -len(text) // 4] + prose(rng, 100_000), "ab" * 500_000]
-    found = dict(tuples(with_fingerprint(documents(spark, enumerate(texts))), "doc_id", "fingerprint"))
+    found = dict(
+        tuples(with_fingerprint(documents(spark, enumerate(texts))), "doc_id", "fingerprint")
+    )
     assert found[0] != found[1]
     assert all(len(part) <= 64 for value in found.values() for part in value.split(":"))
 

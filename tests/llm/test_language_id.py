@@ -43,7 +43,7 @@ def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(model):
 
 def test_texts_without_a_letter_are_undetermined_and_all_others_are_not(spark, model):
     found = predictions(spark, model, [None, "", " \n", "12 + ½ \U0001f600", "日本語", "1x\x00"])
-    assert [(r["lang_pred"], r["score"], r["lang_spans"]) for r in found[:4]] == [("und", 0, [])] * 4
+    assert all((r["lang_pred"], r["score"], r["lang_spans"]) == ("und", 0, []) for r in found[:4])
     assert all(r["lang_pred"] in LETTERS and 0 < r["score"] <= 1 for r in found[4:])
 
 
@@ -73,7 +73,9 @@ def test_forward_backward_equals_a_sum_over_all_paths():
     beliefs, counts = np.zeros((3, 8)), np.zeros((3, 3))
     for tokens in np.split(np.arange(8), [3, 7]):
         paths = list(product(range(3), repeat=len(tokens)))
-        weights = np.array([evidence[p, tokens].prod() * moves[p[:-1], p[1:]].prod() for p in paths])
+        weights = np.array(
+            [evidence[p, tokens].prod() * moves[p[:-1], p[1:]].prod() for p in paths]
+        )
         for path, share in zip(paths, weights / weights.sum()):
             beliefs[path, tokens] += share
             for move in pairwise(path):

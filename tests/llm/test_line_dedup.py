@@ -43,7 +43,8 @@ def mistyped(rng, line, edits):
 
 
 @pytest.mark.parametrize(
-    ("bound", "lengths"), [(0, [3, 40]), (1, [1, 2, 9, 31, 32, 47, 48, 64, 65, 130, 1200]), (2, [4, 20])]
+    ("bound", "lengths"),
+    [(0, [3, 40]), (1, [1, 2, 9, 31, 32, 47, 48, 64, 65, 130, 1200]), (2, [4, 20])],
 )
 def test_kept_lines_equal_brute_force(spark, bound, lengths):
     rng = random.Random(6)

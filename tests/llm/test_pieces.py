@@ -70,7 +70,9 @@ def test_odd_ids_decode(spark):
 
 def test_the_query_round_trips_with_the_ids_of_sentencepiece(spark, sample_data):
     library = SentencePieceProcessor(model_file=default_piece_model())
-    expected = {r["doc_id"]: library.encode(r["text"]) for r in table_rows(sample_data, "documents")}
+    expected = {
+        r["doc_id"]: library.encode(r["text"]) for r in table_rows(sample_data, "documents")
+    }
     rows = records(piece_round_trips(spark, sample_data))
     assert {row["doc_id"]: row["piece_ids"] for row in rows} == expected
     assert all(row["round_trip"] for row in rows)

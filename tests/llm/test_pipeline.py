@@ -7,14 +7,14 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from skillsift.llm.queries import CORPUS_SCHEMAS, default_piece_model
-from skillsift.llm.steps import settle
+from skillsift.operators.staging import stage
 from tests.llm.corpus import prose
 from tests.support import frame, records
 
 
 def through_all_stages(spark, docs):
     for _, step in corpus_pipeline.STAGES:
-        docs = settle(step(spark, docs, "unused"))
+        docs = stage(step(spark, docs, "unused"))
         yield docs
 
 
@@ -33,16 +33,22 @@ def staged(spark):
         35: f"{texts[2]} klm nop",
         36: prose(rng, 30_000, letters["xx"]),
     }
-    rows = [(n, text, lang, f"s{n % 3}", len(text)) for n, (text, lang) in enumerate(zip(texts, langs))]
+    rows = [
+        (n, text, lang, f"s{n % 3}", len(text)) for n, (text, lang) in enumerate(zip(texts, langs))
+    ]
     rows += [rows[3], *((id_, text, None, None, None) for id_, text in planted.items())]
     docs = frame(spark, CORPUS_SCHEMAS["documents"], rows)
-    docs = docs.withColumns(dict.fromkeys(["score", "kept", "kept_text", "position"], F.lit("mine")))
+    docs = docs.withColumns(
+        dict.fromkeys(["score", "kept", "kept_text", "position"], F.lit("mine"))
+    )
     return docs.columns, [records(result) for result in through_all_stages(spark, docs)]
 
 
 def test_each_stage_removes_what_it_is_there_for(staged):
     _, (languages, lines, groups, mix, pieces) = staged
-    ids = [Counter(row["doc_id"] for row in rows) for rows in (languages, lines, groups, mix, pieces)]
+    ids = [
+        Counter(row["doc_id"] for row in rows) for rows in (languages, lines, groups, mix, pieces)
+    ]
     assert ids[0] == Counter([*range(30), 3, 33, 34, 35, 36])
     assert ids[0] - ids[1] == Counter([33])
     assert ids[1] - ids[2] == Counter([3, 35])

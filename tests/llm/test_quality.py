@@ -50,7 +50,9 @@ def test_each_kind_of_junk_meets_its_rule(spark):
         " ".join(f"{word} {word}" for word in words): "doubled_words",
     }
     judged = apply_cascade(documents(spark, enumerate(expected)), standard_rules())
-    found = {text: (name, kept) for text, name, kept in tuples(judged, "text", "rejected_by", "kept")}
+    found = {
+        text: (name, kept) for text, name, kept in tuples(judged, "text", "rejected_by", "kept")
+    }
     assert found == {text: (name, name is None) for text, name in expected.items()}
 
 

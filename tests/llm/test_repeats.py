@@ -1,8 +1,8 @@
 """Repeated word windows and repeated byte strings, against a dictionary of all windows."""
 
-import hashlib
 import os
 import random
+from hashlib import sha256
 from itertools import groupby
 
 import pyarrow as pa
@@ -75,11 +75,8 @@ def test_removed_words_equal_brute_force(spark, rows, window, first_length):
     found = records(remove_repeated_windows(documents(spark, rows), window, first_length))
     expected = by_brute_force(rows, lambda text: tuple(split_words(text)), window)
     assert_same_rows(
-        (
-            [r["doc_id"], r["n_words"], r["n_removed"], split_words(r["kept_text"]), r["removed_spans"]]
-            for r in found
-        ),
-        ([i, len(all_), len(all_) - len(kept), kept, spans] for i, all_, kept, spans in expected),
+        ([i, split_words(kept), *rest] for i, _, kept, *rest in (row.values() for row in found)),
+        ([i, kept, len(all_), len(all_) - len(kept), spans] for i, all_, kept, spans in expected),
     )
 
 
@@ -136,7 +133,7 @@ def test_the_byte_query_equals_brute_force(spark, sample_data):
     assert_same_rows(
         (list(row.values()) for row in records(queries.repeated_byte_strings(spark, sample_data))),
         (
-            [i, len(data), len(data) - len(kept), len(spans), hashlib.sha256(bytes(kept)).hexdigest()]
+            [i, len(data), len(data) - len(kept), len(spans), sha256(bytes(kept)).hexdigest()]
             for i, data, kept, spans in by_brute_force(rows, utf8, 50)
         ),
     )

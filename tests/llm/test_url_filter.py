@@ -57,7 +57,9 @@ def test_hosts_with_little_evidence_are_judged_by_their_domain(spark):
         "http://unknown.test/": "allow",
         "http://unknown.test/tie": "block",
     }
-    rules = [UrlRule("allow", "uk", "/fr/"), *(UrlRule(v, "test", "/tie") for v in ("allow", "block"))]
+    rules = [
+        UrlRule("allow", "uk", "/fr/"), *(UrlRule(v, "test", "/tie") for v in ("allow", "block"))
+    ]
     judged = filter_urls(pages(spark, expected), outcomes(spark, counts), rules)
     assert dict(tuples(judged, "url", "verdict")) == expected
 
