@@ -1,12 +1,16 @@
-"""From raw documents to piece ids in training order.
+"""From raw documents to the piece ids of a training mix.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns of their input, and an empty table stays empty through every stage.
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
+
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns of their input, and an empty table stays empty through every stage.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,8 @@ from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import drop_near_duplicates
 from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.queries import default_piece_model, ramped_schedules, read_corpus
-from skillsift.llm.steps import settle
+from skillsift.llm.steps import settled
+from skillsift.session import build_session
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -87,5 +92,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
     docs = read_corpus(spark, sf_dir)
     for _, step in STAGES:
-        docs = settle(step(spark, docs, sf_dir))
+        docs = settled(partial(step, spark))(docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and encode a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the Parquet table to create")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
