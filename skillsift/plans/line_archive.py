@@ -98,17 +98,18 @@ def _pack(store: TableStore, logs: LogSource) -> tuple[int, int]:
     files, count = stage_counted(current.join(change.read("files"), _VERSION, "left_anti"))
     if not count:
         return 0, 0
-    lines = (
-        logs.lines_of(files)
-        .join(files, FILE_KEY)
-        .withColumns({"digest": F.unhex(F.sha2("raw_line", 256)), "size": F.length("raw_line")})
+    lines = logs.lines_of(files).withColumns(
+        {"digest": F.unhex(F.sha2("raw_line", 256)), "size": F.length("raw_line")}
     )
     total = F.zeroifnull(F.sum("size"))
-    listed, received = stage_measured(lines.drop("raw_line"), size=total)
-    distinct = lines.select("digest", "size", "raw_line").dropDuplicates(["digest"])
-    new, stored = stage_measured(
-        distinct.join(change.read("lines"), "digest", "left_anti"), size=total
+    listed, received = stage_measured(lines.drop("raw_line").join(files, FILE_KEY), size=total)
+    unseen = (
+        lines.select("digest", "size", "raw_line")
+        .dropDuplicates(["digest"])
+        .join(listed.select("digest").distinct(), "digest", "left_semi")
+        .join(change.read("lines"), "digest", "left_anti")
     )
+    new, stored = stage_measured(unseen, size=total)
     change.append_all({"files": files, "file_lines": listed, "lines": new})
     change.commit(job="pack", files=count, received=received["size"], stored=stored["size"])
     return received["size"], stored["size"]

@@ -14,6 +14,7 @@ from skillsift.sources.tables import read_table
 from skillsift.streaming import monitors
 from skillsift.streaming.intake import file_arriving_replies
 from skillsift.streaming.replay import replay, replay_lines
+from skillsift.streaming.runner import bucketed
 
 _IMPORT_ORDER = ["imported_at", "session_id"]
 
@@ -38,8 +39,9 @@ def stream_session_dedupe(
 ) -> DataFrame:
     """One running record per session from streaming lines, counting resent lines once."""
     root = f"{inputs.output_folder(spark, output)}/session_records"
-    stored = read_table(spark, data_dir, "agent_sessions")
-    replay_lines(spark, data_dir, lambda lines: monitors.track_sessions(lines, stored, root))
+    ids = read_table(spark, data_dir, "agent_sessions").select("session_id")
+    with bucketed(ids, "session_id") as stored:
+        replay_lines(spark, data_dir, lambda lines: monitors.track_sessions(lines, stored, root))
     return monitors.SESSION_RECORDS.read(spark, root)
 
 
@@ -57,13 +59,13 @@ def stream_skill_usage_windows(
 ) -> DataFrame:
     """Each skill's trailing 30-day use and session length, kept up to date as sessions arrive."""
     root = f"{inputs.output_folder(spark, output)}/skill_windows"
-    skill_usages = read_table(spark, data_dir, "skill_usages")
-    replay(
-        read_table(spark, data_dir, "agent_sessions"),
-        "agent_sessions",
-        lambda sessions: monitors.track_skill_windows(sessions, skill_usages, root),
-        _IMPORT_ORDER,
-    )
+    with bucketed(read_table(spark, data_dir, "skill_usages"), "session_id") as skill_usages:
+        replay(
+            read_table(spark, data_dir, "agent_sessions"),
+            "agent_sessions",
+            lambda sessions: monitors.track_skill_windows(sessions, skill_usages, root),
+            _IMPORT_ORDER,
+        )
     return monitors.SKILL_WINDOWS.read(spark, root)
 
 
@@ -72,11 +74,11 @@ def stream_candidate_alerts(
 ) -> DataFrame:
     """An alert the moment a project's skillless work repeats a second and a third time."""
     root = f"{inputs.output_folder(spark, output)}/alerts"
-    skill_usages = read_table(spark, data_dir, "skill_usages")
-    replay(
-        read_table(spark, data_dir, "agent_sessions"),
-        "agent_sessions",
-        lambda sessions: monitors.alert_on_repeats(sessions, skill_usages, Period(as_of), root),
-        _IMPORT_ORDER,
-    )
+    with bucketed(read_table(spark, data_dir, "skill_usages"), "session_id") as skill_usages:
+        replay(
+            read_table(spark, data_dir, "agent_sessions"),
+            "agent_sessions",
+            lambda sessions: monitors.alert_on_repeats(sessions, skill_usages, Period(as_of), root),
+            _IMPORT_ORDER,
+        )
     return monitors.alert_store(spark, root).read("alerts")

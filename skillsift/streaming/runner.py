@@ -6,10 +6,12 @@ Spark repeats after a stop is recognised and not written again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,6 +85,20 @@ def at_rest(spark: SparkSession, batch: DataFrame) -> DataFrame:
     return spark.read.schema(batch.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A static table, divided and sorted by `key` once instead of for every batch that joins it.
+
+    It is kept on the executors' disks, and rebuilt from its source if one of them is lost.
+    """
+    buckets = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = table.repartition(buckets, key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, alone in its store.
