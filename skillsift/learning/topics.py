@@ -52,7 +52,9 @@ def _positions(wordings: DataFrame, count: int, dimensions: int, passes: int) ->
         return F.transform(vector, lambda value: value * factor)
 
     def by_term(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("term", F.explode(terms("signature")))
+        """A wording that has no term, such as a lone character, is its own."""
+        exploded = rows.withColumn("term", F.explode_outer(terms("signature")))
+        return exploded.withColumn("term", F.coalesce("term", "signature"))
 
     def directions(term_vectors: DataFrame) -> DataFrame:
         squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
