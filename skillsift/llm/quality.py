@@ -85,13 +85,15 @@ def base_rules(measures: Measures) -> list[Rule]:
 def standard_rules(text: Column | str = "text", measures: Measures | None = None) -> list[Rule]:
     """The base rules, and rules against symbol spam, tables, shouting and stuttering."""
     measures = measures or Measures.of(text)
-    lines = match_count(text, r"\S[^\n]*+")
-    without_letters = match_count(text, r"(?<!\S)[^\s\p{L}]++(?!\S)")
-    doubled = match_count(text, r"(?<!\S)(\S++)(?=\s++\1(?!\S))")
+    repeats, lines = measures.n_dup_lines, match_count(text, r"\S[^\n]*+")
+    # A pattern finds the start of a word faster by the space before it than by looking behind.
+    spaced = F.concat(F.lit(" "), text)
+    without_letters = match_count(spaced, r"\s[^\s\p{L}]++(?!\S)")
+    doubled = match_count(spaced, r"\s(\S++)(?=\s++\1(?!\S))")
     return [
         *base_rules(measures),
         Rule("symbols", 100 * measures.n_symbols > 20 * measures.n_words),
-        Rule("repeated_lines", 100 * measures.n_dup_lines > 50 * lines),
+        Rule("repeated_lines", (repeats > 0) & (100 * repeats > 50 * lines)),
         Rule("overlong_words", measures.word_chars > 20 * measures.n_words),
         Rule("capitals", 100 * match_count(text, r"\p{Lu}") > 40 * measures.word_chars),
         Rule("few_letters", 100 * without_letters > 40 * measures.n_words),
