@@ -4,11 +4,12 @@ A set is sketched by two small collections of parts, and every pair of a part fr
 of one table (Christiani, "Fast locality-sensitive hashing frameworks", 2019). Sets that meet in a
 bucket are candidates, and links among them are confirmed on the full sets.
 
-Candidates are never listed as pairs. They are compared in tiles of bounded size, and a tile returns
-only a spanning forest. A first sweep puts each candidate in a tile with its likeliest partners,
-which settles small groups and joins up the bulk of large ones. Where a bucket is still open, the
-sets that share too few shingles with other components are ruled out, and the outsiders that remain
-are compared with the whole bucket. So no link within a bucket is lost.
+Candidates are never listed as pairs. The least member of a bucket leads it, and all buckets with
+the same leader make one circle. Sets are compared in tiles of bounded size, and a tile returns only
+a spanning forest. A first sweep puts each candidate in a tile with its likeliest partners, which
+settles small groups and joins up the bulk of large ones. Where a circle is still open, the sets
+that share too few shingles with other components are ruled out, and the outsiders that remain are
+compared with the whole circle. So no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -40,8 +41,11 @@ from skillsift.session import ship_package
 
 BLOCK_SETS = 64
 
-# In a block, a set counts once more for every so many shingles, which bounds a tile's memory.
-_SHINGLES_PER_SEAT = 8192
+# Where blocks meet in pairs, each set is sent once per block, so larger ones save traffic.
+_PAIRED_BLOCK_FACTOR = 8
+
+# What bounds a tile's memory when its sets are large.
+_BLOCK_SHINGLES = 1 << 19
 
 
 def group_near_duplicates(
@@ -88,8 +92,7 @@ def _groups(
     )
     sketched = stage(with_fields(texts, sketch("text")).drop("text"))
     nodes = stage(_distinct_sets(sketched))
-    members = stage(_bucket_members(nodes, tensoring))
-    candidates = stage(_with_leaders(members).join(nodes.select("node", "size", *ROW_KEY), "node"))
+    candidates = stage(_candidates(nodes, tensoring))
     full_set = sliced_udf(lambda batch: shingle_sets(batch, shingle_words), "array<bigint>")
     sets = stage(
         sieved(texts, candidates, ROW_KEY)
@@ -98,7 +101,7 @@ def _groups(
         .dropDuplicates(["node"])
         .select("node", full_set("text").alias("shingles"))
     )
-    labels = _components(members, candidates, sets, threshold, block_sets)
+    labels = _components(candidates, sets, threshold, block_sets)
 
     linked = nodes.join(labels, "node")
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -125,8 +128,8 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return sketched.groupBy("digest").agg(first).select(node, "digest", "first.*")
 
 
-def _bucket_members(nodes: DataFrame, tensoring: Tensoring) -> DataFrame:
-    """(bucket, node, leader) for the buckets with several nodes, the least of which leads.
+def _candidates(nodes: DataFrame, tensoring: Tensoring) -> DataFrame:
+    """The nodes that share a bucket, with the `leaders` they meet and the `closest` of those.
 
     A key is shared only if both its parts are, so keys are formed from the shared parts alone.
     """
@@ -149,46 +152,51 @@ def _bucket_members(nodes: DataFrame, tensoring: Tensoring) -> DataFrame:
     ends = keys.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = ends.where(F.col("leader") < F.col("last")).drop("last")
     # Keys are generated from a far smaller table, which would mislead Spark into a broadcast.
-    return keys.join(as_lookup(leaders).hint("merge"), "bucket")
+    return (
+        keys.join(as_lookup(leaders).hint("merge"), "bucket")
+        .groupBy("node")
+        .agg(
+            F.collect_set("leader").alias("leaders"),
+            F.mode("leader", deterministic=True).alias("closest"),
+        )
+        .join(nodes.select("node", "size", *ROW_KEY), "node")
+    )
 
 
-def _with_leaders(members: DataFrame) -> DataFrame:
-    """Each node's least `leader`, on which a large group agrees, and the one it meets most."""
-    return members.groupBy("node").agg(
-        F.min("leader").alias("leader"), F.mode("leader", deterministic=True).alias("closest")
-    )
+def _by_leader(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("leader", F.explode("leaders")).drop("leaders")
 
 
 def _blocks(followers: DataFrame, block_sets: int) -> DataFrame:
     """Add a `block` to rows (node, size, leader): a bounded share of one leader's followers."""
-    seats = F.sum(1 + F.col("size") / _SHINGLES_PER_SEAT)
-    shares = followers.groupBy("leader").agg(F.ceil(seats / block_sets).alias("shares"))
+    load = F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES)
+    shares = followers.groupBy("leader").agg(F.ceil(load).alias("shares"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "shares"))
     return followers.join(as_lookup(shares), "leader").withColumn("block", block).drop("shares")
 
 
 def _components(
-    members: DataFrame, candidates: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int
+    candidates: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int
 ) -> DataFrame:
     """(node, component) of the nodes that have a confirmed link."""
-    choice = F.posexplode(F.array_distinct(F.array("leader", "closest"))).alias("choice", "leader")
-    blocks = stage(_blocks(candidates.select("node", "size", choice), block_sets))
+    # A large group agrees on its least leader, and the closest one is a node's likeliest partner.
+    chosen = F.array_distinct(F.array(F.array_min("leaders"), "closest"))
+    choices = candidates.select("*", F.posexplode(chosen).alias("choice", "leader"))
+    blocks = stage(_blocks(choices, block_sets))
     seats = blocks.select("block", F.explode(F.array("node", "leader"))).distinct()
     labels = connected_components(_confirmed(seats, sets, threshold))
 
     standing = stage(
         blocks.where(F.col("choice") == 0)
         .join(labels, "node", "left")
-        .select("node", "size", "block", F.coalesce("component", "node").alias("component"))
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    meetings, count = stage_counted(_open(stage(_meetings(members, standing))))
+    unsettled, count = stage_counted(_in_open_circles(standing))
+    if count:
+        roles, count = stage_counted(_roles(stage(_within_reach(unsettled, sets, threshold))))
     if not count:
         return labels
-    hopeful = stage(_within_reach(standing, meetings, sets, threshold))
-    meetings, count = stage_counted(_open(meetings.join(hopeful, "component", "left_semi")))
-    if not count:
-        return labels
-    seats = _seats_for_outsiders(members, hopeful, meetings, block_sets)
+    seats = _seats_for_outsiders(roles, _PAIRED_BLOCK_FACTOR * block_sets)
     return connected_components(labels.union(_confirmed(seats, sets, threshold)))
 
 
@@ -205,72 +213,72 @@ def _confirmed(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return tiles.applyInArrow(forest, "node bigint, root bigint")
 
 
-def _meetings(members: DataFrame, standing: DataFrame) -> DataFrame:
-    """One row for each component in each bucket, however many of its nodes are there."""
-    return (
-        members.join(standing, "node")
-        .groupBy("bucket", "component")
-        .agg(
-            F.count("*").alias("nodes"),
-            F.min("size").alias("smallest"),
-            F.min("block").alias("first_block"),
-            F.max("block").alias("last_block"),
-        )
-    )
-
+def _in_open_circles(standing: DataFrame) -> DataFrame:
+    """The components in a circle that lies neither in one component nor in one compared block.
 
-def _open(meetings: DataFrame) -> DataFrame:
-    """The meetings in buckets that lie neither in one component nor in one compared block."""
-    spans_blocks = F.min("first_block") < F.max("last_block")
-    buckets = meetings.groupBy("bucket").agg(((F.count("*") > 1) & spans_blocks).alias("is_open"))
-    return meetings.join(as_lookup(buckets.where("is_open")), "bucket", "left_semi")
+    Their nodes come with `partner_size`, the size of the smallest set in any such circle.
+    """
+    is_open = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
+    members = _by_leader(standing)
+    circles = members.groupBy("leader").agg(is_open.alias("is_open"), F.min("size").alias("least"))
+    components = (
+        members.select("leader", "component")
+        .distinct()
+        .join(as_lookup(circles.where("is_open")), "leader")
+        .groupBy("component")
+        .agg(F.min("least").alias("partner_size"))
+    )
+    nodes = standing.select("node", "size", "component", "leaders")
+    return nodes.join(as_lookup(components), "component")
 
 
-def _within_reach(
-    standing: DataFrame, meetings: DataFrame, sets: DataFrame, threshold: Fraction
-) -> DataFrame:
+def _within_reach(nodes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The nodes that share enough shingles with other components to link with one.
 
-    Those shingles bound the overlap with any partner, and the buckets bound the partner's size.
+    Those shingles bound the overlap with any partner, and the circles bound the partner's size.
     """
-    per_bucket = meetings.groupBy("bucket").agg(F.min("smallest").alias("partner_size"))
-    partners = (
-        meetings.join(as_lookup(per_bucket), "bucket")
-        .groupBy("component")
-        .agg(F.min("partner_size").alias("partner_size"))
-    )
-    nodes = stage(standing.join(as_lookup(partners), "component"))
-    shingles = nodes.join(sets, "node").select(
-        "node", "component", F.explode("shingles").alias("shingle")
-    )
+    shingle = F.explode("shingles").alias("shingle")
+    shingles = nodes.join(sets, "node").select("node", "component", shingle)
     is_spread = (F.min("component") < F.max("component")).alias("is_spread")
     spread = as_lookup(shingles.groupBy("shingle").agg(is_spread).where("is_spread")).hint("merge")
     overlaps = shingles.join(spread, "shingle", "left_semi").groupBy("node").count()
     overlap = F.col("count")
     union = F.col("size") + F.greatest(F.col("partner_size") - overlap, F.lit(0))
     is_hopeful = overlap * threshold.denominator >= union * threshold.numerator
-    return nodes.join(overlaps, "node").where(is_hopeful).select("node", "size", "component")
+    return nodes.join(overlaps, "node").where(is_hopeful).drop("count")
 
 
-def _seats_for_outsiders(
-    members: DataFrame, hopeful: DataFrame, meetings: DataFrame, block_sets: int
-) -> DataFrame:
-    """(tile, node) such that everyone in a bucket meets those outside its largest component."""
-    role = ["component", "is_outsider"]
-    largest = meetings.groupBy("bucket").agg(F.max(F.struct("nodes", "component")).alias("largest"))
-    roles = stage(
-        meetings.join(as_lookup(largest), "bucket").withColumn(
-            "is_outsider", F.col("component") != F.col("largest.component")
+def _roles(nodes: DataFrame) -> DataFrame:
+    """The nodes in circles of several components; an outsider is not always in the largest.
+
+    The two roles get different leaders to form blocks by, so that insiders never meet one another.
+    """
+    members, is_mixed = _by_leader(nodes), (F.count("*") > 1).alias("is_mixed")
+    circles = (
+        members.groupBy("leader", "component")
+        .count()
+        .groupBy("leader")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), is_mixed)
+        .where("is_mixed")
+    )
+    return (
+        members.join(as_lookup(circles), "leader")
+        .groupBy("node", "size")
+        .agg(
+            F.collect_list("leader").alias("leaders"),
+            F.min("largest").alias("largest"),
+            F.bool_or(F.col("component") != F.col("largest")).alias("is_outsider"),
         )
+        .withColumn("leader", F.xxhash64("largest", "is_outsider"))
     )
-    # Outsiders get blocks of their own, so that the blocks of insiders never meet one another.
-    leader = F.xxhash64(F.min("largest.component"), "is_outsider").alias("leader")
-    followers = hopeful.join(as_lookup(roles.groupBy(*role).agg(leader)), "component")
-    blocks = stage(_blocks(followers, block_sets))
-    reached = members.join(blocks, "node").select("bucket", *role, "block").distinct()
-    present = reached.join(roles, ["bucket", *role], "left_semi").drop("component").distinct()
-    visitors = present.where("is_outsider").select("bucket", F.col("block").alias("visitor"))
+
+
+def _seats_for_outsiders(roles: DataFrame, block_sets: int) -> DataFrame:
+    """(tile, node) such that everyone in a circle meets its outsiders."""
+    blocks = stage(_blocks(roles, block_sets))
+    present = _by_leader(blocks).select("leader", "block", "is_outsider").distinct()
+    visitors = present.where("is_outsider").select("leader", F.col("block").alias("visitor"))
     pair = F.array_distinct(F.sort_array(F.array("block", "visitor"))).alias("pair")
-    tiles = present.join(visitors, "bucket").select(pair).distinct()
+    tiles = present.join(visitors, "leader").select(pair).distinct()
     sides = tiles.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("block"))
     return sides.join(blocks, "block").select("tile", "node")
