@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import WORD, keeping_columns
-from skillsift.llm.curriculum import draw_documents, in_training_order
+from skillsift.llm.curriculum import draw_documents, in_training_order, with_sequence_no
 from skillsift.llm.language_id import fit_language_model, identify_languages
 from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import drop_near_duplicates
@@ -74,9 +74,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's piece ids, and whether they decode to its text. Null counts as the empty text."""
-    encoded = encode_pieces(docs, load_model(spark, default_piece_model()), verify=True)
-    return encoded.select("doc_id", "lang", "source", "n_pieces", "piece_ids", "round_trip")
+    """Each row's piece ids, whether they decode to its text, and its place in the training order.
+
+    Null counts as the empty text, and repeated rows each have their own `sequence_no`.
+    """
+    model = load_model(spark, default_piece_model())
+    return encode_pieces(with_sequence_no(docs), model, verify=True).select(
+        "doc_id", "lang", "source", "n_pieces", "piece_ids", "round_trip", "sequence_no"
+    )
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -8,6 +8,7 @@ epoch, and each is due at the position where the cumulative demand for the sourc
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from skillsift.llm.steps import settled
 from skillsift.operators.ranking import running_totals
 from skillsift.operators.staging import stage, stage_measured
 
+_FILES_PER_STRETCH = 1024
+
 
 def draw_documents(
     docs: DataFrame,
@@ -54,6 +57,31 @@ def in_training_order(drawn: DataFrame) -> DataFrame:
     return draws.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
+def with_sequence_no(table: DataFrame) -> DataFrame:
+    """Add `sequence_no`: each row's place, from 0, in the order in which a table was written.
+
+    Spark reads files by size and not in the order of the sort that wrote them, so this restores the
+    training order of a stored mix. It counts each file's rows and sorts none. `table` is a Parquet
+    table just as read; rows that come from no file are written first, in their present order.
+    Repeated rows get different numbers, and an empty table stays empty.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        table = stage(table)
+        origin = table.metadataColumn("_metadata")
+    task = F.zeroifnull(F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint"))
+    files = stage(table.groupBy(origin["file_path"].alias("file")).count().withColumn("task", task))
+    stretch = F.floor(F.col("task") / _FILES_PER_STRETCH)
+    files = stage(running_totals(files, [], stretch, ["task", "file"], end=F.col("count")))
+
+    def place(file: Column) -> Column:
+        return F.struct((file["end"] - file["count"] + F.col("sequence_no")).alias("sequence_no"))
+
+    in_file = table.withColumn("sequence_no", origin["row_index"])
+    return attach(in_file, files, place, {"file": origin["file_path"]})
+
+
 @settled
 def _draws(
     docs: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int, seed: int

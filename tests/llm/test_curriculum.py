@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from skillsift.llm.curriculum import draw_documents, in_training_order
+from skillsift.llm.curriculum import draw_documents, in_training_order, with_sequence_no
 from skillsift.llm.queries import ramped_schedules, source_mix
 from tests.support import frame, records, table_rows, tuples
 
@@ -70,3 +70,22 @@ def test_sources_get_their_targets_however_the_work_is_divided(spark, sample_dat
         miss = abs(sum(row["taken"] for row in own) - own[0]["target"])
         assert miss <= max(row["size"] for row in own) / 2
     assert len(rows) == len(source_of) and all(row["taken"] <= 3 * row["size"] for row in rows)
+
+
+def test_a_stored_order_is_restored_whatever_the_sizes_of_its_files(spark, tmp_path):
+    growing = spark.range(0, 500, 1, 12).selectExpr(
+        "id", "repeat(sha(string(id)), id) as file", "'mine' as _metadata", "-1 as count"
+    )
+    growing.write.option("maxRecordsPerFile", 15).parquet(str(tmp_path / "mix"))
+    stored = spark.read.parquet(str(tmp_path / "mix"))
+    assert [row.id for row in stored.collect()] != list(range(500))
+
+    rows = with_sequence_no(stored).select("id", "sequence_no", "_metadata", "count").collect()
+    assert sorted(map(tuple, rows)) == [(n, n, "mine", -1) for n in range(500)]
+
+
+@pytest.mark.parametrize("texts", [[], ["b", None, "b", "", "a"]])
+def test_rows_from_no_file_are_numbered_as_they_come(spark, texts):
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    numbered = with_sequence_no(rows).select("sequence_no", "text").collect()
+    assert sorted(map(tuple, numbered)) == list(enumerate(texts))

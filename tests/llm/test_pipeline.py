@@ -58,6 +58,14 @@ def test_each_stage_removes_what_it_is_there_for(staged):
     assert len(shortened["text"].split()) == 20 and shortened["n_chars"] == len(shortened["text"])
 
 
+def test_the_encoded_rows_are_numbered_in_the_order_of_the_mix(spark):
+    rows = [(n, "word " * (1 + n % 7), "xx", f"s{n % 3}", None) for n in range(300)]
+    mix = corpus_pipeline.mix_sources(spark, frame(spark, CORPUS_SCHEMAS["documents"], rows), "")
+    encoded = records(corpus_pipeline.encode(spark, stage(mix), ""))
+    numbered = sorted((row["sequence_no"], row["doc_id"]) for row in encoded)
+    assert numbered == list(enumerate(row.doc_id for row in mix.collect()))
+
+
 def test_columns_pass_through_all_stages_but_the_last(staged):
     columns, results = staged
     for row in (row for rows in results[:-1] for row in rows):
