@@ -26,6 +26,9 @@ COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com
 # A prior is worth between so many labelled pages, whatever the estimate says.
 _STRENGTH_RANGE = (2.0, 1000.0)
 
+# Cube roots stop being near normal below this weight. Raising a weight to it only lowers a floor.
+_LEAST_GOOD_PAGES = 0.15
+
 _LEVELS = ["suffix", "domain", "host"]
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
@@ -91,8 +94,11 @@ def host_reputation(
 ) -> DataFrame:
     """(host, domain, suffix, labelled, bad, bad_share, bad_share_floor) for the hosts of both.
 
-    `bad_share` is the posterior mean, and the floor its lower bound by the normal approximation.
+    `bad_share` is the posterior mean. The true share is above the floor with the given
+    `confidence`, which must be at least one half.
     """
+    if not 0.5 <= confidence < 1:
+        raise ValueError(f"The confidence must be at least 0.5 and below 1, not {confidence}.")
     seen = outcomes.select("url", F.col("bad").cast("boolean")).unionByName(
         pages.select("url"), allowMissingColumns=True
     )
@@ -118,12 +124,29 @@ def host_reputation(
             (F.col("bad_share") * F.col("evidence")).alias("parent_bad"),
             F.col("evidence").alias("parent_evidence"),
         )
-    share = F.col("bad_share")
-    deviation = F.sqrt(share * (1 - share) / (F.col("evidence") + 1))
-    floor = F.greatest(share - NormalDist().inv_cdf(confidence) * deviation, F.lit(0.0))
+    share, evidence = F.col("bad_share"), F.col("evidence")
+    floor = beta_floor(share * evidence, (1 - share) * evidence, confidence)
     return nodes.select(*_LEVELS[::-1], "labelled", "bad", share, floor.alias("bad_share_floor"))
 
 
+def beta_floor(bad: Column, good: Column, confidence: float) -> Column:
+    """The value that a Beta(bad, good) share exceeds with the given confidence (Paulson, 1942).
+
+    The odds are a ratio of two gamma variables, whose cube roots are close to normal even where the
+    share is far from it, as for a host whose few pages are all bad.
+    """
+    z, good = NormalDist().inv_cdf(confidence), F.greatest(good, F.lit(_LEAST_GOOD_PAGES))
+    bad_variance, good_variance = 1 / (9 * bad), 1 / (9 * good)
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    margin = bad_mean**2 - z * z * bad_variance
+    spread = F.sqrt(good_mean**2 * bad_variance + margin * good_variance)
+    odds = bad / good * (margin / (bad_mean * good_mean + z * spread)) ** 3
+    is_above_zero = (bad > 0) & (bad_mean > z * F.sqrt(bad_variance))
+    # The floor for one bad page is known exactly, and more bad pages can only raise it.
+    of_one_page = F.when(bad >= 1, 1 - confidence ** (1 / good))
+    return F.greatest(F.when(is_above_zero, odds / (1 + odds)), of_one_page, F.lit(0.0))
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case."""
     host = F.regexp_extract(or_empty(url), _URL_PARTS, 1)

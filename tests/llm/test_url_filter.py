@@ -1,9 +1,12 @@
 """The URL filter, on made-up addresses and labels."""
 
+from itertools import product
+
+import numpy as np
 import pytest
 
 from skillsift.llm.queries import URL_RULES, url_verdicts
-from skillsift.llm.url_filter import UrlRule, filter_urls, host_reputation
+from skillsift.llm.url_filter import UrlRule, beta_floor, filter_urls, host_reputation
 from tests.support import frame, records, table_rows, tuples
 
 
@@ -69,11 +72,30 @@ def test_a_lone_host_counts_its_pages_once(spark):
     found = records(host_reputation(pages(spark, urls), outcomes(spark, {"x.y.com": (3, 5)})))
     by_host = {row["host"]: row for row in found}
     assert by_host["x.y.com"]["bad_share"] == pytest.approx((3 + 1) / (8 + 2))
-    assert by_host["x.y.com"]["bad_share_floor"] == pytest.approx(0.157, abs=0.001)
+    assert by_host["x.y.com"]["bad_share_floor"] == pytest.approx(0.16875, abs=0.001)
     families = {(row["domain"], row["suffix"]) for row in found}
     assert families == {("y.com", "com"), ("a.co.uk", "co.uk"), ("10.0.0.1", "")}
 
 
+@pytest.mark.parametrize("confidence", [0.9, 0.95, 0.99])
+def test_the_floor_holds_with_its_confidence(spark, confidence):
+    weights = [0.01, 0.1, 0.25, 0.5, 1.0, 1.2, 2.0, 4.0, 30.0, 1e6]
+    shapes = spark.createDataFrame(product(weights, weights), "bad double, good double")
+    floors = shapes.withColumn("floor", beta_floor(shapes.bad, shapes.good, confidence))
+    rng = np.random.default_rng(3)
+    for bad, good, floor in tuples(floors):
+        reached = (rng.beta(bad, good, 100_000) >= floor).mean()
+        assert reached > confidence - 0.01
+        assert reached < confidence + 0.01 or min(bad, good) < 1
+
+
+@pytest.mark.parametrize(("bad_pages", "verdict"), [(3, "allow"), (4, "block")])
+def test_a_host_is_blocked_only_once_the_confidence_is_reached(spark, bad_pages, verdict):
+    """After n bad pages and no good one, the share is above a half with chance 1 - 2^-(n + 1)."""
+    labelled = outcomes(spark, {"a.test": (bad_pages, 0)})
+    assert filter_urls(pages(spark, ["http://a.test/"]), labelled).first().verdict == verdict
+
+
 def test_the_query_judges_every_page(spark, sample_data):
     rows = records(url_verdicts(spark, sample_data))
     ids = sorted(row["page_id"] for row in table_rows(sample_data, "pages"))
