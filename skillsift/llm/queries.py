@@ -118,7 +118,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page. A host's bad pages are those whose text fails the quality rules."""
     pages = read_corpus(spark, folder, "pages")
     texts = pages.dropna(subset="html").select("page_id", "url", _page_text("html").alias("text"))
-    judged = apply_cascade(texts, standard_rules(), key="page_id")
+    # Most pages pass every rule, so measuring them once is cheaper than measuring on demand.
+    rules = standard_rules("text", Measures.stored())
+    judged = apply_cascade(with_measures(texts), rules, key="page_id")
     outcomes = judged.select("url", (~F.col("kept")).alias("bad"))
     return filter_urls(pages, outcomes, URL_RULES).drop("url", "html")
 
