@@ -102,7 +102,11 @@ def standard_rules(text: Column | str = "text", measures: Measures | None = None
 
 
 def apply_cascade(
-    rows: DataFrame, rules: Sequence[Rule], key: str = "doc_id", sample_rows: int = SAMPLE_ROWS
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    key: str = "doc_id",
+    sample_rows: int = SAMPLE_ROWS,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `kept`, and `rejected_by`: the first rule of the cascade that rejects the row, or null.
 
@@ -110,8 +114,11 @@ def apply_cascade(
     order rests on timings: `kept` is the same in every run, but a row that breaks several rules may
     name another of them. Repeated rows get the same verdict, an empty table stays empty, and the
     standard rules reject null and empty texts as too short.
+
+    `row_count` only sets the sampling rate; without it `rows` are counted. Pass it for rows from
+    `with_measures`, which Spark can't count without computing every measure.
     """
-    ordered = cascade_order(estimate_rules(rows, rules, key, sample_rows))
+    ordered = cascade_order(estimate_rules(rows, rules, key, sample_rows, row_count))
     verdicts = (F.when(rule.rejects, rule.name) for rule in ordered)
 
     def outcome(name: Column) -> Column:
@@ -127,12 +134,16 @@ def cascade_order(estimates: Sequence[RuleEstimate]) -> list[Rule]:
 
 
 def estimate_rules(
-    rows: DataFrame, rules: Sequence[Rule], key: str = "doc_id", sample_rows: int = SAMPLE_ROWS
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    key: str = "doc_id",
+    sample_rows: int = SAMPLE_ROWS,
+    row_count: int | None = None,
 ) -> list[RuleEstimate]:
     """Time every rule on at most `sample_rows` rows, drawn by the hash of `key`, in one job."""
     if not rules:
         return []
-    one_in = max(rows.count() // sample_rows, 1)
+    one_in = max((rows.count() if row_count is None else row_count) // sample_rows, 1)
     sample = rows.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0)
 
     def trial(rule: Rule) -> Column:

@@ -94,10 +94,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, whether it breaks a base rule, and whether it passes all rules."""
-    measures = Measures.stored()
-    measured = with_measures(read_corpus(spark, folder))
+    docs, measures = read_corpus(spark, folder), Measures.stored()
     base_failed = F.greatest(*(rule.rejects for rule in base_rules(measures)))
-    judged = apply_cascade(measured, standard_rules("text", measures))
+    rules = standard_rules("text", measures)
+    judged = apply_cascade(with_measures(docs), rules, row_count=docs.count())
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 

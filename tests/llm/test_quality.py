@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from skillsift.llm import queries, sql
@@ -34,7 +35,8 @@ def test_measures_of_hand_made_texts(spark):
     assert {row[0]: row[1:] for row in tuples(measured, "text", *Measures._fields)} == expected
 
 
-def test_each_kind_of_junk_meets_its_rule(spark):
+@pytest.mark.parametrize("measured_first", [False, True])
+def test_each_kind_of_junk_meets_its_rule(spark, measured_first):
     # Made-up text, spoiled on purpose in one way at a time.
     words = prose(random.Random(13), 60).split()
     expected = {
@@ -49,7 +51,11 @@ def test_each_kind_of_junk_meets_its_rule(spark):
         " ".join(f"{word} {n}" for n, word in enumerate(words)): "few_letters",
         " ".join(f"{word} {word}" for word in words): "doubled_words",
     }
-    judged = apply_cascade(documents(spark, enumerate(expected)), standard_rules())
+    docs = documents(spark, enumerate(expected))
+    if measured_first:
+        judged = apply_cascade(with_measures(docs), standard_rules("text", Measures.stored()))
+    else:
+        judged = apply_cascade(docs, standard_rules())
     found = {
         text: (name, kept) for text, name, kept in tuples(judged, "text", "rejected_by", "kept")
     }
@@ -78,6 +84,15 @@ def test_a_rejected_row_never_reaches_the_later_rules(spark):
     assert set(tuples(apply_cascade(ids, rules, sample_rows=10), "rejected_by")) == {("all",)}
 
 
+def test_with_a_row_count_only_the_sample_is_measured(spark):
+    unsampled = F.pmod(F.xxhash64("doc_id"), F.lit(100)) != 0
+    text = F.when(unsampled, F.raise_error("measured").cast("string")).otherwise("too short")
+    measured = with_measures(spark.range(1000).toDF("doc_id").withColumn("text", text))
+    rules = [Rule("too_short", Measures.stored().n_words < 20)]
+    (estimate,) = estimate_rules(measured, rules, sample_rows=10, row_count=1000)
+    assert estimate.rejection_rate == 1.0
+
+
 def test_the_query_measures_like_its_sql_and_agrees_with_the_labels(spark, sample_data):
     rows = records(queries.quality_verdicts(spark, sample_data))
     kept = {row["doc_id"]: row.pop("kept") for row in rows}
