@@ -120,7 +120,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     texts = pages.dropna(subset="html").select("page_id", "url", _page_text("html").alias("text"))
     # Most pages pass every rule, so measuring them once is cheaper than measuring on demand.
     rules = standard_rules("text", Measures.stored())
-    judged = apply_cascade(with_measures(texts), rules, key="page_id")
+    judged = apply_cascade(with_measures(texts), rules, key="page_id", row_count=pages.count())
     outcomes = judged.select("url", (~F.col("kept")).alias("bad"))
     return filter_urls(pages, outcomes, URL_RULES).drop("url", "html")
 
