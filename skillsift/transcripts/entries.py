@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from skillsift.functions.instants import parse_instant
 from skillsift.functions.json_values import (
-    MAX_VALUE_BYTES,
     is_container,
     is_object,
     member,
     string_at,
     strip_around_json,
-    with_json_value,
 )
+from skillsift.functions.oversized_json import with_json_of_any_size
 from skillsift.functions.text import non_empty, strip
 from skillsift.transcripts.listing import is_pending
 
@@ -65,7 +64,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line").cast("string")
     text = F.when(F.is_valid_utf8(line), strip_around_json(line))
-    parsed = with_json_value(lines.where(is_pending()).withColumn("_text", text), "_text", "value")
+    pending = lines.where(is_pending()).withColumn("_text", text)
+    parsed = with_json_of_any_size(pending, "_text", "value")
     fields = parsed.withColumns(
         {name: string_at("value", f"$.{key}") for name, key in ENTRY_KEYS.items()}
         | {
@@ -87,7 +87,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
             "title_problem": F.when(has_type(TITLE), _message_problem()),
         }
     )
-    return described.drop("_text", "_blocks", "_chosen")
+    return described.drop("_text", "_blocks", "_chosen", "too_large")
 
 
 def has_type(*entry_types: str) -> Column:
@@ -175,10 +175,9 @@ def _problem() -> Column:
     is_bad_timestamp = (
         F.col("timestamp_text").isNull() & timestamp.isNotNull() & ~F.is_variant_null(timestamp)
     )
-    is_too_large = (F.col("line_kind") == "broken") & (F.octet_length("_text") > MAX_VALUE_BYTES)
     return (
         F.when(F.col("line_kind") == "other_json", "not_object")
-        .when(is_too_large, "too_large")
+        .when(F.col("too_large"), "too_large")
         .when(is_bad_timestamp, "bad_timestamp")
         .when(has_type(USER, ASSISTANT), _message_problem())
     )
