@@ -18,10 +18,12 @@ from skillsift.analysis.activity import WINDOW_DAYS, Activity, Period
 from skillsift.library.catalog import skill_catalog
 from skillsift.plans import (
     advising,
+    compaction,
     draining,
     filing,
     importing,
     line_archive,
+    lookup,
     merging,
     nightly,
     reporting,
@@ -38,6 +40,7 @@ from skillsift.sources.session_store import (
     session_store,
 )
 from skillsift.sources.tables import read_session_tables, read_table
+from skillsift.sources.transcript_source import BYTES_PER_BATCH
 from skillsift.sources.trees import open_logs, open_skill_files, read_reply_files
 from skillsift.streaming.intake import watch_log_tree
 
@@ -59,6 +62,18 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--retention-days": {"type": int, "default": upkeep.RETENTION.days, "help": "how long to keep"},
     "--keep": {"type": Keep, "choices": list(Keep), "default": Keep.FIRST_BY_NAME},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
+    "--batch-bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "the most that a batch reads"},
+    "--small-bytes": {
+        "type": int,
+        "default": compaction.FileSizes.small,
+        "help": "the size below which files are merged",
+    },
+    "--largest-bytes": {
+        "type": int,
+        "default": compaction.FileSizes.largest,
+        "help": "the largest size of a merged file",
+    },
+    "--ids": {"help": "a text file, or a folder of them, with one session id on each line"},
     "--replies": {"help": "a reply file or a folder of them, instead of the table model_replies"},
     "--model-command": {
         "type": shlex.split,
@@ -92,15 +107,16 @@ def _drain(spark: SparkSession, args: Arguments) -> None:
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
-    """Pack transcripts into an archive that stores each line once, and drop the old ones."""
+    """Archive transcripts and rotate old ones out; print the bytes, and what may be removed."""
     logs, retention = open_logs(spark, args.logs), timedelta(args.retention_days)
     moved = line_archive.pack_and_rotate(logs, args.output, _as_of(args), retention)
     print(json.dumps(moved._asdict()))
+    print("\n".join(line_archive.archive_store(spark, args.output).unused_segments()))
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Import the transcripts of a tree as a stream."""
-    watch_log_tree(spark, args.logs, args.store, args.every).awaitTermination()
+    watch_log_tree(spark, args.logs, args.store, args.every, args.batch_bytes).awaitTermination()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -162,10 +178,16 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the store in few files, and print the folders that may now be removed."""
-    store = session_store(spark, args.store)
-    upkeep.compact(store)
-    print("\n".join(store.unused_segments()))
+    """Merge the store's small files; print how many, and then what may now be removed."""
+    sizes = compaction.FileSizes(args.small_bytes, args.largest_bytes)
+    print(json.dumps(compaction.compact_store(spark, args.store, sizes)._asdict()))
+    print("\n".join(session_store(spark, args.store).unused_segments()))
+
+
+def _lookup(spark: SparkSession, args: Arguments) -> None:
+    """Fetch stored sessions by id; show the first ones, or write all of them as Parquet."""
+    asked = spark.read.text(args.ids).toDF("session_id")
+    _show_or_write(lookup.look_up_sessions(args.store, asked), args)
 
 
 def _sync_links(spark: SparkSession, args: Arguments) -> None:
@@ -184,11 +206,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     query = all_queries()[args.name]
     if args.as_of and "as_of" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} takes no --as-of")
-    result = query(spark, args.tables, **({"as_of": args.as_of} if args.as_of else {}))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _show_or_write(query(spark, args.tables, **({"as_of": args.as_of} if args.as_of else {})), args)
 
 
 _FILING_OPTIONS = "--replies --repo --pull-requests --title-prefix --label"
@@ -199,7 +217,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], str,
     "import": (_import, "--logs --store", "--keep --as-of"),
     "drain": (_drain, "--logs --store --superseded", "--keep"),
     "archive": (_archive, "--logs --output", "--as-of --retention-days"),
-    "watch": (_watch, "--logs --store", "--every"),
+    "watch": (_watch, "--logs --store", "--every --batch-bytes"),
     "report": (_report, "--store --library --output", "--as-of --days"),
     "propose": (_propose, "--store --library --output", "--as-of --days --tables"),
     "draft": (_draft, "--store --library --tables --output", "--as-of --days"),
@@ -213,7 +231,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], str,
     ),
     "check": (_check, "--store --output", ""),
     "expire": (_expire, "--store", "--as-of --retention-days"),
-    "compact": (_compact, "--store", ""),
+    "compact": (_compact, "--store", "--small-bytes --largest-bytes"),
+    "lookup": (_lookup, "--store --ids", "--output"),
     "sync-links": (_sync_links, "--tables --library --output", ""),
     "query": (_query, "--name --tables", "--as-of --output"),
 }
@@ -241,6 +260,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(spark, args) or 0
 
 
+def _show_or_write(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def _as_of(args: Arguments) -> datetime:
     return args.as_of or datetime.now(UTC)
 

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from skillsift.operators.staging import stage_counted
-from skillsift.plans.importing import ARRIVAL_ORDER, Keep, import_logs
+from skillsift.plans.importing import Keep, import_logs
 from skillsift.session import scratch_scope
-from skillsift.sources.remote_files import Folder, for_each_row, modified_micros, spread
+from skillsift.sources.ledger import finished_files
+from skillsift.sources.remote_files import for_each_row, modified_micros, open_folder, spread
 from skillsift.sources.schemas import FILE_KEY
 from skillsift.sources.session_store import session_store
 from skillsift.sources.trees import open_logs
@@ -49,8 +49,8 @@ def drain_log_tree(
 
 
 def archive_handled_files(spark: SparkSession, root: str, store_root: str, superseded: str) -> int:
-    """Move the files that are still as the ledger knows them, and return how many they are."""
-    tree, aside = Folder(spark, root), Folder(spark, superseded)
+    """Move the files that are still as the ledger knows them, and return how many were moved."""
+    tree, aside = open_folder(spark, root), open_folder(spark, superseded)
 
     def move(machine: str, name: str, received: int) -> Iterator[tuple]:
         source, target = f"{machine}/{name}", f"{machine}/{ARCHIVE_FOLDER}/{name}"
@@ -61,11 +61,8 @@ def archive_handled_files(spark: SparkSession, root: str, store_root: str, super
             tree.move(source, tree, target)
             yield (target,)
 
-    handled = session_store(spark, store_root).read("handled_files").where("status != 'malformed'")
+    stored = session_store(spark, store_root).snapshot()
     with scratch_scope(spark):
-        files = open_logs(spark, root).files.join(handled, ARRIVAL_ORDER, "left_semi")
-        due, count = stage_counted(
-            files.select(*FILE_KEY, F.unix_micros("received_at").alias("at"))
-        )
-        for_each_row(spread(due), move, "target string").write.format("noop").mode("append").save()
-    return count
+        files = finished_files(stored, open_logs(spark, root).files)
+        due = files.select(*FILE_KEY, F.unix_micros("received_at").alias("at"))
+        return for_each_row(spread(due), move, "target string").count()

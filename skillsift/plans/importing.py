@@ -1,8 +1,9 @@
 """Load transcripts into the session store.
 
-Lines are decoded once. The new rows are checked, and then written side by side with the ledger of
-handled files and the quarantine, and published in one commit: a file counts as handled exactly when
-its rows are visible.
+Lines are decoded once. The new rows are checked, and then written side by side with their index
+entries, the ledger of handled files and the quarantine, and published in one commit: a file counts
+as handled exactly when its rows are visible. Of what is stored already, an import reads only the
+days of the ledger, the buckets of the index and the days of sessions that its own files point to.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from skillsift.analysis.store_health import violations
 from skillsift.functions.instants import instant
-from skillsift.operators.staging import stage, stage_counted, stage_measured
+from skillsift.operators.staging import stage, stage_counted
+from skillsift.plans.compaction import compact_if_due
 from skillsift.session import in_parallel, scratch_scope
+from skillsift.sources.ledger import ARRIVAL_ORDER, LEDGER, unhandled_files, with_ledger_day
 from skillsift.sources.schemas import CHILD_TABLES, FILE_KEY, SESSION_TABLES
+from skillsift.sources.session_index import SESSION_INDEX, index_entries, stored_sessions
 from skillsift.sources.session_store import (
-    ORPHAN_IDS,
     PARTITION_COLUMNS,
-    dated_or_unknown,
+    clear_ids,
     session_store,
     with_partition,
 )
@@ -38,8 +41,6 @@ from skillsift.transcripts.quality import malformed_lines, without_bulk
 
 log = logging.getLogger(__name__)
 
-ARRIVAL_ORDER = ["received_at", *FILE_KEY]
-
 
 class Keep(StrEnum):
     """Which of a session's files is stored. Only FULLEST ever replaces a stored session."""
@@ -82,12 +83,13 @@ def rows_to_import(
     stored: Snapshot, logs: LogSource, keep: Keep, imported_at: datetime | None = None
 ) -> dict[str, DataFrame]:
     """Per table of the store, the rows that the unhandled files add; nothing if there are none."""
-    files, file_count = stage_counted(_unhandled(logs.files, stored.read("handled_files"), keep))
+    files, file_count = unhandled_files(stored, logs.files.where(is_pending()), _is_final(keep))
     if not file_count:
         return {}
     lines = stage(without_bulk(decode_lines(logs.lines_of(files))))
     assessed = stage(assess_files(files, lines))
-    chosen = stage(with_partition(_choose(assessed, stored.read("agent_sessions"), keep)))
+    known = stored_sessions(stored, assessed.select("session_id").dropna())
+    chosen, session_count = stage_counted(with_partition(_choose(assessed, known, keep)))
 
     now = instant(imported_at or datetime.now(UTC))
     places = chosen.select(*FILE_KEY, "session_id", *PARTITION_COLUMNS)
@@ -96,11 +98,12 @@ def rows_to_import(
         table: partial(stage, extract(lines).join(places, FILE_KEY).drop(*FILE_KEY))
         for table, extract in zip(CHILD_TABLES, extractors, strict=True)
     }
-    malformed = malformed_lines(lines).join(files.select(*FILE_KEY), FILE_KEY)
+    malformed = malformed_lines(logs.without_gaps(lines)).join(files.select(*FILE_KEY), FILE_KEY)
     return {
         "agent_sessions": chosen.withColumn("imported_at", now),
         **in_parallel(files.sparkSession, children),
-        "handled_files": with_status(assessed, chosen).withColumns(
+        SESSION_INDEX: index_entries(stored, chosen, session_count),
+        LEDGER: with_ledger_day(with_status(assessed, chosen)).withColumns(
             {"policy": F.lit(keep.value), "handled_at": now}
         ),
         "quarantined_lines": malformed.withColumn("handled_at", now),
@@ -114,8 +117,10 @@ def write_import(change: Change, rows: dict[str, DataFrame], keep: Keep) -> int:
     found = violations(SessionTables(*(rows[table] for table in SESSION_TABLES))).take(5)
     if found:
         raise ConstraintError(f"New rows break the store's rules, for example {found}")
-    _clear_ids(change, rows["agent_sessions"].select("session_id"), keep)
-    return change.append_all(rows)["agent_sessions"].row_count
+    clear_ids(change, rows["agent_sessions"].select("session_id"), keep is Keep.FULLEST)
+    written = change.append_all(rows)
+    compact_if_due(change)
+    return written["agent_sessions"].row_count
 
 
 def session_totals(tables: SessionTables) -> DataFrame:
@@ -134,36 +139,15 @@ def session_totals(tables: SessionTables) -> DataFrame:
     return tables.agent_sessions.join(totals, "session_id", "left").fillna(0, names)
 
 
-def _clear_ids(change: Change, ids: DataFrame, keep: Keep) -> None:
-    """Delete what is stored under these ids, looking only at the dates that have any of it.
-
-    Even a new session can have child rows, left behind when it was once deleted by hand.
-    """
-    taken = change.read(ORPHAN_IDS).withColumn("started_date", F.lit(None).cast("date"))
-    if keep is Keep.FULLEST:
-        taken = taken.union(change.read_partitioned("agent_sessions").select(*taken.columns))
-    clashes, found = stage_measured(
-        taken.join(ids, "session_id", "left_semi"),
-        count=F.count("*"),
-        dates=F.collect_set("started_date"),
-    )
-    if found["count"]:
-        within = dated_or_unknown(F.col("started_date").isin(list(found["dates"])))
-        change.delete(SESSION_TABLES, clashes.select("session_id"), within)
-
-
-def _unhandled(files: DataFrame, ledger: DataFrame, keep: Keep) -> DataFrame:
-    """Pending files that the ledger lacks. A repaired file has a new time and is taken again.
-
-    Looking for the fullest snapshots also reconsiders those that other policies discarded.
-    """
+def _is_final(keep: Keep) -> Column:
+    """Looking for the fullest snapshots reconsiders the files that other policies discarded."""
     if keep is Keep.FULLEST:
-        ledger = ledger.where((F.col("status") != "duplicate") | (F.col("policy") == keep.value))
-    return files.where(is_pending()).join(ledger, ARRIVAL_ORDER, "left_anti")
+        return (F.col("status") != "duplicate") | (F.col("policy") == keep.value)
+    return F.lit(True)
 
 
-def _choose(assessed: DataFrame, stored_sessions: DataFrame, keep: Keep) -> DataFrame:
+def _choose(assessed: DataFrame, known: DataFrame, keep: Keep) -> DataFrame:
     if keep is Keep.FULLEST:
-        return fuller_sessions(assessed, stored_sessions)
+        return fuller_sessions(assessed, known)
     order = ARRIVAL_ORDER if keep is Keep.FIRST_TO_ARRIVE else FILE_KEY
-    return new_sessions(assessed, stored_sessions, order)
+    return new_sessions(assessed, known, order)

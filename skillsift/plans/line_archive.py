@@ -2,23 +2,31 @@
 
 Sessions are sent again and again as they grow, so most lines are copies. The archive keeps a file
 as a list of line digests, and the bytes of a line under its digest.
+
+All of it is laid out in generations of one day, which end at the time of day at which the job cuts
+off and are named by that instant, in seconds. A file lies in the generation of its arrival, and a
+line in that of the last file that needed it when it was stored. A later file that needs it only
+leaves a claim beside it. Rotation drops whole generations after copying their claimed lines
+forward, so it neither reads nor rewrites anything of the other days.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import math
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillsift.functions.instants import as_utc, instant
-from skillsift.operators.staging import stage_counted, stage_measured
+from skillsift.functions.instants import DAY, as_utc, instant, whole
+from skillsift.operators.sieve import sieved
+from skillsift.operators.staging import stage, stage_counted, stage_measured
 from skillsift.session import scratch_scope
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS
 from skillsift.sources.store import Snapshot, TableStore
@@ -29,13 +37,16 @@ log = logging.getLogger(__name__)
 ARCHIVE_SCHEMAS = {
     "files": INPUT_SCHEMAS["log_files"],
     "file_lines": f"{INPUT_SCHEMAS['log_files']}, line_no bigint, digest binary",
-    "lines": "digest binary, size bigint, raw_line binary",
+    "lines": "digest binary, size bigint, needed_until timestamp, raw_line binary",
+    "claims": "digest binary, needed_until timestamp",
     "rotations": "cutoff timestamp",
 }
+_IN_GENERATIONS = ("files", "file_lines", "lines", "claims")
 
 # A file that is sent again under its name is archived again.
 _VERSION = [*FILE_KEY, "received_at"]
 _FILES_PER_BATCH = 10_000
+_SECOND = timedelta(seconds=1)
 
 
 class ArchiveBytes(NamedTuple):
@@ -46,8 +57,13 @@ class ArchiveBytes(NamedTuple):
     freed: int
 
 
+class SourceChangedError(RuntimeError):
+    """A file changed while it was being packed. Nothing was committed; run the job again."""
+
+
 def archive_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root, ARCHIVE_SCHEMAS)
+    partitions = dict.fromkeys(_IN_GENERATIONS, "generation bigint")
+    return TableStore(spark, root, ARCHIVE_SCHEMAS, partitions)
 
 
 def pack_and_rotate(
@@ -57,11 +73,11 @@ def pack_and_rotate(
 
     A line stays while any remaining file needs it. Each of the two steps is one commit, so every
     file stays restorable wherever the job stops. Files from before an earlier rotation are not
-    taken in again.
+    taken in again. The space is free once the store's `unused_segments` are removed.
     """
-    store = archive_store(logs.files.sparkSession, root)
+    store, cutoff = archive_store(logs.files.sparkSession, root), as_utc(as_of) - retention
     with scratch_scope(store.spark):
-        moved = ArchiveBytes(*_pack(store, logs), _rotate(store, as_utc(as_of) - retention))
+        moved = ArchiveBytes(*_pack(store, logs, cutoff), _rotate(store, cutoff))
     log.info("Archived transcripts: %s", moved)
     return moved
 
@@ -91,48 +107,100 @@ def restored_files(archive: Snapshot) -> DataFrame:
     )
 
 
-def _pack(store: TableStore, logs: LogSource) -> tuple[int, int]:
+def _pack(store: TableStore, logs: LogSource, cutoff: datetime) -> tuple[int, int]:
+    """All is decided on digests. Then the bytes of each new line are fetched from one file."""
     change = store.begin()
     is_rotated = F.col("received_at") <= change.read("rotations").agg(F.max("cutoff")).scalar()
     current = logs.files.where(~is_rotated.eqNullSafe(True))
     files, count = stage_counted(current.join(change.read("files"), _VERSION, "left_anti"))
     if not count:
         return 0, 0
-    lines = logs.lines_of(files).withColumns(
-        {"digest": F.unhex(F.sha2("raw_line", 256)), "size": F.length("raw_line")}
+    place, checksum = [*FILE_KEY, "line_no", "checksum"], F.crc32("raw_line").alias("checksum")
+    measures = F.unhex(F.sha2("raw_line", 256)).alias("digest"), F.length("raw_line").alias("size")
+    described = logs.lines_of(files).select(*FILE_KEY, "line_no", checksum, *measures)
+    listed, received = stage_measured(described.join(files, FILE_KEY), size=_bytes_where(True))
+
+    held = change.read_partitioned("lines").select(
+        "digest", F.struct("generation", "needed_until").alias("held")
     )
-    total = F.zeroifnull(F.sum("size"))
-    listed, received = stage_measured(lines.drop("raw_line").join(files, FILE_KEY), size=total)
-    unseen = (
-        lines.select("digest", "size", "raw_line")
-        .dropDuplicates(["digest"])
-        .join(listed.select("digest").distinct(), "digest", "left_semi")
-        .join(change.read("lines"), "digest", "left_anti")
+    is_new = F.col("held").isNull()
+    needs, new = stage_measured(
+        listed.groupBy("digest", "size")
+        .agg(F.max("received_at").alias("needed_until"), F.min(F.struct(*place)).alias("source"))
+        .join(sieved(held, listed, ["digest"]), "digest", "left"),
+        count=F.count_if(is_new),
+        size=_bytes_where(is_new),
     )
-    new, stored = stage_measured(unseen, size=total)
-    change.append_all({"files": files, "file_lines": listed, "lines": new})
-    change.commit(job="pack", files=count, received=received["size"], stored=stored["size"])
-    return received["size"], stored["size"]
+    wanted = needs.where(is_new).select("digest", "size", "needed_until", "source.*")
+    sources = logs.lines_of(stage(files.join(wanted, FILE_KEY, "left_semi")))
+    lines = sieved(sources.select("*", checksum), wanted, place).join(wanted, place)
+    claims = needs.where(F.col("needed_until") > F.col("held.needed_until"))
+    written = change.append_all(
+        {
+            "files": _with_generation(files, "received_at", cutoff),
+            "file_lines": _with_generation(logs.without_gaps(listed), "received_at", cutoff),
+            "lines": _with_generation(lines, "needed_until", cutoff),
+            "claims": claims.withColumn("generation", F.col("held.generation")),
+        }
+    )
+    if (found := written["lines"].row_count) != new["count"]:
+        raise SourceChangedError(f"Found {found} of {new['count']} new lines again.")
+    change.commit(job="pack", files=count, received=received["size"], stored=new["size"])
+    return received["size"], new["size"]
 
 
 def _rotate(store: TableStore, cutoff: datetime) -> int:
-    change = store.begin()
-    is_expired = F.col("received_at") <= instant(cutoff)
-    expired, count = stage_counted(change.read("files").where(is_expired))
-    if not count:
+    change, last_second = store.begin(), math.floor(cutoff.timestamp())
+    is_reached = F.col("generation") - DAY // _SECOND < cutoff.timestamp()
+    # A generation is cut in two only if the job has moved to another time of day.
+    is_cut = is_reached & (F.col("generation") > last_second)
+    expired, files = stage_measured(
+        change.read_partitioned("files").where(is_reached & _has_passed("received_at", cutoff)),
+        count=F.count("*"),
+        cut=F.count_if(is_cut),
+    )
+    if not files["count"]:
         return 0
-    last_needed = (
-        change.read("file_lines").groupBy("digest").agg(F.max("received_at").alias("received_at"))
+    claims = change.read("claims", is_reached).where(~_has_passed("needed_until", cutoff))
+    claims = stage(claims.groupBy("digest").agg(F.max("needed_until").alias("needed_until")))
+    due = change.read_partitioned("lines").where(is_reached & _has_passed("needed_until", cutoff))
+    due = due.drop("needed_until")
+    leaving, lines = stage_measured(
+        due.drop("raw_line").join(claims, "digest", "left"),
+        freed=_bytes_where(F.col("needed_until").isNull()),
+        cut=F.count_if(is_cut),
     )
-    sizes = change.read("lines").select("digest", "size")
-    unneeded, freed = stage_measured(
-        sizes.join(last_needed.where(is_expired), "digest"), size=F.zeroifnull(F.sum("size"))
+
+    for table in _IN_GENERATIONS:
+        change.drop_folders(table, lambda generation: int(generation) <= last_second)
+    if files["cut"]:
+        change.delete(["files", "file_lines"], expired.select(*_VERSION), is_cut)
+    if lines["cut"]:
+        change.delete(["lines", "claims"], leaving.select("digest"), is_cut)
+    claimed = sieved(due, claims, ["digest"]).join(claims, "digest")
+    change.append_all(
+        {
+            "lines": _with_generation(claimed, "needed_until", cutoff),
+            "rotations": store.spark.range(0, 1, 1, 1).select(instant(cutoff).alias("cutoff")),
+        }
     )
-    change.delete(["files", "file_lines"], expired)
-    change.delete(["lines"], unneeded.select("digest"))
-    change.append("rotations", store.spark.range(1).select(instant(cutoff).alias("cutoff")))
-    change.commit(job="rotate", files=count, freed=freed["size"])
-    return freed["size"]
+    change.commit(job="rotate", files=files["count"], freed=lines["freed"])
+    return lines["freed"]
+
+
+def _with_generation(rows: DataFrame, moment: str, cutoff: datetime) -> DataFrame:
+    """Add the first second, from `moment` on, that has the time of day of `cutoff`."""
+    second = -whole(_SECOND, -F.unix_micros(moment))
+    wait = F.pmod(math.floor(cutoff.timestamp()) - second, F.lit(DAY // _SECOND))
+    return rows.withColumn("generation", second + wait)
+
+
+def _has_passed(moment: str, cutoff: datetime) -> Column:
+    return F.col(moment) <= instant(cutoff)
+
+
+def _bytes_where(condition: Column | bool) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.lit(condition), F.col("size"))))
 
 
 def _checksums(lines: DataFrame) -> DataFrame:

@@ -55,9 +55,9 @@ def expire_sessions(
     store = session_store(spark, store_root)
     before, change = store.snapshot(), store.begin()
     cutoff = as_utc(as_of) - retention
-    first_kept = f"started_date={cutoff.date()}"
+    first_kept = cutoff.date().isoformat()
     for table in SESSION_TABLES:
-        change.drop_folders(table, f"section={DATED}", lambda name: _is_before(name, first_kept))
+        change.drop_folders(table, lambda day: _is_before(day, first_kept), f"section={DATED}")
     in_doubt = dated_or_unknown(F.col("started_date") <= cutoff.date())
     is_expired = F.coalesce("started_at", "imported_at") <= instant(cutoff)
     expired = change.read("agent_sessions", in_doubt).where(is_expired).select("session_id")
@@ -87,14 +87,6 @@ def expire_sessions(
     return reduce(DataFrame.union, map(counts, SESSION_TABLES))
 
 
-def compact(store: TableStore) -> None:
-    """Rewrite a store's tables in well-sized files, in the same layout, after many imports."""
-    change = store.begin()
-    tables = {table: change.read_partitioned(table).hint("rebalance") for table in store.schemas}
-    change.replace_all(tables)
-    change.commit(job="compact")
-
-
 def archive_logs(logs: Logs, output_folder: str) -> Logs:
     """Write the log tables as they are once handled files lie in each machine's archive folder.
 
@@ -161,9 +153,9 @@ def backfill_candidates(
     return store.read("candidates")
 
 
-def _is_before(folder: str, other: str) -> bool:
-    """Names of date folders sort like their dates, as long as their years have four digits."""
-    return len(folder) == len(other) and folder < other
+def _is_before(day: str, other: str) -> bool:
+    """Dates sort like their texts, as long as their years have four digits."""
+    return len(day) == len(other) and day < other
 
 
 def _name_after(moved: Column) -> Column:

@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.analysis import store_health
-from skillsift.plans import importing, line_archive, nightly, reporting, upkeep
+from skillsift.functions.instants import instant, utc_date
+from skillsift.operators.staging import stage, stage_measured
+from skillsift.plans import importing, line_archive, lookup, nightly, reporting, upkeep
 from skillsift.plans.importing import Keep, session_totals
 from skillsift.queries import inputs
 from skillsift.queries.inputs import DEFAULT_AS_OF
-from skillsift.sources.schemas import SESSION_TABLES
+from skillsift.session import in_parallel
+from skillsift.sources.ledger import ARRIVAL_ORDER, LEDGER
+from skillsift.sources.schemas import FILE_KEY, SESSION_TABLES
 from skillsift.sources.session_store import (
+    add_session_tables,
     clone_session_tables,
     partition_session_tables,
     partition_totals,
+    session_store,
     session_tables,
 )
 from skillsift.sources.store import Snapshot, TableStore
-from skillsift.sources.tables import read_logs, read_session_tables, read_table, table_path
-from skillsift.sources.trees import by_arrival, open_logs
+from skillsift.sources.tables import read_session_tables, read_table, table_path
+from skillsift.sources.trees import open_logs, open_mapped_logs
 from skillsift.streaming.intake import import_arriving_files
 from skillsift.streaming.replay import replay
+from skillsift.transcripts.extraction import first_session_id
 
 WEEK = timedelta(days=7)
 
@@ -88,18 +96,51 @@ def import_logs_upsert(spark: SparkSession, data_dir: str, output: str | None =
 def stream_import_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import the transcripts as a stream in order of arrival; returns the added sessions."""
     store = _copy_of_store(spark, data_dir, output)
-    logs = by_arrival(read_logs(spark, data_dir))
+    logs = open_mapped_logs(spark, data_dir)
     replay(
         logs.files,
         "log_files",
-        lambda files: import_arriving_files(files, logs.lines_of, store.root),
-        importing.ARRIVAL_ORDER,
+        lambda files: import_arriving_files(logs._replace(files=files), store.root),
+        ARRIVAL_ORDER,
     )
     return _added_sessions(store.snapshot()).select(
         "session_id", "source_file", "received_at", "project", "started_at", *_TOTALS
     )
 
 
+def lookup_stored_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """For each day's arrivals, which of their sessions are stored already, and with what totals.
+
+    The indexed store is grown in two steps: up to a week before `as_of`, and then the rest.
+    """
+    root = f"{inputs.output_folder(spark, output)}/store"
+    tables = read_session_tables(spark, data_dir)
+    is_early = F.col("imported_at") < instant(as_of - WEEK)
+    for step in (is_early, ~is_early):
+        add_session_tables(tables._replace(agent_sessions=tables.agent_sessions.where(step)), root)
+
+    ids = inputs.decoded_lines(spark, data_dir).groupBy(*FILE_KEY).agg(first_session_id()).dropna()
+    arrivals = ids.join(read_table(spark, data_dir, "log_files"), FILE_KEY)
+    day = F.unix_date("batch_date")
+    asked, seen = stage_measured(
+        arrivals.groupBy(utc_date("received_at").alias("batch_date"), "session_id").agg(
+            F.count("*").alias("file_count")
+        ),
+        days=F.collect_set(day),
+    )
+    stored = session_store(spark, root).snapshot()
+
+    def answer(number: int) -> DataFrame:
+        found = lookup.look_up(stored, asked.where(day == number))
+        columns = [*asked.columns, "is_stored", "source_file", "started_at", *_TOTALS]
+        return stage(found.select(*columns))
+
+    batches = {str(number): partial(answer, number) for number in list(seen["days"]) or [0]}
+    return reduce(DataFrame.union, in_parallel(spark, batches).values())
+
+
 def check_store_constraints(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -181,7 +222,7 @@ def _store_by_date(spark: SparkSession, data_dir: str, output: str | None) -> Ta
 
 
 def _added_sessions(snapshot: Snapshot) -> DataFrame:
-    imported = snapshot.read("handled_files").where(F.col("status") == "imported")
+    imported = snapshot.read(LEDGER).where(F.col("status") == "imported")
     return session_totals(session_tables(snapshot)).join(
         imported.select("session_id", "received_at"), "session_id"
     )

@@ -42,6 +42,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -123,7 +125,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()

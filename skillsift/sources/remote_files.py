@@ -6,32 +6,30 @@ Spark's own readers list a tree in one process, and pass over empty files and na
 
 from __future__ import annotations
 
-import io
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillsift.session import ship_package
 from skillsift.sources.filesystem import FileSystem
 
-RANGE_BYTES = 64 << 20
-
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
 
 
 class Folder:
-    """A folder that tasks can open. Paths are relative to it."""
+    """A folder that tasks can open, given by a URI or an absolute path. Paths are relative to it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        ship_package(spark)
-        scheme, _, rest = FileSystem(spark, root).qualified(root).partition(":")
+    def __init__(self, location: str):
+        self.location = f"file:{location}" if location.startswith("/") else location
+        scheme, _, rest = self.location.partition(":")
         host, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
         self._files, top = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}/")
         self._root = f"{top.rstrip('/')}/{path}".rstrip("/")
@@ -47,17 +45,23 @@ class Folder:
     def info(self, path: str) -> fs.FileInfo:
         return self._files.get_file_info(self._at(path))
 
+    def open(self, path: str) -> pa.NativeFile:
+        return self._files.open_input_file(self._at(path))
+
     def read(self, path: str) -> bytes:
-        with self._files.open_input_file(self._at(path)) as file:
+        with self.open(path) as file:
             return file.read()
 
-    def lines(self, path: str, start: int, end: int) -> Iterator[bytes]:
-        """The lines that start in a range of bytes, split at LF only and without it."""
-        with io.BufferedReader(self._files.open_input_file(self._at(path)), 1 << 20) as file:
-            position = file.seek(start - 1) + len(file.readline()) if start else 0
-            while position < end and (line := file.readline()):
-                position += len(line)
-                yield line.removesuffix(b"\n")
+    def read_table(self, path: str) -> pa.Table:
+        with self.open(path) as file:
+            return pq.ParquetFile(file).read()
+
+    def create_table(self, path: str, table: pa.Table) -> None:
+        """Create a Parquet file that appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        with self.create(draft) as file:
+            pq.write_table(table, file)
+        self.move(draft, self, path)
 
     def create(self, path: str) -> pa.NativeFile:
         self._files.create_dir(self._at(path).rpartition("/")[0])
@@ -74,6 +78,12 @@ class Folder:
         return f"{self._root}/{path}" if path else self._root
 
 
+def open_folder(spark: SparkSession, root: str) -> Folder:
+    """The folder that Spark would take `root` to mean."""
+    ship_package(spark)
+    return Folder(FileSystem(spark, root).qualified(root))
+
+
 def modified_micros(entry: fs.FileInfo) -> int:
     """A file's modification time, cut to the milliseconds that every file system keeps."""
     return entry.mtime_ns // 1_000_000 * 1_000
@@ -104,28 +114,3 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are small but stand for much work, which Spark would keep together."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *rows.columns)
-
-
-def read_numbered_lines(folder: Folder, paths: DataFrame, range_bytes: int) -> DataFrame:
-    """(path, line_no, raw_line) for the files in a column of paths. No line is shuffled.
-
-    A large file is read in ranges by many tasks, whose lines are counted first to number them.
-    """
-
-    def cut(path: str) -> Iterator[tuple]:
-        size = folder.info(path).size or 0
-        return ((path, at, at + range_bytes >= size) for at in range(0, size, range_bytes))
-
-    def count(path: str, start: int, is_last: bool) -> Iterator[tuple]:
-        lines = () if is_last else folder.lines(path, start, start + range_bytes)
-        yield path, start, sum(1 for _ in lines)
-
-    def read(path: str, start: int, first: int) -> Iterator[tuple]:
-        numbered = enumerate(folder.lines(path, start, start + range_bytes), first)
-        return ((path, *line) for line in numbered)
-
-    ranges = for_each_row(spread(paths), cut, "path string, start bigint, is_last boolean")
-    counted = for_each_row(spread(ranges), count, "path string, start bigint, lines bigint")
-    first = F.sum("lines").over(Window.partitionBy("path").orderBy("start")) - F.col("lines") + 1
-    starts = counted.select("path", "start", first.alias("first"))
-    return for_each_row(spread(starts), read, "path string, line_no bigint, raw_line binary")

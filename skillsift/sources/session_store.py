@@ -1,4 +1,4 @@
-"""The store of imported sessions: the four session tables, a ledger of files and a quarantine.
+"""The store of imported sessions: four session tables, their index, a ledger and a quarantine.
 
 All four tables are laid out by the UTC date on which the session started, so an analysis or a
 clean-up touches only the days it needs. Their folders fall into three sections: `dated`, `undated`
@@ -15,10 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.functions.instants import utc_date
-from skillsift.session import in_parallel
+from skillsift.operators.staging import stage_counted, stage_measured
+from skillsift.session import in_parallel, scratch_scope
 from skillsift.sources.filesystem import FileSystem
+from skillsift.sources.ledger import LEDGER, LEDGER_SCHEMA
 from skillsift.sources.schemas import CHILD_TABLES, INPUT_SCHEMAS, SESSION_TABLES
-from skillsift.sources.store import Snapshot, TableStore
+from skillsift.sources.session_index import (
+    INDEX_SCHEMA,
+    SESSION_INDEX,
+    index_entries,
+    stored_sessions,
+)
+from skillsift.sources.store import Change, Snapshot, TableStore
 from skillsift.sources.tables import SessionTables, read_session_tables, table_path
 
 DATED, UNDATED, ORPHAN = "dated", "undated", "orphan"
@@ -26,11 +34,8 @@ PARTITION_COLUMNS = ["section", "started_date"]
 
 STORE_SCHEMAS = {
     **{table: INPUT_SCHEMAS[table] for table in SESSION_TABLES},
-    "handled_files": (
-        "machine string, file_name string, received_at timestamp, status string, "
-        "session_id string, line_count bigint, broken_lines bigint, policy string, "
-        "handled_at timestamp"
-    ),
+    LEDGER: LEDGER_SCHEMA,
+    SESSION_INDEX: INDEX_SCHEMA,
     "quarantined_lines": (
         "machine string, file_name string, line_no bigint, reason string, raw_line binary, "
         "handled_at timestamp"
@@ -47,6 +52,7 @@ class MigrationError(RuntimeError):
 
 def session_store(spark: SparkSession, root: str) -> TableStore:
     partitions = dict.fromkeys(SESSION_TABLES, "section string, started_date date")
+    partitions |= {LEDGER: "received_date date", SESSION_INDEX: "bucket int"}
     return TableStore(spark, root, {**STORE_SCHEMAS, ORPHAN_IDS: "session_id string"}, partitions)
 
 
@@ -80,22 +86,66 @@ def partition_session_tables(tables: SessionTables, root: str) -> TableStore:
         table: getattr(tables, table).join(places, "session_id", "left").fillna({"section": ORPHAN})
         for table in CHILD_TABLES
     }
-    change.append_all({"agent_sessions": sessions, **children, ORPHAN_IDS: _orphan_ids(tables)})
 
     def row_counts(of: SessionTables) -> dict[str, int]:
         return in_parallel(store.spark, {name: rows.count for name, rows in of._asdict().items()})
 
-    expected, written = row_counts(tables), row_counts(session_tables(change))
+    expected = row_counts(tables)
+    index = index_entries(change, sessions, expected["agent_sessions"])
+    lookups = {SESSION_INDEX: index, ORPHAN_IDS: _orphan_ids(tables)}
+    change.append_all({"agent_sessions": sessions, **children, **lookups})
+    written = row_counts(session_tables(change))
     if written != expected:
         raise MigrationError(f"Expected {expected} rows but wrote {written}.")
     change.commit(job="partition", **written)
     return store
 
 
+def add_session_tables(tables: SessionTables, root: str) -> int:
+    """Add the sessions of four tables that a store lacks, and return how many they are.
+
+    They are published in one commit with their child rows and their index entries. Child rows of
+    other ids are left out.
+    """
+    store = session_store(tables.agent_sessions.sparkSession, root)
+    change, offered = store.begin(), with_partition(tables.agent_sessions)
+    with scratch_scope(store.spark):
+        known = stored_sessions(change, offered.select("session_id"))
+        sessions, count = stage_counted(offered.join(known, "session_id", "left_anti"))
+        places = sessions.select("session_id", *PARTITION_COLUMNS)
+        rows = {table: getattr(tables, table).join(places, "session_id") for table in CHILD_TABLES}
+        if count:
+            rows[SESSION_INDEX] = index_entries(change, sessions, count)
+            clear_ids(change, sessions.select("session_id"))
+            change.append_all({"agent_sessions": sessions, **rows})
+    if count or change.version == 0:
+        change.commit(job="add", new_sessions=count)
+    return count
+
+
+def clear_ids(change: Change, ids: DataFrame, with_sessions: bool = False) -> None:
+    """Delete the orphans under these ids, left when a session was once deleted by hand.
+
+    `with_sessions` also deletes stored sessions and their rows. Only their dates are searched.
+    """
+    no_date = F.lit(None).cast("date").alias("started_date")
+    taken = change.read(ORPHAN_IDS).join(ids, "session_id", "left_semi").select("*", no_date)
+    if with_sessions:
+        taken = taken.union(stored_sessions(change, ids).select(*taken.columns))
+    elif not change.segments[ORPHAN_IDS]:
+        return
+    day = F.unix_date("started_date")
+    clashes, found = stage_measured(taken, count=F.count("*"), days=F.collect_set(day))
+    if found["count"]:
+        within = dated_or_unknown(day.isin(list(found["days"])))
+        change.delete(SESSION_TABLES, clashes.select("session_id"), within)
+
+
 def clone_session_tables(spark: SparkSession, folder: str, root: str) -> TableStore:
     """Start a store as a copy of four plain Parquet tables, unless it has been started already.
 
-    The copy shares the original files until rows in them change; the originals never do.
+    The copy shares the original files until rows in them change; the originals never do. It is
+    indexed along with the first sessions that are added to it.
     """
     store = session_store(spark, root)
     change = store.begin()

@@ -30,17 +30,30 @@ from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.tables import no_rows
 
 _SEGMENT_COLUMN = "segment"
+_LOCATION = StructType().add("file_path", "string").add("file_size", "long")
 
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing of this change is visible; run the job again."""
 
 
+class DataFile(NamedTuple):
+    """A Parquet file of a table: its path in the store, as URIs spell it, and its size in bytes."""
+
+    path: str
+    size: int
+
+    @property
+    def partition(self) -> str:
+        return "/".join(self.path.split("/")[3:-1])
+
+
 class Written(NamedTuple):
-    """How many rows were written, and a function that reads them back."""
+    """How many rows were written, and functions that read them back and list their files."""
 
     row_count: int
     read: Callable[[], DataFrame]
+    files: Callable[[], list[DataFile]]
 
 
 class TableStore:
@@ -86,18 +99,18 @@ class TableStore:
         )
 
     def unused_segments(self) -> list[str]:
-        """Folders that the last commit no longer needs, for a clean-up while no job runs."""
-        used = {
-            "/".join(segment.split("/")[:3])
-            for segments in self.snapshot().segments.values()
-            for segment in segments
-        }
-        present = (
-            f"tables/{table}/{name}"
-            for table in self.schemas
-            for name in self.files.names_in(f"{self.root}/tables/{table}")
-        )
-        return [f"{self.root}/{segment}" for segment in present if segment not in used]
+        """Folders and files that the last commit doesn't need, for a clean-up while no job runs."""
+        used = {segment for segments in self.snapshot().segments.values() for segment in segments}
+        partly_used = {folder for segment in used for folder in _ancestors(segment)}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for path in (f"{folder}/{at}" for at in self.files.names_in(f"{self.root}/{folder}")):
+                if path in partly_used:
+                    yield from unused_in(path)
+                elif path not in used:
+                    yield f"{self.root}/{path}"
+
+        return [path for table in self.schemas for path in unused_in(f"tables/{table}")]
 
 
 class Snapshot:
@@ -127,15 +140,38 @@ class Snapshot:
             self._scans[key] = self._read(table, self.segments[table])
         return self._scans[key]
 
+    def read_located(self, table: str) -> DataFrame:
+        """Like `read_partitioned`, with the `file_path` and `file_size` of each row's file."""
+        return self._read(table, self.segments[table], located=True)
+
+    def data_files(self, table: str) -> list[DataFile]:
+        """The files that the store wrote for a table: the listing that any read of it holds too."""
+        return self._list(table, [at for at in self.segments[table] if at.startswith("tables/")])
+
+    def read_files(self, table: str, files: Iterable[DataFile]) -> DataFrame:
+        """The rows of some `data_files`, with their partition columns and their file's `path`."""
+        rows = self._read(table, (unquote(file.path) for file in files), located=True)
+        return rows.withColumn("path", _path_in_store(table, "file_path")).drop(*_LOCATION.names)
+
+    def _list(self, table: str, segments: list[str]) -> list[DataFile]:
+        if not segments:
+            return []
+        reader = self.store.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(list(map(self._location, segments)))
+        listing = files.select(_path_in_store(table, "_metadata.file_path"), "length")
+        return sorted(map(DataFile._make, listing.collect()))
+
     def _location(self, segment: str) -> str:
         return f"{self.store.root}/{segment}" if segment.startswith("tables/") else segment
 
-    def _read(self, table: str, segments: Iterable[str], *metadata: str) -> DataFrame:
+    def _read(self, table: str, segments: Iterable[str], located: bool = False) -> DataFrame:
         spark, schema = self.store.spark, self.store.schemas[table]
         partitions, folder = self.store.partitions[table], self._location(f"tables/{table}")
         locations = sorted(map(self._location, segments))
         divided = [at for at in locations if at.startswith(f"{folder}/{_SEGMENT_COLUMN}=")]
         full, scans = StructType([*schema, *partitions]), []
+        location = _LOCATION if located else StructType()
+        metadata = [f"_metadata.{name}" for name in location.names]
         if flat := sorted(set(locations) - set(divided)):
             unknown = (F.lit(None).cast(field.dataType).alias(field.name) for field in partitions)
             scans.append(spark.read.schema(schema).parquet(*flat).select("*", *unknown, *metadata))
@@ -143,7 +179,7 @@ class Snapshot:
             reader = spark.read.schema(StructType([*full]).add(_SEGMENT_COLUMN, "string"))
             scan = reader.option("basePath", folder).parquet(*divided)
             scans.append(scan.select(*full.names, *metadata))
-        return reduce(DataFrame.union, scans) if scans else no_rows(spark, full)
+        return reduce(DataFrame.union, scans or [no_rows(spark, StructType([*full, *location]))])
 
 
 class Change(Snapshot):
@@ -153,18 +189,22 @@ class Change(Snapshot):
         """Make a Parquet file or flat folder part of a table, without copying or changing it."""
         self.segments[table].append(self.store.files.qualified(path))
 
-    def append(self, table: str, rows: DataFrame) -> Written:
-        """Write rows, which must have the table's partition columns too, as a new segment."""
+    def append(self, table: str, rows: DataFrame, as_divided: bool = False) -> Written:
+        """Write rows, which must have the table's partition columns too, as a new segment.
+
+        With `as_divided`, each of their present Spark partitions gives one file per folder.
+        """
         segment, columns = self._new_segment(table), self.store.partitions[table].names
         rows, counted = self._conform(table, rows), Observation()
-        if columns:
+        if columns and not as_divided:
             # Each folder gets few files, and Spark still splits a crowded one among tasks.
             rows = rows.hint("rebalance", *columns)
         writer = rows.observe(counted, F.count("*").alias("row_count")).write
         writer.parquet(self._location(segment), partitionBy=columns or None)
-        if row_count := counted.get["row_count"]:
-            self.segments[table].append(segment)
-        return Written(row_count, partial(self._read, table, [segment] if row_count else []))
+        row_count = counted.get["row_count"]
+        added = [segment] if row_count else []
+        self.segments[table] += added
+        return Written(row_count, *(partial(use, table, added) for use in (self._read, self._list)))
 
     def append_all(self, rows: Mapping[str, DataFrame]) -> dict[str, Written]:
         """Append to several tables at the same time."""
@@ -206,14 +246,25 @@ class Change(Snapshot):
             self.segments[table] = list(self._without(self.segments[table], files))
         self.append_all(survivors)
 
-    def drop_folders(self, table: str, parent: str, is_dropped: Callable[[str], bool]) -> None:
-        """Drop partitions by their folder's name, where `parent` is the path down to them."""
-        starts = {"/".join(segment.split("/")[:3]) for segment in self.segments[table]}
-        parents = (self._location(f"{at}/{parent}") for at in starts if at.startswith("tables/"))
-        names_in = self.store.files.names_in
-        dropped = {f"{at}/{name}" for at in parents for name in names_in(at) if is_dropped(name)}
+    def drop_folders(self, table: str, is_dropped: Callable[[str], bool], *parents: str) -> None:
+        """Drop partitions unread, by the value in their folder's name; `parents` lead to them."""
+        owned = (segment for segment in self.segments[table] if segment.startswith("tables/"))
+        above = {self._location("/".join([*at.split("/")[:3], *parents])) for at in owned}
+        folders = (f"{at}/{name}" for at in above for name in self.store.files.names_in(at))
+        dropped = {folder for folder in folders if is_dropped(folder.rpartition("=")[2])}
         self.segments[table] = list(self._without(self.segments[table], dropped))
 
+    def drop_files(self, table: str, dropped: Iterable[DataFile], kept: Iterable[DataFile]) -> None:
+        """Drop some of a table's `data_files`. Folders that lose none stay in the manifest whole."""
+        named = set(self.segments[table])
+        touched = {folder for file in dropped for folder in _ancestors(unquote(file.path))}
+        remaining = {segment for segment in named if not segment.startswith("tables/")}
+        for path in (unquote(file.path) for file in kept):
+            while path not in named and (parent := path.rpartition("/")[0]) not in touched:
+                path = parent
+            remaining.add(path)
+        self.segments[table] = sorted(remaining)
+
     def commit(self, **notes: Any) -> None:
         """Publish the change. `notes` are kept in the store's history."""
         version = self.version + 1
@@ -242,7 +293,7 @@ class Change(Snapshot):
     ) -> dict[str, set[str]]:
         """Per table, the files with a row that matches one of `keys`."""
         located = [
-            self._read(table, self.segments[table], "_metadata.file_path")
+            self.read_located(table)
             .where(F.lit(True) if within is None else within)
             .select(*keys.columns, F.lit(table), "file_path")
             for table in tables
@@ -268,6 +319,10 @@ class Change(Snapshot):
                 yield segment
 
 
+def _path_in_store(table: str, uri: str) -> Column:
+    return F.concat(F.lit(f"tables/{table}/"), F.substring_index(uri, f"/tables/{table}/", -1))
+
+
 def _ancestors(location: str) -> Iterator[str]:
     while location := location.rpartition("/")[0]:
         yield location

@@ -55,13 +55,16 @@ def read_session_tables(spark: SparkSession, folder: str) -> SessionTables:
 
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Transcript lines, ready to be decoded.
+    """Transcript lines, ready to be decoded."""
+    return ready_to_decode(read_table(spark, folder, "log_lines"))
 
-    Decoding costs far more than reading, so a table with too few splits to occupy the cores is
-    spread over them first. A larger one is decoded where it is read.
+
+def ready_to_decode(lines: DataFrame) -> DataFrame:
+    """Spread a scan of lines over the cores if it has too few splits to occupy them.
+
+    Decoding costs far more than reading. A larger table is decoded where it is read.
     """
-    lines = read_table(spark, folder, "log_lines")
-    cores = spark.sparkContext.defaultParallelism
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if 2 * lines.rdd.getNumPartitions() > cores:
         return lines
     return lines.repartition(cores, *FILE_KEY, F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))

@@ -5,64 +5,80 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillsift.functions.instants import utc_day
+from skillsift.operators.sieve import matching
 from skillsift.operators.staging import stage, stage_counted
-from skillsift.session import INPUT_SETTINGS, apply_defaults, scratch_path
+from skillsift.session import INPUT_SETTINGS, apply_defaults
+from skillsift.sources import line_ranges
+from skillsift.sources.arrivals import machine_folders, transcripts_of
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.remote_files import (
-    RANGE_BYTES,
     Folder,
     for_each_row,
     modified_micros,
-    read_numbered_lines,
+    open_folder,
     spread,
 )
-from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS
-from skillsift.sources.tables import Logs, read_logs, read_table, table_path
-from skillsift.transcripts.listing import TRANSCRIPT_SUFFIX, source_file
+from skillsift.sources.schemas import FILE_KEY
+from skillsift.sources.tables import Logs, read_logs, read_table, ready_to_decode, table_path
+from skillsift.sources.transcript_source import LISTING_SCHEMA
 
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
 class LogSource(NamedTuple):
-    """A listing of log files, and a function that reads some of them and skips the rest."""
+    """A listing of log files, and a function that reads some of them and skips the rest.
+
+    Line numbers always give the order in a file, but may have gaps where a large one is read in
+    ranges. `without_gaps` closes those, in any table that has a row for each line.
+    """
 
     files: DataFrame
     lines_of: Callable[[DataFrame], DataFrame]
+    without_gaps: Callable[[DataFrame], DataFrame] = lambda lines: lines
 
 
 def open_logs(spark: SparkSession, source: str) -> LogSource:
-    """The logs at `source`: a folder with the two log tables, or a tree `<machine>/*.jsonl`.
-
-    A missing tree is empty.
-    """
+    """The logs at `source`: a folder with the two log tables, or a tree `<machine>/*.jsonl`."""
     if FileSystem(spark, source).exists(table_path(source, "log_lines")):
         logs = read_logs(spark, source)
         return LogSource(logs.files, partial(_table_lines, logs))
+    return open_log_tree(spark, source)
+
+
+def open_log_tree(
+    spark: SparkSession, root: str, range_bytes: int = line_ranges.RANGE_BYTES
+) -> LogSource:
+    """A tree that the executors list, and read in byte ranges. A missing tree is empty."""
+    apply_defaults(spark, INPUT_SETTINGS)
+    tree = open_folder(spark, root)
     return LogSource(
-        list_log_tree(source, spark.range(0, 1, 1, 1)), partial(read_tree_lines, source)
+        _list_log_tree(spark, tree),
+        partial(line_ranges.read_lines, tree, range_bytes=range_bytes),
+        partial(line_ranges.without_gaps, range_bytes=range_bytes),
     )
 
 
-def by_arrival(logs: Logs) -> LogSource:
-    """Lay the lines out by their file's day of arrival, once, so that each batch reads its days."""
-    spark, path = logs.lines.sparkSession, scratch_path(logs.lines.sparkSession, "lines")
-    day = utc_day("received_at")
-    dated = logs.lines.join(logs.files.select(*FILE_KEY, day.alias("day")), FILE_KEY)
-    dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
-    lines = spark.read.schema(dated.schema).parquet(path)
+def open_mapped_logs(spark: SparkSession, folder: str) -> LogSource:
+    """The two log tables, for reading in many batches without copying any line.
+
+    A narrow map says which Parquet files hold lines of which log file, and a batch opens only those.
+    """
+    table = read_table(spark, folder, "log_lines")
+    parts = stage(table.select(*FILE_KEY, "_metadata.file_path").distinct())
 
     def lines_of(files: DataFrame) -> DataFrame:
-        first, last = files.agg(F.min(day), F.max(day)).first()
-        on_their_days = lines.where(F.col("day").between(first, last))
-        return on_their_days.drop("day").join(files, FILE_KEY, "left_semi")
+        # One row per Parquet file comes back, so no more than Spark's own listing holds.
+        uris = matching(parts, files, FILE_KEY).select("file_path").distinct().collect()
+        paths = [unquote(uri).translate(_GLOB_ESCAPES) for (uri,) in uris]
+        lines = spark.read.schema(table.schema).parquet(*paths) if paths else table.limit(0)
+        return matching(ready_to_decode(lines), files, FILE_KEY)
 
-    return LogSource(logs.files, lines_of)
+    return LogSource(read_table(spark, folder, "log_files"), lines_of)
 
 
 def open_skill_files(spark: SparkSession, source: str) -> DataFrame:
@@ -72,39 +88,9 @@ def open_skill_files(spark: SparkSession, source: str) -> DataFrame:
     return read_skill_tree(spark, source)
 
 
-def list_log_tree(root: str, occasions: DataFrame) -> DataFrame:
-    """The transcripts directly in each machine's folder, once for every row of `occasions`.
-
-    That may be a stream. No file is opened, and no archive folder is entered.
-    """
-    apply_defaults(occasions.sparkSession, INPUT_SETTINGS)
-    folder = Folder(occasions.sparkSession, root)
-
-    def machines(*occasion: object) -> Iterator[tuple]:
-        return ((name,) for name, entry in folder.entries() if entry.type == FileType.Directory)
-
-    def transcripts(machine: str) -> Iterator[tuple]:
-        for name, entry in folder.entries(machine):
-            if entry.is_file and name.endswith(TRANSCRIPT_SUFFIX):
-                yield machine, name, modified_micros(entry)
-
-    found = spread(for_each_row(occasions, machines, "machine string"))
-    return for_each_row(found, transcripts, INPUT_SCHEMAS["log_files"])
-
-
-def read_tree_lines(root: str, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The numbered lines of the listed files. No other file is opened."""
-    paths = files.select(source_file().alias("path"))
-    lines = read_numbered_lines(Folder(files.sparkSession, root), paths, range_bytes)
-    steps = F.split("path", "/", 2)
-    return lines.select(
-        steps[0].alias("machine"), steps[1].alias("file_name"), "line_no", "raw_line"
-    )
-
-
 def read_skill_tree(spark: SparkSession, root: str) -> DataFrame:
     """The Markdown files below `root`, read once, with undecodable bytes replaced by U+FFFD."""
-    folder = Folder(spark, root)
+    folder = open_folder(spark, root)
 
     def paths(occasion: int) -> Iterator[tuple]:
         entries = folder.entries(recursive=True)
@@ -140,6 +126,20 @@ def read_reply_files(
     )
 
 
+def _list_log_tree(spark: SparkSession, tree: Folder) -> DataFrame:
+    """No file is opened, and no archive folder is entered."""
+
+    def machines(occasion: int) -> Iterator[tuple]:
+        return ((name,) for name in machine_folders(tree))
+
+    def transcripts(machine: str) -> Iterator[tuple]:
+        for file in transcripts_of(tree, machine):
+            yield machine, file.file_name, file.received_at, file.byte_count
+
+    found = spread(for_each_row(spark.range(0, 1, 1, 1), machines, "machine string"))
+    return for_each_row(found, transcripts, LISTING_SCHEMA)
+
+
 def _table_lines(logs: Logs, files: DataFrame) -> DataFrame:
     """Leave out the other listed files before anything is decoded.
 
@@ -148,4 +148,4 @@ def _table_lines(logs: Logs, files: DataFrame) -> DataFrame:
     others, count = stage_counted(logs.files.select(*FILE_KEY).join(files, FILE_KEY, "left_anti"))
     if count < files.count():
         return logs.lines.join(others, FILE_KEY, "left_anti")
-    return logs.lines.join(files, FILE_KEY, "left_semi")
+    return matching(logs.lines, files, FILE_KEY)

@@ -2,55 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skillsift.plans.filing import filing_store, write_filing
 from skillsift.plans.importing import Keep, rows_to_import, write_import
 from skillsift.proposals.issues import DEFAULT_STYLE, IssueStyle
+from skillsift.sources.remote_files import open_folder
 from skillsift.sources.session_store import session_store
 from skillsift.sources.store import Change
-from skillsift.sources.trees import LogSource, list_log_tree, read_tree_lines
+from skillsift.sources.transcript_source import BYTES_PER_BATCH, register_transcripts
+from skillsift.sources.trees import LogSource, open_log_tree
 from skillsift.streaming.runner import at_rest, start
 from skillsift.transcripts.listing import is_pending
 
 
 def import_arriving_files(
-    files: DataFrame,
-    lines_of: Callable[[DataFrame], DataFrame],
-    store_root: str,
-    every: str | None = None,
+    logs: LogSource, store_root: str, every: str | None = None, name: str = "import"
 ) -> StreamingQuery:
-    """Import a stream of `log_files` rows; `lines_of` gives the lines of a batch's files.
+    """Import from a source whose `files` are a stream. `name` tells the store's streams apart.
 
     Session ids are checked against the store itself, so a copy is discarded however late it comes.
     """
-    spark = files.sparkSession
+    spark = logs.files.sparkSession
 
     def write(change: Change, batch: DataFrame) -> dict[str, int]:
-        arrived = LogSource(at_rest(spark, batch), lines_of)
+        arrived = logs._replace(files=at_rest(spark, batch))
         rows = rows_to_import(change, arrived, Keep.FIRST_TO_ARRIVE)
         return {"new_sessions": write_import(change, rows, Keep.FIRST_TO_ARRIVE)} if rows else {}
 
-    return start(
-        files.where(is_pending()), session_store(spark, store_root), "import", write, every
-    )
+    pending = logs.files.where(is_pending())
+    return start(pending, session_store(spark, store_root), name, write, every)
 
 
 def watch_log_tree(
-    spark: SparkSession, root: str, store_root: str, every: str | None = None
+    spark: SparkSession,
+    root: str,
+    store_root: str,
+    every: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
-    """Import the files of a real tree as they appear. They must be moved into place whole.
+    """Import the files of a real tree as they appear, oldest first, in batches of bounded size.
 
-    Every batch lists the tree anew and takes what the ledger lacks. Spark's own file source would
-    miss hidden names.
+    Files must be moved into place whole. A restart goes on after the last batch. Without `every`,
+    the stream has caught up and stopped by the time it is returned.
     """
-    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    lines_of = partial(read_tree_lines, root)
-    return import_arriving_files(list_log_tree(root, ticks), lines_of, store_root, every)
+    register_transcripts(spark)
+    arriving = spark.readStream.format("transcripts").load(
+        open_folder(spark, root).location,
+        content="files",
+        journal=f"{session_store(spark, store_root).root}/checkpoints/watch/arrivals",
+        maxBytesPerTrigger=bytes_per_batch,
+    )
+    logs = open_log_tree(spark, root)._replace(files=arriving)
+    # Told to take what is available, Spark would ask a source like this for a single batch.
+    query = import_arriving_files(logs, store_root, every or "0 seconds", "watch")
+    if not every:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
 
 
 def file_arriving_replies(

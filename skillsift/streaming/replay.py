@@ -13,7 +13,8 @@ from skillsift.session import scratch_path
 from skillsift.sources.documents import part_number
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.tables import read_log_lines, table_path
-from skillsift.streaming.runner import BYTES_PER_BATCH, read_arrivals
+from skillsift.sources.transcript_source import BYTES_PER_BATCH
+from skillsift.streaming.runner import read_arrivals
 
 DELIVERIES = 3
 

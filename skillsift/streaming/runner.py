@@ -20,6 +20,7 @@ from skillsift.operators.ranking import first_per_group
 from skillsift.session import INPUT_SETTINGS, apply_defaults, scratch_path, scratch_scope
 from skillsift.sources.schemas import INPUT_SCHEMAS
 from skillsift.sources.store import Change, Snapshot, TableStore
+from skillsift.sources.transcript_source import BYTES_PER_BATCH
 
 # Late rows are never dropped, so state has no horizon and belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -34,8 +35,6 @@ STATE_SETTINGS = {
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
-BYTES_PER_BATCH = 16 << 30
-
 SEGMENTS_BEFORE_COMPACTION = 24
 
 # Adds a batch to a change, and returns notes for the store's history; none if nothing changed.

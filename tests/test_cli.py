@@ -56,7 +56,11 @@ def test_import_report_propose_and_file(run, empty_data, tmp_path):
         output=tmp_path / "night",
     )
     assert json.loads(night)["status"] == "skipped"
+    write_tree(tmp_path / "logs", {"m/late.jsonl": [user("again", sessionId="late", **fields)]})
+    assert run("import", logs=logs, store=store) == "1"
     assert "tables/agent_sessions/" in run("compact", store=store)
+    ids = write_tree(tmp_path / "ids", {"ids.txt": [b"late", b"never"]})
+    assert "m/late.jsonl" in run("lookup", store=store, ids=ids)
     assert run("import", logs=logs, store=store) == "0"
     assert "rows_expired" in run("expire", store=store, retention_days=1)
 

@@ -8,6 +8,7 @@ import pytest
 from skillsift.analysis.activity import Activity, Period
 from skillsift.analysis.projects import CandidateProjects
 from skillsift.plans import upkeep
+from skillsift.plans.compaction import compact_store
 from skillsift.plans.importing import Keep, import_logs
 from skillsift.sources import session_store
 from skillsift.sources.session_store import partition_session_tables, partition_totals
@@ -89,7 +90,7 @@ def test_expiry_rewrites_one_day_once_and_compaction_keeps_the_layout(spark, sto
     assert (data_files(tmp_path), store.snapshot().version) == (after, version)
 
     totals = tuples(partition_totals(store.snapshot()))
-    upkeep.compact(store)
+    compact_store(spark, store.root)
     assert len(totals) == 12 and tuples(partition_totals(store.snapshot())) == totals
 
 

@@ -13,8 +13,7 @@ from skillsift.plans.importing import (
 )
 from skillsift.sources.session_store import STORE_SCHEMAS, clone_session_tables, session_tables
 from skillsift.sources.store import Change
-from skillsift.sources.tables import read_logs
-from skillsift.sources.trees import by_arrival, open_logs
+from skillsift.sources.trees import open_logs, open_mapped_logs
 from tests.support import AS_OF, call, log_tables, session, tuples, user, write_tables
 
 FILES = {
@@ -117,7 +116,7 @@ def test_rows_that_break_a_key_are_refused(spark, data, store):
 
 @pytest.mark.parametrize("wanted", [["a.jsonl"], ["a.jsonl", "longer.jsonl", "bad.jsonl"]])
 def test_no_line_of_another_file_reaches_the_decoder(spark, data, wanted):
-    for logs in (open_logs(spark, data), by_arrival(read_logs(spark, data))):
+    for logs in (open_logs(spark, data), open_mapped_logs(spark, data)):
         lines = logs.lines_of(logs.files.where(logs.files.file_name.isin(wanted)))
         assert {name for (name,) in tuples(lines, "file_name")} == set(wanted)
 

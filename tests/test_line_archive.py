@@ -2,14 +2,24 @@
 
 import hashlib
 from datetime import timedelta
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from skillsift.plans.line_archive import archive_store, pack_and_rotate, restored_files
+from skillsift.plans.line_archive import (
+    SourceChangedError,
+    archive_store,
+    pack_and_rotate,
+    restored_files,
+    restored_lines,
+)
 from skillsift.sources.store import Change
 from skillsift.sources.trees import open_logs
 from tests.support import AS_OF, log_tables, tuples, write_tables
 
+DAY = timedelta(days=1)
+
 FILES = {
     "m/expired.jsonl": [b"shared", b"only here"],
     "m/kept.jsonl": [b"shared", b"\xff", b"", b"shared"],
@@ -31,7 +41,7 @@ def test_rotation_keeps_every_remaining_file_restorable(spark, tmp_path, monkeyp
         return (*path.split("/", 1), len(FILES[path]), len(content), checksum, own_lines)
 
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Change, "delete")
+        patch.delattr(Change, "drop_folders")
         run()
     assert tuples(store.history(), "notes.received", "notes.stored") == [("33", "20")]
     assert tuples(restored_files(store.snapshot())) == sorted(map(restored, FILES, [2, 2, 1, 0]))
@@ -40,3 +50,60 @@ def test_rotation_keeps_every_remaining_file_restorable(spark, tmp_path, monkeyp
     remaining = sorted(map(restored, list(FILES)[1:], [3, 1, 0]))
     assert tuples(restored_files(store.snapshot())) == remaining
     assert store.read("lines").count() == 4 and store.snapshot().version == 2
+
+
+def daily_logs(spark, folder, days):
+    """One file for each day, given as its lines. Day 0 arrives an hour before `AS_OF`."""
+    tables = [
+        log_tables({f"m/{day}.jsonl": lines}, AS_OF + day * DAY - timedelta(hours=1))
+        for day, lines in days.items()
+    ]
+    merged = {name: [row for table in tables for row in table[name]] for name in tables[0]}
+    return open_logs(spark, write_tables(folder, **merged))
+
+
+def assert_restores(store, days):
+    found = tuples(restored_lines(store.snapshot()), "file_name", "line_no", "raw_line")
+    wanted = [(f"{d}.jsonl", *line) for d, lines in days.items() for line in enumerate(lines, 1)]
+    assert found == sorted(wanted, key=repr)
+    assert store.read("lines").count() == len({line for *_, line in wanted})
+
+
+def test_rotating_one_day_of_thirty_rewrites_no_file_of_the_others(spark, tmp_path):
+    days = {day: [b"own %d" % day, b"link %d" % day, b"link %d" % (day + 1)] for day in range(30)}
+    logs, store = daily_logs(spark, tmp_path / "data", days), archive_store(spark, str(tmp_path))
+
+    def files_in_use():
+        archive = store.snapshot()
+        return {f for table in ("files", "file_lines", "lines") for f in archive.data_files(table)}
+
+    pack_and_rotate(logs, store.root, AS_OF + 29 * DAY, 30 * DAY)
+    before = files_in_use()
+    assert pack_and_rotate(logs, store.root, AS_OF + 30 * DAY, 30 * DAY) == (0, 0, 11)
+    after = files_in_use()
+    assert (len(before), len(after)) == (90, 87) and after < before
+    assert sum(f"generation={AS_OF.timestamp():.0f}" in at for at in store.unused_segments()) == 3
+    del days[0]
+    assert_restores(store, days)
+
+
+def test_nightly_runs_at_changing_hours_keep_each_needed_line_once(spark, tmp_path):
+    rng, store = Random(3), archive_store(spark, str(tmp_path / "archive"))
+    days = {day / 2: [b"%d" % rng.randrange(14) for _ in range(5)] for day in range(8)}
+    for night, late in enumerate([0, 0, 0.6, 0.1]):
+        arrived = {day: lines for day, lines in days.items() if int(day) == night}
+        logs = daily_logs(spark, tmp_path / str(night), arrived)
+        pack_and_rotate(logs, store.root, AS_OF + (night + 0.5 + late) * DAY, 1.5 * DAY)
+        kept = {day: lines for day, lines in days.items() if night - 1 + late < day < night + 1}
+        assert_restores(store, kept)
+
+
+def test_a_file_that_changes_while_it_is_packed_is_not_archived(spark, tmp_path):
+    logs = open_logs(spark, write_tables(tmp_path / "data", **log_tables(FILES)))
+    contents = iter([F.col("raw_line"), F.lit(b"changed")])
+    changing = logs._replace(
+        lines_of=lambda files: logs.lines_of(files).withColumn("raw_line", next(contents))
+    )
+    with pytest.raises(SourceChangedError):
+        pack_and_rotate(changing, str(tmp_path / "archive"), AS_OF, DAY)
+    assert archive_store(spark, str(tmp_path / "archive")).snapshot().version == 0

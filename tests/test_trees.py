@@ -9,7 +9,7 @@ from skillsift.library.catalog import skill_catalog
 from skillsift.plans import draining
 from skillsift.plans.importing import import_logs, session_totals
 from skillsift.sources.session_store import open_session_tables, session_store
-from skillsift.sources.trees import open_logs, read_skill_tree, read_tree_lines
+from skillsift.sources.trees import open_log_tree, open_logs, read_skill_tree
 from tests.support import (
     assert_same_rows,
     records,
@@ -29,10 +29,10 @@ def test_lines_keep_their_bytes_and_order_across_splits(spark, tmp_path):
     }
     others = dict.fromkeys(["stray.jsonl", "m=2/notes.txt", "m=2/processed/old.jsonl"], [b"x"])
     root = write_tree(tmp_path / "logs [1]", files | others)
-    logs = open_logs(spark, root)
+    logs = open_log_tree(spark, root, range_bytes=4096)
 
     assert {"/".join(key) for key in tuples(logs.files, "machine", "file_name")} == set(files)
-    assert sorted(tuples(read_tree_lines(root, logs.files, range_bytes=4096))) == sorted(
+    assert sorted(tuples(logs.without_gaps(logs.lines_of(logs.files)))) == sorted(
         (*path.split("/", 1), number, line)
         for path, lines in files.items()
         for number, line in enumerate(lines, 1)
