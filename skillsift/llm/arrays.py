@@ -142,6 +142,10 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
 
+    def translated(self, table: bytes) -> Texts:
+        """The texts with each byte replaced by its entry in a table."""
+        return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
+
     def excerpts(self, start: np.ndarray, end: np.ndarray) -> Texts:
         return Texts(self.data[ranges(start, end - start)], offsets_of(end - start))
 
@@ -207,8 +211,10 @@ def slices(values: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
     return (slice(*ends) for ends in pairwise(run_offsets(starts // limit).tolist()))
 
 
-def sliced_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch[column]))
+def sliced_batches(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in slices(batch[column], limit))
 
 
 def sliced_udf(

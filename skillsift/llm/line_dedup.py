@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import ROW_KEY, WORD, attach, digest, keyed_texts, let
-from skillsift.llm.steps import settled, sharing, sieved
+from skillsift.llm.steps import settled, sharing
+from skillsift.operators.sieve import sieved
 from skillsift.operators.staging import as_lookup, stage, stage_measured
 
 _PLACE = [*ROW_KEY, "line_no"]

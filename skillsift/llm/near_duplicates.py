@@ -33,9 +33,10 @@ from skillsift.llm.columns import (
     with_fields,
 )
 from skillsift.llm.shingles import Tensoring, shingle_sets, sketches, tile_roots
-from skillsift.llm.steps import settled, sharing, sieved
+from skillsift.llm.steps import settled, sharing
 from skillsift.operators.components import connected_components
 from skillsift.operators.ranking import first_per_group
+from skillsift.operators.sieve import sieved
 from skillsift.operators.staging import as_lookup, stage, stage_counted
 from skillsift.session import ship_package
 

@@ -39,14 +39,19 @@ _SLICE_BYTES = 4 << 20
 _SLICE_IDS = 1 << 18
 
 
-def load_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """Share a unigram or BPE model file, from wherever the job is submitted, with the executors."""
+def read_model_file(path: str) -> bytes:
+    """A tokenizer's file, from where the job is submitted, if it is small enough to broadcast."""
     with open(path, "rb") as file:
         content = file.read(MAX_MODEL_BYTES + 1)
     if len(content) > MAX_MODEL_BYTES:
-        raise ValueError(f"{path} is too large to be a SentencePiece model.")
+        raise ValueError(f"{path} is too large to be a tokenizer.")
+    return content
+
+
+def load_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
+    """Share a unigram or BPE model file with the executors."""
     ship_package(spark)
-    return spark.sparkContext.broadcast(content)
+    return spark.sparkContext.broadcast(read_model_file(path))
 
 
 def encode_pieces(docs: DataFrame, model: Broadcast[bytes], verify: bool = False) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 import numpy as np
 
 from skillsift.llm.arrays import Texts, eight_bytes, longest_first, offsets_of, run_offsets
+from skillsift.llm.suffix_array import suffix_array
 
 _SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 7
 
 
 class RunLengthIndex:
@@ -26,7 +26,7 @@ class RunLengthIndex:
         self.offsets = texts.offsets + np.arange(len(texts.offsets))
         symbols = self.data.astype(np.int16) + 2
         symbols[self.offsets[1:] - 1] = 1
-        suffixes = _suffix_array(symbols)
+        suffixes = suffix_array(symbols, _SYMBOL_BITS)
         transform = symbols[suffixes - 1]
         bounds = run_offsets(transform)
 
@@ -76,26 +76,3 @@ class RunLengthIndex:
             lengths[active] += np.bitwise_count(~differing & (differing - 1)) // 8
             active = active[(differing == 0) & (limit[active] > done + 8)]
         return pointers, np.minimum(lengths, limit)
-
-
-def _suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of positive symbols by prefix doubling, revisiting only the tied ones."""
-    size = len(symbols)
-    padded = np.concatenate([symbols, np.zeros(_SYMBOLS_PER_KEY, symbols.dtype)])
-    keys = np.zeros(size, np.int64)
-    for at in range(_SYMBOLS_PER_KEY):
-        keys <<= _SYMBOL_BITS
-        keys |= padded[at : at + size]
-    suffixes, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
-    rows, tied, depth = np.arange(size, dtype=np.int32), np.arange(size), _SYMBOLS_PER_KEY
-    while len(rows):
-        order = np.argsort(keys)
-        suffixes[rows] = tied = tied[order]
-        groups = run_offsets(keys[order])
-        sizes = np.diff(groups)
-        rank[tied] = ranks = np.repeat(rows[groups[:-1]] + 1, sizes)
-        still = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        rows, tied = rows[still], tied[still]
-        keys = ranks[still].astype(np.int64) << 32 | rank[np.minimum(tied + depth, size)]
-        depth *= 2
-    return suffixes
