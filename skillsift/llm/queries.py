@@ -1,4 +1,4 @@
-"""The corpus operators as ready-made queries over a folder with `documents` and `pages` tables."""
+"""The corpus operators as ready-made queries over `documents`, `pages` and `benchmark`."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillsift.llm.alignment import align_tokens, count_links, load_tokenizers
+from skillsift.llm.collocations import best_collocations, score_collocations
 from skillsift.llm.curriculum import draw_documents
+from skillsift.llm.decontamination import decontaminate
 from skillsift.llm.language_id import fit_language_model, identify_languages
 from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import group_near_duplicates
+from skillsift.llm.phrase_counts import frequent_phrases
 from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.quality import Measures, apply_cascade, base_rules, standard_rules, with_measures
 from skillsift.llm.repeated_bytes import remove_repeated_bytes
@@ -44,6 +48,11 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def default_byte_level_tokenizer() -> str:
+    """The byte-level tokenizer of 50,257 ids in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def ramped_schedules(docs: DataFrame) -> DataFrame:
     """Schedules by which all sources start level and weigh 1, 2, 3, 1, ... on average, by name."""
     ranked = rank_all(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
@@ -125,6 +134,41 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return filter_urls(pages, outcomes, URL_RULES).drop("url", "html")
 
 
+def token_alignments(
+    spark: SparkSession,
+    folder: str,
+    byte_level_path: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """How each document's byte-level tokens and pieces line up, and how usual their links are."""
+    docs = read_corpus(spark, folder)
+    paths = byte_level_path or default_byte_level_tokenizer(), model_path or default_piece_model()
+    tokenizers = load_tokenizers(spark, *paths)
+    aligned = align_tokens(docs, tokenizers, count_links(docs, tokenizers))
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return aligned.select("doc_id", *numbers, checksum.alias("groups_sha256"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 10-word windows of test items, and of which items."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontaminate(read_corpus(spark, folder), items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return best_collocations(score_collocations(frequent_phrases(read_corpus(spark, folder))))
+
+
 def _page_text(html: str) -> Column:
     """Roughly what a reader sees of a page, without its head, menus and footer."""
     unseen = r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)"

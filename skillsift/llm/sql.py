@@ -75,3 +75,78 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+_PLAIN_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), {_TO_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+BENCHMARK_OVERLAPS = f"""
+WITH split AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT DISTINCT item_id, least(len(words), 10) AS size, unnest(
+        [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]
+    ) AS phrase
+    FROM items WHERE len(words) > 0
+),
+phrases AS (
+    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS place, unnest(
+        [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
+    ) AS phrase
+    FROM split, (SELECT DISTINCT size FROM windows)
+),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS place
+    FROM phrases JOIN windows USING (phrase)
+),
+totals AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids
+    FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+    totals.n_hit IS NOT NULL AS contaminated
+FROM split LEFT JOIN totals USING (doc_id)
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array(translate(text, {_TO_LOWER}), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+'
+    ) AS words
+    FROM documents
+),
+occurrences AS (
+    SELECT lang, size, unnest(
+        [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
+    ) AS phrase
+    FROM pieces, (VALUES (1), (2), (3)) AS sizes(size)
+),
+counts AS (SELECT lang, size, phrase, count(*) AS a FROM occurrences GROUP BY ALL),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang),
+cuts AS (
+    SELECT lang, phrase, a, k, array_to_string(words[:k], ' ') AS first_part,
+        array_to_string(words[k + 1:], ' ') AS rest
+    FROM (
+        SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+        FROM counts WHERE a >= 10
+    )
+),
+scored AS (
+    SELECT c.lang, c.phrase, c.a, x.a AS l, y.a AS r,
+        (1000000::HUGEINT * c.a * c.a // (x.a::HUGEINT * y.a))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = first_part
+    JOIN counts y ON y.lang = c.lang AND y.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+),
+hosts AS (SELECT lang, unnest([first_part, rest]) AS phrase, a FROM cuts)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored s JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    SELECT 1 FROM hosts h WHERE h.lang = s.lang AND h.phrase = s.phrase AND 100 * h.a >= 50 * s.a
+)
+QUALIFY rank <= 2000
+"""

@@ -60,7 +60,8 @@ def documents(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
 
 def sql_rows(folder: str, sql: str) -> list[dict[str, Any]]:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -6,14 +6,20 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from skillsift.llm.alignment import align_tokens, count_links, load_tokenizers
 from skillsift.llm.curriculum import draw_documents
+from skillsift.llm.decontamination import decontaminate
 from skillsift.llm.fingerprints import with_fingerprint
 from skillsift.llm.language_id import fit_language_model, identify_languages
 from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import group_near_duplicates
 from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.quality import apply_cascade, standard_rules, with_measures
-from skillsift.llm.queries import default_piece_model, ramped_schedules
+from skillsift.llm.queries import (
+    default_byte_level_tokenizer,
+    default_piece_model,
+    ramped_schedules,
+)
 from skillsift.llm.repeated_bytes import remove_repeated_bytes
 from skillsift.llm.repeated_windows import remove_repeated_windows
 from skillsift.llm.url_filter import filter_urls
@@ -22,6 +28,17 @@ from tests.support import frame, records, tuples
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, url string"
 
+
+def aligned(docs, **options):
+    paths = default_byte_level_tokenizer(), default_piece_model()
+    tokenizers = load_tokenizers(docs.sparkSession, *paths)
+    return align_tokens(docs, tokenizers, count_links(docs, tokenizers, **options))
+
+
+def against_itself(docs, **options):
+    return decontaminate(docs, docs.withColumn("item_id", F.col("doc_id")), **options)
+
+
 OPERATORS = {
     "fingerprints": with_fingerprint,
     "near duplicates": group_near_duplicates,
@@ -33,12 +50,16 @@ OPERATORS = {
     "lines": remove_repeated_lines,
     "pieces": lambda d: encode_pieces(d, load_model(d.sparkSession, default_piece_model()), True),
     "urls": lambda docs: filter_urls(docs, docs.withColumn("bad", F.col("doc_id") > 1)),
+    "alignment": aligned,
+    "alignment with rare pairs": lambda docs: aligned(docs, max_hashed=20),
+    "decontamination": against_itself,
+    "decontamination in blocks": lambda docs: against_itself(docs, block_bytes=1_000),
 }
 
 # Names that the operators use along the way, and names that are hard to refer to.
 CLASHING = (
     "text_hash _step _STEPX_doc_id digest node data offset start end block line place lot stream "
-    "words group route count domain weights a.b `"
+    "words group route count domain weights pair pairs text_digest passage a.b `"
 ).split()
 
 
@@ -58,7 +79,10 @@ def test_empty_tables_nulls_and_clashing_columns(spark, name):
     assert all((r[column] == "mine") == (column not in results) for r in found for column in extras)
 
 
-@pytest.mark.parametrize("name", ["fingerprints", "languages", "windows", "pieces", "quality"])
+@pytest.mark.parametrize(
+    "name",
+    ["fingerprints", "languages", "windows", "pieces", "quality", "alignment", "decontamination"],
+)
 def test_invalid_utf8_does_no_harm(spark, name):
     docs = frame(spark, COLUMNS, [(n, None, "xx", None, None) for n in range(2)])
     # Bytes made up for the test: a cut-off character between two words.
