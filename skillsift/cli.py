@@ -62,7 +62,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--retention-days": {"type": int, "default": upkeep.RETENTION.days, "help": "how long to keep"},
     "--keep": {"type": Keep, "choices": list(Keep), "default": Keep.FIRST_BY_NAME},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
-    "--batch-bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "the most that a batch reads"},
+    "--batch-bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "the limit of a batch"},
     "--small-bytes": {
         "type": int,
         "default": compaction.FileSizes.small,

@@ -77,7 +77,7 @@ class Arrivals:
         return [Transcript(**row) for row in rows]
 
     def admit(self, max_bytes: int) -> None:
-        """Make a batch of the oldest new files that fit, if there are any; a larger one goes alone."""
+        """Make a batch of the oldest new files that fit, if any. A larger one goes alone."""
         if not self._waiting:
             self._waiting.extend(heapq.nsmallest(_FILES_HELD, self._new_files()))
         files, size = [], 0

@@ -49,7 +49,7 @@ def finished_files(stored: Snapshot, files: DataFrame) -> DataFrame:
 def _beside_their_days(
     stored: Snapshot, files: DataFrame, is_settled: Column
 ) -> tuple[DataFrame, int, DataFrame]:
-    """The files that no undated row settles, their number, and the ledger rows that may be theirs."""
+    """The files that no undated row settles, their number, and ledger rows that may be theirs."""
     day = F.unix_date("received_date")
     undated = stored.read(LEDGER, day.isNull()).where(is_settled)
     listed, seen = stage_measured(

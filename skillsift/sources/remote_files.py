@@ -25,7 +25,7 @@ _BATCH_BYTES = 16 << 20
 
 
 class Folder:
-    """A folder that tasks can open, given by a URI or an absolute path. Paths are relative to it."""
+    """A folder that tasks can open, by its URI or absolute path. Paths are relative to it."""
 
     def __init__(self, location: str):
         self.location = f"file:{location}" if location.startswith("/") else location

@@ -67,7 +67,7 @@ def stored_sessions(stored: Snapshot, ids: DataFrame) -> DataFrame:
 
 
 def merge_levels(change: Change) -> None:
-    """Move up the lowest levels that together fill a higher one, without entries of dropped days."""
+    """Move up the lowest levels that together fill a higher one, and forget dropped days."""
     entries, sizes = change.read_partitioned(SESSION_INDEX), Counter()
     for bucket, count in entries.groupBy("bucket").count().collect():
         sizes[bucket.bit_length() - 1] += count

@@ -255,7 +255,7 @@ class Change(Snapshot):
         self.segments[table] = list(self._without(self.segments[table], dropped))
 
     def drop_files(self, table: str, dropped: Iterable[DataFile], kept: Iterable[DataFile]) -> None:
-        """Drop some of a table's `data_files`. Folders that lose none stay in the manifest whole."""
+        """Drop some of a table's `data_files`. Folders that lose none stay listed as a whole."""
         named = set(self.segments[table])
         touched = {folder for file in dropped for folder in _ancestors(unquote(file.path))}
         remaining = {segment for segment in named if not segment.startswith("tables/")}

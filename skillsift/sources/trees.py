@@ -66,7 +66,7 @@ def open_log_tree(
 def open_mapped_logs(spark: SparkSession, folder: str) -> LogSource:
     """The two log tables, for reading in many batches without copying any line.
 
-    A narrow map says which Parquet files hold lines of which log file, and a batch opens only those.
+    A narrow map says which Parquet files hold lines of which log file. A batch opens only those.
     """
     table = read_table(spark, folder, "log_lines")
     parts = stage(table.select(*FILE_KEY, "_metadata.file_path").distinct())

@@ -78,7 +78,7 @@ def test_a_small_import_reads_neither_all_ids_nor_the_whole_ledger(spark, store,
     add(over_four_days(range(20_000)))
     assert imported(1, "first") == 1
     assert set(buckets_in(store)) == {1, *range(16, 32)}
-    own = spark.sql("SELECT 16 + (xxhash64(id) >>> 60) FROM VALUES 's7', 'second', 'first' AS t(id)")
+    own = spark.sql("SELECT 16 + (xxhash64(id) >>> 60) FROM VALUES 's7', 'second', 'first' t(id)")
     spoil(tmp_path, SESSION_INDEX, "bucket=1", *(f"bucket={n}" for (n,) in own.collect()))
     spoil(tmp_path, "handled_files")
     undated = "started_date=__HIVE_DEFAULT_PARTITION__"
