@@ -9,19 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.analysis.activity import PRIORITY_REPEATS, SHORT_INTENT_LENGTH, Activity, priority
 from skillsift.functions.text import signature, squeezed, trigrams
 from skillsift.library.catalog import MANAGEMENT_SKILL
+from skillsift.operators.communities import find_communities
 from skillsift.operators.components import connected_components
 from skillsift.operators.minhash import earlier_matches, likely_pairs
-from skillsift.operators.ranking import first_per_group
+from skillsift.operators.ranking import first_per_group, rank_all
 from skillsift.operators.similarity import number_sets, similar_pairs, spanning_links
 from skillsift.operators.staging import stage
 
 SIMILARITY = Fraction(3, 5)
+# Requests belong in one community if their similarities to its members average more than this.
+COHESION = Fraction(3, 10)
 MIN_PATTERN_SESSIONS = PRIORITY_REPEATS["medium"]
 MIN_PURPOSES_TO_SPLIT = 2
 MIN_TRIGRAMS = 10
@@ -102,6 +105,28 @@ def work_patterns(linked: DataFrame) -> DataFrame:
     return linked.join(recurring, "component").withColumn("priority", priority("group_sessions"))
 
 
+def intent_communities(activity: Activity, cohesion: Fraction = COHESION) -> DataFrame:
+    """The eligible intents with their `signature`, its community, and that community's reach.
+
+    Unlike a component, a community doesn't hold together by one bridging request or by a chain.
+    """
+    intents = with_signature(activity.eligible_intents)
+    intents = stage(intents.select("session_id", "turn_index", "signature"))
+    in_order = rank_all(intents.select("signature").distinct(), ["signature"])
+    wordings = stage(in_order.toDF("id", "signature"))
+    labels = find_communities(similar_pairs(_tokenized(wordings), SIMILARITY), cohesion)
+    named = labels.toDF("id", "first").join(wordings.toDF("first", "community_id"), "first")
+    communities = wordings.join(named, "id", "left").select(
+        "signature", F.coalesce("community_id", "signature").alias("community_id")
+    )
+    members = stage(intents.join(stage(communities), "signature"))
+    sessions = F.count_distinct("session_id")
+    reach = members.groupBy("community_id").agg(
+        sessions.alias("community_sessions"), priority(sessions).alias("priority")
+    )
+    return members.join(stage(reach), "community_id").select(*intents.columns, *reach.columns)
+
+
 def placement(patterns: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Per group of `work_patterns`: a namespace if most of its sessions declare it, else global."""
     declared = checkouts.select(
@@ -127,6 +152,11 @@ def placement(patterns: DataFrame, checkouts: DataFrame) -> DataFrame:
     )
 
 
+def namespace_or_global() -> Column:
+    """Where a row of `placement` puts the new skill."""
+    return F.when(F.col("placement") == "namespace", F.col("best_namespace")).otherwise("global")
+
+
 def split_candidates(activity: Activity) -> DataFrame:
     """Per skill, into how many recurring purposes the opening requests of its sessions fall."""
     uses = activity.skill_uses.where(F.col("skill_name") != MANAGEMENT_SKILL)

@@ -138,6 +138,13 @@ def _draft(spark: SparkSession, args: Arguments) -> None:
     print(drafts.count())
 
 
+def _discover(spark: SparkSession, args: Arguments) -> None:
+    """Group work by meaning, write a draft for each unserved kind, and print their number."""
+    checkouts = read_table(spark, args.tables, "project_checkouts")
+    kinds = advising.propose_by_meaning(*_subject_matter(spark, args), checkouts, args.output)
+    print(kinds.where("proposed").count())
+
+
 def _requests(spark: SparkSession, args: Arguments) -> None:
     """Write the requests for a language model and print their number."""
     print(advising.write_requests(*_subject_matter(spark, args), args.output).count())
@@ -221,6 +228,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], str,
     "report": (_report, "--store --library --output", "--as-of --days"),
     "propose": (_propose, "--store --library --output", "--as-of --days --tables"),
     "draft": (_draft, "--store --library --tables --output", "--as-of --days"),
+    "discover": (_discover, "--store --library --tables --output", "--as-of --days"),
     "requests": (_requests, "--store --library --output", "--as-of --days"),
     "file": (_file, "--tables --output", _FILING_OPTIONS),
     "merge": (_merge, "--tables --library --output", _FILING_OPTIONS),

@@ -53,15 +53,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def content_words(text: Column | str) -> Column:
-    """The distinct words, in order, without numbers, function words and very short ones."""
-
-    def has_content(word: Column) -> Column:
-        return word.rlike(r"\p{L}{3}") & ~word.isin(FUNCTION_WORDS)
-
-    return F.filter(F.array_distinct(words(text)), has_content)
-
-
 def word_set(text: Column | str) -> Column:
     """The distinct words, sorted."""
     return F.sort_array(F.array_distinct(words(text)))

@@ -21,6 +21,11 @@ class Evaluated(NamedTuple):
 
 def evaluate(model_name: str, predictions: DataFrame, **scores: Column) -> Evaluated:
     """Stage the predictions, and compute and log the aggregates `scores` in the same pass."""
-    evaluated = Evaluated(*stage_measured(predictions, **scores))
-    log.info("Held-out scores of %s: %s", model_name, evaluated.scores)
-    return evaluated
+    staged, measured = stage_measured(predictions, **scores)
+    return Evaluated(staged, report(model_name, measured))
+
+
+def report(model_name: str, scores: dict[str, float | None]) -> dict[str, float | None]:
+    """Log scores that were measured on what the model didn't learn from, and return them."""
+    log.info("Held-out scores of %s: %s", model_name, scores)
+    return scores

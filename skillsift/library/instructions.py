@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.analysis.activity import SHORT_INTENT_LENGTH, Activity
-from skillsift.analysis.intents import MIN_PATTERN_SESSIONS, with_component, with_signature
+from skillsift.analysis.intents import MIN_PATTERN_SESSIONS, with_signature
 from skillsift.analysis.skill_use import long_running_skills
-from skillsift.functions.text import content_words, non_empty, one_line, word_set
+from skillsift.functions.text import non_empty, one_line
+from skillsift.learning.templates import mine_templates, telling_words
 from skillsift.library.front_matter import with_lines
 from skillsift.operators.ranking import rank_within
 from skillsift.operators.staging import as_lookup, stage
@@ -83,27 +84,35 @@ def unclear_steps(skills: DataFrame) -> DataFrame:
 
 
 def missing_steps(skills: DataFrame, activity: Activity) -> DataFrame:
-    """Findings 'missing_step': every request that recurs with a skill and goes beyond its text.
+    """Findings 'missing_step': every task that recurs with a skill and goes beyond its text.
 
-    Rewordings of a request count as one, and stock replies not at all. `rank_no` orders a skill's
+    Requests for one task count as one, whatever they name, and stock replies not at all. A word is
+    missed only if most of the task's sessions use it, and several. `rank_no` orders a skill's
     findings by their number of sessions.
     """
-    own = stage(_own_requests(skills, activity))
-    wordings = with_component(own.select("skill_name", "signature").distinct(), ["skill_name"])
+    words, task = telling_words("template"), ["skill_name", "task"]
+    own = stage(
+        _own_requests(skills, activity)
+        .join(mine_templates(activity.typed), "intent_text")
+        .withColumn("task", F.coalesce("task", F.array_join(words, "-")))
+    )
+    sessions = F.count_distinct("session_id")
+    tasks = own.groupBy(*task).agg(sessions.alias("sessions"), F.min("template").alias("example"))
+    said = own.withColumn("word", F.explode(words))
+    uses = said.groupBy(*task, "word").agg(sessions.alias("uses"))
+    known = skills.select("skill_name", F.explode(telling_words("content")).alias("word"))
     gaps = (
-        own.join(wordings, ["skill_name", "signature"])
-        .groupBy("skill_name", "component")
-        .agg(
-            F.count_distinct("session_id").alias("sessions"), F.min("intent_text").alias("example")
-        )
-        .where(F.col("sessions") >= MIN_PATTERN_SESSIONS)
-        .join(skills, "skill_name")
-        .withColumn("absent", F.array_except(content_words("example"), word_set("content")))
-        .where(F.array_size("absent") > 0)
-        .drop("content")
+        uses.where(F.col("uses") >= MIN_PATTERN_SESSIONS)
+        .join(known, ["skill_name", "word"], "left_anti")
+        .join(tasks, task)
+        .where(2 * F.col("uses") > F.col("sessions"))
+        .groupBy(*tasks.columns)
+        .agg(F.sort_array(F.collect_list("word")).alias("absent"))
+        .join(skills.drop("content"), "skill_name")
     )
     advice = F.format_string(
-        "Add a step for this request, made in %d of %d sessions. The text never mentions: %s.",
+        "Add a step for %s, asked for in %d of %d sessions. The text never mentions: %s.",
+        "task",
         "sessions",
         "usage_count",
         F.array_join("absent", ", "),

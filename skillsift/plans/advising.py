@@ -19,10 +19,11 @@ from skillsift.analysis.activity import Activity
 from skillsift.analysis.overview import SUFFICIENT_SESSIONS
 from skillsift.functions.instants import instant
 from skillsift.functions.json_values import json_object, with_json_value
+from skillsift.learning.meaning import Openings
 from skillsift.library import instructions
-from skillsift.operators.staging import stage_counted, stage_measured
+from skillsift.operators.staging import stage, stage_counted, stage_measured
 from skillsift.plans.reporting import write_analysis
-from skillsift.proposals import requests
+from skillsift.proposals import by_meaning, requests
 from skillsift.proposals.drafting import draft_skills
 from skillsift.proposals.language_model import LanguageModel, ask
 from skillsift.proposals.replies import (
@@ -87,6 +88,20 @@ def propose_new_skills(
     return groups.where(~is_stock)
 
 
+def propose_by_meaning(
+    activity: Activity, catalog: DataFrame, checkouts: DataFrame, output_folder: str
+) -> DataFrame:
+    """Create the folder `proposals` of replies with a draft for each unserved kind of work.
+
+    Returns all kinds, proposed or not.
+    """
+    is_enough, summary = _basis(activity)
+    members = by_meaning.sessions_by_kind(Openings(activity))
+    drafts = stage(by_meaning.draft_kinds(members.where(F.lit(is_enough)), catalog, checkouts))
+    _write_replies(by_meaning.kind_proposals(drafts), summary, f"{output_folder}/proposals")
+    return by_meaning.kind_summaries(members, drafts)
+
+
 def write_requests(activity: Activity, catalog: DataFrame, output_root: str) -> DataFrame:
     """Store the `model_requests` of a period, unless they are stored already, and return them."""
     schemas = {"requests": f"as_of timestamp, days int, {REQUEST_SCHEMA}"}

@@ -8,31 +8,17 @@ from pyspark.sql import functions as F
 from skillsift.analysis import intents
 from skillsift.analysis.activity import Activity
 from skillsift.analysis.coverage import uncovered
-from skillsift.functions.text import content_words, one_line
-from skillsift.library.catalog import call_names
+from skillsift.functions.text import one_line
+from skillsift.learning.templates import mine_templates
 from skillsift.library.front_matter import skill_text
 from skillsift.operators.collecting import list_by_rank, or_empty
-from skillsift.operators.ranking import first_per_group, rank_all, top_per_group
+from skillsift.operators.ranking import first_per_group, top_per_group
 from skillsift.operators.staging import as_lookup, stage
+from skillsift.proposals.outlines import numbered_steps, outline_groups, with_unused_name
 
 TOOLS_PER_DRAFT = 10
 
-_WORDS_IN_NAME = 4
-
-# What the agent's common tools are for, in the order in which a piece of work needs them.
-_TOOL_STEPS = {
-    "TodoWrite": "List the parts of the task with TodoWrite",
-    "Glob": "Find the files concerned with Glob",
-    "Grep": "Search for every place concerned with Grep",
-    "Read": "Study the present state with Read",
-    "WebSearch": "Look up what is unknown with WebSearch",
-    "WebFetch": "Fetch the pages you rely on with WebFetch",
-    "Task": "Hand independent parts to Task",
-    "Write": "Create what is missing with Write",
-    "Edit": "Make the change with Edit",
-    "Bash": "Run the commands and their checks with Bash",
-}
-_OTHER_TOOLS_AFTER = "Task"
+_WORDS_IN_NAME = 2
 
 
 def draft_skills(activity: Activity, catalog: DataFrame, checkouts: DataFrame) -> DataFrame:
@@ -40,11 +26,12 @@ def draft_skills(activity: Activity, catalog: DataFrame, checkouts: DataFrame) -
 
     It has the group's reach, `namespace`, `typical_request` and `top_tools`, an unused `skill_name`
     and the draft's `content`. `is_stock_reply` marks a group that mostly doesn't open a session,
-    such as "try that again".
+    such as "try that again". Name and steps come from the wording that the requests share.
     """
     members = stage(_uncovered_work(activity, catalog))
     first_turns = activity.typed.groupBy("session_id").agg(F.min("turn_index").alias("first_turn"))
     openings = F.count_if(F.col("turn_index") == F.col("first_turn"))
+    worded = members.join(mine_templates(activity.typed), "intent_text")
     groups = (
         members.join(first_turns, "session_id")
         .groupBy("group_id", "priority")
@@ -52,15 +39,16 @@ def draft_skills(activity: Activity, catalog: DataFrame, checkouts: DataFrame) -
         .join(intents.placement(members, checkouts), "group_id")
         .join(_typical_requests(members), "group_id")
         .join(_top_tools(members, activity), "group_id", "left")
-        .withColumns({"top_tools": or_empty("top_tools"), "key_words": _key_words()})
+        .join(outline_groups(worded), "group_id", "left")
+        .join(_words_by_use(members), "group_id")
+        .withColumn("top_tools", or_empty("top_tools"))
     )
-    is_local = F.col("placement") == "namespace"
-    return _with_unused_name(stage(groups), catalog).select(
+    return with_unused_name(groups, _name_words(), catalog).select(
         "group_id",
         "group_sessions",
         "project_count",
         "priority",
-        F.when(is_local, F.col("best_namespace")).otherwise("global").alias("namespace"),
+        intents.namespace_or_global().alias("namespace"),
         "typical_request",
         "top_tools",
         "skill_name",
@@ -95,52 +83,37 @@ def _top_tools(members: DataFrame, activity: Activity) -> DataFrame:
     return best.groupBy("group_id").agg(list_by_rank("tool_name").alias("top_tools"))
 
 
-def _key_words() -> Column:
-    """The telling words of the group's id, as its typical request orders them, or else all."""
-    own = F.split("group_id", " ")
-    telling = F.array_intersect(content_words("typical_request"), own)
-    return F.when(F.array_size(telling) > 0, telling).otherwise(own)
+def _words_by_use(members: DataFrame) -> DataFrame:
+    """The `own_words` of each group's id, those of the most sessions first."""
+    word = F.explode(F.array_intersect(F.split("signature", " "), F.split("group_id", " ")))
+    uses = members.withColumn("word", word).groupBy("group_id", "word")
+    ranked = uses.agg((-F.count_distinct("session_id")).alias("rank_no"))
+    return ranked.groupBy("group_id").agg(list_by_rank("word").alias("own_words"))
 
 
-def _with_unused_name(groups: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add `skill_name`. A name that is shared or taken gets a number that closes no other name."""
-    name = F.col("skill_name")
-    named = groups.withColumn(
-        "skill_name", F.array_join(F.slice("key_words", 1, _WORDS_IN_NAME), "-")
-    )
-    taken = call_names(catalog).select(name)
-    claims = named.select(name).union(taken).groupBy(name).agg(F.count("*").alias("claims"))
-    named = named.join(as_lookup(claims), "skill_name")
-    needs_number = (F.col("claims") > 1) | name.rlike(r"-\d+\z")
-    closing_number = F.regexp_extract(name, r"-(\d{1,18})\z", 1).try_cast("bigint")
-    number = F.col("rank_no") + taken.agg(F.zeroifnull(F.max(closing_number))).scalar()
-    numbered = rank_all(named.where(needs_number), ["group_id"]).withColumn(
-        "skill_name", F.concat_ws("-", name, number)
-    )
-    return named.where(~needs_number).unionByName(numbered.drop("rank_no"))
+def _name_words() -> Column:
+    """The words of the group's id that hold its action and object, or else its most used ones."""
+
+    def holder(word: Column) -> Column:
+        within = F.filter("own_words", lambda own: own.contains(word))
+        return F.when(F.array_contains("own_words", word), word).otherwise(F.get(within, 0))
+
+    telling = F.array_distinct(F.array_compact(F.transform("name_words", holder)))
+    words = F.when(F.array_size(telling) > 0, telling).otherwise(F.col("own_words"))
+    return F.slice(words, 1, _WORDS_IN_NAME)
 
 
 def _content() -> Column:
-    known = F.lit(list(_TOOL_STEPS))
-
-    def tool_step(tool: Column) -> Column:
-        at = F.array_position(known, tool).cast("int")
-        turn = F.when(at > 0, at).otherwise(list(_TOOL_STEPS).index(_OTHER_TOOLS_AFTER) + 1.5)
-        usual = F.get(F.lit(list(_TOOL_STEPS.values())), at - 1)
-        other = F.format_string("Call %s, as earlier sessions did for this", tool)
-        return F.struct(turn, F.coalesce(usual, other).alias("text"))
-
-    request, subject = one_line("typical_request"), F.array_join("key_words", ", ")
-    steps = F.concat(
-        F.array(F.format_string('Settle what "%s" refers to this time', request)),
-        F.sort_array(F.transform("top_tools", tool_step))["text"],
-        F.array(F.format_string("Report the result for each point of the request: %s", subject)),
+    tools = F.format_string(
+        "Work with the tools that earlier sessions needed for this, most used first: %s",
+        F.array_join("top_tools", ", "),
+    )
+    steps = numbered_steps(
+        F.when(F.array_size("top_tools") > 0, tools),
+        F.format_string("Report what was done for %s, and what is open", "skill_name"),
     )
-    numbered = F.transform(steps, lambda step, at: F.format_string("%d. %s.", at + 1, step))
     instructions = F.format_string(
-        "## Typical request\n\n%s\n\n## Steps\n\n%s",
-        "typical_request",
-        F.array_join(numbered, "\n"),
+        "## Typical request\n\n%s\n\n## Steps\n\n%s", "typical_request", steps
     )
-    description = F.format_string("Use this for requests like: %s", request)
+    description = F.format_string("Use this for requests like: %s", one_line("typical_request"))
     return skill_text(F.col("skill_name"), description, instructions)

@@ -46,6 +46,13 @@ def intent_groups(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     )
 
 
+def intent_communities(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Closely knit communities of similar requests, which no single bridging request joins."""
+    return intents.intent_communities(inputs.activity(spark, data_dir, as_of))
+
+
 def new_skill_placement(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -8,13 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.analysis.intents import with_signature
 from skillsift.learning.expected_turns import expected_turns
+from skillsift.learning.meaning import Openings, nearest_requests
 from skillsift.learning.recommendations import recommend_skills
 from skillsift.learning.suggestions import suggest_skills
+from skillsift.learning.templates import request_templates
 from skillsift.learning.topics import assign_topics
 from skillsift.learning.work_styles import work_styles
 from skillsift.operators.staging import stage
 from skillsift.queries import inputs
 from skillsift.queries.inputs import DEFAULT_AS_OF
+from skillsift.sources.tables import read_table
+
+
+def mine_request_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's fixed wording, identifiers and task. Logs how tasks agree with skill names."""
+    tables = (read_table(spark, data_dir, table) for table in ("user_intents", "skill_usages"))
+    return request_templates(*tables).predictions
+
+
+def nearest_requests_by_meaning(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """For each recent session, five that open most alike in other words. Logs the recall."""
+    return nearest_requests(Openings(inputs.activity(spark, data_dir, as_of))).predictions
 
 
 def intent_topics(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

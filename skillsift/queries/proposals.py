@@ -120,6 +120,18 @@ def draft_new_skills(
     return drafts.drop("project_count", "is_stock_reply")
 
 
+def propose_skills_by_meaning(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Recent sessions by kind of work, with a draft for each kind that skills hardly serve."""
+    return advising.propose_by_meaning(
+        inputs.activity(spark, data_dir, as_of),
+        inputs.catalog(spark, data_dir),
+        read_table(spark, data_dir, "project_checkouts"),
+        inputs.output_folder(spark, output),
+    )
+
+
 def build_model_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -112,12 +112,12 @@ def test_each_kind_of_work_gets_its_own_named_and_placed_draft(spark, tmp_path):
         ],
         tool_usages=[("a1", "Edit", 5), ("a2", "Read", 2), ("b1", "vault", 1), ("b2", "Bash", 1)],
         project_checkouts=[("m1", "/work/a", ["docs"])],
-        skill_files=[(f"global/rotate-signing-keys{end}.md", "", AS_OF) for end in ("", "-1")],
+        skill_files=[(f"global/rotate-keys{end}.md", "", AS_OF) for end in ("", "-1")],
     )
     drafts = proposals.draft_new_skills(spark, data, str(tmp_path))
     assert tuples(drafts.drop("group_id", "content")) == [
-        (2, "medium", "global", requests["b1"], ["Bash", "vault"], "rotate-signing-keys-2"),
-        (3, "high", "docs", requests["a1"], ["Edit", "Read"], "translate-handbook-dutch"),
+        (2, "medium", "global", requests["b1"], ["Bash", "vault"], "rotate-keys-2"),
+        (3, "high", "docs", requests["a1"], ["Edit", "Read"], "translate-handbook"),
     ]
     headers = tuples(check_front_matter(drafts), "status", "declared_name", "skill_name")
     assert all(status == "ok" and declared == name for status, declared, name in headers)
