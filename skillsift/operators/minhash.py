@@ -30,42 +30,38 @@ from skillsift.operators.buckets import (
 from skillsift.operators.ranking import first_per_group
 from skillsift.operators.staging import stage
 
-# The chance of finding a pair that lies exactly on the threshold; closer pairs do better.
-RECALL_AT_THRESHOLD = 0.96
-
-# Three hashes per band do for this many sets; each further one does for ten times as many.
-_SETS_FOR_SHORTEST_BANDS = 30_000
-_HASHES_PER_BAND = range(3, 9)
-_MIN_BANDS = 24
-
 _TOKENS_PER_PRINT_WORD = 24
 _MAX_PRINT_WORDS = 8
 
 
 class Banding(NamedTuple):
-    bands: int
-    hashes_per_band: int
+    """Longer bands make chance meetings rarer, and more bands miss fewer pairs."""
 
-    @classmethod
-    def for_search(cls, set_count: int, threshold: Fraction) -> Banding:
-        """Longer bands for more sets, against chance meetings, and enough bands for the recall."""
-        extra = math.ceil(math.log10(max(set_count / _SETS_FOR_SHORTEST_BANDS, 1)))
-        hashes = min(_HASHES_PER_BAND[0] + extra, _HASHES_PER_BAND[-1])
-        bands = math.ceil(-math.log(1 - RECALL_AT_THRESHOLD) / float(threshold) ** hashes)
-        return cls(max(bands, _MIN_BANDS), hashes)
+    bands: int = 40
+    hashes_per_band: int = 4
 
+    def recall(self, similarity: float) -> float:
+        """The chance of finding a pair, whatever else the table holds: by default 0.996 at 0.6."""
+        return 1 - (1 - similarity**self.hashes_per_band) ** self.bands
 
-def likely_pairs(sets: DataFrame, threshold: Fraction, block_size: int = BLOCK_SIZE) -> DataFrame:
+
+def likely_pairs(
+    sets: DataFrame, threshold: Fraction, block_size: int = BLOCK_SIZE, banding: Banding = Banding()
+) -> DataFrame:
     """(id_a, id_b, similarity) for nearly all pairs of sets that reach the threshold."""
     sets = sets.withColumn("size", F.array_size("tokens"))
-    keys, may_match = _band_keys(sets, threshold, scope=())
+    keys, may_match = _band_keys(sets, threshold, banding, scope=())
     plausible = (F.col("id_a") < F.col("id_b")) & may_match
     candidates = look_up(keys, keys, crowded_buckets(keys, block_size), plausible)
     return verify(candidates, sets, threshold)
 
 
 def earlier_matches(
-    sets: DataFrame, threshold: Fraction, scope: Sequence[str], block_size: int = BLOCK_SIZE
+    sets: DataFrame,
+    threshold: Fraction,
+    scope: Sequence[str],
+    block_size: int = BLOCK_SIZE,
+    banding: Banding = Banding(),
 ) -> DataFrame:
     """For nearly every set (id_a) with a similar one of smaller `arrival` in its scope, one (id_b).
 
@@ -73,7 +69,7 @@ def earlier_matches(
     near copies costs one comparison each. The rest is compared with every earlier set it meets.
     """
     sets = sets.withColumn("size", F.array_size("tokens"))
-    entries, may_match = _band_keys(sets, threshold, scope, "arrival")
+    entries, may_match = _band_keys(sets, threshold, banding, scope, "arrival")
     crowded = crowded_buckets(entries, block_size, F.min(F.struct("arrival", "id")).alias("early"))
     probes, settled = entries, []
     if crowded is not None:
@@ -88,15 +84,14 @@ def earlier_matches(
 
 
 def _band_keys(
-    sets: DataFrame, threshold: Fraction, scope: Sequence[str], *carried: str
+    sets: DataFrame, threshold: Fraction, banding: Banding, scope: Sequence[str], *carried: str
 ) -> tuple[DataFrame, Column]:
     """One row per set and band, and the test of whether two such rows may be of similar sets."""
-    set_count, mean_size = sets.agg(F.count("*"), F.avg("size")).first()
+    (mean_size,) = sets.agg(F.avg("size")).first()
     words = min(math.ceil((mean_size or 1) / _TOKENS_PER_PRINT_WORD), _MAX_PRINT_WORDS)
     hashed = sets.withColumn(
         "tokens", F.transform("tokens", lambda token: F.xxhash64(token, *scope))
     )
-    banding = Banding.for_search(set_count, threshold)
     buckets = _band_hashes(F.col("tokens"), banding).alias("bucket")
     banded = stage(hashed.select("id", "size", *carried, fingerprint("tokens", words), buckets))
     return banded.withColumn("bucket", F.explode("bucket")), prints_agree(threshold, words)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillsift.operators.buckets import BLOCK_SIZE
-from skillsift.operators.minhash import RECALL_AT_THRESHOLD, Banding, earlier_matches, likely_pairs
+from skillsift.operators.minhash import Banding, earlier_matches, likely_pairs
 from skillsift.operators.similarity import similar_across, similar_pairs, spanning_links
 from tests.support import components_of, frame, jaccard, tuples
 
@@ -111,10 +111,15 @@ def test_minhash_finds_nearly_all_pairs_and_no_false_one(spark, block_size):
     assert len(found) >= 0.95 * len(expected)
 
 
-@pytest.mark.parametrize("set_count", [0, 10**3, 10**5, 10**7, 10**12])
-def test_banding_keeps_its_recall_at_any_size(set_count):
-    bands, hashes = Banding.for_search(set_count, THRESHOLD)
-    assert 1 - (1 - THRESHOLD**hashes) ** bands >= RECALL_AT_THRESHOLD
+def test_unrelated_rows_do_not_change_which_pairs_are_found(spark):
+    assert Banding().recall(THRESHOLD) >= 0.99
+    sets, lossy = as_frame(spark, families()).select("id", "tokens"), Banding(bands=2)
+    strangers = spark.range(10**6, 10**6 + 31_000).select("id", F.array(F.col("id").cast("string")))
+    alone, among_many = (
+        found_pairs(likely_pairs(rows, THRESHOLD, banding=lossy))
+        for rows in (sets, sets.union(strangers))
+    )
+    assert alone == among_many and 0 < len(alone) < len(true_pairs(families(), THRESHOLD, False))
 
 
 def test_earlier_matches_with_crowded_buckets(spark):
