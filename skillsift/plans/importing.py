@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime
 from enum import StrEnum
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,21 +87,27 @@ def rows_to_import(
     if not file_count:
         return {}
     lines = stage(without_bulk(decode_lines(logs.lines_of(files))))
-    assessed = stage(assess_files(files, lines))
-    known = stored_sessions(stored, assessed.select("session_id").dropna())
-    chosen, session_count = stage_counted(with_partition(_choose(assessed, known, keep)))
 
-    now = instant(imported_at or datetime.now(UTC))
-    places = chosen.select(*FILE_KEY, "session_id", *PARTITION_COLUMNS)
+    def decide() -> tuple[DataFrame, DataFrame, int]:
+        assessed = stage(assess_files(files, lines))
+        known = stored_sessions(stored, assessed.select("session_id").dropna())
+        return assessed, *stage_counted(with_partition(_choose(assessed, known, keep)))
+
     extractors = (extraction.skill_usages, extraction.tool_usages, extraction.user_intents)
-    children = {
-        table: partial(stage, extract(lines).join(places, FILE_KEY).drop(*FILE_KEY))
+    steps = {
+        table: lambda extract=extract: stage(extract(lines))
         for table, extract in zip(CHILD_TABLES, extractors, strict=True)
     }
-    malformed = malformed_lines(logs.without_gaps(lines)).join(files.select(*FILE_KEY), FILE_KEY)
+    steps |= {"decide": decide, "malformed": lambda: malformed_lines(logs.without_gaps(lines))}
+    found = in_parallel(files.sparkSession, steps)
+    assessed, chosen, session_count = found["decide"]
+
+    now = instant(imported_at or datetime.now(UTC))
+    places = chosen.select(*FILE_KEY, "session_id", *PARTITION_COLUMNS)
+    malformed = found["malformed"].join(files.select(*FILE_KEY), FILE_KEY)
     return {
         "agent_sessions": chosen.withColumn("imported_at", now),
-        **in_parallel(files.sparkSession, children),
+        **{table: found[table].join(places, FILE_KEY).drop(*FILE_KEY) for table in CHILD_TABLES},
         SESSION_INDEX: index_entries(stored, chosen, session_count),
         LEDGER: with_ledger_day(with_status(assessed, chosen)).withColumns(
             {"policy": F.lit(keep.value), "handled_at": now}

@@ -146,6 +146,6 @@ def _table_lines(logs: Logs, files: DataFrame) -> DataFrame:
     The raw lines meet the shorter of the two lists, which Spark is likelier to broadcast.
     """
     others, count = stage_counted(logs.files.select(*FILE_KEY).join(files, FILE_KEY, "left_anti"))
-    if count < files.count():
+    if not count or count < files.count():
         return logs.lines.join(others, FILE_KEY, "left_anti")
     return matching(logs.lines, files, FILE_KEY)
