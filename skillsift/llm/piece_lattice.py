@@ -10,8 +10,9 @@ tokenization", 2023). So the same pass finds it exactly, with all other transiti
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,9 @@ from skillsift.llm.arrays import GOLDEN, longest_first, offsets_of
 _POINT_BITS = 21
 _MEMO_BITS = 21
 
+# With fewer words than this left, stepping them side by side is slower than a plain loop.
+_FEW_WORDS = 48
+
 # What an unknown character costs in a unigram model beyond the least likely piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -61,6 +65,19 @@ class Automaton:
             waiting, states = waiting[retry], self._failure[states[retry]]
         return reached
 
+    def walk(self, state: int, points: list[int]) -> Iterator[int]:
+        """The `output` after each further code point of one word."""
+        edges, failure, output = self._plain_tables
+        for point in points:
+            while not (reached := edges.get(state << _POINT_BITS | point, 0)) and state:
+                state = failure[state]
+            yield output[state := reached]
+
+    @functools.cached_property
+    def _plain_tables(self) -> tuple[dict[int, int], list[int], list[int]]:
+        edges = {edge: state for state, edge in enumerate(self._edges.tolist(), 1)}
+        return edges, self._failure.tolist(), self.output.tolist()
+
 
 class Lattice:
     """Finds the best split of words. Pieces are known by their numbers, and `unknown` follows."""
@@ -84,23 +101,58 @@ class Lattice:
         best[origins] = 0
         is_unknown = ~np.isin(points, self._known_points, kind="table")
         states = np.zeros(len(sizes), np.int64)
-        for step, count in enumerate(running.tolist()):
+        together = running[running >= _FEW_WORDS].tolist()
+        for step, count in enumerate(together):
             at, node = starts[:count] + step, origins[:count] + step + 1
             strange = node[is_unknown[at]]
             best[strange] = best[strange - 1] + self._scores[self.unknown]
             states = self._automaton.step(states[:count], points[at])
             self._relax(best, last, node, self._automaton.output[states])
+        for place, size in enumerate(sizes[order[:_FEW_WORDS]].tolist()):
+            if size > len(together):
+                rest = slice(starts[place] + len(together), starts[place] + size)
+                nodes = slice(origins[place], origins[place] + size + 1)
+                outputs = self._automaton.walk(int(states[place]), points[rest].tolist())
+                self._finish(best[nodes], last[nodes], outputs, is_unknown[rest].tolist())
 
         chosen, word = np.full(len(points), -1), np.flatnonzero(sizes)
         offsets = offsets_of(sizes)
         end = offsets[word + 1]
-        while len(word):
+        while len(word) >= _FEW_WORDS:
             chosen[end - 1] = piece = last[end + word]
             end = end - self._sizes[piece]
             unfinished = end > offsets[word]
             word, end = word[unfinished], end[unfinished]
+        piece_sizes = self._plain_tables[0]
+        for number, start, at in zip(word.tolist(), offsets[word].tolist(), end.tolist()):
+            while at > start:
+                chosen[at - 1] = piece = last[at + number]
+                at -= piece_sizes[piece]
         return chosen
 
+    @functools.cached_property
+    def _plain_tables(self) -> tuple[list[int], list[float], list[int]]:
+        return self._sizes.tolist(), self._scores.tolist(), self._automaton.shorter.tolist()
+
+    def _finish(
+        self, best: np.ndarray, last: np.ndarray, outputs: Iterator[int], is_unknown: list[bool]
+    ) -> None:
+        """Carry the pass on over the last nodes of one long word, just as `_relax` would."""
+        (sizes, scores, shorter), merges = self._plain_tables, self._merges
+        best_at, last_at = memoryview(best), memoryview(last)
+        first = len(best) - len(is_unknown)
+        for node, (piece, is_strange) in enumerate(zip(outputs, is_unknown), first):
+            if is_strange:
+                best_at[node] = best_at[node - 1] + scores[self.unknown]
+            while piece >= 0:
+                source = node - sizes[piece]
+                score = best_at[source] + scores[piece]
+                if score > best_at[node] and (not merges or merges.allows(last_at[source], piece)):
+                    best_at[node], last_at[node] = score, piece
+                    if merges:
+                        break
+                piece = shorter[piece]
+
     def _relax(
         self, best: np.ndarray, last: np.ndarray, node: np.ndarray, piece: np.ndarray
     ) -> None:
@@ -126,6 +178,7 @@ class _Merges:
         self._pieces = [*pieces, ""]
         self._score = dict(zip(pieces, scores, strict=True))
         self._pairs = np.full(1 << _MEMO_BITS, -1)
+        self.allows = functools.lru_cache(1 << 17)(self._stay_apart)
 
     def allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left * len(self._pieces) + right

@@ -63,6 +63,8 @@ def encode_pieces(docs: DataFrame, model: Broadcast[bytes], verify: bool = False
     outside the vocabulary become bytes if the model has them, and else one unknown id for each run.
     Of equally likely splits, the one with the longer last piece wins. Null and empty texts have no
     ids, and invalid UTF-8 is replaced first. Rows are independent; an empty table stays empty.
+    Texts of any length are read whole, with or without spaces. Other columns pass through, unless
+    they have the name of a result.
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:

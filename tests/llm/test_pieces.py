@@ -1,5 +1,6 @@
 import random
 import struct
+import time
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -76,3 +77,9 @@ def test_the_query_round_trips_with_the_ids_of_sentencepiece(spark, sample_data)
     rows = records(piece_round_trips(spark, sample_data))
     assert {row["doc_id"]: row["piece_ids"] for row in rows} == expected
     assert all(row["round_trip"] for row in rows)
+
+
+def test_a_megabyte_without_spaces_is_encoded_without_stalling(spark):
+    text, started = prose(random.Random(18), 170_000).replace(" ", ""), time.monotonic()
+    assert_like_sentencepiece(spark, default_piece_model(), [text, "漢字\U0001f9ea" * 20_000])
+    assert len(text) > 1_000_000 and time.monotonic() - started < 90
