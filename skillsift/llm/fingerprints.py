@@ -3,6 +3,9 @@
 A rolling hash of the last seven bytes ends a piece about once in `block size` bytes, and each piece
 gives one character of a signature. An edit changes only the characters of the pieces it touches,
 so the edit distance of two signatures tells how alike the texts are.
+
+A hash ends a piece only where it first occurs. Otherwise a line that is repeated many times would
+drive the block size up until the text had a single piece, like any other such text.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ def with_fingerprint(
     The block size is the smallest of 3, 6, 12, ... that cuts the whole text into at most
     `signature_length` pieces, however long the text is. Null counts as the empty text, whose
     fingerprint is `3::`. Rows are independent, so equal texts and repeated rows get equal
-    fingerprints and an empty table stays empty.
+    fingerprints and an empty table stays empty. Other columns pass through, unless they have the
+    name of a result.
     """
     ship_package(docs.sparkSession)
 
@@ -69,21 +73,31 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def _fingerprint(data: bytes, signature_length: int) -> str:
-    rolling = _rolling_hashes(data)
+    hashes, places = _least_hashes(_rolling_hashes(data), signature_length)
     block = _SMALLEST_BLOCK
-    if len(rolling) >= signature_length:
-        one_too_many = int(np.partition(rolling, signature_length - 1)[signature_length - 1])
-        while one_too_many < (1 << 32) // block:
-            block *= 2
+    while len(hashes) == signature_length and hashes[-1] < (1 << 32) // block:
+        block *= 2
 
     def signature(size: int) -> str:
-        triggers = (np.flatnonzero(rolling < (1 << 32) // size) + 1).tolist()
+        triggers = sorted((places[hashes < (1 << 32) // size] + 1).tolist())
         pieces = (data[start:end] for start, end in pairwise([0, *triggers, len(data)]))
         return "".join([_ALPHABET[zlib.crc32(piece) % 64] for piece in pieces if piece])
 
     return f"{block}:{signature(block)}:{signature(2 * block)}"
 
 
+def _least_hashes(rolling: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` least different hashes, sorted, and where each first occurs."""
+    among = 2 * count
+    while True:
+        bound = np.partition(rolling, among)[among] if among < len(rolling) else np.inf
+        places = np.flatnonzero(rolling <= bound)
+        hashes, first = np.unique(rolling[places], return_index=True)
+        if len(hashes) >= count or len(places) == len(rolling):
+            return hashes[:count], places[first[:count]]
+        among = 8 * len(places)
+
+
 def _rolling_hashes(data: bytes) -> np.ndarray:
     """32 bits for the seven bytes that end at each position."""
     windows = eight_bytes(np.frombuffer(bytes(7) + data, np.uint8))[: len(data)] | 0xFF

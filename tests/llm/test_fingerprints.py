@@ -1,4 +1,7 @@
+import base64
 import random
+import zlib
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -50,3 +53,31 @@ def test_signatures_are_compared_at_a_common_block_size(spark):
     }
     rows = frame(spark, "a string, b string", cases).withColumn("s", likeness(F.col("a"), "b"))
     assert {(row["a"], row["b"]): row["s"] for row in records(rows)} == cases
+
+
+def plain_fingerprint(text):
+    data, first_ends, golden = (text or "").encode(), {}, 0x9E3779B97F4A7C15
+    for end in range(1, len(data) + 1):
+        window = b"\xff" + data[max(end - 7, 0) : end].rjust(7, b"\0")
+        mixed = int.from_bytes(window, "little") * golden % 2**64
+        first_ends.setdefault((mixed ^ mixed >> 32) * golden % 2**64 >> 32, end)
+
+    def cuts(block):
+        return [end for value, end in first_ends.items() if value < 2**32 // block]
+
+    def signature(block):
+        sums = (zlib.crc32(data[a:b]) for a, b in pairwise([0, *cuts(block), len(data)]) if a < b)
+        return "".join(base64.b64encode(bytes([total % 64 << 2])).decode()[0] for total in sums)
+
+    block = next(3 << n for n in range(32) if len(cuts(3 << n)) < 64)
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
+
+
+def test_equals_brute_force_and_tells_repetitive_texts_apart(spark):
+    rng = random.Random(3)
+    repetitive = [f"{prose(rng, 7)}\n" * 100 for _ in range(200)]
+    texts = [*repetitive, *ODD_TEXTS, *(prose(rng, size) for size in (9, 30, 400, 5_000))]
+    found = dict(tuples(with_fingerprint(documents(spark, enumerate(texts))).drop("doc_id")))
+    assert found == {text: plain_fingerprint(text) for text in texts}
+    assert len({found[text] for text in repetitive}) == 200
+    assert max(scores(spark, pairwise(repetitive))) < 0.5
