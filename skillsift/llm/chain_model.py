@@ -8,6 +8,7 @@ into probabilities (Lafferty, McCallum and Pereira, 2001). Arrays have one row p
 from __future__ import annotations
 
 import functools
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -27,7 +28,10 @@ from skillsift.llm.arrays import (
     ranges,
 )
 
+# Each language has this many bits' worth of feature slots, or fewer to keep all within the second.
 _SLOT_BITS = 16
+_ALL_SLOT_BITS = 21
+
 _LONGEST_AFFIX = 4
 _LONGEST_NGRAM = 3
 _LEXICON_COUNT = 3
@@ -36,6 +40,9 @@ _RUNS_PER_CHAIN = 8
 _STEP_SIZE = 0.3
 _PENALTY = 1.0
 
+# A step of training looks at about this many words times languages.
+_CELLS_PER_STEP = 1 << 17
+
 # No single word is trusted beyond this log ratio, which also keeps the recursions in range.
 _MOST_EVIDENCE = 30.0
 
@@ -80,6 +87,10 @@ class Lexicons(NamedTuple):
     hashes: np.ndarray
     listed: np.ndarray
 
+    @property
+    def slot_bits(self) -> int:
+        return min(_SLOT_BITS, max(_ALL_SLOT_BITS - self.listed.shape[1].bit_length(), 1))
+
     @classmethod
     def of(cls, tokens: Tokens, labels: np.ndarray, languages: int) -> Lexicons:
         hashes, word = np.unique(tokens.spelling_hashes()[tokens.spelling], return_inverse=True)
@@ -90,7 +101,7 @@ class Lexicons(NamedTuple):
 
 
 class ChainModel(NamedTuple):
-    """A fitted model: 256 kB of weights for each language, and the common words of its sample."""
+    """A fitted model: about 8 MB of weights at most, and the common words of its sample."""
 
     languages: list[str]
     lexicons: Lexicons
@@ -101,35 +112,46 @@ class ChainModel(NamedTuple):
     def fit(cls, runs: Sequence[str], run_languages: Sequence[str], iterations: int) -> ChainModel:
         """Learn from runs of words in one language each, spliced into chains that switch.
 
-        The conditional likelihood, less a quadratic penalty, is climbed with AdaGrad.
+        The conditional likelihood, less a quadratic penalty, is climbed with AdaGrad, one batch of
+        runs at a time. It takes `iterations` steps, or as many as it needs to see every run.
         """
         languages = sorted(set(run_languages))
-        tokens = Tokens.of(pa.array(runs, pa.string()))
-        numbers = np.array([languages.index(name) for name in run_languages], np.int64)
-        labels = np.repeat(numbers, tokens.per_text)
-        lexicons = Lexicons.of(tokens, labels, len(languages))
-        weights = np.zeros((len(languages), (1 << _SLOT_BITS) + len(languages)), np.float32)
+        texts = pa.array(runs, pa.string())
+        tokens = Tokens.of(texts)
+        numbers = np.unique(np.array(run_languages, object), return_inverse=True)[1]
+        lexicons = Lexicons.of(tokens, np.repeat(numbers, tokens.per_text), len(languages))
+        slots = (1 << lexicons.slot_bits) + len(languages)
+        weights = np.zeros((len(languages), slots), np.float32)
         transitions = np.zeros((len(languages), len(languages)), np.float32)
+        model = cls(languages, lexicons, weights, transitions)
         if len(languages) < 2:
-            return cls(languages, lexicons, weights, transitions)
+            return model
 
-        chains = Chains(np.add.reduceat(tokens.per_text, range(0, len(runs), _RUNS_PER_CHAIN)))
-        spelling, labels = tokens.spelling[chains.token], labels[chains.token]
-        truth = np.equal.outer(np.arange(len(languages)), labels).astype(np.float32)
-        true_moves = truth[:, chains.previous] @ truth[:, chains.first_step :].T
-        owner, slot = map(np.concatenate, zip(*_features(tokens, lexicons)))
-        spellings = len(tokens.per_spelling)
+        batches = min(math.ceil(len(tokens.spelling) * len(languages) / _CELLS_PER_STEP), len(runs))
         squares = [np.ones_like(weights), np.ones_like(transitions)]
-        for _ in range(iterations):
-            evidence = _evidence(weights, [(owner, slot)], spellings).take(spelling, axis=1)
-            beliefs, moves = chains.forward_backward(evidence, np.exp(transitions), with_moves=True)
-            errors = (np.bincount(spelling, row, spellings) for row in truth - beliefs)
-            pull = np.array([np.bincount(slot, row[owner], weights.shape[1]) for row in errors])
-            slopes = pull - _PENALTY * weights, true_moves - moves - _PENALTY * transitions
+        for step in range(max(iterations, batches)):
+            batch = np.arange(step % batches, len(runs), batches)
+            slopes = model._slopes(Tokens.of(texts.take(batch)), numbers[batch])
             for values, slope, square in zip((weights, transitions), slopes, squares):
+                slope -= _PENALTY / batches * values
                 square += slope**2
                 values += _STEP_SIZE * slope / np.sqrt(square)
-        return cls(languages, lexicons, weights, transitions)
+        return model
+
+    def _slopes(self, runs: Tokens, run_labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the log likelihood of some runs, for the weights and the transitions."""
+        chain_starts = range(0, len(run_labels), _RUNS_PER_CHAIN)
+        chains = Chains(np.add.reduceat(runs.per_text, chain_starts))
+        spelling, spellings = runs.spelling[chains.token], len(runs.per_spelling)
+        labels = np.repeat(run_labels, runs.per_text)[chains.token]
+        truth = np.equal.outer(np.arange(len(self.languages)), labels).astype(np.float32)
+        owner, slot = map(np.concatenate, zip(*_features(runs, self.lexicons)))
+        evidence = _evidence(self.weights, [(owner, slot)], spellings).take(spelling, axis=1)
+        beliefs, moves = chains.forward_backward(evidence, np.exp(self.transitions), True)
+        errors = (np.bincount(spelling, row, spellings) for row in truth - beliefs)
+        pull = [np.bincount(slot, row[owner], self.weights.shape[1]) for row in errors]
+        true_moves = truth[:, chains.previous] @ truth[:, chains.first_step :].T
+        return np.array(pull, np.float32), true_moves - moves
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
         """The probability of each language at each token, given the token's whole text."""
@@ -188,7 +210,7 @@ def _features(tokens: Tokens, lexicons: Lexicons) -> Iterator[Features]:
     owner = owners(sizes)
 
     def slots(hashes: np.ndarray, kind: int) -> np.ndarray:
-        return ((hashes + kind) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+        return ((hashes + kind) * GOLDEN >> 64 - lexicons.slot_bits).view(np.int64)
 
     grams = np.zeros(len(owner) + 1, np.uint64)
     for length in range(1, _LONGEST_AFFIX + 1):
@@ -201,7 +223,7 @@ def _features(tokens: Tokens, lexicons: Lexicons) -> Iterator[Features]:
             yield owner[: len(grams)][inside], slots(grams[inside], kind=0)
     entry = pc.index_in(tokens.spelling_hashes(), pa.array(lexicons.hashes))
     known, language = np.nonzero(lexicons.listed[entry.drop_null().to_numpy()])
-    yield np.flatnonzero(entry.is_valid())[known], (1 << _SLOT_BITS) + language
+    yield np.flatnonzero(entry.is_valid())[known], (1 << lexicons.slot_bits) + language
 
 
 def _evidence(weights: np.ndarray, features: Iterable[Features], spellings: int) -> np.ndarray:

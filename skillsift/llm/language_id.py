@@ -2,52 +2,55 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.llm.arrays import Spans, owners, run_offsets, sliced_udf, struct_of
 from skillsift.llm.chain_model import ChainModel, Tokens
-from skillsift.llm.columns import let, with_fields, words
+from skillsift.llm.columns import WORD, with_fields
+from skillsift.operators.ranking import top_per_group
+from skillsift.operators.staging import stage_counted
 from skillsift.session import ship_package
 
 UNDETERMINED = "und"
 
-# Checked before fitting. It bounds the sample, and the weights that are broadcast to 64 MB.
-MAX_LANGUAGES = 256
-
-_RUNS_PER_DOCUMENT = 4
 _RUN_WORDS = range(4, 33)
-_SLICE_BYTES = 8 << 20
+
+# A slice of texts has about this many bytes times languages.
+_SLICE_CELLS = 32 << 20
 
 
 def fit_language_model(
-    labelled: DataFrame, documents_per_language: int = 250, iterations: int = 40
+    labelled: DataFrame, sample_documents: int = 1_000, iterations: int = 40
 ) -> ChainModel:
-    """Fit the model to a bounded sample of rows (text, lang).
+    """Fit the model to the whole texts of a bounded sample of rows (text, lang).
 
-    About `documents_per_language` texts of each language are drawn by their hash, and four runs of
-    up to 32 words from anywhere in each; the sample never exceeds twice that many runs. Rows with a
-    null language or without a letter teach nothing, and copies of a text count once.
+    The languages, however many, share `sample_documents` equally, and each gets at least one text.
+    Texts are drawn by their hash. Rows with a null language or without a letter teach nothing, and
+    copies of a text count once.
     """
-    text = F.make_valid_utf8("text").alias("text")
-    labelled = labelled.select(text, "lang").dropna(subset="lang")
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
-    rates = (F.when(F.col("lang") == lang, documents_per_language / n) for lang, n in counts)
-    is_drawn = F.xxhash64("text") / 2.0**64 + 0.5 <= F.coalesce(*rates, F.lit(0.0))
-    with_letters = F.filter(words("text"), lambda word: word.rlike(r"\p{L}"))
-    runs = (
-        labelled.where(is_drawn & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.explode(let(with_letters, _some_runs)).alias("run"))
-        .distinct()
-        .orderBy(F.xxhash64("run"), "lang")
-        .limit(2 * len(counts) * documents_per_language * _RUNS_PER_DOCUMENT)
-        .collect()
+    rows = labelled.select(F.make_valid_utf8("text").alias("text"), "lang").dropna()
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    lot = F.xxhash64("text")
+    sizes, languages = stage_counted(
+        rows.groupBy("lang").agg(F.approx_count_distinct(lot).alias("texts"))
     )
-    return ChainModel.fit([row.run for row in runs], [row.lang for row in runs], iterations)
+    quota = max(sample_documents // max(languages, 1), 1)
+    # Far more than enough are drawn first, so that only those have to be ranked.
+    is_drawn = lot / 2.0**64 + 0.5 <= (2 * quota + 30) / F.col("texts")
+    drawn = rows.join(sizes, "lang").where(is_drawn).select("lang", "text").distinct()
+    sample = top_per_group(drawn, ["lang"], [lot], quota).drop("rank_no").collect()
+    rng = random.Random(0)
+    runs = [(run, lang) for lang, text in sorted(sample) for run in _runs(text, rng)]
+    rng.shuffle(runs)
+    return ChainModel.fit([run for run, _ in runs], [lang for _, lang in runs], iterations)
 
 
 def identify_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
@@ -58,7 +61,8 @@ def identify_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
     language, as ranges of word numbers.
 
     A text that is null or has no letter is `und`, with score 0 and no spans; so is every text if
-    the model had nothing to learn from. Rows are independent, and an empty table stays empty.
+    the model had nothing to learn from. Rows are independent, and an empty table stays empty. Texts
+    of any length are read whole. Other columns pass through, unless they have the name of a result.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -66,21 +70,19 @@ def identify_languages(docs: DataFrame, model: ChainModel) -> DataFrame:
     predict = sliced_udf(
         lambda texts: _predictions(texts, shared.value),
         f"lang_pred string, score double, lang_spans {spans}",
-        _SLICE_BYTES,
+        _SLICE_CELLS // max(len(model.languages), 4),
     )
     text = F.make_valid_utf8("text") if model.languages else F.lit("")
     return with_fields(docs, predict(text))
 
 
-def _some_runs(its_words: Column) -> Column:
-    def run(number: int) -> Column:
-        lot = F.xxhash64(F.lit(number), its_words)
-        size = _RUN_WORDS.start + F.pmod(lot, F.lit(len(_RUN_WORDS)))
-        starts = F.greatest(F.array_size(its_words) - size + 1, F.lit(1))
-        start = 1 + F.pmod(F.xxhash64(lot), starts)
-        return F.array_join(F.slice(its_words, start.cast("int"), size.cast("int")), " ")
-
-    return F.array(*map(run, range(_RUNS_PER_DOCUMENT)))
+def _runs(text: str, rng: random.Random) -> Iterator[str]:
+    """All words of a text that have a letter, cut into runs of varying length."""
+    words = [word for word in re.findall(WORD, text) if any(map(str.isalpha, word))]
+    cuts = [0]
+    while (cut := cuts[-1] + rng.choice(_RUN_WORDS)) <= len(words) - _RUN_WORDS.start:
+        cuts.append(cut)
+    return (" ".join(words[start:end]) for start, end in pairwise([*cuts, len(words)]))
 
 
 def _predictions(texts: pa.Array, model: ChainModel) -> pa.StructArray:

@@ -1,12 +1,13 @@
 import random
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from skillsift.llm import queries
-from skillsift.llm.chain_model import Chains
-from skillsift.llm.language_id import MAX_LANGUAGES, fit_language_model, identify_languages
+from skillsift.llm.chain_model import ChainModel, Chains
+from skillsift.llm.language_id import fit_language_model, identify_languages
 from tests.llm.corpus import documents, prose
 from tests.support import frame, records, table_rows, tuples
 
@@ -61,10 +62,22 @@ def test_too_little_to_learn_from(spark, rows, lang):
     assert predictions(spark, model, ["more words"])[0]["lang_pred"] == lang
 
 
-def test_too_many_languages_are_refused(spark):
-    rows = [("word", str(n)) for n in range(MAX_LANGUAGES + 1)]
-    with pytest.raises(ValueError, match="more than"):
-        fit_language_model(frame(spark, "text string, lang string", rows))
+def test_hundreds_of_languages_are_all_learned(spark):
+    rng = random.Random(13)
+    scripts = {f"l{n}": "".join(chr(0x4E00 + 4 * n + at) for at in range(4)) for n in range(300)}
+    rows = [(prose(rng, 40, letters), lang) for lang, letters in scripts.items()]
+    model = fit_language_model(frame(spark, "text string, lang string", rows), 100)
+    found = predictions(spark, model, [prose(rng, 20, letters) for letters in scripts.values()])
+    assert [row["lang_pred"] for row in found] == list(scripts)
+
+
+def test_languages_share_the_sample_and_its_texts_are_used_whole(spark, monkeypatch):
+    monkeypatch.setattr(ChainModel, "fit", lambda runs, languages, _: list(zip(runs, languages)))
+    rows = [(f"w{n} " * 900, "big" if n else "small") for n in range(50)] * 2
+    runs = fit_language_model(frame(spark, "text string, lang string", rows), sample_documents=6)
+    seen = Counter((word, lang) for run, lang in runs for word in run.split())
+    assert set(seen.values()) == {900}
+    assert Counter(lang for _, lang in seen) == {"big": 3, "small": 1}
 
 
 def test_forward_backward_equals_a_sum_over_all_paths():
