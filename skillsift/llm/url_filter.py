@@ -8,7 +8,7 @@ host with few labelled pages is judged by its neighbours and one with many by it
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -17,12 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import attach, or_empty
+from skillsift.llm.public_suffixes import usual_suffix_rules, with_domain
 from skillsift.llm.steps import settled
 from skillsift.operators.staging import stage, stage_measured
 
-# Common public suffixes of more than one label. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "org.uk")
-
 # A prior is worth between so many labelled pages, whatever the estimate says.
 _STRENGTH_RANGE = (2.0, 1000.0)
 
@@ -51,20 +49,22 @@ def filter_urls(
     rules: Sequence[UrlRule] = (),
     max_bad_share: float = 0.5,
     confidence: float = 0.95,
-    compound_suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    suffix_rules: DataFrame | None = None,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `bad_share` and `bad_share_floor` for each `url`.
 
     `outcomes` are labelled pages (url, bad). The longest rule that fits decides, and of equally
     long ones `block`. Without a rule, a page is blocked if its host's share of bad pages is above
-    `max_bad_share` with the given `confidence`, that is, if `bad_share_floor` is.
+    `max_bad_share` with the given `confidence`, that is, if `bad_share_floor` is. Hosts are
+    related by `suffix_rules`; see `public_suffixes`.
 
     A null URL, or one without `://`, has an empty host and path; such pages are judged together
     like one host. Null labels are ignored and repeated ones count each time. Without any labels
     every share is one half, and the default bound blocks nothing. Repeated pages get the same
-    verdict, and an empty table stays empty.
+    verdict, and an empty table stays empty. URLs of any length are read whole. Other columns pass
+    through, unless they have the name of a result.
     """
-    reputation = host_reputation(pages, outcomes, confidence, compound_suffixes)
+    reputation = host_reputation(pages, outcomes, confidence, suffix_rules)
     host, path = F.col("host"), F.col("path")
 
     def fits(rule: UrlRule) -> Column:
@@ -90,7 +90,7 @@ def host_reputation(
     pages: DataFrame,
     outcomes: DataFrame,
     confidence: float = 0.95,
-    compound_suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    suffix_rules: DataFrame | None = None,
 ) -> DataFrame:
     """(host, domain, suffix, labelled, bad, bad_share, bad_share_floor) for the hosts of both.
 
@@ -105,9 +105,11 @@ def host_reputation(
     counts = seen.groupBy(url_host("url").alias("host")).agg(
         F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
+    if suffix_rules is None:
+        suffix_rules = usual_suffix_rules(pages.sparkSession)
     # The uniform prior of the root is worth one bad and one good page.
     hosts, root = stage_measured(
-        counts.withColumns(_ancestors(F.col("host"), compound_suffixes)),
+        with_domain(counts, suffix_rules),
         parent_bad=F.zeroifnull(F.sum("bad")) + 1.0,
         parent_evidence=F.zeroifnull(F.sum("labelled")) + 2.0,
     )
@@ -118,7 +120,14 @@ def host_reputation(
             F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
         )
         nodes = nodes.join(parents, _LEVELS[:depth]) if depth else nodes.withColumns(inherited)
-        nodes = stage(_posteriors(nodes))
+        firmest = F.lit(_STRENGTH_RANGE[1])
+        if _LEVELS[depth] == "domain":
+            # Domains are strangers, so a suffix is worth no more than the others that speak for it.
+            others = F.col("labelled_domains") - F.sign("labelled")
+            firmest = _STRENGTH_RANGE[0] * F.greatest(others, F.lit(1))
+            witnesses = F.count_if(F.col("labelled") > 0).alias("labelled_domains")
+            nodes = nodes.join(stage(nodes.groupBy("suffix").agg(witnesses)), "suffix")
+        nodes = stage(_posteriors(nodes, firmest))
         parents = nodes.select(
             *_LEVELS[: depth + 1],
             (F.col("bad_share") * F.col("evidence")).alias("parent_bad"),
@@ -158,32 +167,14 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), _URL_PARTS, 2)
 
 
-def _ancestors(host: Column, compound_suffixes: Collection[str]) -> dict[str, Column]:
-    """A host's registered domain and public suffix. An IP address is a domain without a suffix."""
-    name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?$", "")
-    labels = F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in compound_suffixes}):
-        is_listed = F.substring_index(name, ".", -count).isin(*compound_suffixes)
-        labels = F.when(is_listed, count).otherwise(labels)
-
-    def last(count: Column) -> Column:
-        return F.call_function("substring_index", name, F.lit("."), -count)
-
-    is_address = name.rlike(r"^([\d.]+$|\[)")
-    return {
-        "domain": F.when(is_address, name).otherwise(last(labels + 1)),
-        "suffix": F.when(is_address, "").otherwise(last(labels)),
-    }
-
-
-def _posteriors(nodes: DataFrame) -> DataFrame:
+def _posteriors(nodes: DataFrame, firmest: Column) -> DataFrame:
     """Add each node's beta posterior as its mean `bad_share` and its weight in pages, `evidence`.
 
     The prior is the parent's posterior without the node's own pages, so that none counts twice.
     """
     others = F.col("parent_evidence") - F.col("labelled")
     prior = (F.col("parent_bad") - F.col("bad")) / others
-    strength = F.least(F.lit(_prior_strength(nodes)), others)
+    strength = F.least(F.lit(_prior_strength(nodes)), others, firmest)
     evidence = strength + F.col("labelled")
     share = (strength * prior + F.col("bad")) / evidence
     return nodes.withColumns({"bad_share": share, "evidence": evidence})

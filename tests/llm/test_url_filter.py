@@ -1,13 +1,16 @@
 """The URL filter, on made-up addresses and labels."""
 
+import random
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from skillsift.llm.queries import URL_RULES, url_verdicts
+from skillsift.llm.public_suffixes import read_suffix_rules, usual_suffix_rules, with_domain
+from skillsift.llm.queries import CORPUS_SCHEMAS, URL_RULES, url_verdicts
 from skillsift.llm.url_filter import UrlRule, beta_floor, filter_urls, host_reputation
-from tests.support import frame, records, table_rows, tuples
+from tests.support import arrow_table, frame, records, table_rows, tuples
 
 
 def pages(spark, urls):
@@ -102,3 +105,47 @@ def test_the_query_judges_every_page(spark, sample_data):
     assert sorted(row["page_id"] for row in rows) == ids
     assert {row["verdict"] for row in rows} == {"allow", "block"}
     assert all(0 <= row["bad_share_floor"] < row["bad_share"] < 0.5 for row in rows)
+
+
+def test_the_query_blocks_a_planted_host_of_junk(spark, sample_data, tmp_path):
+    rows = [tuple(row.values()) for row in table_rows(sample_data, "pages")]
+    rows += [(-n, f"http://junk.github.io/{n}", "<p>buy now</p>") for n in range(1, 41)]
+    rows += [(-41, "http://junk.github.io/new", None)]
+    rows += [(-42 - n, f"http://fine.github.io/{n}", rows[n][2]) for n in range(4)]
+    pq.write_table(arrow_table(CORPUS_SCHEMAS["pages"], rows), tmp_path / "pages.parquet")
+    blocked = url_verdicts(spark, str(tmp_path)).where("rule IS NULL AND verdict = 'block'")
+    assert tuples(blocked, "host") == [("junk.github.io",)] * 41
+
+
+def test_the_longest_suffix_counts_unless_a_rule_exempts_the_name(spark, tmp_path):
+    (tmp_path / "list.dat").write_text("// comment\n\n*.ck\n!www.ck\nblog.co.uk  remark\n")
+    rules = read_suffix_rules(spark, str(tmp_path / "list.dat")).union(usual_suffix_rules(spark))
+    domains = {f"www.a.{end}": f"a.{end}" for end in ("com.cn", "gov.uk", "ne.jp", "github.io")}
+    domains |= {"x.a.b.ck": "a.b.ck", "x.www.ck": "www.ck", "x.a.blog.co.uk": "a.blog.co.uk"}
+    domains |= {"x.a.com": "a.com", "ck": "ck", "": ""}
+    hosts = frame(spark, "host string", [(host,) for host in domains])
+    assert dict(tuples(with_domain(hosts, rules), "host", "domain")) == domains
+
+
+def test_reputations_equal_a_plain_calculation(spark):
+    rng, paths = random.Random(19), product(["com", "org"], "abc", "xyz")
+    counts = {path: (rng.randrange(9), rng.randrange(20)) for path in paths}
+
+    def tally(node):
+        own = [found for path, found in counts.items() if path[: len(node)] == node]
+        return sum(bad for bad, _ in own), sum(map(sum, own))
+
+    beliefs = {(): (tally(())[0] + 1, tally(())[1] + 2)}
+    for depth in (1, 2, 3):
+        nodes = {at[:depth]: (*tally(at[:depth]), *beliefs[at[: depth - 1]]) for at in counts}
+        noise = [(bad - n * a / w, n * a / w * (1 - a / w), n) for bad, n, a, w in nodes.values()]
+        rho = sum(gap**2 - v for gap, v, _ in noise) / sum(v * (n - 1) for _, v, n in noise)
+        for node, (bad, n, a, w) in nodes.items():
+            firmest = 2 * 2 if depth == 2 else 1000
+            strength = min(max(1 / rho - 1, 2) if rho > 0 else 1000, firmest, w - n)
+            beliefs[node] = strength * (a - bad) / (w - n) + bad, strength + n
+
+    labelled = outcomes(spark, {".".join(path[::-1]): found for path, found in counts.items()})
+    found = dict(tuples(host_reputation(pages(spark, []), labelled), "host", "bad_share"))
+    shares = {".".join(path[::-1]): beliefs[path][0] / beliefs[path][1] for path in counts}
+    assert found == pytest.approx(shares)
