@@ -9,12 +9,14 @@ last return the columns of their input, and an empty table stays empty through e
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillsift.llm.chain_model import ChainModel
 from skillsift.llm.columns import WORD, keeping_columns
 from skillsift.llm.curriculum import draw_documents, in_training_order, with_sequence_no
 from skillsift.llm.language_id import fit_language_model, identify_languages
@@ -25,19 +27,28 @@ from skillsift.llm.queries import default_piece_model, ramped_schedules, read_co
 from skillsift.llm.steps import settled
 from skillsift.session import build_session
 
+log = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SHARE = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: ChainModel | None = None
+) -> DataFrame:
     """Keep the documents in which one language has at least half of the words.
 
-    The languages are learned from the rows whose `lang` is not null. Texts that are null or have no
-    letter go, and so does everything if no row has a language. Repeated rows share their fate.
+    Without a `model`, one is learned from the rows whose `lang` is not null. If it knows no
+    language, a warning is logged and all rows pass. Otherwise texts that are null or have no letter
+    go. Repeated rows share their fate. Texts of any length are read whole, and other columns stay
+    as they are, whatever their names.
     """
 
     def known(rows: DataFrame) -> DataFrame:
-        predicted = identify_languages(rows, fit_language_model(rows))
-        return predicted.where(F.col("score") >= MIN_LANGUAGE_SHARE)
+        fitted = model or fit_language_model(rows)
+        if not fitted.languages:
+            log.warning("No document has a language to learn from, so none is rejected.")
+            return rows
+        return identify_languages(rows, fitted).where(F.col("score") >= MIN_LANGUAGE_SHARE)
 
     return keeping_columns(docs, ["text", "lang"], known)
 
@@ -46,6 +57,7 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Remove lines within one edit of an earlier line, and bring `n_chars` up to date.
 
     Documents that are left without a word go, as do null texts. Repeated rows share their fate.
+    Texts of any length are read whole, and other columns stay as they are, whatever their names.
     """
 
     def shortened(rows: DataFrame) -> DataFrame:
@@ -57,7 +69,10 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
+    """Keep the smallest id of each group of near copies, once. Texts without words all stay.
+
+    Texts of any length are read whole, and other columns stay as they are, whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -65,6 +80,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order: left out or repeated, up to three times, as the mix asks.
 
     Null is a source like any other, texts without words go, and repeated rows are taken together.
+    Texts of any length are read whole, and other columns stay as they are, whatever their names.
     """
 
     def mixed(rows: DataFrame) -> DataFrame:
@@ -76,7 +92,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's piece ids, whether they decode to its text, and its place in the training order.
 
-    Null counts as the empty text, and repeated rows each have their own `sequence_no`.
+    Null counts as the empty text, and repeated rows each have their own `sequence_no`. Texts of any
+    length are encoded whole, and other columns are left out.
     """
     model = load_model(spark, default_piece_model())
     return encode_pieces(with_sequence_no(docs), model, verify=True).select(
