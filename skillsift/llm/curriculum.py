@@ -37,7 +37,8 @@ def draw_documents(
     Null is a source like any other. A source without a schedule gets nothing, null and negative
     weights count as 0, and of several schedules for one source the greatest holds. A null or empty
     text has size 0 and is never taken. Repeated rows all count and are taken together. The result
-    depends on `seed` but not on the partitioning, and an empty table stays empty.
+    depends on `seed` but not on the partitioning, and an empty table stays empty. Texts of any
+    length are read whole. Other columns pass through, unless they have the name of a result.
     """
 
     def outcome(unit: Column) -> Column:

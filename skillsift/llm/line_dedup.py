@@ -40,6 +40,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Lines without a word always stay. A null text stays null and has no lines. Rows without an id
     stay whole and affect no others. Rows that repeat both id and text are one document and get the
     same result; different texts under one id are ordered by their hash. An empty table stays empty.
+    Texts of any length are read whole. Other columns pass through, unless they have the name of a
+    result.
     """
     return attach(docs, _removed_lines(keyed_texts(docs), max_edits), _rebuilt)
 

@@ -65,7 +65,7 @@ def group_near_duplicates(
     Texts of any length are read whole; one of fewer than `shingle_words` words has one shingle. A
     row without words, text or id has no shingles, links with nothing and is kept. Rows that repeat
     an id are each judged by their own text, so equal rows get equal results. An empty table stays
-    empty.
+    empty. Other columns pass through, unless they have the name of a result.
     """
     ship_package(docs.sparkSession)
     texts = keyed_texts(docs).where(F.col("text").rlike(WORD))

@@ -116,7 +116,8 @@ def apply_cascade(
     standard rules reject null and empty texts as too short.
 
     `row_count` only sets the sampling rate; without it `rows` are counted. Pass it for rows from
-    `with_measures`, which Spark can't count without computing every measure.
+    `with_measures`, which Spark can't count without computing every measure. Texts of any length
+    are read whole. Other columns pass through, unless they have the name of a result.
     """
     ordered = cascade_order(estimate_rules(rows, rules, key, sample_rows, row_count))
     verdicts = (F.when(rule.rejects, rule.name) for rule in ordered)

@@ -40,7 +40,8 @@ def remove_repeated_bytes(
 
     Null counts as the empty text, and texts under `length` bytes stay as they are. Repeats within a
     document, or among rows with the same id, don't count. Rows without an id stay whole and affect
-    no others. An empty table stays empty.
+    no others. An empty table stays empty. Other columns pass through, unless they have the name of
+    a result.
     """
     ship_package(docs.sparkSession)
     segments = _segments(keyed_texts(docs), length, segment_bytes)

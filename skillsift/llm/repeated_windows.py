@@ -47,7 +47,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, first_length: int
 
     Null counts as the empty text. Texts of any length are read whole, and those shorter than a
     window stay as they are. Repeats within a document, or among rows with the same id, don't count.
-    Rows without an id stay whole and affect no others. An empty table stays empty.
+    Rows without an id stay whole and affect no others. An empty table stays empty. Other columns
+    pass through, unless they have the name of a result.
     """
     ship_package(docs.sparkSession)
     spans = _repeated_spans(keyed_texts(docs), window, first_length)

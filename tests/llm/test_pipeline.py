@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from skillsift.llm.language_id import fit_language_model
 from skillsift.llm.queries import CORPUS_SCHEMAS, default_piece_model
 from skillsift.operators.staging import stage
 from tests.llm.corpus import prose
@@ -72,6 +73,15 @@ def test_columns_pass_through_all_stages_but_the_last(staged):
         assert list(row) == columns and {row[name] for name in columns[5:]} == {"mine"}
 
 
+def test_an_unlabelled_corpus_is_passed_on_or_judged_by_a_given_model(spark, caplog):
+    rows = [(1, "some words", None, "web", 10), (2, "123", None, "web", 3)]
+    docs = frame(spark, CORPUS_SCHEMAS["documents"], rows)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
+    assert "No document has a language" in caplog.text
+    model = fit_language_model(docs.withColumn("lang", F.lit("xx")))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "", model).count() == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = frame(spark, CORPUS_SCHEMAS["documents"], [])
     assert [result.count() for result in through_all_stages(spark, empty)] == [0] * 5
