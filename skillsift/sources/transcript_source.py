@@ -17,10 +17,12 @@ splits at LF only. Like them it lists in one process. Its options are:
 
 from __future__ import annotations
 
+import os
 import weakref
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +53,19 @@ _registered_in: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
 def register_transcripts(spark: SparkSession) -> None:
     """Make the format `transcripts` known to a session."""
-    if spark not in _registered_in:
-        apply_defaults(spark, INPUT_SETTINGS)
-        ship_package(spark)
+    if spark in _registered_in:
+        return
+    apply_defaults(spark, INPUT_SETTINGS)
+    ship_package(spark)
+    # The process that keeps a stream's offsets runs on this machine, but gets no shipped files.
+    context, own = spark.sparkContext, spark.sparkContext.environment
+    folders = [str(Path(__file__).parents[2]), *filter(None, [own.get("PYTHONPATH")])]
+    context.environment = {**own, "PYTHONPATH": os.pathsep.join(folders)}
+    try:
         spark.dataSource.register(TranscriptSource)
-        _registered_in.add(spark)
+    finally:
+        context.environment = own
+    _registered_in.add(spark)
 
 
 def read_tree(spark: SparkSession, root: str, **options: object) -> Logs:
