@@ -26,6 +26,10 @@ SLOT = "<*>"
 # A word is rare if it is in one session only, or in at most this share of the sessions.
 RARE_SHARE = 0.001
 
+# Up to this share, a word also counts as rare if it hardly ever changes its neighbours.
+_HABIT_SHARE = 0.01
+_VARIED_PLACES = 5
+
 # English words that open a noun phrase, and function words that `FUNCTION_WORDS` lacks.
 _DETERMINERS = "a all an any each every its my our some the their these this those your".split()
 _SMALL_WORDS = """
@@ -36,7 +40,8 @@ _NO_CONTENT = sorted({*FUNCTION_WORDS, *_DETERMINERS, *_SMALL_WORDS})
 
 # Japanese writes the stems of words in these scripts, and their grammar in hiragana.
 _STEM = r"[\p{IsHan}\p{IsKatakana}ー]"
-_LETTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_STEM[1:-1]}\p{{IsHiragana}}]]"
+# Any other letter or digit. Naming ASCII first spares it the slow test for scripts.
+_LETTER = rf"[a-zA-Z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_STEM[1:-1]}\p{{IsHiragana}}]]]"
 _COMPOUND = rf"(?:~?\.{{0,2}}/)?{_LETTER}++(?:[-_./\\:@'’]++{_LETTER}++)*+(?:\(\))?"
 _TOKEN_AND_GAP = rf"(?s)(<\*>|{_COMPOUND}|{_STEM}++|\p{{IsHiragana}}++|.)(\s*+)"
 _CODE_SHAPE = r"<\*>|\p{N}|[_/\\@.:]\p{L}|\p{Ll}\p{Lu}|\(\)"
@@ -140,7 +145,7 @@ def _forms(text: Column | str) -> Column:
 
 
 def _may_be_name(form: Column) -> Column:
-    return form.rlike(r"^\p{L}") & ~form.isin(_NO_CONTENT)
+    return form.rlike(r"^\p{L}") & (F.find_in_set(form, F.lit(",".join(_NO_CONTENT))) == 0)
 
 
 def _is_telling(form: Column) -> Column:
@@ -161,22 +166,26 @@ def _occurrences(rows: DataFrame) -> DataFrame:
 def _wording(intents: DataFrame, texts: DataFrame, rare_share: float) -> DataFrame:
     """The words that are neither rare nor mostly found where rare ones are."""
     sessions, count = F.count_distinct("session_id"), F.col("count")
+    fillers = stage(_occurrences(texts).groupBy("left", "right", "word").count())
+    total, reach = intents.agg(sessions).first()[0], F.col("sessions")
+    is_varied = (F.col("places") >= _VARIED_PLACES) | (F.col("places") > F.log2(reach))
     common = stage(
         intents.join(texts, "intent_text")
         .select("session_id", F.explode(F.array_distinct("forms")).alias("word"))
         .groupBy("word")
         .agg(sessions.alias("sessions"))
-        .where(F.col("sessions") > max(1, rare_share * intents.agg(sessions).first()[0]))
+        .where(reach > max(1, rare_share * total))
+        .join(fillers.groupBy("word").agg(F.count("*").alias("places")), "word")
+        .where(is_varied | (reach > _HABIT_SHARE * total))
         .select("word", F.col("word").alias("common"))
     )
-    fillers = _occurrences(texts).join(common, "word", "left")
-    fillers = stage(fillers.groupBy("left", "right", "common").count())
+    fillers = fillers.join(common, "word", "left")
     rare_part = F.zeroifnull(F.sum(F.when(F.col("common").isNull(), count))) / F.sum(count)
     places = fillers.groupBy("left", "right").agg(rare_part.alias("rare_part"))
     return stage(
         fillers.dropna(subset="common")
         .join(as_lookup(places), ["left", "right"])
-        .groupBy(F.col("common").alias("word"))
+        .groupBy("word")
         .agg((2 * F.sum(count * F.col("rare_part")) <= F.sum(count)).alias("is_wording"))
         .where("is_wording")
     )
