@@ -120,11 +120,15 @@ def write_tree(root: Path, files: Mapping[str, Sequence[Any]]) -> str:
 
 def sql_result(folder: str, name: str) -> pa.Table:
     """The result of a query's SQL on the tables in `folder`."""
+    return run_sql(folder, duckdb_sql(name))
+
+
+def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in INPUT_SCHEMAS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return connection.sql(duckdb_sql(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
