@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, StructType, VariantType, VariantVal
 
-from skillsift.functions.json_values import MAX_VALUE_BYTES, with_json_value
+from skillsift.functions.json_values import MAX_VALUE_BYTES, strip_around_json, with_json_value
 from skillsift.session import ship_package
 
 # The limits of Spark's JSON parser.
@@ -53,6 +53,15 @@ def with_json_of_any_size(rows: DataFrame, text_column: str, name: str) -> DataF
     )
 
 
+def has_oversized_json(rows: DataFrame, content: str) -> bool:
+    """Whether `with_json_of_any_size` might find more in some bytes than `with_json_value` does."""
+    text = strip_around_json(F.col(content).cast("string"))
+    long = rows.where(F.octet_length(content) >= MAX_DEPTH).select(text.alias("text"))
+    is_huge = F.octet_length("text") > MAX_VALUE_BYTES
+    suspects = long.where(is_huge | _may_exceed_limits(F.col("text")))
+    return not with_json_value(suspects, "text", "value").where("value IS NULL").isEmpty()
+
+
 def parse_deep(text: str) -> Any:
     """Parse strict JSON of any depth in linear time, down to `KEPT_DEPTH`; else raise ValueError.
 

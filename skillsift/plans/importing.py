@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime
 from enum import StrEnum
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,18 +86,18 @@ def rows_to_import(
     files, file_count = unhandled_files(stored, logs.files.where(is_pending()), _is_final(keep))
     if not file_count:
         return {}
-    lines = stage(without_bulk(decode_lines(logs.lines_of(files))))
+    source = {"lines": partial(logs.lines_of, files), "second_pass": logs.needs_second_pass}
+    lines = stage(without_bulk(decode_lines(**in_parallel(files.sparkSession, source))))
 
     def decide() -> tuple[DataFrame, DataFrame, int]:
         assessed = stage(assess_files(files, lines))
         known = stored_sessions(stored, assessed.select("session_id").dropna())
         return assessed, *stage_counted(with_partition(_choose(assessed, known, keep)))
 
-    extractors = (extraction.skill_usages, extraction.tool_usages, extraction.user_intents)
-    steps = {
-        table: lambda extract=extract: stage(extract(lines))
-        for table, extract in zip(CHILD_TABLES, extractors, strict=True)
-    }
+    def extract(table: str) -> DataFrame:
+        return stage(getattr(extraction, table)(lines))
+
+    steps = {table: partial(extract, table) for table in CHILD_TABLES}
     steps |= {"decide": decide, "malformed": lambda: malformed_lines(logs.without_gaps(lines))}
     found = in_parallel(files.sparkSession, steps)
     assessed, chosen, session_count = found["decide"]

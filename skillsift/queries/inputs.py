@@ -10,7 +10,7 @@ from skillsift.analysis.activity import Activity, Period
 from skillsift.library.catalog import skill_catalog
 from skillsift.proposals.replies import parse_replies
 from skillsift.session import scratch_path
-from skillsift.sources.tables import read_log_lines, read_table
+from skillsift.sources.tables import needs_second_pass, read_log_lines, read_table
 from skillsift.transcripts.entries import decode_lines
 
 # Queries look back from this run unless they are given another `as_of`.
@@ -26,7 +26,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_lines(read_log_lines(spark, data_dir))
+    return decode_lines(read_log_lines(spark, data_dir), needs_second_pass(spark, data_dir))
 
 
 def parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skillsift.functions.oversized_json import has_oversized_json
 from skillsift.session import INPUT_SETTINGS, apply_defaults
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS, SESSION_TABLES
 
@@ -64,12 +65,22 @@ def ready_to_decode(lines: DataFrame) -> DataFrame:
 
     Decoding costs far more than reading. A larger table is decoded where it is read.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() > cores:
+    if _occupies_cores(lines):
         return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     return lines.repartition(cores, *FILE_KEY, F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
 
 
+def needs_second_pass(spark: SparkSession, folder: str) -> bool:
+    """Whether decoding `log_lines` must be ready for lines that the JVM refuses for their size.
+
+    A large table always is, since that costs less than another scan. A small one is searched for
+    such lines, which is quicker than starting Python workers. The decoded rows are the same.
+    """
+    lines = read_table(spark, folder, "log_lines")
+    return _occupies_cores(lines) or has_oversized_json(lines, "raw_line")
+
+
 def read_logs(spark: SparkSession, folder: str) -> Logs:
     return Logs(read_table(spark, folder, "log_files"), read_log_lines(spark, folder))
 
@@ -87,3 +98,7 @@ def write_measured(
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return write_table(rows.observe(observation, *named), path), observation.get
+
+
+def _occupies_cores(scan: DataFrame) -> bool:
+    return 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism

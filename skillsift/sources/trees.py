@@ -24,7 +24,14 @@ from skillsift.sources.remote_files import (
     spread,
 )
 from skillsift.sources.schemas import FILE_KEY
-from skillsift.sources.tables import Logs, read_logs, read_table, ready_to_decode, table_path
+from skillsift.sources.tables import (
+    Logs,
+    needs_second_pass,
+    read_logs,
+    read_table,
+    ready_to_decode,
+    table_path,
+)
 from skillsift.sources.transcript_source import LISTING_SCHEMA
 
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
@@ -40,13 +47,15 @@ class LogSource(NamedTuple):
     files: DataFrame
     lines_of: Callable[[DataFrame], DataFrame]
     without_gaps: Callable[[DataFrame], DataFrame] = lambda lines: lines
+    needs_second_pass: Callable[[], bool] = lambda: True
 
 
 def open_logs(spark: SparkSession, source: str) -> LogSource:
     """The logs at `source`: a folder with the two log tables, or a tree `<machine>/*.jsonl`."""
     if FileSystem(spark, source).exists(table_path(source, "log_lines")):
         logs = read_logs(spark, source)
-        return LogSource(logs.files, partial(_table_lines, logs))
+        second_pass = partial(needs_second_pass, spark, source)
+        return LogSource(logs.files, partial(_table_lines, logs), needs_second_pass=second_pass)
     return open_log_tree(spark, source)
 
 

@@ -16,6 +16,7 @@ from skillsift.functions.json_values import (
     member,
     string_at,
     strip_around_json,
+    with_json_value,
 )
 from skillsift.functions.oversized_json import with_json_of_any_size
 from skillsift.functions.text import non_empty, strip
@@ -47,7 +48,7 @@ LINE_KINDS = ("entry", "other_json", "broken", "blank", "bad_encoding")
 _BLOCKS = "array<struct<type:binary,text:variant,name:variant,input:variant>>"
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, second_pass: bool = True) -> DataFrame:
     """The lines of pending files, with all that can be told from each. Works on streams too.
 
     Adds the columns of `ENTRY_KEYS` and those below. Spark computes only the ones that are used.
@@ -61,11 +62,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     - `title`: the title that a title entry gives
     - `problem`: why the import can't take this line
     - `title_problem`: why it can't, provided that this is the file's first title entry
+
+    Turn `second_pass` off only for lines known to be within the limits of the JVM's parser.
     """
     line = F.col("raw_line").cast("string")
     text = F.when(F.is_valid_utf8(line), strip_around_json(line))
     pending = lines.where(is_pending()).withColumn("_text", text)
-    parsed = with_json_of_any_size(pending, "_text", "value")
+    if second_pass:
+        parsed = with_json_of_any_size(pending, "_text", "value")
+    else:
+        parsed = with_json_value(pending, "_text", "value").withColumn("too_large", F.lit(False))
     fields = parsed.withColumns(
         {name: string_at("value", f"$.{key}") for name, key in ENTRY_KEYS.items()}
         | {

@@ -24,12 +24,18 @@ def plan_of(spark, settings, sample_data, capsys):
 
 
 @pytest.mark.parametrize("name", ["session_metadata", "session_titles", "extract_skill_usages"])
-def test_a_line_is_parsed_once_and_leaves_the_jvm_only_if_refused(plan_of, name):
+def test_a_line_is_parsed_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
+    assert plan.count("from_json(") == 1
+    assert "Python" not in plan and "Window" not in plan
+
+
+def test_a_line_of_a_large_table_leaves_the_jvm_only_if_refused(plan_of, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    plan = plan_of("session_titles")
     assert plan.count("from_json(") == plan.count("FileScan") == 1
     (python,) = (line for line in plan.splitlines() if "Python" in line)
     assert re.search(r"\[_parse_refused\(CASE WHEN \(+isnull\(value#", python)
-    assert "Window" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
