@@ -15,14 +15,23 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The sieve is a bitmap of hashed keys. It is broadcast, and never has over `_SIEVE_WORDS` rows.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(_SIEVE_WORDS))
-    bit = F.pmod(F.xxhash64(*key), F.lit(64)).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    sieve = wanted.groupBy(word.alias("sieve_word")).agg(bits.alias("sieve_bits"))
-    passes = (word == F.col("sieve_word")) & (F.getbit("sieve_bits", bit) == 1)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return _join_sieve(rows, wanted, key, "left_semi")
+
+
+def sieved_out(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that `sieved` leaves out. None of their keys is `wanted`."""
+    return _join_sieve(rows, wanted, key, "left_anti")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Exactly the rows whose key is `wanted`. Hardly any other row is shuffled to find them."""
     return sieved(rows, wanted, key).join(wanted.select(*key), list(key), "left_semi")
+
+
+def _join_sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(_SIEVE_WORDS))
+    bit = F.pmod(F.xxhash64(*key), F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(bits.alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.getbit("sieve_bits", bit) == 1)
+    return rows.join(F.broadcast(sieve), passes, how)
