@@ -36,7 +36,7 @@ from skillsift.llm.shingles import Tensoring, shingle_sets, sketches, tile_roots
 from skillsift.llm.steps import settled, sharing
 from skillsift.operators.components import connected_components
 from skillsift.operators.ranking import first_per_group
-from skillsift.operators.sieve import sieved
+from skillsift.operators.sieve import sieved, sieved_out
 from skillsift.operators.staging import as_lookup, stage, stage_counted
 from skillsift.session import ship_package
 
@@ -73,11 +73,19 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: Any) -> DataFrame:
-    """One row, unchanged, of each group that `group_near_duplicates` finds with these options."""
+    """One row, unchanged, of each group that `group_near_duplicates` finds with these options.
+
+    Who stays is decided on narrow rows. Of the texts, hardly any is shuffled unless it goes.
+    """
 
     def firsts(rows: DataFrame) -> DataFrame:
-        kept = group_near_duplicates(rows, **options).where("kept").withColumns(row_key())
-        return first_per_group(kept, ROW_KEY, ["doc_id"])
+        rows = rows.withColumns(row_key())
+        fates = group_near_duplicates(rows, **options).groupBy(*ROW_KEY, "kept").count()
+        surplus = stage(fates.where(~F.col("kept") | (F.col("count") > 1)))
+        dropped = surplus.where(~F.col("kept"))
+        doubtful = sieved(rows, surplus, ROW_KEY).join(dropped, ROW_KEY, "left_anti")
+        once = first_per_group(doubtful, ROW_KEY, ["doc_id"])
+        return sieved_out(rows, surplus, ROW_KEY).unionByName(once)
 
     return keeping_columns(docs, ["doc_id", "text"], firsts)
 
