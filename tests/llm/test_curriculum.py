@@ -1,6 +1,8 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skillsift.llm.curriculum import draw_documents, in_training_order, with_sequence_no
 from skillsift.llm.queries import ramped_schedules, source_mix
@@ -89,3 +91,24 @@ def test_rows_from_no_file_are_numbered_as_they_come(spark, texts):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     numbered = with_sequence_no(rows).select("sequence_no", "text").collect()
     assert sorted(map(tuple, numbered)) == list(enumerate(texts))
+
+
+def test_positions_equal_walking_each_queue_along_a_fine_grid(spark):
+    weights, grid = {"a": [1.0, 5.0, 0.5], None: [3.0, 1.0]}, np.linspace(0, 1, 200_001)
+    docs = corpus(spark, {"a": [3, 0, 8, 8, 1, 20], None: [5, 40, 2, 2, 9, 30]})
+    drawn = draw_documents(docs, schedules(spark, weights))
+    rows = records(drawn.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")))
+    demands = {
+        source: np.interp(grid, np.linspace(0, 1, len(steps)), steps).cumsum()
+        for source, steps in weights.items()
+    }
+    words_per_unit = sum(row["size"] for row in rows) / sum(its[-1] for its in demands.values())
+    for source, demand in demands.items():
+        queue = [row for row in rows if row["source"] == source]
+        asked, served = demand * words_per_unit, 0
+        due = {row["doc_id"]: [] for row in queue}
+        for row in queue * 3:
+            if row["size"] and (middle := served + row["size"] / 2) < asked[-1]:
+                due[row["doc_id"]].append(grid[asked.searchsorted(middle)])
+            served += row["size"]
+        assert all(r["positions"] == pytest.approx(due[r["doc_id"]], abs=1e-3) for r in queue)

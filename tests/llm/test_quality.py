@@ -1,6 +1,9 @@
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from skillsift.llm import queries, sql
@@ -14,7 +17,7 @@ from skillsift.llm.quality import (
     standard_rules,
     with_measures,
 )
-from tests.llm.corpus import documents, prose, sql_rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, sql_rows
 from tests.support import assert_same_rows, records, table_rows, tuples
 
 
@@ -101,3 +104,33 @@ def test_the_query_measures_like_its_sql_and_agrees_with_the_labels(spark, sampl
     assert not any(kept[id_] for id_ in failed)
     labels = [row for row in table_rows(sample_data, "labels") if row["doc_id"] not in failed]
     assert sum(kept[row["doc_id"]] == row["quality"] for row in labels) >= 0.98 * len(labels)
+
+
+def broken_rules(text):
+    words = split_words(text)
+    lines = [line for line in (text or "").split("\n") if split_words(line)]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    seen, letters = Counter(windows), "".join(words)
+    covered = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
+    verdicts = {
+        "too_short": len(words) < 20,
+        "repeated_passages": 10 * len(covered) > 3 * len(words),
+        "symbols": 5 * sum(map(letters.count, "#*$%&|<>")) > len(words),
+        "repeated_lines": 2 * (len(lines) - len(set(lines))) > len(lines),
+        "overlong_words": len(letters) > 20 * len(words),
+        "capitals": 5 * len(regex.findall(r"\p{Lu}", letters)) > 2 * len(letters),
+        "few_letters": 5 * sum(not any(map(str.isalpha, word)) for word in words) > 2 * len(words),
+        "doubled_words": 10 * sum(a == b for a, b in pairwise(words)) > 3 * len(words),
+    }
+    return {name for name, is_broken in verdicts.items() if is_broken}
+
+
+def test_the_cascade_equals_trying_every_rule(spark):
+    rng = random.Random(25)
+    junk = [" #a", " 12", " LOUDLY", " " + "long" * 15, " same", "\nthe same line"]
+    texts = [prose(rng, 30) + piece * times for piece in junk for times in range(0, 45, 2)]
+    texts += ODD_TEXTS
+    judged = apply_cascade(documents(spark, enumerate(texts)), standard_rules())
+    for text, kept, rule in tuples(judged, "text", "kept", "rejected_by"):
+        assert rule in (broken_rules(text) or {None}) and kept == (rule is None)
+    assert set().union(*map(broken_rules, texts)) == {rule.name for rule in standard_rules()}
