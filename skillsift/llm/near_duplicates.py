@@ -8,8 +8,8 @@ Candidates are never listed as pairs. The least member of a bucket leads it, and
 the same leader make one circle. Sets are compared in tiles of bounded size, and a tile returns only
 a spanning forest. A first sweep puts each candidate in a tile with its likeliest partners, which
 settles small groups and joins up the bulk of large ones. Where a circle is still open, the sets
-that share too few shingles with other components are ruled out, and the outsiders that remain are
-compared with the whole circle. So no link within a bucket is lost.
+that share too few shingles with other components are ruled out, and those that remain meet wherever
+the exact filters of `near_misses` leave a link possible. So no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from skillsift.llm.columns import (
     row_key,
     with_fields,
 )
+from skillsift.llm.near_misses import in_blocks, seats_for_near_misses
 from skillsift.llm.shingles import Tensoring, shingle_sets, sketches, tile_roots
 from skillsift.llm.steps import settled, sharing
 from skillsift.operators.components import connected_components
@@ -45,9 +46,6 @@ BLOCK_SETS = 64
 # Where blocks meet in pairs, each set is sent once per block, so larger ones save traffic.
 _PAIRED_BLOCK_FACTOR = 8
 
-# What bounds a tile's memory when its sets are large.
-_BLOCK_SHINGLES = 1 << 19
-
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -176,14 +174,6 @@ def _by_leader(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("leader", F.explode("leaders")).drop("leaders")
 
 
-def _blocks(followers: DataFrame, block_sets: int) -> DataFrame:
-    """Add a `block` to rows (node, size, leader): a bounded share of one leader's followers."""
-    load = F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES)
-    shares = followers.groupBy("leader").agg(F.ceil(load).alias("shares"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "shares"))
-    return followers.join(as_lookup(shares), "leader").withColumn("block", block).drop("shares")
-
-
 def _components(
     candidates: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int
 ) -> DataFrame:
@@ -191,7 +181,7 @@ def _components(
     # A large group agrees on its least leader, and the closest one is a node's likeliest partner.
     chosen = F.array_distinct(F.array(F.array_min("leaders"), "closest"))
     choices = candidates.select("*", F.posexplode(chosen).alias("choice", "leader"))
-    blocks = stage(_blocks(choices, block_sets))
+    blocks = stage(in_blocks(choices, block_sets))
     seats = blocks.select("block", F.explode(F.array("node", "leader"))).distinct()
     labels = connected_components(_confirmed(seats, sets, threshold))
 
@@ -202,10 +192,10 @@ def _components(
     )
     unsettled, count = stage_counted(_in_open_circles(standing))
     if count:
-        roles, count = stage_counted(_roles(stage(_within_reach(unsettled, sets, threshold))))
+        unsettled, count = stage_counted(_within_reach(unsettled, sets, threshold))
     if not count:
         return labels
-    seats = _seats_for_outsiders(roles, _PAIRED_BLOCK_FACTOR * block_sets)
+    seats = seats_for_near_misses(unsettled, sets, threshold, _PAIRED_BLOCK_FACTOR * block_sets)
     return connected_components(labels.union(_confirmed(seats, sets, threshold)))
 
 
@@ -237,7 +227,7 @@ def _in_open_circles(standing: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("least").alias("partner_size"))
     )
-    nodes = standing.select("node", "size", "component", "leaders")
+    nodes = standing.select("node", "size", "component")
     return nodes.join(as_lookup(components), "component")
 
 
@@ -255,39 +245,3 @@ def _within_reach(nodes: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     union = F.col("size") + F.greatest(F.col("partner_size") - overlap, F.lit(0))
     is_hopeful = overlap * threshold.denominator >= union * threshold.numerator
     return nodes.join(overlaps, "node").where(is_hopeful).drop("count")
-
-
-def _roles(nodes: DataFrame) -> DataFrame:
-    """The nodes in circles of several components; an outsider is not always in the largest.
-
-    The two roles get different leaders to form blocks by, so that insiders never meet one another.
-    """
-    members, is_mixed = _by_leader(nodes), (F.count("*") > 1).alias("is_mixed")
-    circles = (
-        members.groupBy("leader", "component")
-        .count()
-        .groupBy("leader")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), is_mixed)
-        .where("is_mixed")
-    )
-    return (
-        members.join(as_lookup(circles), "leader")
-        .groupBy("node", "size")
-        .agg(
-            F.collect_list("leader").alias("leaders"),
-            F.min("largest").alias("largest"),
-            F.bool_or(F.col("component") != F.col("largest")).alias("is_outsider"),
-        )
-        .withColumn("leader", F.xxhash64("largest", "is_outsider"))
-    )
-
-
-def _seats_for_outsiders(roles: DataFrame, block_sets: int) -> DataFrame:
-    """(tile, node) such that everyone in a circle meets its outsiders."""
-    blocks = stage(_blocks(roles, block_sets))
-    present = _by_leader(blocks).select("leader", "block", "is_outsider").distinct()
-    visitors = present.where("is_outsider").select("leader", F.col("block").alias("visitor"))
-    pair = F.array_distinct(F.sort_array(F.array("block", "visitor"))).alias("pair")
-    tiles = present.join(visitors, "leader").select(pair).distinct()
-    sides = tiles.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("block"))
-    return sides.join(blocks, "block").select("tile", "node")
