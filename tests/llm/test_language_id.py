@@ -3,12 +3,14 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skillsift.llm import queries
-from skillsift.llm.chain_model import ChainModel, Chains
+from skillsift.llm.arrays import GOLDEN
+from skillsift.llm.chain_model import ChainModel, Chains, Tokens
 from skillsift.llm.language_id import fit_language_model, identify_languages
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words
 from tests.support import frame, records, table_rows, tuples
 
 # Three made-up languages that share most of their letters.
@@ -27,6 +29,51 @@ def predictions(spark, model, texts):
     return records(identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id"))
 
 
+def word_scores(model, word):
+    """The weights of a word's affixes, n-grams and lexicons, added up one by one."""
+    letters, bits = "".join(filter(str.isalpha, word.lower())), model.lexicons.slot_bits
+
+    def slot(piece, kind):
+        hashed = 0
+        for number in [*map(ord, piece), kind]:
+            hashed = (hashed + number) * int(GOLDEN) % 2**64
+        return hashed >> 64 - bits
+
+    lengths = range(1, min(len(letters), 4) + 1)
+    slots = [slot(letters[:n], 1) for n in lengths] + [slot(letters[-n:], 2) for n in lengths]
+    for n in lengths[:3]:
+        slots += [slot(letters[at : at + n], 0) for at in range(len(letters) - n + 1)]
+    entry = model.lexicons.hashes == Tokens.of(pa.array([word])).spelling_hashes()[0]
+    slots += list(2**bits + np.flatnonzero(model.lexicons.listed[entry]))
+    scores = model.weights[:, slots].sum(axis=1, dtype=float)
+    return np.maximum(scores - scores.max(), -30)
+
+
+def by_every_labelling(model, text):
+    scores = [word_scores(model, word) for word in split_words(text) if any(map(str.isalpha, word))]
+    if not scores:
+        return "und", 0
+    shares = np.zeros(len(model.languages))
+    for labels in product(range(len(shares)), repeat=len(scores)):
+        fit = sum(score[label] for score, label in zip(scores, labels))
+        fit += sum(float(model.transitions[move]) for move in pairwise(labels))
+        shares += np.exp(fit) * np.bincount(labels, minlength=len(shares))
+    return model.languages[shares.argmax()], pytest.approx(shares.max() / shares.sum(), abs=2e-4)
+
+
+def test_predictions_equal_a_sum_over_every_labelling(spark, model):
+    rng = random.Random(12)
+
+    def word():
+        plain = prose(rng, 1, rng.choice(list(LETTERS.values())))
+        return rng.choice([plain, plain, plain.upper(), f"({plain}),", "42"])
+
+    texts = [" ".join(word() for _ in range(rng.randint(1, 6))) for _ in range(60)]
+    texts += [text for text in ODD_TEXTS if len(split_words(text)) <= 6 and len(text or "") < 999]
+    found = [(row["lang_pred"], row["score"]) for row in predictions(spark, model, texts * 2)]
+    assert found == [by_every_labelling(model, text) for text in texts] * 2
+
+
 def test_switches_are_located_and_the_larger_part_names_the_text(spark, model):
     rng = random.Random(10)
     parts = [prose(rng, 30, LETTERS["aa"]), "12 ?", prose(rng, 70, LETTERS["cc"])]
