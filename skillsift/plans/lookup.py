@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skillsift.operators.sieve import sieved
 from skillsift.plans.importing import session_totals
+from skillsift.sources.schemas import SESSION_TABLES
 from skillsift.sources.session_index import folders_holding
-from skillsift.sources.session_store import session_store, session_tables
+from skillsift.sources.session_store import PARTITION_COLUMNS, session_store
 from skillsift.sources.store import Snapshot
 from skillsift.sources.tables import SessionTables
 
@@ -25,7 +26,8 @@ def look_up(stored: Snapshot, asked: DataFrame) -> DataFrame:
     are compared exactly, and orphaned child rows don't make one stored.
     """
     ids = asked.select("session_id")
-    tables = session_tables(stored, folders_holding(stored, ids))
+    folders = folders_holding(stored, ids)
+    tables = (stored.read_folders(at, folders).drop(*PARTITION_COLUMNS) for at in SESSION_TABLES)
     likely = SessionTables(*(sieved(rows, ids, ["session_id"]) for rows in tables))
     found = session_totals(likely).withColumn("is_stored", F.lit(True))
     return asked.join(found, "session_id", "left").fillna({"is_stored": False})

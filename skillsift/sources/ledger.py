@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.functions.instants import utc_date, utc_day
+from skillsift.functions.instants import utc_date
 from skillsift.operators.sieve import sieved
 from skillsift.operators.staging import stage_counted, stage_measured
 from skillsift.sources.schemas import FILE_KEY
@@ -50,12 +50,14 @@ def _beside_their_days(
     stored: Snapshot, files: DataFrame, is_settled: Column
 ) -> tuple[DataFrame, int, DataFrame]:
     """The files that no undated row settles, their number, and ledger rows that may be theirs."""
-    day = F.unix_date("received_date")
-    undated = stored.read(LEDGER, day.isNull()).where(is_settled)
+
+    def outcomes_of(*days: str | None) -> DataFrame:
+        return stored.read_folders(LEDGER, [[day] for day in days]).drop("received_date")
+
+    undated = outcomes_of(None).where(is_settled)
     listed, seen = stage_measured(
         files.join(undated, ARRIVAL_ORDER, "left_anti"),
         count=F.count("*"),
-        days=F.collect_set(utc_day("received_at")),
+        days=F.collect_set(utc_date("received_at").cast("string")),
     )
-    outcomes = stored.read(LEDGER, day.isNull() | day.isin(list(seen["days"])))
-    return listed, seen["count"], sieved(outcomes, listed, ARRIVAL_ORDER)
+    return listed, seen["count"], sieved(outcomes_of(None, *seen["days"]), listed, ARRIVAL_ORDER)

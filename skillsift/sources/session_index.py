@@ -6,14 +6,14 @@ sessions there confirm it, so neither a shared hash nor a session that is gone g
 Entries lie in buckets by the first bits of their hash. Each addition is divided by as many bits,
 its level, as suit its size, and reads no older entry. The buckets of level `n` are numbered from
 `2 ** n`. Compaction moves small levels up once they fill a higher one, so an entry is rewritten
-about once each time the store quadruples. A lookup reads one bucket per id and level.
+about once each time the store quadruples. A lookup lists and reads one bucket per id and level.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skillsift.operators.sieve import matching
@@ -39,30 +39,25 @@ def index_entries(stored: Snapshot, sessions: DataFrame, count: int) -> DataFram
     return _in_buckets(sessions.select(_id_hash(), *_FOLDER), count)
 
 
-def folders_holding(stored: Snapshot, ids: DataFrame) -> Column:
-    """A condition on the partition columns that keeps every folder with one of these sessions.
+def folders_holding(stored: Snapshot, ids: DataFrame) -> list[Row] | None:
+    """The partitions that may hold these sessions, for `read_folders`; all if there is no index.
 
     `ids` is read several times. Only bucket numbers and one row per folder come back.
     """
     if not stored.segments[SESSION_INDEX]:
-        return F.lit(True)
+        return None
     hashes = ids.select(_id_hash())
     finest = [bucket for (bucket,) in hashes.select(_bucket(_MAX_LEVEL)).distinct().collect()]
     if not finest:
-        return F.lit(False)
-    buckets = {bucket >> coarser for bucket in finest for coarser in range(_MAX_LEVEL + 1)}
-    entries = stored.read(SESSION_INDEX, F.expr(f"bucket IN ({','.join(map(str, buckets))})"))
-    day = F.unix_date("started_date")
-    found = matching(entries, hashes, ["id_hash"]).select("section", day).distinct().collect()
-    within = day.isin([number for _, number in found if number is not None])
-    for section in (section for section, number in found if number is None):
-        within |= F.col("section").eqNullSafe(section)
-    return within
+        return []
+    buckets = {(bucket >> coarser,) for bucket in finest for coarser in range(_MAX_LEVEL + 1)}
+    entries = matching(stored.read_folders(SESSION_INDEX, buckets), hashes, ["id_hash"])
+    return entries.select(*(F.col(name).cast("string") for name in _FOLDER)).distinct().collect()
 
 
 def stored_sessions(stored: Snapshot, ids: DataFrame) -> DataFrame:
     """The rows of `agent_sessions` with one of these ids, and their partition columns."""
-    sessions = stored.read_partitioned("agent_sessions").where(folders_holding(stored, ids))
+    sessions = stored.read_folders("agent_sessions", folders_holding(stored, ids))
     return matching(sessions, ids, ["session_id"])
 
 

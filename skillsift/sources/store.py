@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -30,6 +30,7 @@ from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.tables import no_rows
 
 _SEGMENT_COLUMN = "segment"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LOCATION = StructType().add("file_path", "string").add("file_size", "long")
 
 
@@ -140,6 +141,34 @@ class Snapshot:
             self._scans[key] = self._read(table, self.segments[table])
         return self._scans[key]
 
+    def read_folders(self, table: str, partitions: Iterable[Sequence[Any]] | None) -> DataFrame:
+        """Like `read_partitioned`, but no folder of another partition is even listed.
+
+        A partition is given by its values as they appear in folder names, and None stands for all
+        partitions. Attached files belong to the one whose values are all null.
+        """
+        if partitions is None:
+            return self.read_partitioned(table)
+        columns = self.store.partitions[table].names
+
+        def folder(values: Sequence[Any]) -> str:
+            named = zip(columns, (_NULL_FOLDER if value is None else value for value in values))
+            return "/".join(f"{column}={value}" for column, value in named)
+
+        wanted = set(map(folder, partitions))
+        above = {parent for path in wanted for parent in ("", *_ancestors(path))}
+        found, waiting = [], list(self.segments[table])
+        while waiting:
+            segment = waiting.pop()
+            is_divided = segment.startswith(f"tables/{table}/{_SEGMENT_COLUMN}=")
+            path = "/".join(segment.split("/")[3:]) if is_divided else folder([None] * len(columns))
+            if not wanted.isdisjoint([path, *_ancestors(path)]):
+                found.append(segment)
+            elif path in above:
+                names = self.store.files.names_in(self._location(segment))
+                waiting += [f"{segment}/{name}" for name in names]
+        return self._read(table, found)
+
     def read_located(self, table: str) -> DataFrame:
         """Like `read_partitioned`, with the `file_path` and `file_size` of each row's file."""
         return self._read(table, self.segments[table], located=True)

@@ -88,6 +88,30 @@ def test_a_small_import_reads_neither_all_ids_nor_the_whole_ledger(spark, store,
     assert found(store, ["s7", "second"]) == [("s7",), ("second",)]
 
 
+def test_a_small_import_lists_no_folder_of_another_day_or_bucket(spark, store, add, tmp_path):
+    def imported(day, id_):
+        files = {f"m/{day}.jsonl": [user("hi", sessionId=id_)]}
+        logs = write_tables(tmp_path / str(day), **log_tables(files, AS_OF + day * DAY))
+        return import_logs(spark, logs, store.root)
+
+    def make_unlistable(table, folder):
+        """Spark refuses a listing that comes upon a further partition column."""
+        (stray,) = (at / "x=1" for at in (tmp_path / "store/tables" / table).rglob(folder))
+        stray.mkdir()
+        (stray / "part.parquet").write_bytes(b"spoiled")
+        with pytest.raises(Exception, match="(?i)conflicting"):
+            store.read(table)
+
+    add(over_four_days(range(400)))
+    assert imported(1, "first") == 1
+    (other,) = spark.sql("SELECT 3 - (xxhash64('s7') >>> 63)").first()
+    make_unlistable(SESSION_INDEX, f"bucket={other}")
+    make_unlistable("agent_sessions", f"started_date={AS_OF.date()}")
+    make_unlistable("handled_files", f"received_date={(AS_OF + DAY).date()}")
+    assert imported(2, "s7") == 0
+    assert found(store, ["s7"]) == [("s7",)]
+
+
 def test_stored_rows_are_sieved_before_any_shuffle(store, add, settings, capsys):
     add(over_four_days(range(8)))
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
