@@ -123,6 +123,11 @@ def change_effect(tables: SessionTables, catalog: DataFrame, days: int = WINDOW_
     return skills.join(effects, "file_path", "left").fillna(0, [f"sessions_{s}" for s in sides])
 
 
+def is_correction(text: str, openings: Sequence[str] = CORRECTIONS) -> Column:
+    """Whether a request starts with one of the patterns `openings`, in any case."""
+    return F.col(text).rlike(f"(?i)^({'|'.join(openings)})")
+
+
 def correction_rates(activity: Activity, openings: Sequence[str] = CORRECTIONS) -> DataFrame:
     """Per skill, the share of typed follow-ups that are corrections; null stands for no skill.
 
@@ -130,7 +135,7 @@ def correction_rates(activity: Activity, openings: Sequence[str] = CORRECTIONS)
     follow-up is any request but a session's first, and it corrects if it starts with one of the
     patterns `openings`, in any case.
     """
-    corrects = F.col("intent_text").rlike(f"(?i)^({'|'.join(openings)})").cast("int")
+    corrects = is_correction("intent_text", openings).cast("int")
     per_session = (
         activity.typed.groupBy("session_id")
         .agg(

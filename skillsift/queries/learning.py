@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillsift.analysis.intents import with_signature
 from skillsift.learning.expected_turns import expected_turns
 from skillsift.learning.meaning import Openings, nearest_requests
+from skillsift.learning.reactions import Reactions
 from skillsift.learning.recommendations import recommend_skills
 from skillsift.learning.suggestions import suggest_skills
 from skillsift.learning.templates import request_templates
@@ -67,3 +68,17 @@ def expected_turns_model(
 ) -> DataFrame:
     """Each recent session's length against what was to be expected. Logs the held-out error."""
     return expected_turns(inputs.activity(spark, data_dir, as_of)).predictions
+
+
+def follow_up_cues(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The learned phrases with which people react to the agent. Logs their held-out precision."""
+    return Reactions(inputs.activity(spark, data_dir, as_of)).held_out_counts().predictions
+
+
+def skill_reactions(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """How often each skill's sessions draw each learned reaction, against what is usual."""
+    return Reactions(inputs.activity(spark, data_dir, as_of)).by_skill()
