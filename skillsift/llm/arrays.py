@@ -217,6 +217,12 @@ def sliced_batches(
     return (batch[rows] for batch in batches for rows in slices(batch[column], limit))
 
 
+def release_freed_memory() -> None:
+    """Return what Arrow and numpy have freed, which an idle worker would hold in later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_udf(
     function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -227,5 +233,6 @@ def sliced_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0], limit):
                 yield function(*(column[rows] for column in columns))
+        release_freed_memory()
 
     return F.arrow_udf(in_slices, returns)

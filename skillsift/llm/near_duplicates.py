@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.llm.arrays import sliced_udf
+from skillsift.llm.arrays import SLICE_BYTES, release_freed_memory, sliced_udf
 from skillsift.llm.columns import (
     ROW_KEY,
     WORD,
@@ -206,6 +206,8 @@ def _confirmed(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         nodes = tile["node"].to_numpy()
         root = tile_roots(tile["shingles"].combine_chunks(), threshold)
         linked = np.flatnonzero(root != np.arange(len(root)))
+        if tile.nbytes > SLICE_BYTES:
+            release_freed_memory()
         return pa.table({"node": nodes[linked], "root": nodes[root[linked]]})
 
     tiles = seats.toDF("tile", "node").join(sets, "node").groupBy("tile")
