@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skillsift.session import in_parallel, scratch_scope
 from skillsift.sources.session_index import merge_levels
 from skillsift.sources.session_store import session_store
-from skillsift.sources.store import Change, DataFile
+from skillsift.sources.store import Change, DataFile, Listing, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -83,22 +83,31 @@ def compact_store(spark: SparkSession, root: str, sizes: FileSizes = FileSizes()
 
 
 def compact_if_due(change: Change) -> None:
-    """Let a change compact the store too, if many commits have gone by since the last one did."""
-    if change.version - change.batches.get(_JOB, 0) >= COMMITS_BETWEEN_COMPACTIONS:
-        _compact(change, FileSizes())
+    """Let a change compact the store too, if many commits have gone by since the last one did.
 
+    That one left every folder in order, so only those that have gained a file since are listed.
+    """
+    last_began = change.batches.get(_JOB)
+    if change.version - (last_began or 0) >= COMMITS_BETWEEN_COMPACTIONS:
+        since = None if last_began is None else change.store.snapshot(last_began + 1)
+        _compact(change, FileSizes(), since)
+
+
+def _compact(change: Change, sizes: FileSizes, since: Snapshot | None = None) -> Compacted:
+    def compact_table(table: str) -> Compacted:
+        listing = change.grown_folders(table, since) if since else Listing(change.data_files(table))
+        return _compact_listed(change, table, listing, sizes)
 
-def _compact(change: Change, sizes: FileSizes) -> Compacted:
     merge_levels(change)
-    tables = {table: partial(_compact_table, change, table, sizes) for table in change.segments}
+    tables = {table: partial(compact_table, table) for table in change.segments}
     outcome = Compacted(*map(sum, zip(*in_parallel(change.store.spark, tables).values())))
     change.batches[_JOB] = change.version
     log.info("Compacted %s: %s", change.store.root, outcome)
     return outcome
 
 
-def _compact_table(change: Change, table: str, sizes: FileSizes) -> Compacted:
-    original = set(change.data_files(table))
+def _compact_listed(change: Change, table: str, listing: Listing, sizes: FileSizes) -> Compacted:
+    original = set(listing.files)
     current = set(original)
     for _ in range(_MAX_TIERS):
         # Rows can also take more room than before, say under another codec.
@@ -110,7 +119,7 @@ def _compact_table(change: Change, table: str, sizes: FileSizes) -> Compacted:
             return Compacted(*(n for files in groups for n in (len(files), _total(files))))
         merged = {file for bin_ in bins for file in bin_.files}
         current = (current - merged) | set(_rewrite(change, table, bins, sizes))
-        change.drop_files(table, merged, current)
+        change.drop_files(table, merged, listing._replace(files=list(current)))
     raise CompactionError(f"The files of {table} don't settle between the bounds of {sizes}.")
 
 

@@ -51,8 +51,12 @@ def folders_holding(stored: Snapshot, ids: DataFrame) -> list[Row] | None:
     if not finest:
         return []
     buckets = {(bucket >> coarser,) for bucket in finest for coarser in range(_MAX_LEVEL + 1)}
-    entries = matching(stored.read_folders(SESSION_INDEX, buckets), hashes, ["id_hash"])
-    return entries.select(*(F.col(name).cast("string") for name in _FOLDER)).distinct().collect()
+    return folders_of(matching(stored.read_folders(SESSION_INDEX, buckets), hashes, ["id_hash"]))
+
+
+def folders_of(rows: DataFrame) -> list[Row]:
+    """The partitions that rows name, for `read_folders`: about one for each day."""
+    return rows.select(*(F.col(name).cast("string") for name in _FOLDER)).distinct().collect()
 
 
 def stored_sessions(stored: Snapshot, ids: DataFrame) -> DataFrame:
@@ -73,8 +77,9 @@ def merge_levels(change: Change) -> None:
         return
     first_kept = 2 << max(outgrown)
     folder = F.struct(*_FOLDER)
-    in_use = change.read_partitioned("agent_sessions").select(folder.alias("in_use")).distinct()
     moved = entries.where(F.col("bucket") < first_kept)
+    sessions = change.read_folders("agent_sessions", folders_of(moved))
+    in_use = sessions.select(folder.alias("in_use")).distinct()
     moved, count = stage_counted(moved.join(in_use, folder == F.col("in_use"), "left_semi"))
     change.drop_folders(SESSION_INDEX, lambda bucket: int(bucket) < first_kept)
     change.append(SESSION_INDEX, _in_buckets(moved, count))

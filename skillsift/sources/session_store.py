@@ -126,7 +126,7 @@ def add_session_tables(tables: SessionTables, root: str) -> int:
 def clear_ids(change: Change, ids: DataFrame, with_sessions: bool = False) -> None:
     """Delete the orphans under these ids, left when a session was once deleted by hand.
 
-    `with_sessions` also deletes stored sessions and their rows. Only their dates are searched.
+    `with_sessions` also deletes stored sessions and their rows. Only their dates are listed.
     """
     no_date = F.lit(None).cast("date").alias("started_date")
     taken = change.read(ORPHAN_IDS).join(ids, "session_id", "left_semi").select("*", no_date)
@@ -134,11 +134,11 @@ def clear_ids(change: Change, ids: DataFrame, with_sessions: bool = False) -> No
         taken = taken.union(stored_sessions(change, ids).select(*taken.columns))
     elif not change.segments[ORPHAN_IDS]:
         return
-    day = F.unix_date("started_date")
-    clashes, found = stage_measured(taken, count=F.count("*"), days=F.collect_set(day))
+    days = F.collect_set(F.col("started_date").cast("string"))
+    clashes, found = stage_measured(taken, count=F.count("*"), days=days)
     if found["count"]:
-        within = dated_or_unknown(day.isin(list(found["days"])))
-        change.delete(SESSION_TABLES, clashes.select("session_id"), within)
+        partitions = [[UNDATED], [ORPHAN], [None], *([DATED, day] for day in found["days"])]
+        change.delete(SESSION_TABLES, clashes.select("session_id"), partitions=partitions)
 
 
 def clone_session_tables(spark: SparkSession, folder: str, root: str) -> TableStore:

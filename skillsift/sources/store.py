@@ -18,6 +18,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import repeat
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -29,6 +30,8 @@ from skillsift.session import INPUT_SETTINGS, apply_defaults, in_parallel
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.tables import no_rows
 
+Partitions = Iterable[Sequence[Any]] | None
+
 _SEGMENT_COLUMN = "segment"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LOCATION = StructType().add("file_path", "string").add("file_size", "long")
@@ -49,6 +52,13 @@ class DataFile(NamedTuple):
         return "/".join(self.path.split("/")[3:-1])
 
 
+class Listing(NamedTuple):
+    """The files of some folders of a table, and the table's other parts, which are `unlisted`."""
+
+    files: list[DataFile]
+    unlisted: Sequence[str] = ()
+
+
 class Written(NamedTuple):
     """How many rows were written, and functions that read them back and list their files."""
 
@@ -82,9 +92,9 @@ class TableStore:
             table: StructType.fromDDL(ddl) for table, ddl in (partitions or {}).items()
         }
 
-    def snapshot(self) -> Snapshot:
-        """All tables as of the last commit."""
-        return Snapshot(self)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """All tables as of a commit, by default the last one."""
+        return Snapshot(self, version)
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
@@ -117,12 +127,12 @@ class TableStore:
 class Snapshot:
     """A consistent view of a store's tables, unaffected by later commits."""
 
-    def __init__(self, store: TableStore):
-        self.store = store
-        commits = store.files.names_in(f"{store.root}/commits")
+    def __init__(self, store: TableStore, version: int | None = None):
+        self.store, folder = store, f"{store.root}/commits"
+        commits = store.files.names_in(folder) if version is None else [_manifest_name(version)]
         manifest = {"version": 0, "segments": {}, "batches": {}}
         if commits:
-            manifest = json.loads(store.files.read_text(f"{store.root}/commits/{commits[-1]}"))
+            manifest = json.loads(store.files.read_text(f"{folder}/{commits[-1]}"))
         self.version: int = manifest["version"]
         self.segments: dict[str, list[str]] = {t: [] for t in store.schemas} | manifest["segments"]
         self.batches: dict[str, int] = manifest["batches"]
@@ -141,48 +151,71 @@ class Snapshot:
             self._scans[key] = self._read(table, self.segments[table])
         return self._scans[key]
 
-    def read_folders(self, table: str, partitions: Iterable[Sequence[Any]] | None) -> DataFrame:
+    def read_folders(self, table: str, partitions: Partitions) -> DataFrame:
         """Like `read_partitioned`, but no folder of another partition is even listed.
 
-        A partition is given by its values as they appear in folder names, and None stands for all
-        partitions. Attached files belong to the one whose values are all null.
+        A partition is given by its values as they appear in folder names, or by the first of them.
+        None stands for all partitions. Attached files belong to the one whose values are all null.
         """
         if partitions is None:
             return self.read_partitioned(table)
-        columns = self.store.partitions[table].names
+        return self._read(table, self._parts_in(table, partitions))
+
+    def read_located(self, table: str, partitions: Partitions = None) -> DataFrame:
+        """Like `read_folders`, with the `file_path` and `file_size` of each row's file."""
+        return self._read(table, self._parts_in(table, partitions), located=True)
+
+    def data_files(self, table: str) -> list[DataFile]:
+        """The files that the store wrote for a table: the listing that any read of it holds too."""
+        return self._list(table, self.segments[table])
 
-        def folder(values: Sequence[Any]) -> str:
-            named = zip(columns, (_NULL_FOLDER if value is None else value for value in values))
-            return "/".join(f"{column}={value}" for column, value in named)
+    def grown_folders(self, table: str, since: Snapshot) -> Listing:
+        """The `data_files` of the partitions that have gained one after an earlier snapshot."""
+        old = set(map(_whole_segment, since.segments[table]))
+        is_old = {part: _whole_segment(part) in old for part in self.segments[table]}
+        added = self._list(table, [part for part in is_old if not is_old[part]])
+        grown = {unquote(file.partition) for file in added}
+        beside, others = self._split(table, filter(is_old.get, is_old), grown)
+        return Listing(added + self._list(table, beside), others)
 
-        wanted = set(map(folder, partitions))
+    def read_files(self, table: str, files: Iterable[DataFile]) -> DataFrame:
+        """The rows of some `data_files`, with their partition columns and their file's `path`."""
+        rows = self._read(table, (unquote(file.path) for file in files), located=True)
+        return rows.withColumn("path", _path_in_store(table, "file_path")).drop(*_LOCATION.names)
+
+    def _folder_name(self, table: str, values: Iterable[Any]) -> str:
+        spelled = (_NULL_FOLDER if value is None else value for value in values)
+        named = zip(self.store.partitions[table].names, spelled)
+        return "/".join(f"{column}={value}" for column, value in named)
+
+    def _parts_in(self, table: str, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return self.segments[table]
+        wanted = {self._folder_name(table, values) for values in partitions}
+        return self._split(table, self.segments[table], wanted)[0]
+
+    def _split(
+        self, table: str, segments: Iterable[str], wanted: set[str]
+    ) -> tuple[list[str], list[str]]:
+        """The parts of segments that lie in the `wanted` partition folders, and the other parts."""
         above = {parent for path in wanted for parent in ("", *_ancestors(path))}
-        found, waiting = [], list(self.segments[table])
+        of_nulls = self._folder_name(table, repeat(None))
+        inside, outside, waiting = [], [], list(segments)
         while waiting:
             segment = waiting.pop()
             is_divided = segment.startswith(f"tables/{table}/{_SEGMENT_COLUMN}=")
-            path = "/".join(segment.split("/")[3:]) if is_divided else folder([None] * len(columns))
+            path = "/".join(segment.split("/")[3:]) if is_divided else of_nulls
             if not wanted.isdisjoint([path, *_ancestors(path)]):
-                found.append(segment)
+                inside.append(segment)
             elif path in above:
                 names = self.store.files.names_in(self._location(segment))
                 waiting += [f"{segment}/{name}" for name in names]
-        return self._read(table, found)
-
-    def read_located(self, table: str) -> DataFrame:
-        """Like `read_partitioned`, with the `file_path` and `file_size` of each row's file."""
-        return self._read(table, self.segments[table], located=True)
-
-    def data_files(self, table: str) -> list[DataFile]:
-        """The files that the store wrote for a table: the listing that any read of it holds too."""
-        return self._list(table, [at for at in self.segments[table] if at.startswith("tables/")])
-
-    def read_files(self, table: str, files: Iterable[DataFile]) -> DataFrame:
-        """The rows of some `data_files`, with their partition columns and their file's `path`."""
-        rows = self._read(table, (unquote(file.path) for file in files), located=True)
-        return rows.withColumn("path", _path_in_store(table, "file_path")).drop(*_LOCATION.names)
+            else:
+                outside.append(segment)
+        return inside, outside
 
     def _list(self, table: str, segments: list[str]) -> list[DataFile]:
+        segments = [segment for segment in segments if segment.startswith("tables/")]
         if not segments:
             return []
         reader = self.store.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -264,13 +297,20 @@ class Change(Snapshot):
         written = [f"{segment}/{name}" for name in self.store.files.names_in(location)]
         self.segments[table] = kept + written
 
-    def delete(self, tables: Iterable[str], keys: DataFrame, within: Column | None = None) -> None:
+    def delete(
+        self,
+        tables: Iterable[str],
+        keys: DataFrame,
+        within: Column | None = None,
+        partitions: Sequence[Sequence[Any]] | None = None,
+    ) -> None:
         """Drop the rows that match a row of `keys`, rewriting only the files that hold one.
 
-        With `within`, a condition on the partition columns, no other folders are searched.
+        With `within`, a condition on the partition columns, no other folders are searched. With
+        `partitions`, as for `read_folders`, no others are even listed.
         """
         survivors = {}
-        for table, files in self._files_holding(tables, keys, within).items():
+        for table, files in self._files_holding(tables, keys, within, partitions).items():
             survivors[table] = self._read(table, files).join(keys, keys.columns, "left_anti")
             self.segments[table] = list(self._without(self.segments[table], files))
         self.append_all(survivors)
@@ -283,12 +323,12 @@ class Change(Snapshot):
         dropped = {folder for folder in folders if is_dropped(folder.rpartition("=")[2])}
         self.segments[table] = list(self._without(self.segments[table], dropped))
 
-    def drop_files(self, table: str, dropped: Iterable[DataFile], kept: Iterable[DataFile]) -> None:
-        """Drop some of a table's `data_files`. Folders that lose none stay listed as a whole."""
+    def drop_files(self, table: str, dropped: Iterable[DataFile], kept: Listing) -> None:
+        """Drop some files of a listing. Folders that lose none stay in the manifest as a whole."""
         named = set(self.segments[table])
         touched = {folder for file in dropped for folder in _ancestors(unquote(file.path))}
         remaining = {segment for segment in named if not segment.startswith("tables/")}
-        for path in (unquote(file.path) for file in kept):
+        for path in (*(unquote(file.path) for file in kept.files), *kept.unlisted):
             while path not in named and (parent := path.rpartition("/")[0]) not in touched:
                 path = parent
             remaining.add(path)
@@ -303,7 +343,7 @@ class Change(Snapshot):
             "batches": self.batches,
             "notes": {name: str(value) for name, value in notes.items()},
         }
-        path = f"{self.store.root}/commits/{version:010d}.json"
+        path = f"{self.store.root}/commits/{_manifest_name(version)}"
         try:
             self.store.files.create_text(path, json.dumps(manifest))
         except FileExistsError as error:
@@ -318,11 +358,11 @@ class Change(Snapshot):
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
     def _files_holding(
-        self, tables: Iterable[str], keys: DataFrame, within: Column | None
+        self, tables: Iterable[str], keys: DataFrame, within: Column | None, partitions: Partitions
     ) -> dict[str, set[str]]:
         """Per table, the files with a row that matches one of `keys`."""
         located = [
-            self.read_located(table)
+            self.read_located(table, partitions)
             .where(F.lit(True) if within is None else within)
             .select(*keys.columns, F.lit(table), "file_path")
             for table in tables
@@ -348,6 +388,14 @@ class Change(Snapshot):
                 yield segment
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _whole_segment(part: str) -> str:
+    return "/".join(part.split("/")[:3])
+
+
 def _path_in_store(table: str, uri: str) -> Column:
     return F.concat(F.lit(f"tables/{table}/"), F.substring_index(uri, f"/tables/{table}/", -1))
 

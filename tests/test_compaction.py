@@ -107,6 +107,26 @@ def test_many_small_commits_leave_a_bounded_number_of_files(store):
     assert len(files_of(store)) == 2 and len(rows_of(store)) == 42
 
 
+def test_a_due_compaction_lists_only_the_folders_that_have_grown(store, monkeypatch):
+    monkeypatch.setattr(compaction, "COMMITS_BETWEEN_COMPACTIONS", 1)
+    for _ in range(2):
+        add_files(store, 1, 3, days=(1, 2, 3))
+    before, listed, list_files = files_of(store), [], Change._list
+
+    def recording_list(change, table, segments):
+        files = list_files(change, table, segments)
+        listed.extend(files)
+        return files
+
+    monkeypatch.setattr(Change, "_list", recording_list)
+    add_files(store, 2, 3, days=(3, 4))
+    add_files(store, 1, 3, days=(4,))
+    assert {file.partition[-2:] for file in listed} == {"03", "04"}
+    after = files_of(store)
+    assert {file.partition[-2:] for file in after & before} == {"01", "02"}
+    assert len(after) == 4 and len(set(rows_of(store))) == len(rows_of(store)) == 33
+
+
 def test_imports_compact_the_store_when_it_is_due(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "COMMITS_BETWEEN_COMPACTIONS", 1)
     for name in "aba":

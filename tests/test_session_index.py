@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skillsift.plans import upkeep
 from skillsift.plans.compaction import compact_store
-from skillsift.plans.importing import import_logs
+from skillsift.plans.importing import Keep, import_logs
 from skillsift.plans.lookup import look_up_sessions
 from skillsift.sources import session_index
 from skillsift.sources.session_index import SESSION_INDEX
@@ -57,6 +57,15 @@ def spoil(tmp_path, table, *but):
     assert spoiled
 
 
+def make_unlistable(store, tmp_path, table, folder):
+    """Spark refuses a listing that comes upon a further partition column."""
+    (stray,) = (at / "x=1" for at in (tmp_path / "store/tables" / table).rglob(folder))
+    stray.mkdir()
+    (stray / "part.parquet").write_bytes(b"spoiled")
+    with pytest.raises(Exception, match="(?i)conflicting"):
+        store.read(table)
+
+
 def test_ids_of_any_form_are_found_exactly_and_orphans_are_not(store, add):
     ids = ["", " a", "A", "a/b=%", "語", "x" * 5_000]
     add(dict.fromkeys(ids[:3], AS_OF), tool_usages=[("A", "Bash", 2), ("orphan", "Bash", 1)])
@@ -94,24 +103,31 @@ def test_a_small_import_lists_no_folder_of_another_day_or_bucket(spark, store, a
         logs = write_tables(tmp_path / str(day), **log_tables(files, AS_OF + day * DAY))
         return import_logs(spark, logs, store.root)
 
-    def make_unlistable(table, folder):
-        """Spark refuses a listing that comes upon a further partition column."""
-        (stray,) = (at / "x=1" for at in (tmp_path / "store/tables" / table).rglob(folder))
-        stray.mkdir()
-        (stray / "part.parquet").write_bytes(b"spoiled")
-        with pytest.raises(Exception, match="(?i)conflicting"):
-            store.read(table)
-
     add(over_four_days(range(400)))
     assert imported(1, "first") == 1
     (other,) = spark.sql("SELECT 3 - (xxhash64('s7') >>> 63)").first()
-    make_unlistable(SESSION_INDEX, f"bucket={other}")
-    make_unlistable("agent_sessions", f"started_date={AS_OF.date()}")
-    make_unlistable("handled_files", f"received_date={(AS_OF + DAY).date()}")
+    make_unlistable(store, tmp_path, SESSION_INDEX, f"bucket={other}")
+    make_unlistable(store, tmp_path, "agent_sessions", f"started_date={AS_OF.date()}")
+    make_unlistable(store, tmp_path, "handled_files", f"received_date={(AS_OF + DAY).date()}")
     assert imported(2, "s7") == 0
     assert found(store, ["s7"]) == [("s7",)]
 
 
+def test_replacing_sessions_lists_no_folder_of_another_day(spark, store, add, tmp_path):
+    starts = {**over_four_days(range(4)), "undated": None}
+    add(starts, tool_usages=[(id_, "Bash", 1) for id_ in starts])
+    for table in ("agent_sessions", "tool_usages"):
+        make_unlistable(store, tmp_path, table, f"started_date={AS_OF.date()}")
+    files = {f"m/{id_}.jsonl": [user("hi", sessionId=id_)] * 9 for id_ in ("s1", "undated")}
+    logs = write_tables(tmp_path / "logs", **log_tables(files))
+    assert import_logs(spark, logs, store.root, Keep.FULLEST) == 2
+    assert found(store, ["s1", "s2", "undated"], "turn_count", "tool_calls") == [
+        ("s1", 9, 0),
+        ("s2", 5, 1),
+        ("undated", 9, 0),
+    ]
+
+
 def test_stored_rows_are_sieved_before_any_shuffle(store, add, settings, capsys):
     add(over_four_days(range(8)))
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
