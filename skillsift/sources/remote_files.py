@@ -6,14 +6,18 @@ Spark's own readers list a tree in one process, and pass over empty files and na
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,9 +62,15 @@ class Folder:
 
     def create_table(self, path: str, table: pa.Table) -> None:
         """Create a Parquet file that appears whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}"
-        with self.create(draft) as file:
+        with self.creating(path) as file:
             pq.write_table(table, file)
+
+    @contextmanager
+    def creating(self, path: str) -> Iterator[pa.NativeFile]:
+        """A new file to write to, which gets its name only if the block ends well."""
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        with self.create(draft) as file:
+            yield file
         self.move(draft, self, path)
 
     def create(self, path: str) -> pa.NativeFile:
@@ -114,3 +124,25 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are small but stand for much work, which Spark would keep together."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *rows.columns)
+
+
+def files_below(spark: SparkSession, folder: Folder, dealt_levels: int = 3) -> DataFrame:
+    """The `path` of every file below a folder, spread over the executors.
+
+    The folders of each of the first `dealt_levels` are dealt out afresh, so that no task lists a
+    whole branch of a lopsided tree. What lies deeper is listed by the task that has its folder.
+    """
+
+    def opened(recursive: bool, path: str, is_folder: bool) -> Iterator[tuple]:
+        if not is_folder:
+            yield path, False
+            return
+        for name, entry in folder.entries(path, recursive):
+            if entry.is_file or (entry.type == fs.FileType.Directory and not recursive):
+                yield posixpath.join(path, name), not entry.is_file
+
+    found = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    for level in range(dealt_levels + 1):
+        visit = partial(opened, level == dealt_levels)
+        found = spread(for_each_row(found, visit, "path string, is_folder boolean"))
+    return found.select("path")

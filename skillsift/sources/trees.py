@@ -18,6 +18,7 @@ from skillsift.sources.arrivals import machine_folders, transcripts_of
 from skillsift.sources.filesystem import FileSystem
 from skillsift.sources.remote_files import (
     Folder,
+    files_below,
     for_each_row,
     modified_micros,
     open_folder,
@@ -101,14 +102,10 @@ def read_skill_tree(spark: SparkSession, root: str) -> DataFrame:
     """The Markdown files below `root`, read once, with undecodable bytes replaced by U+FFFD."""
     folder = open_folder(spark, root)
 
-    def paths(occasion: int) -> Iterator[tuple]:
-        entries = folder.entries(recursive=True)
-        return ((path,) for path, entry in entries if entry.is_file and path.endswith(".md"))
-
     def read(path: str) -> Iterator[tuple]:
         yield path, modified_micros(folder.info(path)), folder.read(path)
 
-    listed = spread(for_each_row(spark.range(0, 1, 1, 1), paths, "file_path string"))
+    listed = files_below(spark, folder).where(F.col("path").endswith(".md"))
     files = for_each_row(listed, read, "file_path string, modified_at timestamp, content binary")
     content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
     return stage(files.select("file_path", content, "modified_at").hint("rebalance"))

@@ -8,6 +8,7 @@ import pytest
 from skillsift.library.catalog import skill_catalog
 from skillsift.plans import draining
 from skillsift.plans.importing import import_logs, session_totals
+from skillsift.sources.remote_files import files_below, open_folder
 from skillsift.sources.session_store import open_session_tables, session_store
 from skillsift.sources.trees import open_log_tree, open_logs, read_skill_tree
 from tests.support import (
@@ -136,3 +137,10 @@ def test_skill_tree(spark, tmp_path):
     ]
     assert read_skill_tree(spark, str(tmp_path / "nowhere")).isEmpty()
     assert read_skill_tree(spark, write_tree(tmp_path / "bare", {"notes.txt": []})).isEmpty()
+
+
+def test_files_are_found_once_above_and_below_the_dealt_levels(spark, tmp_path):
+    paths = sorted("d/" * depth + name for depth in range(7) for name in (".a", "b 語"))
+    root = write_tree(tmp_path, dict.fromkeys(paths, []))
+    (tmp_path / "d/empty").mkdir()
+    assert sorted(path for (path,) in tuples(files_below(spark, open_folder(spark, root)))) == paths
