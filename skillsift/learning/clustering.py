@@ -1,42 +1,58 @@
-"""k-means over a column of dense or sparse positions."""
+"""k-means over positions with a bounded number of dimensions."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from skillsift.operators.ranking import top_ranked
 from skillsift.operators.staging import stage
 
 _SEED = 7
 _TOLERANCE = 0.005
 
 
-def sparse_position(size: int, entries: Column) -> Column:
-    """A position of `size` dimensions from sorted entries (index, value), counted from 0."""
-    parts = {"type": F.lit(0), "size": F.lit(size)}
-    parts |= {"indices": entries["index"].cast("array<int>"), "values": entries["value"]}
-    return F.struct(*(part.alias(name) for name, part in parts.items()))
+def sketched_positions(
+    entries: DataFrame, key: str, feature: str, value: str, exact: int = 32, shared: int = 32
+) -> DataFrame:
+    """Each key's `position` in `exact + shared` dimensions, however many features there are.
+
+    The features with the largest sums of squares get a dimension each. All others are added with a
+    hashed sign into one of the shared dimensions, which keeps squared distances right on average
+    (Weinberger et al., "Feature hashing", 2009). Equal entries give equal positions.
+    """
+    weights = entries.groupBy(feature).agg(F.sum(F.pow(value, 2)).alias("weight"))
+    heaviest = top_ranked(weights, [F.round("weight", 6).desc(), feature], exact)
+    rank, hashed = F.col("rank_no"), F.xxhash64(feature)
+    dimension = F.coalesce(rank - 1, exact + F.pmod(hashed, F.lit(shared))).cast("int")
+    signed = F.when(rank.isNull() & (hashed < 0), -F.col(value)).otherwise(F.col(value))
+    # Sums of decimals don't depend on the order of their terms.
+    total = F.sum(signed.cast("decimal(28, 12)")).cast("double")
+    coordinates = (
+        entries.join(F.broadcast(heaviest), feature, "left")
+        .groupBy(key, dimension.alias("dimension"))
+        .agg(total.alias("total"))
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "total"))).alias("totals"))
+    )
+    dimensions = F.sequence(F.lit(0), F.lit(exact + shared - 1))
+    position = F.transform(dimensions, lambda at: F.coalesce(F.col("totals")[at], F.lit(0.0)))
+    return coordinates.select(key, position.alias("position"))
 
 
 def with_cluster(points: DataFrame, position: str, clusters: int, name: str) -> DataFrame:
     """Replace `position` by the column `name`, a cluster number below `clusters`.
 
-    A position is an array or a `sparse_position`. Equal positions share a cluster.
+    A position is an array of numbers. Equal positions share a cluster.
     """
     points = stage(points)
     # Spark's k-means fails unless there are two different points, and one for each cluster.
     clusters = points.select(position).distinct().limit(clusters).count()
     if clusters < 2:
         return points.withColumn(name, F.lit(0).cast("bigint")).drop(position)
-    if isinstance(points.schema[position].dataType, ArrayType):
-        vector = array_to_vector(position)
-    else:
-        vector = F.from_json(F.to_json(F.array(position)), ArrayType(VectorUDT()))[0]
-    vectors = points.withColumn(position, vector)
+    vectors = points.withColumn(position, array_to_vector(position))
     k_means = KMeans(
         k=clusters, featuresCol=position, predictionCol=name, seed=_SEED, tol=_TOLERANCE
     )

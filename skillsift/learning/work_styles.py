@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.analysis.activity import Activity
-from skillsift.learning.clustering import sparse_position, with_cluster
-from skillsift.operators.ranking import rank_all
-from skillsift.operators.staging import stage, stage_counted
+from skillsift.learning.clustering import sketched_positions, with_cluster
+from skillsift.operators.staging import stage
 
 STYLES = 6
 
 
 def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
-    """Each skillless session's style, the style's main tool, and its distance from the centre."""
+    """Each skillless session's style, the style's main tool, and its distance from the centre.
+
+    Styles are learned from sketches of the mixes, so the model doesn't grow with the number of
+    tools. Centres and distances are then worked out exactly, over all tools.
+    """
     totals = (
         activity.tool_uses(activity.skillless.select("session_id"))
         .groupBy("session_id")
@@ -22,7 +25,8 @@ def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
         .where(F.col("tool_calls") > 0)
     )
     mixes = stage(activity.tool_uses(totals).withColumn("share", F.expr("use_count / tool_calls")))
-    sessions = stage(with_cluster(_positions(mixes), "position", styles, "style_id"))
+    positions = sketched_positions(mixes, "session_id", "tool_name", "share")
+    sessions = stage(with_cluster(positions, "position", styles, "style_id"))
     styled = mixes.join(sessions, "session_id")
 
     # Both broadcasts hold one row per style.
@@ -52,11 +56,3 @@ def work_styles(activity: Activity, styles: int = STYLES) -> DataFrame:
             F.sqrt(squared_distance).alias("distance"),
         )
     )
-
-
-def _positions(mixes: DataFrame) -> DataFrame:
-    """Each session's mix, with one dimension for every tool that anyone used."""
-    tools, count = stage_counted(rank_all(mixes.select("tool_name").distinct(), ["tool_name"]))
-    entry = F.struct((F.col("rank_no") - 1).alias("index"), F.col("share").alias("value"))
-    position = sparse_position(count, F.sort_array(F.collect_list(entry)))
-    return mixes.join(tools, "tool_name").groupBy("session_id").agg(position.alias("position"))
