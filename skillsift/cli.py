@@ -12,10 +12,13 @@ from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skillsift.analysis.activity import WINDOW_DAYS, Activity, Period
+from skillsift.functions.instants import instant
 from skillsift.library.catalog import skill_catalog
+from skillsift.operators.staging import stage
 from skillsift.plans import (
     advising,
     compaction,
@@ -27,6 +30,7 @@ from skillsift.plans import (
     merging,
     nightly,
     reporting,
+    restoring,
     upkeep,
 )
 from skillsift.plans.importing import Keep
@@ -39,6 +43,7 @@ from skillsift.sources.session_store import (
     partition_session_tables,
     session_store,
 )
+from skillsift.sources.store import Snapshot
 from skillsift.sources.tables import read_session_tables, read_table
 from skillsift.sources.transcript_source import BYTES_PER_BATCH
 from skillsift.sources.trees import open_logs, open_skill_files, read_reply_files
@@ -49,6 +54,9 @@ Arguments = argparse.Namespace
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--logs": {"help": "a tree <machine>/*.jsonl, or a folder with the two log tables"},
     "--store": {"help": "the folder of the session store"},
+    "--archive": {"help": "the folder that the command archive writes"},
+    "--machine": {"help": "only the files of this machine"},
+    "--since": {"type": datetime.fromisoformat, "help": "only the files received from then on"},
     "--library": {"help": "the skill library's tree, or a folder with the table skill_files"},
     "--tables": {"help": "a folder of input tables"},
     "--output": {"help": "where to write"},
@@ -114,6 +122,24 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
     print("\n".join(line_archive.archive_store(spark, args.output).unused_segments()))
 
 
+def _restore(spark: SparkSession, args: Arguments) -> int:
+    """Write archived transcripts back as a tree; show those that can't be, and fail if any."""
+    outcomes = restoring.restore_tree(_last_archived(spark, args), args.output, _wanted_files(args))
+    return _verdict(outcomes, F.col("status") == restoring.RESTORED, "restored")
+
+
+def _reimport(spark: SparkSession, args: Arguments) -> None:
+    """Import transcripts straight from the archive and print the number of sessions written."""
+    logs = restoring.open_archive(_last_archived(spark, args), _wanted_files(args))
+    print(importing.import_from(logs, args.store, args.keep))
+
+
+def _audit(spark: SparkSession, args: Arguments) -> int:
+    """Check every archived line against its digest; show the files in danger, and fail if any."""
+    audited = stage(restoring.audit_archive(_last_archived(spark, args)))
+    return _verdict(audited, F.col("is_sound"), "sound")
+
+
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Import the transcripts of a tree as a stream."""
     watch_log_tree(spark, args.logs, args.store, args.every, args.batch_bytes).awaitTermination()
@@ -224,6 +250,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], str,
     "import": (_import, "--logs --store", "--keep --as-of"),
     "drain": (_drain, "--logs --store --superseded", "--keep"),
     "archive": (_archive, "--logs --output", "--as-of --retention-days"),
+    "restore": (_restore, "--archive --output", "--machine --since"),
+    "reimport": (_reimport, "--archive --store", "--machine --since --keep"),
+    "audit": (_audit, "--archive", ""),
     "watch": (_watch, "--logs --store", "--every --batch-bytes"),
     "report": (_report, "--store --library --output", "--as-of --days"),
     "propose": (_propose, "--store --library --output", "--as-of --days --tables"),
@@ -275,6 +304,30 @@ def _show_or_write(result: DataFrame, args: Arguments) -> None:
         result.show(truncate=60)
 
 
+def _verdict(files: DataFrame, is_good: Column, good: str) -> int:
+    total, failed = files.agg(F.count("*"), F.count_if(~is_good)).first()
+    print(f"{total - failed} of {total} files are {good}.")
+    if failed:
+        files.where(~is_good).show(truncate=60)
+    return int(failed > 0)
+
+
+def _last_archived(spark: SparkSession, args: Arguments) -> Snapshot:
+    archive = line_archive.archive_store(spark, args.archive).snapshot()
+    if not archive.version:
+        raise SystemExit(f"{args.archive} holds no archive")
+    return archive
+
+
+def _wanted_files(args: Arguments) -> Column:
+    wanted = F.lit(True)
+    if args.machine is not None:
+        wanted &= F.col("machine") == args.machine
+    if args.since is not None:
+        wanted &= F.col("received_at") >= instant(args.since)
+    return wanted
+
+
 def _as_of(args: Arguments) -> datetime:
     return args.as_of or datetime.now(UTC)
 

@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from enum import StrEnum
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.analysis.store_health import violations
@@ -66,7 +66,14 @@ def import_logs(
     `log_source` is a tree `<machine>/*.jsonl` or a folder with the two log tables. With `as_of`,
     only files received before then are seen, and it is recorded as the time of the import.
     """
-    logs = open_logs(spark, log_source)
+    return import_from(open_logs(spark, log_source), store_root, keep, as_of)
+
+
+def import_from(
+    logs: LogSource, store_root: str, keep: Keep = Keep.FIRST_BY_NAME, as_of: datetime | None = None
+) -> int:
+    """`import_logs` for logs that are open already, such as those of an archive."""
+    spark = logs.files.sparkSession
     if as_of is not None:
         logs = logs._replace(files=logs.files.where(F.col("received_at") < instant(as_of)))
     change = session_store(spark, store_root).begin()
@@ -75,7 +82,7 @@ def import_logs(
         sessions = write_import(change, rows, keep)
     if rows or change.version == 0:
         change.commit(job="import", keep=keep, new_sessions=sessions)
-    log.info("Imported %d sessions from %s", sessions, log_source)
+    log.info("Imported %d sessions into %s", sessions, store_root)
     return sessions
 
 

@@ -44,7 +44,7 @@ ARCHIVE_SCHEMAS = {
 _IN_GENERATIONS = ("files", "file_lines", "lines", "claims")
 
 # A file that is sent again under its name is archived again.
-_VERSION = [*FILE_KEY, "received_at"]
+VERSION = [*FILE_KEY, "received_at"]
 _FILES_PER_BATCH = 10_000
 _SECOND = timedelta(seconds=1)
 
@@ -82,10 +82,15 @@ def pack_and_rotate(
     return moved
 
 
+def line_digest() -> Column:
+    """The key under which the bytes of `raw_line` are stored."""
+    return F.unhex(F.sha2("raw_line", 256))
+
+
 def restored_lines(archive: Snapshot) -> DataFrame:
     """(machine, file_name, received_at, line_no, raw_line) of every file in the archive."""
     lines = archive.read("file_lines").join(archive.read("lines"), "digest")
-    return lines.select(*_VERSION, "line_no", "raw_line")
+    return lines.select(*VERSION, "line_no", "raw_line")
 
 
 def restored_files(archive: Snapshot) -> DataFrame:
@@ -94,14 +99,14 @@ def restored_files(archive: Snapshot) -> DataFrame:
         archive.read("file_lines")
         .groupBy("digest")
         .agg(F.min(F.struct("received_at", *FILE_KEY)).alias("first"))
-        .groupBy(*(F.col("first")[name].alias(name) for name in _VERSION))
+        .groupBy(*(F.col("first")[name].alias(name) for name in VERSION))
         .agg(F.count("*").alias("own_lines"))
     )
     of_nothing = {"line_count": 0, "byte_count": 0, "content_sha256": hashlib.sha256().hexdigest()}
     return (
         archive.read("files")
-        .join(_checksums(restored_lines(archive)), _VERSION, "left")
-        .join(owners, _VERSION, "left")
+        .join(_checksums(restored_lines(archive)), VERSION, "left")
+        .join(owners, VERSION, "left")
         .fillna({**of_nothing, "own_lines": 0})
         .drop("received_at")
     )
@@ -112,11 +117,11 @@ def _pack(store: TableStore, logs: LogSource, cutoff: datetime) -> tuple[int, in
     change = store.begin()
     is_rotated = F.col("received_at") <= change.read("rotations").agg(F.max("cutoff")).scalar()
     current = logs.files.where(~is_rotated.eqNullSafe(True))
-    files, count = stage_counted(current.join(change.read("files"), _VERSION, "left_anti"))
+    files, count = stage_counted(current.join(change.read("files"), VERSION, "left_anti"))
     if not count:
         return 0, 0
     place, checksum = [*FILE_KEY, "line_no", "checksum"], F.crc32("raw_line").alias("checksum")
-    measures = F.unhex(F.sha2("raw_line", 256)).alias("digest"), F.length("raw_line").alias("size")
+    measures = line_digest().alias("digest"), F.length("raw_line").alias("size")
     described = logs.lines_of(files).select(*FILE_KEY, "line_no", checksum, *measures)
     listed, received = stage_measured(described.join(files, FILE_KEY), size=_bytes_where(True))
 
@@ -174,7 +179,7 @@ def _rotate(store: TableStore, cutoff: datetime) -> int:
     for table in _IN_GENERATIONS:
         change.drop_folders(table, lambda generation: int(generation) <= last_second)
     if files["cut"]:
-        change.delete(["files", "file_lines"], expired.select(*_VERSION), is_cut)
+        change.delete(["files", "file_lines"], expired.select(*VERSION), is_cut)
     if lines["cut"]:
         change.delete(["lines", "claims"], leaving.select("digest"), is_cut)
     claimed = sieved(due, claims, ["digest"]).join(claims, "digest")
@@ -219,8 +224,8 @@ def _checksums(lines: DataFrame) -> DataFrame:
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = summed(batches)
         while some := list(islice(files, _FILES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), names=[*_VERSION, *measures])
+            yield pa.record_batch(list(zip(*some)), names=[*VERSION, *measures])
 
     schema = ", ".join([INPUT_SCHEMAS["log_files"], *map(" ".join, measures.items())])
-    in_order = lines.repartition(*_VERSION).sortWithinPartitions(*_VERSION, "line_no")
+    in_order = lines.repartition(*VERSION).sortWithinPartitions(*VERSION, "line_no")
     return in_order.drop("line_no").mapInArrow(checksums, schema)

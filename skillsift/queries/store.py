@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skillsift.analysis import store_health
 from skillsift.functions.instants import instant, utc_date
 from skillsift.operators.staging import stage, stage_measured
-from skillsift.plans import importing, line_archive, lookup, nightly, reporting, upkeep
+from skillsift.plans import importing, line_archive, lookup, nightly, reporting, restoring, upkeep
 from skillsift.plans.importing import Keep, session_totals
 from skillsift.queries import inputs
 from skillsift.queries.inputs import DEFAULT_AS_OF
@@ -181,9 +181,38 @@ def rotate_log_archive(
     retention: timedelta = WEEK,
 ) -> DataFrame:
     """Archive all transcripts and drop the old ones; returns what the others restore to."""
-    root = f"{inputs.output_folder(spark, output)}/archive"
-    line_archive.pack_and_rotate(open_logs(spark, data_dir), root, as_of, retention)
-    return line_archive.restored_files(line_archive.archive_store(spark, root).snapshot())
+    output = inputs.output_folder(spark, output)
+    return line_archive.restored_files(_archive(spark, data_dir, output, as_of, retention))
+
+
+def restore_archived_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF + 2 * WEEK,
+    retention: timedelta = upkeep.RETENTION,
+) -> DataFrame:
+    """A recovery drill: archive all transcripts and write them back as a tree of real files."""
+    output = inputs.output_folder(spark, output)
+    archive = _archive(spark, data_dir, output, as_of, retention)
+    return restoring.restore_tree(archive, f"{output}/logs")
+
+
+def rebuild_store_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF + 2 * WEEK,
+    retention: timedelta = upkeep.RETENTION,
+) -> DataFrame:
+    """A recovery drill: fill a new store with the fullest snapshots, from the archive alone."""
+    output = inputs.output_folder(spark, output)
+    logs = restoring.open_archive(_archive(spark, data_dir, output, as_of, retention))
+    store = session_store(spark, f"{output}/store")
+    importing.import_from(logs, store.root, Keep.FULLEST)
+    return _added_sessions(store.snapshot()).select(
+        "session_id", "source_file", "received_at", "project", "started_at", *_TOTALS
+    )
 
 
 def analysis_report(
@@ -221,6 +250,14 @@ def _store_by_date(spark: SparkSession, data_dir: str, output: str | None) -> Ta
     return partition_session_tables(read_session_tables(spark, data_dir), root)
 
 
+def _archive(
+    spark: SparkSession, data_dir: str, output: str, as_of: datetime, retention: timedelta
+) -> Snapshot:
+    archive = line_archive.archive_store(spark, f"{output}/archive")
+    line_archive.pack_and_rotate(open_logs(spark, data_dir), archive.root, as_of, retention)
+    return archive.snapshot()
+
+
 def _added_sessions(snapshot: Snapshot) -> DataFrame:
     imported = snapshot.read(LEDGER).where(F.col("status") == "imported")
     return session_totals(session_tables(snapshot)).join(
