@@ -123,12 +123,13 @@ def _lines_of(archive: Snapshot, files: DataFrame) -> DataFrame:
     days = matching(archive.read_partitioned("files"), files, VERSION).select("generation")
     lists = archive.read_folders("file_lines", days.distinct().collect())
     places = stage(matching(lists, files, VERSION))
-    intact = F.max(F.when(line_digest() == F.col("digest"), F.col("raw_line"))).alias("intact")
-    likely = sieved(archive.read("lines"), places, ["digest"])
-    lines = as_lookup(likely.groupBy("digest").agg(intact))
+    intact = F.when(line_digest() == F.col("digest"), F.col("raw_line")).alias("intact")
+    lines = sieved(archive.read("lines"), places, ["digest"]).select("digest", intact)
+    # A line that is stored twice counts once. With the digest in the key, that takes no shuffle.
+    place = [*FILE_KEY, "line_no"]
+    found = places.join(lines, "digest", "left").dropDuplicates(["digest", *place])
     complaint = F.format_string("Line %d of %s is damaged in the archive", "line_no", source_file())
-    raw_line = F.coalesce("intact", F.raise_error(complaint)).alias("raw_line")
-    return places.join(lines, "digest", "left").select(*FILE_KEY, "line_no", raw_line)
+    return found.select(*place, F.coalesce("intact", F.raise_error(complaint)).alias("raw_line"))
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes]]:

@@ -1,6 +1,7 @@
 """Getting transcripts out of the archive. The files are made up, and some damaged on purpose."""
 
 import hashlib
+import re
 from datetime import timedelta
 
 import pytest
@@ -80,6 +81,14 @@ def test_an_earlier_state_of_the_tree_can_be_restored(archive, tmp_path):
     assert on_disk(tmp_path) == contents(FIRST_DAY)
 
 
+def test_lines_are_shuffled_once_on_their_way_to_an_import(archive, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    logs = open_archive(archive.snapshot())
+    logs.lines_of(logs.files).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("intact#" in columns or "raw_line#" in columns for columns in shuffled) == 1
+
+
 def test_damage_is_found_by_the_audit_and_stops_an_import(spark, archive, tmp_path):
     damaged, line = archive.begin(), F.col("raw_line")
     lines = damaged.read_partitioned("lines")
