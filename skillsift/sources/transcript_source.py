@@ -11,6 +11,9 @@ splits at LF only. Like them it lists in one process. Its options are:
   line for an empty file. `files` gives `log_files` with their `byte_count`, and opens none.
 - `rangeBytes`: the most that one task reads. Larger files are split, and smaller ones share a task.
 - `minPartitions`: into how many tasks even a small input is divided.
+- `machines`: a pattern such as `ci-*`. A table lists no folder of any other machine.
+- `since`, `until`: ISO-8601 times, in UTC if they have no zone. A table opens only the files that
+  arrived from the first and before the second.
 - `journal`: where a stream keeps its batches. It belongs with the stream's checkpoint.
 - `maxBytesPerTrigger`: the most that one batch of a stream has, unless one file is larger.
 """
@@ -20,6 +23,8 @@ from __future__ import annotations
 import os
 import weakref
 from collections.abc import Iterable, Iterator, Mapping
+from datetime import UTC, datetime
+from fnmatch import fnmatchcase
 from functools import cached_property
 from itertools import groupby
 from pathlib import Path
@@ -35,6 +40,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skillsift.functions.instants import as_utc, micros
 from skillsift.session import INPUT_SETTINGS, apply_defaults, ship_package
 from skillsift.sources.arrivals import Arrivals, Transcript, machine_folders, transcripts_of
 from skillsift.sources.line_ranges import OPENING_BYTES, RANGE_BYTES, ByteRange, cut_lines
@@ -48,6 +54,9 @@ BYTES_PER_BATCH = 16 << 30
 _SCHEMAS = {"lines": INPUT_SCHEMAS["log_lines"], "files": LISTING_SCHEMA}
 _MIN_PARTITIONS = 16
 
+# The options that narrow a table, with the values that leave nothing out.
+_SELECTION = {"machines": "*", "since": "0001-01-01", "until": "9999-12-31"}
+
 _registered_in: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
 
@@ -135,8 +144,12 @@ class _Reader:
 
 class _TreeReader(_Reader, DataSourceReader):
     def partitions(self) -> list[InputPartition]:
-        machines = sorted(machine_folders(self._tree))
-        return self._divide(file for name in machines for file in transcripts_of(self._tree, name))
+        pattern, *times = (self._options.get(*option) for option in _SELECTION.items())
+        epoch = datetime.fromtimestamp(0, UTC)
+        since, until = (micros(as_utc(datetime.fromisoformat(time)) - epoch) for time in times)
+        machines = (name for name in machine_folders(self._tree) if fnmatchcase(name, pattern))
+        files = (file for name in sorted(machines) for file in transcripts_of(self._tree, name))
+        return self._divide(file for file in files if since <= file.received_at < until)
 
 
 class _ArrivalReader(_Reader, DataSourceStreamReader):
@@ -145,6 +158,8 @@ class _ArrivalReader(_Reader, DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str], schema: StructType):
         if "journal" not in options:
             raise ValueError("A stream of transcripts needs the option journal.")
+        if any(name in options for name in _SELECTION):
+            raise ValueError(f"A stream takes none of the options {list(_SELECTION)}.")
         super().__init__(options, schema)
         self._journal = Folder(options["journal"])
 

@@ -8,16 +8,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from skillsift.plans.importing import Keep, rows_to_import
-from skillsift.sources import arrivals
+from skillsift.sources import arrivals, transcript_source
 from skillsift.sources.arrivals import Arrivals
 from skillsift.sources.line_ranges import ByteRange, cut_lines
 from skillsift.sources.remote_files import Folder
 from skillsift.sources.session_store import session_store
 from skillsift.sources.store import Change
 from skillsift.sources.tables import read_table
-from skillsift.sources.transcript_source import read_tree
+from skillsift.sources.transcript_source import TranscriptSource, read_tree
 from skillsift.sources.trees import open_log_tree, open_mapped_logs
 from skillsift.streaming.intake import watch_log_tree
 from tests.support import log_tables, raw, tuples, user, write_tables, write_tree
@@ -187,3 +188,19 @@ def test_a_batch_of_mapped_tables_opens_only_its_own_parquet_files(spark, tmp_pa
     assert tuples(lines, "raw_line") == [(b"c",)]
     assert sum("log_lines.parquet" in uri for uri in lines.inputFiles()) == 1
     assert logs.lines_of(logs.files.limit(0)).isEmpty()
+
+
+def test_a_table_can_be_narrowed_to_some_machines_and_times(spark, tmp_path, monkeypatch):
+    for machine in ("ci-1", "ci-2", "CI-3"):
+        for hour in (1, 2, 3):
+            arrive(tmp_path, f"{machine}/{hour}.jsonl", 3_600 * hour)
+    options = {"machines": "ci-*", "since": "1970-01-01T02:00", "until": "1970-01-01T04:00+01:00"}
+    for rows in read_tree(spark, str(tmp_path), **options):
+        assert tuples(rows, "machine", "file_name") == [("ci-1", "2.jsonl"), ("ci-2", "2.jsonl")]
+
+    tree, source = Metered(tmp_path), TranscriptSource({"path": "", "journal": "", **options})
+    monkeypatch.setattr(transcript_source, "Folder", lambda path: tree)
+    source.reader(StructType()).partitions()
+    assert tree.listed == ["", "ci-1", "ci-2"]
+    with pytest.raises(ValueError, match="takes none"):
+        source.streamReader(StructType())
