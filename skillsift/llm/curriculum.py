@@ -9,15 +9,16 @@ epoch, and each is due at the position where the cumulative demand for the sourc
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.llm.columns import WORD, attach, let, match_count
-from skillsift.llm.steps import settled
+from skillsift.llm.steps import group_count, settled
 from skillsift.operators.ranking import running_totals
 from skillsift.operators.staging import stage, stage_measured
 
 _FILES_PER_STRETCH = 1024
+_WORDS_PER_RANGE = 1 << 24
 
 
 def draw_documents(
@@ -58,6 +59,48 @@ def in_training_order(drawn: DataFrame) -> DataFrame:
     return draws.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
+def mix_documents(
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows that `draw_documents` takes, unchanged and once for each time, in training order.
+
+    The narrow draws are range-sorted first. Positions rise along a queue, so each range holds one
+    interval of it per epoch, and a text finds its ranges among those intervals. It is then shuffled
+    once, straight to its place; only intervals too many to broadcast cost a second shuffle.
+
+    Ties go by the seeded order. Nulls, empty and long texts, repeated rows and an empty table are
+    treated as in `draw_documents`. Other columns stay as they are, whatever their names.
+    """
+    key = _queue_key(seed)
+    drawn = _draws(docs, schedules, budget_share, max_epochs, seed)
+    turns = drawn.select(*key, "size", F.posexplode("at").alias("epoch", "position"))
+    ranges = group_count(docs, turns.agg(F.sum("size")).first()[0], _WORDS_PER_RANGE)
+    order = ["position", "lot", "text_hash", "stream"]
+    turns = turns.drop("size").repartitionByRange(ranges, *order)
+    turns = stage(turns.withColumn("range", F.spark_partition_id()))
+
+    keyed = docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in key.items()))
+    # In its range, a row is sorted right behind the turn that tells its position.
+    own_turn = (
+        Window.partitionBy("range", "lot", "text_hash", "stream", "epoch")
+        .orderBy(F.asc_nulls_last("position"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        _routed(keyed, turns, ranges)
+        .unionByName(turns, allowMissingColumns=True)
+        .repartitionById(ranges, "range")
+        .withColumn("position", F.first("position").over(own_turn))
+        .dropna(subset=["row", "position"])
+        .sortWithinPartitions(*order)
+        .select("row.*")
+    )
+
+
 def with_sequence_no(table: DataFrame) -> DataFrame:
     """Add `sequence_no`: each row's place, from 0, in the order in which a table was written.
 
@@ -106,6 +149,28 @@ def _draws(
     return queued.select(*key, "size", "source_size", "target", positions.alias("at"))
 
 
+def _routed(keyed: DataFrame, turns: DataFrame, ranges: int) -> DataFrame:
+    """Each row once for every `epoch` and `range` whose interval of its queue holds its lot.
+
+    Lots are cut into about as many cells as there are ranges, so a row meets only a few intervals.
+    """
+
+    def cell(lot: str) -> Column:
+        return F.shiftright(lot, 64 - ranges.bit_length())
+
+    intervals = stage(
+        turns.groupBy("stream", "epoch", "range")
+        .agg(F.min("lot").alias("first"), F.max("lot").alias("last"))
+        .withColumn("cell", F.explode(F.sequence(cell("first"), cell("last"))))
+    )
+    return (
+        keyed.withColumn("cell", cell("lot"))
+        .join(intervals, ["stream", "cell"])
+        .where(F.col("lot").between(F.col("first"), F.col("last")))
+        .drop("cell", "first", "last")
+    )
+
+
 def _queue_key(seed: int) -> dict[str, Column]:
     """Which queue a document is in, and what orders it there."""
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")

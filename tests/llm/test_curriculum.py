@@ -1,10 +1,16 @@
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skillsift.llm.curriculum import draw_documents, in_training_order, with_sequence_no
+from skillsift.llm.curriculum import (
+    draw_documents,
+    in_training_order,
+    mix_documents,
+    with_sequence_no,
+)
 from skillsift.llm.queries import ramped_schedules, source_mix
 from tests.support import frame, records, table_rows, tuples
 
@@ -74,6 +80,38 @@ def test_sources_get_their_targets_however_the_work_is_divided(spark, sample_dat
     assert len(rows) == len(source_of) and all(row["taken"] <= 3 * row["size"] for row in rows)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_the_mix_is_the_draws_sorted_by_position(spark, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = [(n, "w " * (n % 9), ["hot", "hot", "a", None][n % 4], -n, "x") for n in range(300)]
+    rows += [(n, "tied", f"single {n}", None, None) for n in range(300, 306)]
+    rows += [rows[5], (None, "no id", "a", 0, ""), (7, None, "a", 2, "")]
+    rows += [(5, "z " * 500, "a", 1, "")]
+    docs = frame(spark, "doc_id bigint, text string, source string, lot bigint, row string", rows)
+    weights = {"hot": [1.0, 0.0], "a": [0.0, 9.0], None: [2.0]}
+    given = schedules(spark, weights | {f"single {n}": [1.0] for n in range(300, 306)})
+
+    drawn = draw_documents(docs, given).withColumn("tie", F.xxhash64(F.lit(0), "doc_id", "text"))
+    turns = [(at, row.tie, row[:5]) for row in drawn.collect() for at in row.positions]
+    expected = [row for *_, row in sorted(turns, key=lambda turn: turn[:2])]
+    mixed = mix_documents(docs, given)
+    assert mixed.columns == docs.columns and list(map(tuple, mixed.collect())) == expected
+    assert {Counter(expected)[row] for row in rows} >= {0, 1, 3}
+
+
+def test_the_mix_shuffles_its_texts_once(spark, capsys):
+    docs = corpus(spark, {"a": [3] * 50, "b": [5] * 50})
+    mix_documents(docs, ramped_schedules(docs)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("sizes", [{}, {"a": [0, 0]}])
+def test_a_mix_of_no_words_is_empty(spark, sizes):
+    docs = corpus(spark, sizes)
+    assert mix_documents(docs, ramped_schedules(docs)).collect() == []
+
+
 def test_a_stored_order_is_restored_whatever_the_sizes_of_its_files(spark, tmp_path):
     growing = spark.range(0, 500, 1, 12).selectExpr(
         "id", "repeat(sha(string(id)), id) as file", "'mine' as _metadata", "-1 as count"
