@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skillsift.llm.chain_model import ChainModel
 from skillsift.llm.columns import WORD, keeping_columns
-from skillsift.llm.curriculum import draw_documents, in_training_order, with_sequence_no
+from skillsift.llm.curriculum import mix_documents, with_sequence_no
 from skillsift.llm.language_id import fit_language_model, identify_languages
 from skillsift.llm.line_dedup import remove_repeated_lines
 from skillsift.llm.near_duplicates import drop_near_duplicates
@@ -82,11 +82,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source like any other, texts without words go, and repeated rows are taken together.
     Texts of any length are read whole, and other columns stay as they are, whatever their names.
     """
-
-    def mixed(rows: DataFrame) -> DataFrame:
-        return in_training_order(draw_documents(rows, ramped_schedules(rows)))
-
-    return keeping_columns(docs, ["doc_id", "text", "source"], mixed)
+    return mix_documents(docs, ramped_schedules(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
