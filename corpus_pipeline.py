@@ -25,12 +25,15 @@ from skillsift.llm.near_duplicates import drop_near_duplicates
 from skillsift.llm.pieces import encode_pieces, load_model
 from skillsift.llm.queries import default_piece_model, ramped_schedules, read_corpus
 from skillsift.llm.steps import settled
-from skillsift.session import build_session
+from skillsift.session import apply_defaults, build_session
 
 log = logging.getLogger(__name__)
 
 MIN_LANGUAGE_SHARE = 0.5
 
+# A Python worker needs up to 50 times its batch, beside a JVM that earlier stages have filled.
+WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def keep_known_languages(
     spark: SparkSession, docs: DataFrame, sf_dir: str, model: ChainModel | None = None
@@ -50,6 +53,7 @@ def keep_known_languages(
             return rows
         return identify_languages(rows, fitted).where(F.col("score") >= MIN_LANGUAGE_SHARE)
 
+    apply_defaults(spark, WORKER_SETTINGS)
     return keeping_columns(docs, ["text", "lang"], known)
 
 
@@ -73,6 +77,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts of any length are read whole, and other columns stay as they are, whatever their names.
     """
+    apply_defaults(spark, WORKER_SETTINGS)
     return drop_near_duplicates(docs)
 
 
@@ -91,6 +96,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null counts as the empty text, and repeated rows each have their own `sequence_no`. Texts of any
     length are encoded whole, and other columns are left out.
     """
+    apply_defaults(spark, WORKER_SETTINGS)
     model = load_model(spark, default_piece_model())
     return encode_pieces(with_sequence_no(docs), model, verify=True).select(
         "doc_id", "lang", "source", "n_pieces", "piece_ids", "round_trip", "sequence_no"
