@@ -6,6 +6,9 @@ that used the skill, so a telling term outweighs any number of everyday ones.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from skillsift.analysis.activity import Activity, opening_intents
 from skillsift.functions.text import terms
 from skillsift.learning.evaluation import Evaluated, evaluate
 from skillsift.library.catalog import MANAGEMENT_SKILL
-from skillsift.operators.staging import stage
+from skillsift.operators.ranking import rank_all
+from skillsift.operators.staging import as_lookup, stage
+from skillsift.session import ship_package
 
 # Imaginary sessions without the skill, which damp the votes of rarely seen terms.
 PRIOR_SESSIONS = 5
@@ -21,6 +26,17 @@ PRIOR_SESSIONS = 5
 # Votes are whole millionths, so that their sum doesn't depend on the order of adding.
 _VOTE_UNITS = 1_000_000
 
+_SESSIONS_PER_LOT = 50_000
+_WINNER = {
+    "session_id": "string",
+    "used_skill": "string",
+    "rank_no": "bigint",
+    "confidence": "double",
+}
+
+# A term seen with more than this share of the skills is quicker to add as a row of all of them.
+_DENSE_SHARE = 0.2
+
 
 def suggest_skills(activity: Activity) -> Evaluated:
     """Learn from the sessions before the period and suggest a skill for each session in it.
@@ -33,8 +49,7 @@ def suggest_skills(activity: Activity) -> Evaluated:
     labels = training.groupBy("used_skill").count().orderBy(F.desc("count"), "used_skill")
     commonest = next((row.used_skill for row in labels.take(1)), None)
     held_out = examples.where("is_recent")
-    winners = _elect(held_out, train_votes(training))
-    suggestions = held_out.join(winners, "session_id", "left").select(
+    suggestions = _elect(held_out, train_votes(training)).select(
         "session_id",
         "used_skill",
         F.coalesce("suggested_skill", F.lit(commonest)).alias("suggested_skill"),
@@ -84,17 +99,51 @@ def _examples(activity: Activity) -> DataFrame:
 
 
 def _elect(sessions: DataFrame, votes: DataFrame) -> DataFrame:
-    """Each session's winning skill and its share of the votes, if any term is known."""
-    # If the model is small enough to broadcast, the many votes are then summed without a shuffle.
-    return (
-        sessions.repartition("session_id")
-        .select("session_id", F.explode("terms").alias("term"))
-        .join(votes, "term")
-        .groupBy("session_id", "skill")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy("session_id")
-        .agg(
-            F.min_by("skill", F.struct(-F.col("votes"), "skill")).alias("suggested_skill"),
-            (F.max("votes") / F.sum("votes")).alias("confidence"),
-        )
+    """The sessions with their winning skill and its share of the votes, null if no term is known.
+
+    Everyday terms vote for nearly every skill, so no row is ever made per session and skill.
+    Sessions are dealt into lots, and each lot gets the ballot of each of its terms once.
+    """
+    spark = sessions.sparkSession
+    ship_package(spark)
+    skills = rank_all(votes.select("skill").distinct(), ["skill"])
+    entry = F.struct(F.col("rank_no").cast("int"), F.col("vote").cast("int"))
+    ballots = votes.join(skills, "skill").groupBy("term").agg(F.collect_list(entry).alias("ballot"))
+    lots = max(sessions.count() // _SESSIONS_PER_LOT + 1, spark.sparkContext.defaultParallelism)
+    lot = F.pmod(F.xxhash64("session_id"), F.lit(lots))
+    needed = sessions.select(lot.alias("lot"), F.explode("terms").alias("term")).distinct()
+    winners = (
+        sessions.select(lot.alias("lot"), "session_id", "used_skill", "terms")
+        .groupBy("lot")
+        .cogroup(needed.join(as_lookup(ballots), "term").groupBy("lot"))
+        .applyInArrow(_count_votes, ", ".join(map(" ".join, _WINNER.items())))
     )
+    return winners.join(skills.withColumnRenamed("skill", "suggested_skill"), "rank_no", "left")
+
+
+def _count_votes(sessions: pa.Table, ballots: pa.Table) -> pa.Table:
+    """Add up one session's ballots at a time. Of skills with equal votes, the first wins."""
+    entries = ballots["ballot"].combine_chunks()
+    skills, votes = (field.to_numpy() for field in entries.flatten().flatten())
+    width = skills.max(initial=0) + 1
+
+    def per_row(values: np.ndarray, lists: pa.ListArray) -> list[np.ndarray]:
+        return np.split(values, np.cumsum(lists.value_lengths().fill_null(0)))[:-1]
+
+    def ready(named: np.ndarray, given: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+        if len(named) > _DENSE_SHARE * width:
+            return slice(None), np.bincount(named, given, width).astype(np.int64)
+        return named, given
+
+    cast = list(map(ready, per_row(skills, entries), per_row(votes, entries)))
+    asked = sessions["terms"].combine_chunks()
+    known = pc.index_in(asked.flatten(), ballots["term"].combine_chunks()).fill_null(-1).to_numpy()
+    winners, shares = np.zeros(len(asked), np.int64), np.zeros(len(asked))
+    for at, its_terms in enumerate(per_row(known, asked)):
+        tally = np.zeros(width, np.int64)
+        for named, given in (cast[term] for term in its_terms.tolist() if term >= 0):
+            tally[named] += given
+        winners[at] = tally.argmax()
+        shares[at] = tally[winners[at]] / max(tally.sum(), 1)
+    found = (pa.array(column, mask=shares == 0) for column in (winners, shares))
+    return pa.table([sessions["session_id"], sessions["used_skill"], *found], list(_WINNER))

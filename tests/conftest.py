@@ -4,11 +4,11 @@ import os
 from collections.abc import Callable, Iterator, Mapping
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,17 @@ def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all tables that are written during the test, staged ones included."""
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def recorded(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recorded))
+    return plans

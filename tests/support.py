@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
+import threading
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -29,6 +32,8 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+_PRINTING = threading.Lock()
+
 
 def arrow_table(columns: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
     """Rows for the input table named `columns`, or for columns like 'a string, b bigint'."""
@@ -110,6 +115,18 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
+def plan_of(rows: DataFrame) -> str:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def moved_columns(plans: Iterable[str], step: str = "Exchange") -> list[set[str]]:
+    """The names of the columns that go into each shuffle, or other `step`, of some plans."""
+    inputs = regex.findall(rf"\) {step}\nInput \[\d+\]: (.*)", "".join(plans))
+    return [set(regex.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def write_tree(root: Path, files: Mapping[str, Sequence[Any]]) -> str:
     """Write transcripts given by path as real files."""
     for path, lines in files.items():
