@@ -8,6 +8,9 @@ off and are named by that instant, in seconds. A file lies in the generation of
 line in that of the last file that needed it when it was stored. A later file that needs it only
 leaves a claim beside it. Rotation drops whole generations after copying their claimed lines
 forward, so it neither reads nor rewrites anything of the other days.
+
+Neighbouring lines of a transcript have much in common. They are shuffled and stored side by side,
+in stretches, and so compress far better than they would if they were dealt out by their digests.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillsift.functions.instants import DAY, as_utc, instant, whole
@@ -47,6 +50,8 @@ _IN_GENERATIONS = ("files", "file_lines", "lines", "claims")
 VERSION = [*FILE_KEY, "received_at"]
 _FILES_PER_BATCH = 10_000
 _SECOND = timedelta(seconds=1)
+_LINES_PER_STRETCH = 256
+_COPIES_PER_TASK = 50_000
 
 
 class ArchiveBytes(NamedTuple):
@@ -87,6 +92,40 @@ def line_digest() -> Column:
     return F.unhex(F.sha2("raw_line", 256))
 
 
+def with_stored_lines(
+    archive: Snapshot, places: DataFrame, content: Column, among: DataFrame | None = None
+) -> DataFrame:
+    """Replace each `digest` by `raw_line`: the `content` of its stored line, null if there is none.
+
+    Digests are first resolved to where their lines lie, so that the bytes can be shuffled in their
+    stored order. A line that is stored twice counts once. If few lines are wanted, give rows that
+    have at least their digests as `among`, and the other digests stay where they are.
+    """
+    stored = archive.read_located("lines").withColumns(
+        {"stretch": _stretch("file_path", "row_index"), "checksum": F.hash("digest")}
+    )
+    spot = ["stretch", "row_index", "checksum"]
+    spots = (stored if among is None else sieved(stored, among, ["digest"])).select("digest", *spot)
+    # With the digest in the key, dropping second copies takes no shuffle.
+    wanted = places.join(spots, "digest", "left").dropDuplicates(places.columns)
+    wanted = stage(wanted.drop("digest"))
+
+    # A stretch with a line that very many files have is sent to several tasks.
+    sizes = wanted.groupBy("stretch").agg(F.ceil(F.count("*") / _COPIES_PER_TASK).alias("shares"))
+    crowded, shares = F.broadcast(stage(sizes.where("shares > 1"))), F.coalesce("shares", F.lit(1))
+
+    def shared(rows: DataFrame, share: Column) -> DataFrame:
+        return rows.join(crowded, "stretch", "left").withColumn("share", share).drop("shares")
+
+    lines = sieved(stored, wanted, ["stretch"]).select(*spot, content.alias("raw_line"))
+    found = _fetch(
+        shared(lines, F.explode(F.sequence(F.lit(0), shares - 1))),
+        shared(wanted, F.pmod(F.xxhash64(*wanted.columns), shares)),
+        F.xxhash64("stretch", "share"),
+    )
+    return found.drop(*spot, "share")
+
+
 def restored_lines(archive: Snapshot) -> DataFrame:
     """(machine, file_name, received_at, line_no, raw_line) of every file in the archive."""
     lines = archive.read("file_lines").join(archive.read("lines"), "digest")
@@ -193,6 +232,27 @@ def _rotate(store: TableStore, cutoff: datetime) -> int:
     return lines["freed"]
 
 
+def _stretch(file: str, position: str) -> Column:
+    return F.xxhash64(file, F.floor(F.col(position) / _LINES_PER_STRETCH))
+
+
+def _fetch(lines: DataFrame, wanted: DataFrame, together: Column) -> DataFrame:
+    """Give each wanted row the `raw_line` of the line that it equals in all its other columns.
+
+    Unlike a join, this keeps the rows with the same value of `together` side by side and in order.
+    """
+    same_line = Window.partitionBy("together", *lines.drop("raw_line").columns)
+    return (
+        wanted.withColumn("is_wanted", F.lit(True))
+        .unionByName(lines, allowMissingColumns=True)
+        .withColumn("together", together)
+        .repartition("together")
+        .withColumn("raw_line", F.first("raw_line", ignorenulls=True).over(same_line))
+        .where("is_wanted")
+        .drop("is_wanted", "together")
+    )
+
+
 def _with_generation(rows: DataFrame, moment: str, cutoff: datetime) -> DataFrame:
     """Add the first second, from `moment` on, that has the time of day of `cutoff`."""
     second = -whole(_SECOND, -F.unix_micros(moment))

@@ -1,8 +1,9 @@
 """Get transcripts back out of the line archive: as a source for imports, or as real files.
 
-Only the days of the wanted files are read for their lists of digests, and only the lines on those
-lists are shuffled. Each line is checked against its digest on the way out, so damage to the archive
-stops a job instead of changing a transcript. `audit_archive` says which files it concerns.
+Only the days of the wanted files are read for their lists of digests, and only the stretches of
+lines that those lists name are shuffled. Each line is checked against its digest on the way out, so
+damage to the archive stops a job instead of changing a transcript. `audit_archive` says which files
+it concerns.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.operators.sieve import matching, sieved
+from skillsift.operators.sieve import matching
 from skillsift.operators.staging import as_lookup, stage
-from skillsift.plans.line_archive import VERSION, line_digest
+from skillsift.plans.line_archive import VERSION, line_digest, with_stored_lines
 from skillsift.sources.remote_files import Folder, open_folder
 from skillsift.sources.schemas import FILE_KEY
 from skillsift.sources.store import Snapshot
@@ -119,17 +120,20 @@ def audit_archive(archive: Snapshot) -> DataFrame:
 
 
 def _lines_of(archive: Snapshot, files: DataFrame) -> DataFrame:
+    archived, place = archive.read_partitioned("files"), [*FILE_KEY, "line_no"]
     # One row per day comes back.
-    days = matching(archive.read_partitioned("files"), files, VERSION).select("generation")
-    lists = archive.read_folders("file_lines", days.distinct().collect())
-    places = stage(matching(lists, files, VERSION))
-    intact = F.when(line_digest() == F.col("digest"), F.col("raw_line")).alias("intact")
-    lines = sieved(archive.read("lines"), places, ["digest"]).select("digest", intact)
-    # A line that is stored twice counts once. With the digest in the key, that takes no shuffle.
-    place = [*FILE_KEY, "line_no"]
-    found = places.join(lines, "digest", "left").dropDuplicates(["digest", *place])
+    days = dict(matching(archived, files, VERSION).groupBy("generation").count().collect())
+    lists = archive.read_folders("file_lines", [[day] for day in days])
+    # The lists meet the shorter of two sets of files, which Spark is likelier to broadcast.
+    if 2 * sum(days.values()) > archived.count():
+        others = stage(archived.select(*VERSION).join(files, VERSION, "left_anti"))
+        places, among = lists.join(others, VERSION, "left_anti"), None
+    else:
+        places = among = stage(matching(lists, files, VERSION))
+    intact = F.when(line_digest() == F.col("digest"), F.col("raw_line"))
+    found = with_stored_lines(archive, places.select("digest", *place), intact, among)
     complaint = F.format_string("Line %d of %s is damaged in the archive", "line_no", source_file())
-    return found.select(*place, F.coalesce("intact", F.raise_error(complaint)).alias("raw_line"))
+    return found.select(*place, F.coalesce("raw_line", F.raise_error(complaint)).alias("raw_line"))
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes]]:

@@ -34,7 +34,9 @@ Partitions = Iterable[Sequence[Any]] | None
 
 _SEGMENT_COLUMN = "segment"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_LOCATION = StructType().add("file_path", "string").add("file_size", "long")
+_LOCATION = (
+    StructType().add("file_path", "string").add("file_size", "long").add("row_index", "long")
+)
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -162,7 +164,7 @@ class Snapshot:
         return self._read(table, self._parts_in(table, partitions))
 
     def read_located(self, table: str, partitions: Partitions = None) -> DataFrame:
-        """Like `read_folders`, with the `file_path` and `file_size` of each row's file."""
+        """Like `read_folders`, with each row's `file_path`, `file_size` and `row_index`."""
         return self._read(table, self._parts_in(table, partitions), located=True)
 
     def data_files(self, table: str) -> list[DataFile]:

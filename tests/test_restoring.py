@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillsift.cli import main
+from skillsift.plans import line_archive
 from skillsift.plans.importing import import_from
 from skillsift.plans.line_archive import archive_store, pack_and_rotate
 from skillsift.plans.restoring import audit_archive, open_archive, restore_tree
@@ -89,6 +90,26 @@ def test_lines_are_shuffled_once_on_their_way_to_an_import(archive, settings, ca
     assert sum("intact#" in columns or "raw_line#" in columns for columns in shuffled) == 1
 
 
+def test_neighbouring_lines_stay_together_and_a_very_common_one_is_shared_out(
+    spark, tmp_path, settings, monkeypatch
+):
+    def tasks_that_restore(name, lines):
+        logs = write_tables(tmp_path / name, **log_tables({"m/a.jsonl": lines}))
+        store = archive_store(spark, str(tmp_path / name / "archive"))
+        pack_and_rotate(open_logs(spark, logs), store.root, AS_OF, DAY)
+        source = open_archive(store.snapshot())
+        found = source.lines_of(source.files).withColumn("task", F.spark_partition_id())
+        found = sorted(tuples(found, "line_no", "raw_line", "task"))
+        assert [row[:2] for row in found] == list(enumerate(lines, 1))
+        return len({task for *_, task in found})
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert tasks_that_restore("varied", [b"line %d" % n for n in range(200)]) == 1
+    monkeypatch.setattr(line_archive, "_COPIES_PER_TASK", 10)
+    assert tasks_that_restore("repeated", [b"again"] * 200 + [b"once"]) > 1
+
+
 def test_damage_is_found_by_the_audit_and_stops_an_import(spark, archive, tmp_path):
     damaged, line = archive.begin(), F.col("raw_line")
     lines = damaged.read_partitioned("lines")
