@@ -32,6 +32,7 @@ from skillsift.operators.nearest import (
     sample_vectors,
 )
 from skillsift.operators.ranking import top_per_group, top_ranked
+from skillsift.operators.sieve import sieved
 from skillsift.operators.similarity import number_sets
 from skillsift.operators.staging import as_lookup, stage, stage_counted
 from skillsift.session import ship_package
@@ -67,7 +68,8 @@ class Openings:
         intents = activity.tables.user_intents
         templates = mine_templates(intents)
         openings = stage(activity.recent_openings.where(F.array_size(word_set("intent_text")) > 0))
-        texts = stage(templates.join(openings.select("intent_text").distinct(), "intent_text"))
+        likely = sieved(templates, openings, ["intent_text"])
+        texts = stage(likely.join(openings.select("intent_text").distinct(), "intent_text"))
         vectors = template_vectors(texts, word_vectors(intents.join(templates, "intent_text")))
         self.activity = activity
         self.points = number_sets(
@@ -174,7 +176,7 @@ def nearest_requests(openings: Openings, count: int = NEIGHBOURS) -> Evaluated:
         .groupBy("id")
         .agg(list_by_rank(F.struct("session_id", "score")).alias("neighbours"))
     )
-    result = sessions.join(as_lookup(points.join(lists, "id", "left")), "id")
+    result = stage(sessions.join(as_lookup(lists), "id", "left")).join(points, "id")
     scores = {"recall": found.recall, "field_separation": _field_separation(openings)}
     return Evaluated(
         result.select("session_id", "vector", or_empty("neighbours")),
@@ -244,16 +246,17 @@ def _field_separation(openings: Openings) -> float | None:
     most = activity.sessions.count() * COMMON_SHARE
     counts = sessions.select(F.explode("words").alias("word")).groupBy("word").count()
     common = {word for word, _ in counts.where(F.col("count") > float(most)).collect()}
-    sample = (
+    drawn = (
         activity.recent.skill_usages.where(F.col("skill_name").contains("."))
         .groupBy("session_id")
         .agg(F.substring_index(F.min("skill_name"), ".", 1).alias("field"))
-        .join(sessions, "session_id")
-        .orderBy(F.xxhash64("session_id"))
+        .join(openings.sessions, "session_id")
+        .select("id", "field", F.xxhash64("session_id").alias("lot"))
+        .orderBy("lot")
         .limit(_SAMPLE // 2)
-        .select("field", "words", "vector")
-        .toArrow()
     )
+    sample = openings.points.join(F.broadcast(drawn), "id")
+    sample = sample.select("lot", "field", "words", "vector").toArrow().sort_by("lot")
     words = [set(its) - common for its in sample["words"].to_pylist()]
     one, other = np.triu_indices(len(words), 1)
     is_apart = np.array([words[a].isdisjoint(words[b]) for a, b in zip(one, other)], bool)

@@ -63,23 +63,26 @@ def mine_templates(intents: DataFrame, rare_share: float = RARE_SHARE) -> DataFr
     intents = intents.select("session_id", "intent_text").dropna(subset="intent_text")
     texts = intents.select("intent_text").distinct()
     texts = number_sets(spread(texts).withColumn("forms", _forms("intent_text")))
-    kept = (
-        _occurrences(texts)
-        .join(_wording(intents, texts, rare_share), "word", "left_semi")
+    # Lists of words are bulky in a shuffle, so only the positions of the slots meet the texts.
+    slots = (
+        texts.select("id", F.posexplode("forms").alias("at", "word"))
+        .where((F.col("word") == SLOT) | _may_be_name(F.col("word")))
+        .join(_wording(intents, texts, rare_share), "word", "left_anti")
         .groupBy("id")
-        .agg(F.collect_set("word").alias("wording"))
+        .agg(F.collect_list("at").alias("slots_at"))
     )
 
     def is_slot(token: Column) -> Column:
-        is_wording = F.coalesce(F.array_contains("wording", token["form"]), F.lit(False))
-        return (token["form"] == SLOT) | (_may_be_name(token["form"]) & ~is_wording)
+        return F.coalesce(F.array_contains("slots_at", token["at"]), F.lit(False))
 
-    tokens = F.arrays_zip(*tokens_and_gaps("intent_text"), F.col("forms").alias("form"))
+    tokens = F.transform(
+        F.arrays_zip(*tokens_and_gaps("intent_text")), lambda token, at: token.withField("at", at)
+    )
     shown = F.transform(
         "tokens", lambda t: F.concat(F.when(is_slot(t), SLOT).otherwise(t["token"]), t["gap"])
     )
     masked = stage(
-        texts.join(kept, "id", "left")
+        texts.join(slots, "id", "left")
         .withColumn("tokens", tokens)
         .select(
             "intent_text",
@@ -153,14 +156,18 @@ def _is_telling(form: Column) -> Column:
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
-    """(id, at, word, left, right) for the words of `forms` that aren't function words."""
+    """(id, at, word, left, right, opener) for the words of `forms` that aren't function words.
+
+    `opener` stands before `left`.
+    """
     around = F.arrays_zip(
         F.col("forms").alias("word"),
         F.array_prepend("forms", "").alias("left"),
         F.array_append(F.slice("forms", 2, F.array_size("forms")), "").alias("right"),
     )
-    placed = rows.select("id", F.posexplode(around).alias("at", "around"))
-    return placed.select("id", "at", "around.*").where(_may_be_name(F.col("word")))
+    placed = rows.select("id", "forms", F.posexplode(around).alias("at", "around"))
+    opener = F.get("forms", F.col("at") - 2).alias("opener")
+    return placed.select("id", "at", "around.*", opener).where(_may_be_name(F.col("word")))
 
 
 def _wording(intents: DataFrame, texts: DataFrame, rare_share: float) -> DataFrame:
@@ -169,11 +176,15 @@ def _wording(intents: DataFrame, texts: DataFrame, rare_share: float) -> DataFra
     fillers = stage(_occurrences(texts).groupBy("left", "right", "word").count())
     total, reach = intents.agg(sessions).first()[0], F.col("sessions")
     is_varied = (F.col("places") >= _VARIED_PLACES) | (F.col("places") > F.log2(reach))
+    names = F.array_join(F.filter(F.array_distinct("forms"), _may_be_name), " ").alias("names")
     common = stage(
-        intents.join(texts, "intent_text")
-        .select("session_id", F.explode(F.array_distinct("forms")).alias("word"))
+        intents.join(texts.select("intent_text", names), "intent_text")
+        .select("session_id", F.explode(F.split("names", " ")).alias("word"))
+        .groupBy("session_id")
+        .agg(F.collect_set("word").alias("words"))
+        .select("session_id", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(sessions.alias("sessions"))
+        .agg(F.count("session_id").alias("sessions"))
         .where(reach > max(1, rare_share * total))
         .join(fillers.groupBy("word").agg(F.count("*").alias("places")), "word")
         .where(is_varied | (reach > _HABIT_SHARE * total))
@@ -236,19 +247,20 @@ def _tasks(templates: DataFrame) -> DataFrame:
     Without a known action, a word that stands right before the object, with no determiner, is one.
     """
     templates = number_sets(spread(templates).withColumn("forms", _forms("template")))
+    before, opener = F.col("left"), F.col("opener")
+    is_bare = ~F.coalesce(opener.isin(_DETERMINERS) | _is_telling(opener), F.lit(False))
+    lead = F.when(F.col("is_object") & _is_telling(before) & is_bare, before).alias("lead")
     roles = (
         _occurrences(templates)
         .join(_roles(templates), "word")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("at", "word", "is_action", "is_object")).alias("roles"))
+        .agg(F.collect_list(F.struct("at", "word", "is_action", "is_object", lead)).alias("roles"))
         .withColumn("roles", F.sort_array("roles"))
     )
     action, target = F.col("action"), F.col("target")
     objects = F.filter("roles", lambda r: r["is_object"] & ~r["at"].eqNullSafe(action["at"]))
     following = F.filter(objects, lambda role: role["at"] > action["at"])
-    before, opener = (F.get("forms", target["at"] - back) for back in (1, 2))
-    is_bare = ~F.coalesce(opener.isin(_DETERMINERS) | _is_telling(opener), F.lit(False))
-    verb = F.coalesce(action["word"], F.when(_is_telling(before) & is_bare, before))
+    verb = F.coalesce(action["word"], target["lead"])
     return (
         templates.join(roles, "id", "left")
         .withColumn("action", F.get(F.filter("roles", lambda role: role["is_action"]), 0))

@@ -6,6 +6,9 @@ through cluster pruning", 2007). How many is found out on a sample, against exac
 meet in tiles of bounded size, so a crowded cell is shared among tasks, and whoever finds too few
 neighbours is compared with everyone.
 
+The blocks of all cells are numbered as places, those of near cells in a row, and a run of places is
+a district. A vector is shuffled once for each district that it visits, not once for each cell.
+
 Points have a unique numeric `id`, a unit `vector`, and distinct `words`, at least one.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -23,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.operators.ranking import top_per_group
-from skillsift.operators.staging import stage
+from skillsift.operators.sieve import matching
+from skillsift.operators.staging import stage, stage_counted
 from skillsift.session import ship_package
 
 TARGET_RECALL = 0.97
@@ -33,11 +38,17 @@ BLOCK_POINTS = 1_024
 _MAX_CELLS = 1 << 16
 
 _FIRST_PROBES = 8
+_PULL_KEPT = 0.8
 _TEST_QUERIES = 200
 _SCORES_AT_ONCE = 1 << 22
 _TOLERANCE = 1e-6
-_POINT = ["id", "vector", "words"]
-_PLACE = ["cell", "block"]
+_POINT = ["id", "vector", "words", "places"]
+_PAIR = "id bigint, neighbour bigint, score double"
+_PAIR_TYPES = pa.schema({"id": pa.int64(), "neighbour": pa.int64(), "score": pa.float64()})
+
+# There are more districts only when each has as many blocks as a tile may hold of either side.
+_DISTRICTS = 24
+_BLOCKS_PER_TILE = 128
 
 
 class Neighbours(NamedTuple):
@@ -67,38 +78,44 @@ def nearest_neighbours(
     search, total = _Search(count, max_overlap, block_points), points.count()
     centres = sample_vectors(points, min(math.isqrt(total) + 1, _MAX_CELLS))
     filed = stage(points.withColumn("cell", closest_centres(points, centres, 1)["cells"][0]))
-    sizes = stage(filed.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks")))
-    entries = filed.join(sizes, "cell").withColumn("block", F.pmod(_lot("block"), "blocks"))
+    blocks = np.zeros(len(centres), np.int64)
+    for cell, size in filed.groupBy("cell").count().collect():
+        blocks[cell] = math.ceil(size / block_points)
+    tour, starts = _tour(centres), np.zeros_like(blocks)
+    starts[tour] = np.cumsum(blocks[tour]) - blocks[tour]
+    entries = filed.withColumn("places", _places(F.array("cell"), "block", 1, starts, blocks))
     usual_blocks = math.ceil(total / max(len(centres), 1) / block_points)
 
-    def probe(queries: DataFrame, width: int) -> DataFrame:
+    def best(queries: DataFrame, size: int, offered: DataFrame, places: int) -> DataFrame:
+        if size <= _TEST_QUERIES:
+            pairs = _compare_in_scan(queries, offered, search)
+        else:
+            pairs = _compare_in_tiles(queries, offered, places, search)
+        return top_per_group(pairs, ["id"], [F.desc("score"), "neighbour"], count)
+
+    def probe(queries: DataFrame, size: int, width: int) -> DataFrame:
         """Of a cell far above the usual size, which is full of near equals, a part is enough."""
         cells = closest_centres(points, centres, width * _FIRST_PROBES)["cells"]
-        visited = F.least("blocks", F.lit(4 * width * usual_blocks))
-        first_block = F.pmod(_lot("visit"), "blocks")
-        visits = (
-            queries.withColumn("cell", F.explode(cells))
-            .join(sizes, "cell")
-            .withColumn("step", F.explode(F.sequence(F.lit(1), visited)))
-            .withColumn("block", (first_block + F.col("step")) % F.col("blocks"))
-        )
-        return _best_in_tiles(visits, entries, search)
-
-    def exact(queries: DataFrame) -> DataFrame:
-        blocks = total // block_points + 1
-        everywhere = {"cell": F.lit(0), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))}
-        dealt = {"cell": F.lit(0), "block": F.pmod(_lot("block"), F.lit(blocks))}
-        return _best_in_tiles(queries.withColumns(everywhere), points.withColumns(dealt), search)
-
-    tested = stage(points.orderBy(_lot("test")).limit(_TEST_QUERIES))
-    truth, width = _scores_by_id(exact(tested)), 1
-    while _recall(probe(tested, width), truth) < target_recall and width < len(centres):
+        visited = _places(cells, "visit", 4 * width * usual_blocks, starts, blocks)
+        return best(queries.withColumn("places", visited), size, entries, int(blocks.sum()))
+
+    def exact(queries: DataFrame, size: int) -> DataFrame:
+        places = total // block_points + 1
+        everywhere = queries.withColumn("places", F.sequence(F.lit(0), F.lit(places - 1)))
+        dealt = points.withColumn("places", F.array(F.pmod(_lot("block"), F.lit(places))))
+        return best(everywhere, size, dealt, places)
+
+    tested, tests = stage_counted(points.orderBy(_lot("test")).limit(_TEST_QUERIES))
+    truth, width = _scores_by_id(exact(tested, tests)), 1
+    while _recall(probe(tested, tests, width), truth) < target_recall and width < len(centres):
         width *= 2
 
-    found = stage(probe(points, width))
-    short = stage(points.join(found.where(F.col("rank_no") == count), "id", "left_anti"))
-    if not short.isEmpty():
-        found = stage(found.join(short, "id", "left_anti").unionByName(exact(short)))
+    found = stage(probe(points, total, width))
+    served = found.where(F.col("rank_no") == count)
+    unserved, lacking = stage_counted(points.select("id").join(served, "id", "left_anti"))
+    if lacking:
+        short = stage(matching(points, unserved, ["id"]))
+        found = stage(found.join(short, "id", "left_anti").unionByName(exact(short, lacking)))
     return Neighbours(found, _recall(found.join(tested, "id", "left_semi"), truth))
 
 
@@ -143,26 +160,96 @@ def _lot(purpose: str) -> Column:
     return F.xxhash64(F.lit(purpose), "words")
 
 
-def _best_in_tiles(queries: DataFrame, entries: DataFrame, search: _Search) -> DataFrame:
-    """Compare the queries at each place with its entries, a bounded lot of them at a time."""
-    lots = F.ceil(F.count("*") / search.block_points).alias("lots")
-    lots = stage(queries.groupBy(*_PLACE).agg(lots))
+def _tour(centres: np.ndarray) -> np.ndarray:
+    """The cells in an order in which each is the closest that is left to the last few before it."""
+    tour, pull = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for step in range(len(centres)):
+        tour[step] = cell = pull.argmax()
+        pull = _PULL_KEPT * pull + centres @ centres[cell]
+        pull[cell] = -np.inf
+    return tour
+
+
+def _places(cells: Column, lot: str, most: int, starts: np.ndarray, blocks: np.ndarray) -> Column:
+    """The places of up to `most` blocks of each of the cells, from one that is drawn by lot."""
+
+    @F.arrow_udf("array<int>")
+    def places(lists: pa.Array, lots: pa.Array) -> pa.Array:
+        cell = as_matrix(lists)
+        visits = np.minimum(blocks[cell], most)
+        cell, first = np.repeat(cell, visits.ravel()), np.repeat(lots, visits.sum(axis=1))
+        step = np.arange(len(cell)) - np.repeat(visits.cumsum() - visits.ravel(), visits.ravel())
+        place = starts[cell] + (first % blocks[cell] + step) % blocks[cell]
+        ends = np.append(0, visits.sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(ends.astype(np.int32), place.astype(np.int32))
+
+    return places(cells, _lot(lot))
+
+
+def _compare_in_scan(queries: DataFrame, entries: DataFrame, search: _Search) -> DataFrame:
+    """Take a few queries to where the entries lie, so that no entry is shuffled."""
+    asked = queries.select(*_POINT).toArrow()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _compare_by_place(asked, pa.table(batch), search).to_batches()
+
+    return entries.select(*_POINT).mapInArrow(compare, _PAIR)
+
+
+def _compare_in_tiles(
+    queries: DataFrame, entries: DataFrame, places: int, search: _Search
+) -> DataFrame:
+    """Compare the visitors of each district with its entries, a bounded lot of them at a time."""
+    size = min(places // _DISTRICTS + 1, _BLOCKS_PER_TILE)
+
+    def district(place: Column) -> Column:
+        return F.floor(place / size)
+
+    def by_district(rows: DataFrame) -> DataFrame:
+        districts = F.explode_outer(F.array_distinct(F.transform("places", district)))
+        here = F.filter("places", lambda place: district(place) == F.col("district"))
+        return rows.withColumn("district", districts).withColumn("places", here)
+
+    lots = F.ceil(F.count("*") / (_BLOCKS_PER_TILE * search.block_points)).alias("lots")
+    lots = F.broadcast(stage(by_district(queries).groupBy("district").agg(lots)))
 
     def side(rows: DataFrame, lot: Column, is_query: bool) -> DataFrame:
         marks = lot.alias("lot"), F.lit(is_query).alias("is_query")
-        return rows.join(lots, _PLACE).select(*_PLACE, *marks, *_POINT)
+        return by_district(rows).join(lots, "district").select("district", *marks, *_POINT)
 
     def compare(tile: pa.Table) -> pa.Table:
         is_query = pc.field("is_query")
-        return _compare(tile.filter(is_query), tile.filter(~is_query).sort_by("id"), search)
+        return _compare_by_place(tile.filter(is_query), tile.filter(~is_query), search)
 
     tiles = side(queries, F.pmod(_lot("lot"), "lots"), True).union(
         side(entries, F.explode(F.sequence(F.lit(0), F.col("lots") - 1)), False)
     )
-    pairs = tiles.groupBy(*_PLACE, "lot").applyInArrow(
-        compare, "id bigint, neighbour bigint, score double"
-    )
-    return top_per_group(pairs, ["id"], [F.desc("score"), "neighbour"], search.count)
+    return tiles.groupBy("district", "lot").applyInArrow(compare, _PAIR)
+
+
+def _compare_by_place(queries: pa.Table, entries: pa.Table, search: _Search) -> pa.Table:
+    """Each query's best among the entries at its `places`."""
+    queries, entries = queries.combine_chunks(), entries.sort_by("id").combine_chunks()
+    visitors, residents = _rows_by_place(queries), _rows_by_place(entries)
+    found = [_PAIR_TYPES.empty_table()]
+    for place in visitors.keys() & residents.keys():
+        offered = entries.take(residents[place])
+        for start in range(0, len(visitors[place]), search.block_points):
+            asked = queries.take(visitors[place][start : start + search.block_points])
+            found.append(_compare(asked, offered, search).cast(_PAIR_TYPES))
+    order = [("id", "ascending"), ("score", "descending"), ("neighbour", "ascending")]
+    pairs = pa.concat_tables(found).sort_by(order)
+    ids = pairs["id"].to_numpy()
+    return pairs.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < search.count)
+
+
+def _rows_by_place(points: pa.Table) -> dict[int, np.ndarray]:
+    lists = points["places"].combine_chunks()
+    places, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    order = np.argsort(places, kind="stable")
+    different, starts = np.unique(places[order], return_index=True)
+    return dict(zip(different.tolist(), np.split(rows[order], starts[1:])))
 
 
 def _compare(queries: pa.Table, entries: pa.Table, search: _Search) -> pa.Table:

@@ -11,11 +11,21 @@ import pytest
 
 from skillsift.learning.meaning import MAX_OVERLAP, Openings, nearest_requests
 from skillsift.library.front_matter import check_front_matter
+from skillsift.operators import nearest
 from skillsift.operators.nearest import nearest_neighbours
 from skillsift.operators.staging import stage
 from skillsift.proposals.by_meaning import sessions_by_kind
 from skillsift.queries import inputs, learning, proposals
-from tests.support import AS_OF, records, session, table_rows, tuples, word_set, write_tables
+from tests.support import (
+    AS_OF,
+    moved_columns,
+    records,
+    session,
+    table_rows,
+    tuples,
+    word_set,
+    write_tables,
+)
 
 # Each kind of work is asked for in two ways that share no telling word.
 PARAPHRASES = {
@@ -108,6 +118,26 @@ def test_a_crowd_of_near_copies_still_finds_the_few_others(spark):
     assert len(rows) == 297 * 3 + 3 * 5
 
 
+def test_vectors_are_shuffled_once_and_tiles_change_no_neighbour(
+    spark, settings, written_plans, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    vectors = np.random.default_rng(2).normal(size=(600, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = {"id": range(600), "vector": list(vectors), "words": [[str(at)] for at in range(600)]}
+    points = stage(spark.createDataFrame(pa.table(table)))
+
+    def search():
+        found = nearest_neighbours(points, 5, Fraction(3, 10), block_points=16)
+        return tuples(found.pairs, "id", "neighbour")
+
+    found, best = search(), np.argsort(-vectors @ vectors.T)[:, 1:6]
+    assert len(found) == 3_000 and sum(other in best[at] for at, other in found) >= 0.97 * 3_000
+    assert sum("vector" in columns for columns in moved_columns(written_plans)) == 1
+    monkeypatch.setattr(nearest, "_BLOCKS_PER_TILE", 2)
+    assert search() == found
+
+
 def test_neighbours_match_exact_search_and_scores_tell_fields_apart(openings):
     found, scores = nearest_requests(openings)
     assert scores["recall"] >= 0.95 and scores["field_separation"] >= 0.9
