@@ -20,6 +20,7 @@ import logging
 import math
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 
 from skillsift.functions.instants import DAY, as_utc, instant, whole
 from skillsift.operators.sieve import sieved
-from skillsift.operators.staging import stage, stage_counted, stage_measured
-from skillsift.session import scratch_scope
+from skillsift.operators.staging import stage, stage_measured
+from skillsift.session import in_parallel, scratch_scope
 from skillsift.sources.schemas import FILE_KEY, INPUT_SCHEMAS
 from skillsift.sources.store import Snapshot, TableStore
 from skillsift.sources.trees import LogSource
@@ -53,6 +54,9 @@ _SECOND = timedelta(seconds=1)
 _LINES_PER_STRETCH = 256
 _COPIES_PER_TASK = 50_000
 
+# Up to so many generations, each task writes a file into each. More are gathered by a shuffle.
+_GENERATIONS_AT_ONCE = 32
+
 
 class ArchiveBytes(NamedTuple):
     """The bytes of lines that one run received, newly stored and deleted."""
@@ -68,7 +72,7 @@ class SourceChangedError(RuntimeError):
 
 def archive_store(spark: SparkSession, root: str) -> TableStore:
     partitions = dict.fromkeys(_IN_GENERATIONS, "generation bigint")
-    return TableStore(spark, root, ARCHIVE_SCHEMAS, partitions)
+    return TableStore(spark, root, ARCHIVE_SCHEMAS, partitions, compression="zstd")
 
 
 def pack_and_rotate(
@@ -156,10 +160,16 @@ def _pack(store: TableStore, logs: LogSource, cutoff: datetime) -> tuple[int, in
     change = store.begin()
     is_rotated = F.col("received_at") <= change.read("rotations").agg(F.max("cutoff")).scalar()
     current = logs.files.where(~is_rotated.eqNullSafe(True))
-    files, count = stage_counted(current.join(change.read("files"), VERSION, "left_anti"))
-    if not count:
+    unpacked = current.join(change.read("files"), VERSION, "left_anti")
+    files, seen = stage_measured(
+        _with_generation(unpacked, "received_at", cutoff),
+        count=F.count("*"),
+        generations=F.size(F.collect_set("generation")),
+    )
+    if not (count := seen["count"]):
         return 0, 0
-    place, checksum = [*FILE_KEY, "line_no", "checksum"], F.crc32("raw_line").alias("checksum")
+    files, file_hash = files.drop("generation"), F.xxhash64(*FILE_KEY).alias("file_hash")
+    checksum = F.crc32("raw_line").alias("checksum")
     measures = line_digest().alias("digest"), F.length("raw_line").alias("size")
     described = logs.lines_of(files).select(*FILE_KEY, "line_no", checksum, *measures)
     listed, received = stage_measured(described.join(files, FILE_KEY), size=_bytes_where(True))
@@ -168,25 +178,35 @@ def _pack(store: TableStore, logs: LogSource, cutoff: datetime) -> tuple[int, in
         "digest", F.struct("generation", "needed_until").alias("held")
     )
     is_new = F.col("held").isNull()
+    place = F.struct(F.col("received_at").alias("needed_until"), file_hash, "line_no", "checksum")
     needs, new = stage_measured(
         listed.groupBy("digest", "size")
-        .agg(F.max("received_at").alias("needed_until"), F.min(F.struct(*place)).alias("source"))
-        .join(sieved(held, listed, ["digest"]), "digest", "left"),
+        .agg(F.max(place).alias("source"))
+        .join(sieved(held, listed, ["digest"]), "digest", "left")
+        .select(F.when(~is_new, F.col("digest")).alias("digest"), "size", "held", "source.*"),
         count=F.count_if(is_new),
         size=_bytes_where(is_new),
     )
-    wanted = needs.where(is_new).select("digest", "size", "needed_until", "source.*")
-    sources = logs.lines_of(stage(files.join(wanted, FILE_KEY, "left_semi")))
-    lines = sieved(sources.select("*", checksum), wanted, place).join(wanted, place)
+    # Digests don't compress, so hashing a new line again costs less than taking its digest along.
+    wanted = needs.where(is_new).drop("digest", "size", "held")
+    sought = file_hash, "line_no", checksum, "raw_line"
+    if 2 * new["size"] > received["size"]:
+        offered = logs.lines_of(files).select(*sought)
+    else:
+        giving = files.select("*", file_hash).join(wanted, "file_hash", "left_semi")
+        sources = logs.lines_of(stage(giving.drop("file_hash")))
+        offered = sieved(sources.select(*sought), wanted, ["file_hash", "line_no"])
+    lines = _fetch(offered, wanted, _stretch("file_hash", "line_no")).dropna(subset="raw_line")
     claims = needs.where(F.col("needed_until") > F.col("held.needed_until"))
-    written = change.append_all(
-        {
-            "files": _with_generation(files, "received_at", cutoff),
-            "file_lines": _with_generation(logs.without_gaps(listed), "received_at", cutoff),
-            "lines": _with_generation(lines, "needed_until", cutoff),
-            "claims": claims.withColumn("generation", F.col("held.generation")),
-        }
-    )
+    rows = {
+        "files": _with_generation(files, "received_at", cutoff),
+        "file_lines": _with_generation(logs.without_gaps(listed), "received_at", cutoff),
+        "lines": _with_generation(lines.select("*", *measures), "needed_until", cutoff),
+        "claims": claims.withColumn("generation", F.col("held.generation")),
+    }
+    in_place = ("file_lines", "lines") if seen["generations"] <= _GENERATIONS_AT_ONCE else ()
+    writes = {name: partial(change.append, name, rows[name], name in in_place) for name in rows}
+    written = in_parallel(store.spark, writes)
     if (found := written["lines"].row_count) != new["count"]:
         raise SourceChangedError(f"Found {found} of {new['count']} new lines again.")
     change.commit(job="pack", files=count, received=received["size"], stored=new["size"])

@@ -73,6 +73,7 @@ class TableStore:
     """The tables named in `schemas`, kept under `root`. Tables not yet written are empty.
 
     `partitions` gives some tables further columns, by which their rows are laid out in folders.
+    `compression` names the Parquet codec of new files, if it isn't to be the session's.
     """
 
     def __init__(
@@ -81,12 +82,14 @@ class TableStore:
         root: str,
         schemas: Mapping[str, str],
         partitions: Mapping[str, str] | None = None,
+        compression: str | None = None,
     ):
         # Left alone, Spark starts a task for every single folder that it lists.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         cores = str(spark.sparkContext.defaultParallelism)
         apply_defaults(spark, {**INPUT_SETTINGS, listing_tasks: cores})
         self.spark = spark
+        self.compression = compression
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self.schemas = {table: StructType.fromDDL(ddl) for table, ddl in schemas.items()}
@@ -264,7 +267,8 @@ class Change(Snapshot):
             # Each folder gets few files, and Spark still splits a crowded one among tasks.
             rows = rows.hint("rebalance", *columns)
         writer = rows.observe(counted, F.count("*").alias("row_count")).write
-        writer.parquet(self._location(segment), partitionBy=columns or None)
+        codec = self.store.compression
+        writer.parquet(self._location(segment), partitionBy=columns or None, compression=codec)
         row_count = counted.get["row_count"]
         added = [segment] if row_count else []
         self.segments[table] += added

@@ -16,7 +16,7 @@ from skillsift.plans.line_archive import (
 )
 from skillsift.sources.store import Change
 from skillsift.sources.trees import open_logs
-from tests.support import AS_OF, log_tables, tuples, write_tables
+from tests.support import AS_OF, log_tables, moved_columns, tuples, write_tables
 
 DAY = timedelta(days=1)
 
@@ -107,3 +107,23 @@ def test_a_file_that_changes_while_it_is_packed_is_not_archived(spark, tmp_path)
     with pytest.raises(SourceChangedError):
         pack_and_rotate(changing, str(tmp_path / "archive"), AS_OF, DAY)
     assert archive_store(spark, str(tmp_path / "archive")).snapshot().version == 0
+
+
+def test_new_lines_are_shuffled_once_and_stored_in_their_order(
+    spark, tmp_path, settings, written_plans
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines, store = [b"line %d" % n for n in range(200)], archive_store(spark, str(tmp_path))
+    logs = daily_logs(spark, tmp_path / "data", {0: lines})
+    at_rest = spark.read.parquet(str(tmp_path / "data/log_lines.parquet"))
+    pack_and_rotate(logs._replace(lines_of=lambda files: at_rest), store.root, AS_OF, DAY)
+    assert sum("raw_line" in columns for columns in moved_columns(written_plans)) == 1
+    assert [row.raw_line for row in store.read("lines").collect()] == lines
+
+
+def test_a_backlog_of_many_days_is_packed_into_one_file_a_day(spark, tmp_path):
+    days = {day: [b"%d of %d" % (n, day) for n in range(300)] for day in range(40)}
+    logs, store = daily_logs(spark, tmp_path / "data", days), archive_store(spark, str(tmp_path))
+    pack_and_rotate(logs, store.root, AS_OF, DAY)
+    assert len(store.snapshot().data_files("lines")) == 40
+    assert_restores(store, days)
