@@ -74,8 +74,9 @@ def likely_similar_intents(user_intents: DataFrame, threshold: Fraction = SIMILA
     """Nearly every pair of similar signatures among all substantial requests ever made."""
     substantial = user_intents.where(F.length(F.trim("intent_text")) > SHORT_INTENT_LENGTH)
     wordings = number_sets(with_signature(substantial).select("signature").distinct())
-    pairs = _by_signature(likely_pairs(_tokenized(wordings), threshold), wordings)
-    return pairs.select("signature_a", "signature_b", "similarity")
+    pairs = likely_pairs(_tokenized(wordings), threshold, spelling="signature")
+    both = ["signature_a", "signature_b"]
+    return pairs.select(F.least(*both), F.greatest(*both), "similarity").toDF(*both, "similarity")
 
 
 def with_component(

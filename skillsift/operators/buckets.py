@@ -16,6 +16,7 @@ from skillsift.operators.staging import stage_counted
 BLOCK_SIZE = 200
 
 _COUNTED_PER_BLOCK = 10
+_BLOCKS_PER_TILE = 16
 
 
 def crowded_buckets(entries: DataFrame, block_size: int, *aggregates: Column) -> DataFrame | None:
@@ -49,14 +50,35 @@ def look_up(
         )
         keys.append("block")
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*(name if name in keys else name + suffix for name in rows.columns))
-
     # Keys are generated from far smaller tables, which would mislead Spark into a broadcast.
-    meetings = side(probes, "_a").join(side(entries, "_b").hint("merge"), keys)
+    meetings = _side(probes, "_a", keys).join(_side(entries, "_b", keys).hint("merge"), keys)
     return meetings.where(plausible).select("id_a", "id_b").distinct()
 
 
+def pair_up(rows: DataFrame, crowded: DataFrame | None, plausible: Column) -> DataFrame:
+    """Like `look_up` of rows among themselves, with far fewer copies of them.
+
+    Both sides of an ordinary bucket are read from one shuffle. The meetings of a crowded one are
+    cut into square tiles, so a row's copies grow only with the root of the bucket's size.
+    """
+
+    def meet(probes: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+        meetings = _side(probes, "_a", keys).join(_side(entries, "_b", keys).hint("merge"), keys)
+        return meetings.where(plausible).select("id_a", "id_b")
+
+    if crowded is None or (large := crowded.where(F.col("blocks") > _BLOCKS_PER_TILE)).isEmpty():
+        return meet(rows, rows, ["bucket"]).distinct()
+    cuts = large.select("bucket", F.ceil(F.sqrt(F.col("blocks") / _BLOCKS_PER_TILE)).alias("cuts"))
+    whole, cut = rows.join(cuts, "bucket", "left_anti"), rows.join(cuts, "bucket")
+    own, each = F.pmod(F.xxhash64("id"), "cuts"), F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
+    in_tiles = meet(
+        cut.withColumns({"down": own, "across": each}),
+        cut.withColumns({"down": each, "across": own}),
+        ["bucket", "down", "across"],
+    )
+    return meet(whole, whole, ["bucket"]).union(in_tiles).distinct()
+
+
 def reaches(overlap: Column, threshold: Fraction) -> Column:
     """Whether sets of `size_a` and `size_b` with this overlap reach the Jaccard threshold."""
     share = threshold / (1 + threshold)
@@ -90,17 +112,27 @@ def prints_agree(threshold: Fraction, words: int = 1) -> Column:
     return reaches(F.shiftright(a["tokens"] + b["tokens"] - differing, 1), threshold)
 
 
-def verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def verify(
+    candidates: DataFrame, sets: DataFrame, threshold: Fraction, spelling: str | None = None
+) -> DataFrame:
     """The candidates (id_a, id_b) that reach the threshold, with their exact `similarity`.
 
     `sets` has an id, a size, and at least those of the tokens that any other set has too.
+    `spelling` names a column with the tokens joined by spaces. It is shuffled in place of their far
+    bulkier list, and returned for both sides.
     """
-    sets = sets.select("id", "size", "tokens")
-    overlap = F.array_size(F.array_intersect("tokens_a", "tokens_b"))
+    sets = sets.select("id", "size", spelling or "tokens")
+    a, b = (f"{spelling or 'tokens'}_{side}" for side in "ab")
+    tokens = (F.split(side, " ") if spelling else side for side in (a, b))
+    overlap = F.array_size(F.array_intersect(*tokens))
     similarity = overlap / (F.col("size_a") + F.col("size_b") - overlap)
     return (
-        candidates.join(sets.toDF("id_a", "size_a", "tokens_a"), "id_a")
-        .join(sets.toDF("id_b", "size_b", "tokens_b"), "id_b")
+        candidates.join(sets.toDF("id_a", "size_a", a), "id_a")
+        .join(sets.toDF("id_b", "size_b", b), "id_b")
         .where(reaches(overlap, threshold))
-        .select("id_a", "id_b", similarity.alias("similarity"))
+        .select("id_a", "id_b", similarity.alias("similarity"), *([a, b] if spelling else []))
     )
+
+
+def _side(rows: DataFrame, suffix: str, keys: list[str]) -> DataFrame:
+    return rows.toDF(*(name if name in keys else name + suffix for name in rows.columns))

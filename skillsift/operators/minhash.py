@@ -24,6 +24,7 @@ from skillsift.operators.buckets import (
     crowded_buckets,
     fingerprint,
     look_up,
+    pair_up,
     prints_agree,
     verify,
 )
@@ -33,6 +34,9 @@ from skillsift.operators.staging import stage
 _TOKENS_PER_PRINT_WORD = 24
 _MAX_PRINT_WORDS = 8
 
+# Where all pairs are wanted, chance meetings outgrow the sets, and a finer fingerprint pays.
+_TOKENS_PER_FINE_WORD = 10
+
 
 class Banding(NamedTuple):
     """Longer bands make chance meetings rarer, and more bands miss fewer pairs."""
@@ -46,14 +50,21 @@ class Banding(NamedTuple):
 
 
 def likely_pairs(
-    sets: DataFrame, threshold: Fraction, block_size: int = BLOCK_SIZE, banding: Banding = Banding()
+    sets: DataFrame,
+    threshold: Fraction,
+    block_size: int = BLOCK_SIZE,
+    banding: Banding = Banding(),
+    spelling: str | None = None,
 ) -> DataFrame:
-    """(id_a, id_b, similarity) for nearly all pairs of sets that reach the threshold."""
+    """(id_a, id_b, similarity) for nearly all pairs of sets that reach the threshold.
+
+    `spelling` names a column with the tokens joined by spaces, to be returned for both sides.
+    """
     sets = sets.withColumn("size", F.array_size("tokens"))
-    keys, may_match = _band_keys(sets, threshold, banding, scope=())
+    keys, may_match = _band_keys(sets, threshold, banding, (), per_word=_TOKENS_PER_FINE_WORD)
     plausible = (F.col("id_a") < F.col("id_b")) & may_match
-    candidates = look_up(keys, keys, crowded_buckets(keys, block_size), plausible)
-    return verify(candidates, sets, threshold)
+    candidates = pair_up(keys, crowded_buckets(keys, block_size), plausible)
+    return verify(candidates, sets, threshold, spelling)
 
 
 def earlier_matches(
@@ -84,11 +95,16 @@ def earlier_matches(
 
 
 def _band_keys(
-    sets: DataFrame, threshold: Fraction, banding: Banding, scope: Sequence[str], *carried: str
+    sets: DataFrame,
+    threshold: Fraction,
+    banding: Banding,
+    scope: Sequence[str],
+    *carried: str,
+    per_word: int = _TOKENS_PER_PRINT_WORD,
 ) -> tuple[DataFrame, Column]:
     """One row per set and band, and the test of whether two such rows may be of similar sets."""
     (mean_size,) = sets.agg(F.avg("size")).first()
-    words = min(math.ceil((mean_size or 1) / _TOKENS_PER_PRINT_WORD), _MAX_PRINT_WORDS)
+    words = min(math.ceil((mean_size or 1) / per_word), _MAX_PRINT_WORDS)
     hashed = sets.withColumn(
         "tokens", F.transform("tokens", lambda token: F.xxhash64(token, *scope))
     )

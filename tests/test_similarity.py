@@ -1,5 +1,6 @@
 """The similarity searches against comparing everything with everything."""
 
+import re
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -7,10 +8,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from skillsift.analysis.intents import likely_similar_intents
 from skillsift.operators.buckets import BLOCK_SIZE
 from skillsift.operators.minhash import Banding, earlier_matches, likely_pairs
 from skillsift.operators.similarity import similar_across, similar_pairs, spanning_links
-from tests.support import components_of, frame, jaccard, tuples
+from tests.support import components_of, frame, jaccard, moved_columns, plan_of, tuples
 
 THRESHOLD = Fraction(3, 5)
 
@@ -111,6 +113,22 @@ def test_minhash_finds_nearly_all_pairs_and_no_false_one(spark, block_size):
     assert len(found) >= 0.95 * len(expected)
 
 
+def test_cutting_a_crowded_bucket_into_tiles_loses_no_pair(spark):
+    sets, few_bands = as_frame(spark, families() + near_copies(300)), Banding(bands=3)
+    tiled, whole = (found_pairs(likely_pairs(sets, THRESHOLD, n, few_bands)) for n in (1, 10**6))
+    assert tiled == whole and len(whole) > 1_000
+
+
+def test_bucket_keys_are_shuffled_once_and_word_lists_never(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [(" ".join(words),) for _, words in near_copies(20)]
+    pairs = likely_similar_intents(frame(spark, "intent_text string", texts))
+    assert len(pairs.collect()) >= 0.9 * 190
+    plan = plan_of(pairs)
+    assert re.search(r"\) ReusedExchange .*\nOutput .*bucket#", plan)
+    assert not any(columns & {"tokens_a", "tokens_b"} for columns in moved_columns([plan]))
+
+
 def test_unrelated_rows_do_not_change_which_pairs_are_found(spark):
     assert Banding().recall(THRESHOLD) >= 0.99
     sets, lossy = as_frame(spark, families()).select("id", "tokens"), Banding(bands=2)
