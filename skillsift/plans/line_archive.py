@@ -132,8 +132,8 @@ def with_stored_lines(
 
 def restored_lines(archive: Snapshot) -> DataFrame:
     """(machine, file_name, received_at, line_no, raw_line) of every file in the archive."""
-    lines = archive.read("file_lines").join(archive.read("lines"), "digest")
-    return lines.select(*VERSION, "line_no", "raw_line")
+    lines = with_stored_lines(archive, archive.read("file_lines"), F.col("raw_line"))
+    return lines.dropna(subset="raw_line").select(*VERSION, "line_no", "raw_line")
 
 
 def restored_files(archive: Snapshot) -> DataFrame:

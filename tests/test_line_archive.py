@@ -16,7 +16,7 @@ from skillsift.plans.line_archive import (
 )
 from skillsift.sources.store import Change
 from skillsift.sources.trees import open_logs
-from tests.support import AS_OF, log_tables, moved_columns, tuples, write_tables
+from tests.support import AS_OF, log_tables, moved_columns, plan_of, tuples, write_tables
 
 DAY = timedelta(days=1)
 
@@ -127,3 +127,13 @@ def test_a_backlog_of_many_days_is_packed_into_one_file_a_day(spark, tmp_path):
     pack_and_rotate(logs, store.root, AS_OF, DAY)
     assert len(store.snapshot().data_files("lines")) == 40
     assert_restores(store, days)
+
+
+def test_proving_a_rotation_shuffles_no_line_by_its_digest(spark, tmp_path, settings):
+    days = {0: [b"old", b"shared"], 2: [b"shared", b"new", b"shared"]}
+    logs, store = daily_logs(spark, tmp_path / "data", days), archive_store(spark, str(tmp_path))
+    pack_and_rotate(logs, store.root, AS_OF + 2 * DAY, DAY)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles = moved_columns([plan_of(restored_files(store.snapshot()))])
+    assert shuffles and not any({"digest", "raw_line"} <= columns for columns in shuffles)
+    assert_restores(store, {2: days[2]})
