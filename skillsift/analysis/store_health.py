@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skillsift.analysis.activity import WINDOW_DAYS
 from skillsift.functions.instants import micros, utc_date, whole
 from skillsift.functions.json_values import json_object
-from skillsift.operators.staging import as_lookup
+from skillsift.operators.staging import as_lookup, shuffled
 from skillsift.sources.schemas import CHILD_TABLES, SESSION_TABLE_KEYS
 from skillsift.sources.tables import SessionTables
 
@@ -125,7 +125,7 @@ def _child_violations(tables: SessionTables) -> DataFrame:
         "turn_out_of_range": has_parent & ~turn.between(1, F.col("turn_count")),
     }
     row = F.coalesce(*(F.to_json(table, {"ignoreNullFields": "false"}) for table in CHILD_TABLES))
-    linked = children.join(as_lookup(parents), "session_id", "left")
+    linked = children.join(shuffled(as_lookup(parents)), "session_id", "left")
     return _offenders(linked, F.col("table_name"), rules, row)
 
 

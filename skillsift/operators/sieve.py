@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.operators.staging import shuffled
+
 _SIEVE_WORDS = 1 << 20
 
 
@@ -28,6 +30,11 @@ def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     return sieved(rows, wanted, key).join(wanted.select(*key), list(key), "left_semi")
 
 
+def matching_narrow(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`matching` for few and small rows per key. Only the sieve is broadcast, not the keys too."""
+    return sieved(rows, wanted, key).join(shuffled(wanted.select(*key)), list(key), "left_semi")
+
+
 def _join_sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(_SIEVE_WORDS))
     bit = F.pmod(F.xxhash64(*key), F.lit(64)).cast("int")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skillsift.analysis.store_health import violations
 from skillsift.functions.instants import instant
-from skillsift.operators.staging import stage, stage_counted
+from skillsift.operators.staging import shuffled, stage, stage_counted
 from skillsift.plans.compaction import compact_if_due
 from skillsift.session import in_parallel, scratch_scope
 from skillsift.sources.ledger import ARRIVAL_ORDER, LEDGER, unhandled_files, with_ledger_day
@@ -110,8 +110,8 @@ def rows_to_import(
     assessed, chosen, session_count = found["decide"]
 
     now = instant(imported_at or datetime.now(UTC))
-    places = chosen.select(*FILE_KEY, "session_id", *PARTITION_COLUMNS)
-    malformed = found["malformed"].join(files.select(*FILE_KEY), FILE_KEY)
+    places = shuffled(chosen.select(*FILE_KEY, "session_id", *PARTITION_COLUMNS))
+    malformed = found["malformed"].join(shuffled(files.select(*FILE_KEY)), FILE_KEY)
     return {
         "agent_sessions": chosen.withColumn("imported_at", now),
         **{table: found[table].join(places, FILE_KEY).drop(*FILE_KEY) for table in CHILD_TABLES},

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skillsift.functions.instants import utc_date
 from skillsift.operators.sieve import sieved
-from skillsift.operators.staging import stage_counted, stage_measured
+from skillsift.operators.staging import shuffled, stage_counted, stage_measured
 from skillsift.sources.schemas import FILE_KEY
 from skillsift.sources.store import Snapshot
 
@@ -37,7 +37,8 @@ def unhandled_files(stored: Snapshot, files: DataFrame, is_final: Column) -> tup
     listed, count, outcomes = _beside_their_days(stored, files, is_final)
     if not (count and stored.segments[LEDGER]):
         return listed, count
-    return stage_counted(listed.join(outcomes.where(is_final), ARRIVAL_ORDER, "left_anti"))
+    handled = shuffled(outcomes.where(is_final))
+    return stage_counted(listed.join(handled, ARRIVAL_ORDER, "left_anti"))
 
 
 def finished_files(stored: Snapshot, files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skillsift.operators.sieve import matching
+from skillsift.operators.sieve import matching_narrow
 from skillsift.operators.staging import stage_counted
 from skillsift.sources.store import Change, Snapshot
 
@@ -51,7 +51,8 @@ def folders_holding(stored: Snapshot, ids: DataFrame) -> list[Row] | None:
     if not finest:
         return []
     buckets = {(bucket >> coarser,) for bucket in finest for coarser in range(_MAX_LEVEL + 1)}
-    return folders_of(matching(stored.read_folders(SESSION_INDEX, buckets), hashes, ["id_hash"]))
+    entries = stored.read_folders(SESSION_INDEX, buckets)
+    return folders_of(matching_narrow(entries, hashes, ["id_hash"]))
 
 
 def folders_of(rows: DataFrame) -> list[Row]:
@@ -62,7 +63,7 @@ def folders_of(rows: DataFrame) -> list[Row]:
 def stored_sessions(stored: Snapshot, ids: DataFrame) -> DataFrame:
     """The rows of `agent_sessions` with one of these ids, and their partition columns."""
     sessions = stored.read_folders("agent_sessions", folders_holding(stored, ids))
-    return matching(sessions, ids, ["session_id"])
+    return matching_narrow(sessions, ids, ["session_id"])
 
 
 def merge_levels(change: Change) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.operators.sieve import matching
-from skillsift.operators.staging import stage, stage_counted
+from skillsift.operators.staging import shuffled, stage, stage_counted
 from skillsift.session import INPUT_SETTINGS, apply_defaults
 from skillsift.sources import line_ranges
 from skillsift.sources.arrivals import machine_folders, transcripts_of
@@ -151,7 +151,8 @@ def _table_lines(logs: Logs, files: DataFrame) -> DataFrame:
 
     The raw lines meet the shorter of the two lists, which Spark is likelier to broadcast.
     """
-    others, count = stage_counted(logs.files.select(*FILE_KEY).join(files, FILE_KEY, "left_anti"))
+    listed = logs.files.select(*FILE_KEY)
+    others, count = stage_counted(listed.join(shuffled(files), FILE_KEY, "left_anti"))
     if not count or count < files.count():
         return logs.lines.join(others, FILE_KEY, "left_anti")
     return matching(logs.lines, files, FILE_KEY)
