@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillsift.analysis import store_health
 from skillsift.functions.instants import instant, utc_date
-from skillsift.operators.staging import stage, stage_measured
+from skillsift.operators.staging import shuffled, stage, stage_measured
 from skillsift.plans import importing, line_archive, lookup, nightly, reporting, restoring, upkeep
 from skillsift.plans.importing import Keep, session_totals
 from skillsift.queries import inputs
@@ -261,5 +261,5 @@ def _archive(
 def _added_sessions(snapshot: Snapshot) -> DataFrame:
     imported = snapshot.read(LEDGER).where(F.col("status") == "imported")
     return session_totals(session_tables(snapshot)).join(
-        imported.select("session_id", "received_at"), "session_id"
+        shuffled(imported.select("session_id", "received_at")), "session_id"
     )

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillsift.operators.sieve import matching
+from skillsift.operators.sieve import matching, matching_narrow
 from skillsift.operators.staging import shuffled, stage, stage_counted
 from skillsift.session import INPUT_SETTINGS, apply_defaults
 from skillsift.sources import line_ranges
@@ -83,7 +83,7 @@ def open_mapped_logs(spark: SparkSession, folder: str) -> LogSource:
 
     def lines_of(files: DataFrame) -> DataFrame:
         # One row per Parquet file comes back, so no more than Spark's own listing holds.
-        uris = matching(parts, files, FILE_KEY).select("file_path").distinct().collect()
+        uris = matching_narrow(parts, files, FILE_KEY).select("file_path").distinct().collect()
         paths = [unquote(uri).translate(_GLOB_ESCAPES) for (uri,) in uris]
         lines = spark.read.schema(table.schema).parquet(*paths) if paths else table.limit(0)
         return matching(ready_to_decode(lines), files, FILE_KEY)

@@ -3,7 +3,8 @@
 import pytest
 
 from skillsift.plans.importing import import_logs
-from tests.support import log_tables, moved_columns, user, write_tables
+from skillsift.queries.store import stream_import_logs
+from tests.support import log_tables, moved_columns, plan_of, user, write_tables
 
 # Sieves and the names of files spare a shuffle of stored rows and of raw lines. The offsets of
 # turns have a row only for every ten thousand lines of a file.
@@ -27,3 +28,11 @@ def test_an_import_broadcasts_none_of_its_sessions(spark, tmp_path, logs_of, wri
     assert [import_logs(spark, logs_of(n), str(tmp_path / "store")) for n in (2, 5)] == [2, 3]
     broadcasts = moved_columns(written_plans, "BroadcastExchange")
     assert broadcasts and all(columns in WORTH_A_BROADCAST for columns in broadcasts)
+
+
+def test_a_stream_broadcasts_no_batch_of_sessions(spark, logs_of, written_plans):
+    added = stream_import_logs(spark, logs_of(2))
+    assert added.count() == 2
+    broadcasts = moved_columns([*written_plans, plan_of(added)], "BroadcastExchange")
+    of_sessions = [columns for columns in broadcasts if "session_id" in columns]
+    assert not any(columns & {"file_name", "received_at"} for columns in of_sessions)
